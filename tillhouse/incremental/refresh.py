@@ -7,8 +7,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tillhouse.incremental.history import CUSTOMER_HISTORY
 from tillhouse.incremental.marts import LIVE_MARTS, LiveMart, States
 from tillhouse.incremental.states import CUSTOMER_STATES, ORDER_STATES, PRODUCT_STATES
+from tillhouse.incremental.watermark import DATED_LINES
 from tillhouse.session import concurrently
 from tillhouse.settings import ModelSettings
 from tillhouse.sources.warehouse import Release, Warehouse
@@ -16,6 +18,11 @@ from tillhouse.sources.warehouse import Release, Warehouse
 _STATE_TABLES = (ORDER_STATES, CUSTOMER_STATES, PRODUCT_STATES)
 _SETTINGS_MARK = "live settings"
 
+KEYED_TABLES = {
+    table.name: table
+    for table in (*(kept.table for kept in (*_STATE_TABLES, *LIVE_MARTS.values())), CUSTOMER_HISTORY, DATED_LINES)
+}
+
 
 class Load(NamedTuple):
     """Raw rows that have arrived. An entity that sent nothing is None."""

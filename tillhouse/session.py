@@ -1,5 +1,6 @@
 """Session defaults, and a way to submit independent Spark actions side by side."""
 
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ SESSION_DEFAULTS = {
 }
 MAX_CONCURRENT_ACTIONS = 8
 
+_CHANGING_CASE = threading.RLock()
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session with the library's defaults. Without ``master``, spark-submit decides."""
@@ -30,12 +33,13 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 def case_sensitive(spark: SparkSession) -> Iterator[None]:
     """Tell ``id`` from ``ID`` within the block, as JSON does."""
     setting = "spark.sql.caseSensitive"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
+    with _CHANGING_CASE:
+        before = spark.conf.get(setting)
+        spark.conf.set(setting, "true")
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, before)
 
 
 def concurrently[Item, Result](
