@@ -103,7 +103,8 @@ def land_file(zone_root: object, entity: str, day: date, name: str, lines: Itera
     """Put a JSON file into a landing zone, as another program would."""
     path = Path(str(zone_root), "raw", entity, f"ingestion_date={day}", name)
     path.parent.mkdir(parents=True, exist_ok=True)
-    path.write_text("\n".join(line if isinstance(line, str) else json.dumps(line, default=str) for line in lines))
+    texts = (line if isinstance(line, str) else json.dumps(line, default=str) for line in lines)
+    path.write_text("".join(f"{text}\n" for text in texts))
     return path
 
 
