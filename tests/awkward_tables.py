@@ -29,7 +29,8 @@ JSON_VALUES = [
     *["null", "true", "false", "[]", '["x"]', "{}", '{"a": {"b": [1, null, {"c": []}]}}'],
     *["0", "-0", "7", "-7", "3.0", "3.50", "1e3", "1E+2", "25e-1", "1e10", "0.0", "32767", "32768", "-32768"],
     *["2147483648", "9223372036854775808", "123456789012345678901234567890"],
-    *['""', '" "', '"7"', '"-7"', '"+7"', '"007"', '" 7 "', '"7\\n"', '"3.0"', '"3.5"', '"3."', '"1e3"', '"٣"', '"true"'],
+    *['""', '" "', '"7"', '"-7"', '"+7"', '"007"', '" 7 "', '"7\\n"', '"3.0"', '"3.5"', '"3."', '"1e3"'],
+    *['"1.0E3"', '"٣"', '"true"', '"[1]"', '"{}"', '"Infinity"'],
     *['"n/a"', '"say \\"1.0\\" \\\\"', '"\\u00e9\\ud83c\\udfe0"', json.dumps("🏠é" * 70, ensure_ascii=False)],
 ]
 JSON_TIMES = [
@@ -85,7 +86,7 @@ def _order(rng: random.Random) -> dict:
     bought = rng.choice([rng.choice(edges), *(datetime(2023, 12, 20) + timedelta(hours=rng.randrange(13500)),) * 5])
     later = [None, *(bought + timedelta(days=days) for days in (-1, 3, 3, 9))]
     return {
-        "order_id": rng.choice([None, "hot", f"o{rng.randrange(150)}", f"o{rng.randrange(150)}", f"o{rng.randrange(9)}"]),
+        "order_id": rng.choice([None, "hot", *(f"o{rng.randrange(orders)}" for orders in (150, 150, 9))]),
         "customer_id": rng.choice([*CUSTOMER_IDS, "stranger"]),
         "order_status": rng.choice(STATUSES),
         "order_purchase_timestamp": rng.choice([bought] * 12 + [None]),
@@ -127,7 +128,8 @@ def _price(rng: random.Random) -> dict:
 
 
 def _nested_order(rng: random.Random) -> dict:
-    items = [{"product_id": rng.choice(PRODUCT_IDS), "quantity": rng.choice([None, -1, 0, 2, 2**31 - 1])} for _ in "abc"]
+    quantities = [None, -1, 0, 2, 2**31 - 1]
+    items = [{"product_id": rng.choice(PRODUCT_IDS), "quantity": rng.choice(quantities)} for _ in range(3)]
     return {
         "order_id": rng.choice([None, *(f"n{n}" for n in range(30))]),
         "customer_id": rng.choice(["c1", None]),
@@ -158,7 +160,8 @@ def _landed_lines(rng: random.Random) -> list[dict]:
     rows = []
     days = [date(2025, 6, 20), date(2025, 6, 30), date(2025, 7, 1), date(2025, 7, 14)]
     texts = {entity: _records(rng, entity) + BROKEN_TEXTS for entity in ("orders", "customers", "products", "carts")}
-    for entity, lines in (texts | {"Odd name/é*": ["{}", '{"a": 1}', '{"a": "x"}', "{}"], "junk": ["", "oops"]}).items():
+    undeclared = {"Odd name/é*": ["{}", '{"a": 1}', '{"a": "x"}', "{}"], "junk": ["", "oops"]}
+    for entity, lines in (texts | undeclared).items():
         numbers = count(1)
         for text in lines:
             day = rng.choice(days)
@@ -177,12 +180,14 @@ def _api_pages(rng: random.Random) -> list[dict]:
         for batch in range(12):
             own, limit = records[batch::8], rng.choice([10, 20, 100])
             for page_no in range(1, max(1, -(-len(own) // limit)) + 1):
-                attempts = rng.choice([["good"]] * 9 + [["bad", "good"], ["good", "bad"], ["good", "good"], ["bad"], []])
+                troubles = [["bad", "good"], ["good", "bad"], ["good", "good"], ["bad"], []]
+                attempts = rng.choice([["good"]] * 9 + troubles)
                 for attempt in attempts:
                     body = _envelope(rng, entity, own, page_no, limit)
                     faults = [(None, None), (200, None), (500, body), (429, "{}"), (404, ""), (200, body[:-1])]
                     status, body = (200, body) if attempt == "good" else rng.choice([*faults, (200, body + " x")])
-                    fetched_at = datetime(2025, 7, 1 + batch % 2, 23, 50) + timedelta(seconds=rng.randrange(1200_000) / 1000)
+                    delay = timedelta(milliseconds=rng.randrange(1200_000))
+                    fetched_at = datetime(2025, 7, 1 + batch % 2, 23, 50) + delay
                     page = {"entity": entity, "batch_id": f"batch{batch}", "page_no": page_no, "fetched_at": fetched_at}
                     rows.append(page | {"response_id": len(rows), "http_status": status, "body": body})
     return rng.sample(rows, len(rows))

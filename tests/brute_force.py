@@ -95,6 +95,14 @@ def convert(value: object, field: Field) -> object:
     raise ValueError(value)
 
 
+def fit(value: object, field: Field) -> str:
+    try:
+        whole = convert(value, Field(field.name, field.data_type))
+    except ValueError:
+        return "refused"
+    return "missing" if whole is None else "whole" if whole == convert(value, field) else "cut"
+
+
 def load(line: dict) -> dict:
     """A line with its typed columns, or with the ``column_name`` that rejects it."""
     typed = {}
@@ -215,7 +223,8 @@ class Expected:
         for (entity, *_), attempts in grouped(self.responses, "entity", "batch_id", "page_no").items():
             failures = [row["http_status"] or 0 for row in attempts if not row["good"]]
             refused = sum(400 <= status < 500 and status != 429 for status in failures)
-            kinds = failures.count(0), failures.count(429), refused, sum(s >= 500 for s in failures), failures.count(200)
+            crashed = sum(status >= 500 for status in failures)
+            kinds = failures.count(0), failures.count(429), refused, crashed, failures.count(200)
             outcome = 0 < len(failures) < len(attempts), len(failures) == len(attempts)
             days[entity, min(row["fetch_date"] for row in attempts)].append((1, len(attempts), *kinds, *outcome))
         return [(*day, *map(sum, zip(*pages, strict=True))) for day, pages in days.items()]
@@ -257,6 +266,13 @@ class Expected:
         rows = pick(errors, "file_path", "line_number", "entity", "ingestion_date", "column_name")
         return sorted(rows, key=lambda row: (-row[3].toordinal(), *row[:2]))[:100]
 
+    def load_dry_run(self) -> Iterator[tuple]:
+        for entity, fields in FIELDS.items():
+            records = [line["record"] for line in self.objects if line["entity"] == entity]
+            for field in fields:
+                fits = Counter(fit(record.get(field.name), field) for record in records)
+                yield entity, field.name, len(records), fits["missing"], fits["refused"], fits["cut"]
+
     def load_raw_append(self) -> Iterator[tuple]:
         return self._appended(self.lines, lambda entity: read_rows(self.data_dir, f"raw_{entity}"))
 
@@ -305,20 +321,23 @@ class Expected:
             kind, *others = {KINDS[type(value)] for value in filled} or ["null"]
             if not others and kind == "number":
                 kind = "bigint" if all(number.is_bigint for number in filled) else "double"
-            yield *place, "mixed" if others else kind.replace("object", "struct"), len(filled), len(values) - len(filled)
+            inferred = "mixed" if others else kind.replace("object", "struct")
+            yield *place, inferred, len(filled), len(values) - len(filled)
 
     def stg_orders_evolved(self) -> Iterator[tuple]:
         def recency(row: dict) -> list[tuple]:
-            return [(row[name] is not None, row[name]) for name in ("_ingested_at", "_batch_id", "file_path", "line_number")]
+            names = ("_ingested_at", "_batch_id", "file_path", "line_number")
+            return [(row[name] is not None, row[name]) for name in names]
 
         for key, rows in grouped(accepted(self.lines, "orders"), "order_id", "order_item_id").items():
             row = max(rows, key=recency)
-            freight, channel, status = row["freight_value_cents"], row["record"].get("sales_channel"), row["order_status"]
+            freight, status = row["freight_value_cents"], row["order_status"]
+            channel = sent if isinstance(sent := row["record"].get("sales_channel"), str) else None
             if freight is None:
                 renamed = load(row | {"record": {"freight_value_cents": row["record"].get("freight_cents")}})
                 freight = renamed["freight_value_cents"]
             sale = row["customer_id"], status and status.strip(" ").lower(), row["order_purchase_timestamp"]
-            yield *key, *sale, row["price_cents"], freight, channel if isinstance(channel, str) else None, row["_ingested_at"]
+            yield *key, *sale, row["price_cents"], freight, channel, row["_ingested_at"]
 
     def stream_ingest_orders(self) -> list[tuple]:
         return run_sql(models_sql.STG_ORDERS, self.data_dir, **self._enlarged(self.lines))

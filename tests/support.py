@@ -55,7 +55,8 @@ def run_sql(sql: str, data_dir: str, **replaced: list[dict]) -> list[tuple]:
     """Run DuckDB SQL over the tables in a folder, or over other rows in place of some of them."""
     with duckdb.connect() as database:
         for name in TABLE_SCHEMAS:
-            rows = arrow_table(name, replaced[name]) if name in replaced else pq.read_table(f"{data_dir}/{name}.parquet")
+            path = f"{data_dir}/{name}.parquet"
+            rows = arrow_table(name, replaced[name]) if name in replaced else pq.read_table(path)
             database.from_arrow(rows).create(name)
         return database.sql(sql).fetchall()
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import assert_same_rows, files_under, page_row, write_tables
+from tillhouse.analytics.directory import ANALYSES
 from tillhouse.cli import main
 
 LINE = {
@@ -39,7 +40,11 @@ def tillhouse(spark, shop, capsys):
     """Run a command on the shop's warehouse, and return its exit code and everything that it printed."""
 
     def run(command: str) -> tuple[int, str]:
-        places = {"warehouse": f"--warehouse {shop}/warehouse", "zone": f"--zone {shop}/zone"}
+        places = {
+            "pages": f"--pages {shop}/api_pages.parquet",
+            "zone": f"--zone {shop}/zone",
+            "warehouse": f"--warehouse {shop}/warehouse",
+        }
         return main(shlex.split(command.format(**places)), spark), "".join(capsys.readouterr())
 
     return run
@@ -48,6 +53,12 @@ def tillhouse(spark, shop, capsys):
 @pytest.mark.parametrize(
     ("command", "exit_code", "printed"),
     [
+        ("inspect-pages {pages} completeness", 0, "is_complete"),
+        ("inspect-pages {pages} health", 0, "lost_pages"),
+        ("inspect-zone {zone} files", 0, "raw/customers/ingestion_date=2025-07-01"),
+        ("inspect-zone {zone} drift", 0, "change_kind"),
+        ("inspect-zone {zone} schema --entities orders", 0, "mixed"),
+        ("inspect-zone {zone} fit", 0, "refused_values"),
         ("load {zone} {warehouse}", 0, "raw.orders"),
         ("load {zone} {warehouse} --day 2025-07-01 orders", 0, "raw.orders"),
         ("load {zone} {warehouse} --infer products", 0, "raw_inferred.products"),
@@ -57,6 +68,18 @@ def tillhouse(spark, shop, capsys):
         ("build {warehouse} --select mart_revenue_daily --schema trial", 0, "1234.56"),
         ("build {warehouse} --select mart_revenue_daily --schema trial --revenue-statuses returned", 1, "-0.05"),
         ("build {warehouse} --select nothing", 2, "neither a model nor a layer"),
+        ("lineage --select +mart_customers", 0, "int_customer_orders"),
+        ("monitor {warehouse} freshness --as-of 2025-07-02", 0, "raw_orders"),
+        ("monitor {warehouse} freshness --as-of 2025-07-03", 1, "raw_orders"),
+        ("monitor {warehouse} missing-days --as-of 2025-07-03", 1, "2025-07-02"),
+        ("monitor {warehouse} re-runs", 0, "content_count"),
+        ("monitor {warehouse} late-customers", 0, "waiting_orders"),
+        ("monitor {warehouse} profile", 1, "seller_id"),
+        ("monitor {warehouse} reconciliation", 0, "123456"),
+        ("monitor {warehouse} reconciliation --revenue-statuses returned", 1, "-123461"),
+        ("monitor {warehouse} layers", 0, "mart_order_lines"),
+        ("monitor {warehouse} anomalies", 0, "none"),
+        ("expired {warehouse} --keep 0", 2, "has to be kept"),
         ("test {warehouse} unique_order_line", 0, "pass"),
         ("test {warehouse}", 1, "FAIL  accepted_status"),
         ("count-rows {warehouse} --as-of 2025-07-01", 0, "mart_orders"),
@@ -88,6 +111,17 @@ def test_command_that_stores_a_table(tillhouse, command, table, printed):
     assert printed in tillhouse(f"show {{warehouse}} {table}")[1]
 
 
+@pytest.mark.parametrize("name", ANALYSES)
+def test_every_analysis_runs_on_the_stored_marts(tillhouse, name):
+    code, output = tillhouse(f"analyze {{warehouse}} {name} --as-of 2025-07-01")
+    assert code == 0, output
+
+
+def test_a_build_can_expose_its_marts_to_sql(spark, tillhouse):
+    assert tillhouse("build {warehouse} --select mart_revenue_daily --schema finance --expose")[0] == 0
+    assert_same_rows(spark.sql("SELECT gross_revenue_dollars FROM finance.mart_revenue_daily"), [(1234.56,)])
+
+
 def test_the_report_is_readable_and_changes_nothing(tillhouse, shop):
     before = files_under(shop)
     code, output = tillhouse("report {warehouse}")

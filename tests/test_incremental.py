@@ -4,7 +4,17 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, assert_same_rows, files_under, frame, order_row, raw_row, run_sql, stop_at
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    files_under,
+    final_plan,
+    frame,
+    order_row,
+    raw_row,
+    run_sql,
+    stop_at,
+)
 from tillhouse.incremental import keyed
 from tillhouse.incremental.history import CUSTOMER_HISTORY, extend_customer_history
 from tillhouse.incremental.keyed import KeyedTable
@@ -69,7 +79,7 @@ def test_ties_between_loads_are_settled_by_the_status_as_sent(warehouse):
 def test_a_refresh_that_stops_leaves_the_lines_and_the_mart_as_they_were(warehouse, monkeypatch):
     load_orders(warehouse, order_row(), marts=["mart_revenue_daily"])
     repriced = order_row(seen="2025-02-01", price_cents=2500)
-    stop_at(monkeypatch, RevenueDaily, "build")
+    stop_at(monkeypatch, RevenueDaily, "compute")
     with pytest.raises(Stopped):
         load_orders(warehouse, repriced)
     assert_same_rows(ORDER_STATES.staged(warehouse.current()).select("price_cents"), [(1000,)])
@@ -80,7 +90,7 @@ def test_a_refresh_that_stops_leaves_the_lines_and_the_mart_as_they_were(warehou
 @pytest.mark.parametrize(
     ("limit", "value", "appends_left"), [("MAX_LOG_APPENDS", 9, 4), ("MAX_LOG_APPENDS", 2, 2), ("MIN_FOLD_BYTES", 0, 0)]
 )
-def test_compacting_the_change_log_keeps_updates_and_deletions(spark, warehouse, monkeypatch, limit, value, appends_left):
+def test_compacting_keeps_updates_and_deletions(spark, warehouse, monkeypatch, limit, value, appends_left):
     monkeypatch.setattr(keyed, limit, value)
     table = KeyedTable("s.t", ("id",))
 
@@ -97,6 +107,31 @@ def test_compacting_the_change_log_keeps_updates_and_deletions(spark, warehouse,
     assert (len(release.folders(table.log)) if table.log in release else 0) == appends_left
 
 
+def test_the_base_is_not_shuffled_even_if_the_changes_are_too_large_to_broadcast(spark, warehouse, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = KeyedTable("s.t", ("id",))
+    with warehouse.release("fill") as release:
+        table.replace(release, spark.range(1000).withColumn("value", F.lit("old")))
+        table.upsert(release, spark.range(900, 1100).withColumn("value", F.lit("new")))
+    found = table.find(release, spark.range(850, 1200))
+    assert_same_rows(found.groupBy("value").count(), [("old", 50), ("new", 200)])
+    for rows in (found, table.read(release)):
+        above_the_base, bucketed_scan, _ = final_plan(rows).partition("Bucketed: true")
+        assert bucketed_scan and "SortMergeJoin" in above_the_base and "Exchange" not in above_the_base
+    assert not spark.catalog.listTables(pattern="tillhouse_*")
+
+
+def test_different_keys_with_the_same_hash_stay_apart(spark, warehouse):
+    rows = spark.createDataFrame([("x", None, 1), (None, "x", 2)], "a string, b string, value int")
+    assert rows.select(F.xxhash64("a", "b")).distinct().count() == 1
+    table, first = KeyedTable("s.t", ("a", "b")), rows.where("value = 1")
+    with warehouse.release("fill") as release:
+        table.replace(release, rows)
+        table.upsert(release, first.withColumn("value", F.lit(3)))
+    assert_same_rows(table.read(release), [("x", None, 3), (None, "x", 2)])
+    assert_same_rows(table.find(release, first), [("x", None, 3)])
+
+
 def test_appending_by_date_misses_late_orders_and_is_repeatable(spark, warehouse):
     def line(order_id, day, **columns):
         return order_row(order_id, order_purchase_timestamp=datetime(2025, 1, day), **columns)

@@ -9,6 +9,7 @@ from tillhouse.plans import audit, publish
 from tillhouse.plans.build import ModelFailed, run_build
 from tillhouse.plans.elt import run_elt
 from tillhouse.quality.expectations import broken_references, repeated_keys
+from tillhouse.quality.revenue import layer_totals
 from tillhouse.quality.suite import DATA_TESTS
 from tillhouse.queries.inputs import LAST_DAY, SETTINGS, read_models
 from tillhouse.sources.warehouse import Warehouse
@@ -47,7 +48,7 @@ def test_a_model_that_fails_is_named_and_no_mart_is_published(models, warehouse)
 
 
 @pytest.mark.parametrize(("release", "after"), [(1, False), (3, False), (4, True), (5, False)])
-def test_a_run_stopped_at_any_release_ends_like_an_uninterrupted_one(spark, zone, warehouse, monkeypatch, release, after):
+def test_a_stopped_run_ends_like_an_uninterrupted_one(spark, zone, warehouse, monkeypatch, release, after):
     line = {"order_id": "o1", "customer_id": "c1", "order_status": "shipped", "price_cents": 250}
     pages = frame(
         spark,
@@ -68,10 +69,8 @@ def test_a_data_test_that_cannot_run_stops_no_other(models, warehouse, monkeypat
     monkeypatch.setitem(DATA_TESTS, "unique_order_line", lambda m: m["stg_orders"].select("no_such_column"))
     results = audit.run_data_tests(models, warehouse, ["unique_order_line", "not_null_order_id", "churn_rate_bounds"])
     nameless = models["stg_orders"].where(F.isnull("order_id"))
-    assert_same_rows(
-        results,
-        [("unique_order_line", None, False), ("not_null_order_id", nameless.count(), False), ("churn_rate_bounds", 0, True)],
-    )
+    failed = [("unique_order_line", None, False), ("not_null_order_id", nameless.count(), False)]
+    assert_same_rows(results, [*failed, ("churn_rate_bounds", 0, True)])
     assert_same_rows(warehouse.read("test_failures.not_null_order_id"), nameless)
 
 
@@ -83,6 +82,13 @@ def test_a_repeated_row_count_replaces_its_own_snapshot(models, warehouse):
     assert_same_rows(history.where("table_name = 'raw_products'"), [(LAST_DAY, "raw_products", 2, None)])
 
 
+def test_layer_totals_show_the_model_in_which_a_join_fans_out(models):
+    products = models["stg_products"]
+    doubled = models.using(stg_products=products.union(products))["int_order_lines_enriched"]
+    gaps = layer_totals(models.using(int_order_lines_enriched=doubled)).where("line_gap != 0")
+    assert_same_rows(gaps.select("model").distinct(), [("int_order_lines_enriched",), ("mart_order_lines",)])
+
+
 def test_every_line_is_published_or_held_back_with_a_reason(models, warehouse):
     publish.publish_star(models, warehouse)
     held_back = warehouse.read("quarantine.star_order_lines")

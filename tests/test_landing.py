@@ -43,7 +43,8 @@ def test_extract_lands_valid_records_and_quarantines_the_others(pages, zone):
     result = run_extract(pages, zone, ["orders", "users", "customers", "carts"])
     metadata = {"_source": "orders", "_batch_id": "b1", "_ingested_at": "2025-07-01T08:00:00+00:00"}
     assert records_in(zone, "raw", "orders") == [{"order_id": "o1", "note": None} | metadata]
-    assert [(bad["bad_fields"], bad["record"]["id"]) for bad in records_in(zone, "quarantine", "users")] == [("id", 1.5)]
+    (held_back,) = records_in(zone, "quarantine", "users")
+    assert (held_back["bad_fields"], held_back["record"]["id"]) == ("id", 1.5)
     assert zone.entities() == ["orders", "users"]
     assert (result.rows_landed, result.failed_batches) == (2, 1)
     statuses = [("orders", "success"), ("users", "success"), ("customers", "failed"), ("carts", "empty")]
@@ -59,6 +60,12 @@ def test_a_later_extract_adds_only_the_batch_that_has_become_whole(spark, pages,
     assert_same_rows(zone.scan_all().groupBy("entity").count(), [("orders", 1), ("users", 1), ("customers", 2)])
 
 
+def test_landed_batches_are_reported_again_without_being_parsed(pages, zone):
+    first = run_extract(pages, zone, ["orders", "users"])
+    again = run_extract(pages.withColumn("body", F.lit("unreadable by now")), zone, ["orders"])
+    assert_same_rows(again.batches, first.batches.where("entity = 'orders'"))
+
+
 def test_an_extract_stopped_while_writing_shows_nothing(pages, zone, monkeypatch):
     stop_at(monkeypatch, Delivery, "write", after=True)
     with pytest.raises(Stopped):
@@ -131,6 +138,16 @@ def test_archiving_again_adds_only_late_files_and_touches_no_landed_one(zone, wa
     assert files_under(zone.root) == landed
 
 
+def test_raw_tables_are_rebuilt_from_the_archive_and_the_remaining_files(zone, warehouse):
+    land_file(zone.root, "orders", JUNE, "a.json", [{"order_id": "june"}])
+    land_file(zone.root, "orders", JULY, "b.json", [{"order_id": "july"}])
+    archive.archive_before(zone, warehouse, JULY)
+    load.append_lines(warehouse.read(archive.ARCHIVED_LINES), warehouse, [ORDERS])
+    assert_same_rows(warehouse.read("raw.orders").select("order_id"), [("june",)])
+    load.append_new_files(zone, warehouse, [ORDERS])
+    assert_same_rows(warehouse.read("raw.orders").select("order_id"), [("june",), ("july",)])
+
+
 def test_an_archive_that_differs_from_its_files_is_not_published(zone, warehouse, monkeypatch):
     land_file(zone.root, "orders", JUNE, "a.json", ["ab"])
     monkeypatch.setattr(archive, "number_lines", lambda *args: number_lines(*args).withColumn("json_text", F.lit("ba")))

@@ -84,7 +84,8 @@ def test_facts_take_the_version_of_their_time(spark, observations):
         own = [row for row in observations if row[0] == key]
         return ([row for row in own if row[1] <= time] or own[:1] or [(None,)])[-1][-1]
 
-    versions = spark.createDataFrame([*observations, (None, START, "x")], "key string, valid_from timestamp_ntz, v string")
+    keyless = (None, START, "x")
+    versions = spark.createDataFrame([*observations, keyless], "key string, valid_from timestamp_ntz, v string")
     joined = join_as_of(spark.createDataFrame(facts, "key string, at timestamp_ntz"), versions, "key", "at", ["v"])
     assert_same_rows(joined, [(*fact, value_at(*fact)) for fact in facts])
 

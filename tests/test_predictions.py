@@ -1,14 +1,15 @@
 """Predictions against held-out outcomes and simple baselines."""
 
-from datetime import datetime, timedelta
+from datetime import timedelta
 
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, order_row, raw_row, run_sql, write_tables
+from tests.support import assert_same_rows, frame, order_row, raw_row, run_sql, write_tables
 from tillhouse.models.lines import DELIVERED_AT, PURCHASED_AT, order_date
+from tillhouse.models.staging import ORDER_STAGING
 from tillhouse.predict.customers import predict_churn, predict_value
 from tillhouse.predict.delivery import predict_late_delivery
 from tillhouse.predict.forecast import forecast_category_revenue
@@ -47,7 +48,8 @@ def test_the_right_rows_get_a_prediction_within_bounds(request, spark, name, tab
 
 def test_churn_model_beats_recency_and_is_calibrated(spark, shop_dir):
     rows = predictions.churn_prediction(spark, shop_dir).toPandas()
-    assert area_under_roc(rows.churn_probability, rows.churned) > area_under_roc(rows.days_since_last_order, rows.churned)
+    by_recency = area_under_roc(rows.days_since_last_order, rows.churned)
+    assert area_under_roc(rows.churn_probability, rows.churned) > by_recency
     assert rows.churn_probability.mean() == pytest.approx(rows.churned.mean(), abs=0.1)
 
 
@@ -58,6 +60,21 @@ def test_value_model_ranks_better_than_past_revenue(spark, shop_dir):
     assert 0.5 < rows.predicted_dollars.sum() / rows.actual_dollars.sum() < 2
 
 
+def test_a_mistyped_price_does_not_inflate_the_predicted_total(spark, data_root):
+    lines = read_models(spark, str(data_root / "sf0.01"))["stg_orders"]
+    mistyped = ORDER_STAGING.stage(frame(spark, "raw_orders", order_row(price_cents=2 * 10**10)))
+    rows = predict_value(lines.union(mistyped), CUTOFF).toPandas()
+    assert rows.past_dollars.max() == 2 * 10**8
+    assert 0.5 < rows.predicted_dollars.sum() / rows.actual_dollars.sum() < 2
+
+
+def test_lines_on_their_way_are_scored_without_an_outcome(spark, sample_dir):
+    models = read_models(spark, sample_dir)
+    rows = predict_late_delivery(models["stg_orders"], models["stg_customers"], models["stg_products"], CUTOFF)
+    on_their_way = rows.where(F.isnull("is_late")).collect()
+    assert on_their_way and all(0 <= row.late_probability <= 1 for row in on_their_way)
+
+
 def test_delivery_model_beats_the_promised_days_and_is_calibrated(spark, shop_dir):
     rows = predictions.late_delivery_prediction(spark, shop_dir).toPandas()
     assert area_under_roc(rows.late_probability, rows.is_late) > area_under_roc(-rows.promised_days, rows.is_late)

@@ -84,5 +84,6 @@ def test_landed_files_are_picked_up_from_an_empty_zone_on(zone, warehouse, monke
     land_file(zone.root, "orders", date(2025, 2, 2), "b.json", ["[]", order_row(seen="2025-01-01", price_cents=1)])
     land_file(zone.root, "orders", date(2025, 2, 2), "c.json", [order_row("o2"), "", "null"])
     run_with_two_stops(monkeypatch, start)
-    assert_same_rows(ORDER_STATES.staged(warehouse.current()).select("order_id", "price_cents"), [("o1", 2), ("o2", 1000)])
+    lines = ORDER_STATES.staged(warehouse.current())
+    assert_same_rows(lines.select("order_id", "price_cents"), [("o1", 2), ("o2", 1000)])
     assert_same_rows(warehouse.read(REJECTED_LINES).select("line_number"), [(1,), (2,), (3,)])

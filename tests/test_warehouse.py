@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows
 from tillhouse.sources.scratch import Workspace, materialize
-from tillhouse.sources.warehouse import ConcurrentChange, Layout, MissingTable
+from tillhouse.sources.warehouse import ConcurrentChange, Layout, MissingTable, Warehouse
 
 MONDAY, TUESDAY = date(2025, 6, 2), date(2025, 6, 3)
 
@@ -73,6 +73,35 @@ def test_rows_with_other_columns_are_not_appended(spark, warehouse):
         release.append("s.a", spark.range(1).select(F.col("id").cast("string")))
 
 
+def test_a_bucketed_table_can_lie_under_any_path(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "it's 100% é"))
+    assert_same_rows(warehouse.store("s.a", spark.range(20), Layout(bucket_by="id")), spark.range(20))
+    assert warehouse.store("s.a", spark.range(0), Layout(bucket_by="id")).isEmpty()
+
+
+def test_views_in_the_catalog_show_the_release_that_was_last_exposed(spark, warehouse):
+    rows = spark.createDataFrame([(datetime(2025, 6, 1), 1), (None, 2)], "month timestamp_ntz, n int")
+    for published in (rows, rows.where("n = 2"), rows.limit(0)):
+        warehouse.store("exposed.months", published, Layout(partition_by=("month",)))
+        warehouse.current().expose("exposed")
+        seen_by_others = spark.newSession().table("exposed.months")
+        assert seen_by_others.dtypes == rows.dtypes
+        assert_same_rows(seen_by_others, published)
+
+
+def test_only_folders_that_no_kept_release_reads_from_have_expired(spark, warehouse):
+    days = spark.createDataFrame([(MONDAY, 1), (TUESDAY, 2)], "day date, n int")
+    warehouse.store("s.days", days, Layout(partition_by=("day",)))
+    warehouse.store("s.a", spark.range(1))
+    (replaced,) = warehouse.current().folders("s.a")
+    with warehouse.release("replace a table and a day") as release:
+        release.replace("s.a", spark.range(2))
+        release.replace_day("s.days", days, "day", TUESDAY)
+    assert warehouse.expired_folders(keep_releases=2) == []
+    assert warehouse.expired_folders(keep_releases=1) == [str(replaced)]
+    assert replaced.exists()
+
+
 def test_intermediate_tables_lie_in_the_shared_folder_and_a_workspace_removes_only_its_own(spark):
     lasting = materialize(spark.range(3))
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -10,11 +10,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from tillhouse import commands
+from tillhouse.analytics.directory import ANALYSES
 from tillhouse.functions.dates import GRAINS
 from tillhouse.incremental.marts import LIVE_MARTS
 from tillhouse.metrics.registry import METRICS
 from tillhouse.plans.build import MART_SCHEMA
 from tillhouse.plans.elt import STAGES
+from tillhouse.quality.alerts import MONITORS
 from tillhouse.session import build_session
 from tillhouse.settings import INACTIVE_DAYS, REVENUE_STATUSES
 from tillhouse.sources.landing import FILE_FORMATS
@@ -53,26 +55,32 @@ def build_parser() -> Parser:
     fetch.add_argument("--page-size", type=int, default=100)
     fetch.add_argument("--connections", type=int, default=4, help="requests open at a time")
 
+    command(commands.inspect_pages, _pages, _output).add_argument("what", choices=commands.PAGE_INSPECTIONS)
     command(commands.extract, _pages, _zone, _entities)
+    inspect = command(commands.inspect_zone, _zone, _output)
+    inspect.add_argument("what", choices=commands.ZONE_INSPECTIONS)
+    inspect.add_argument("--entities", nargs="+", help="default: all")
 
     how = command(commands.load, _zone, _warehouse, _entities).add_mutually_exclusive_group()
     how.add_argument("--replace", action="store_true", help="reload from all files instead of appending new ones")
     how.add_argument("--day", type=date.fromisoformat, help="reload only this ingestion date")
     how.add_argument("--infer", action="store_true", help="reload with inferred schemas, into raw_inferred")
     how.add_argument("--bson", action="store_true", help="append the *.bson files")
+    how.add_argument("--archived", action="store_true", help="append the archived files that the tables lack")
 
     command(commands.adopt, _warehouse, _data)
     command(commands.load_errors, _warehouse, _output)
     command(commands.archive, _zone, _warehouse).add_argument("--before", type=date.fromisoformat, required=True)
 
-    build = command(commands.build, _warehouse, _settings)
-    build.add_argument("--select", nargs="+", help="models or layers; NAME+ adds descendants, +NAME ancestors")
+    command(commands.lineage, _selection)
+    command(commands.build, _warehouse, _settings, _selection, _exposure)
 
-    run = command(commands.run, _pages, _zone, _warehouse, _settings)
+    run = command(commands.run, _pages, _zone, _warehouse, _settings, _exposure)
     run.add_argument("--full-refresh", action="store_true", help="replace the raw tables from all landed files")
     run.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
 
     command(commands.test, _warehouse, _settings).add_argument("tests", nargs="*", help="default: all")
+    command(commands.monitor, _warehouse, _settings, _output).add_argument("name", choices=MONITORS)
     command(commands.count_rows, _warehouse, _settings, _output)
     command(commands.publish, _warehouse, _settings).add_argument("what", choices=commands.PUBLISHERS)
     command(commands.report, _warehouse)
@@ -88,8 +96,10 @@ def build_parser() -> Parser:
     metric.add_argument("--by", nargs="+", default=(), metavar="DIMENSION")
     metric.add_argument("--where", nargs="+", action="append", default=[], metavar=("DIMENSION", "VALUE"))
 
+    command(commands.analyze, _warehouse, _as_of, _output).add_argument("name", choices=ANALYSES)
     command(commands.sql, _warehouse, _settings, _output).add_argument("statement")
     command(commands.show, _warehouse, _output).add_argument("table", nargs="?", help="leave out to list the tables")
+    command(commands.expired, _warehouse).add_argument("--keep", type=int, default=10, help="releases to keep")
     command(commands.query, _data, _output).add_argument("name", nargs="?", help="leave out to list the queries")
     return parser
 
@@ -116,8 +126,21 @@ def _entities(parser: Parser) -> None:
     parser.add_argument("entities", nargs="*", help="default: all")
 
 
-def _settings(parser: Parser) -> None:
+def _selection(parser: Parser) -> None:
+    parser.add_argument("--select", nargs="+", help="models or layers; NAME+ adds descendants, +NAME ancestors")
+
+
+def _exposure(parser: Parser) -> None:
+    parser.add_argument("--expose", action="store_true", help="point views in Spark's catalog at the new marts")
+
+
+def _as_of(parser: Parser) -> None:
     parser.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
+    parser.set_defaults(inactive_days=INACTIVE_DAYS, revenue_statuses=REVENUE_STATUSES)
+
+
+def _settings(parser: Parser) -> None:
+    _as_of(parser)
     parser.add_argument("--inactive-days", type=int, default=INACTIVE_DAYS)
     parser.add_argument("--revenue-statuses", nargs="+", default=REVENUE_STATUSES)
 

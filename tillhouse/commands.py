@@ -6,32 +6,41 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.analytics.directory import ANALYSES
 from tillhouse.functions.dates import within
 from tillhouse.incremental import refresh as live
 from tillhouse.incremental.history import extend_customer_history
 from tillhouse.ingest.api import Api, fetch_pages
-from tillhouse.ingest.typed import recent_errors
+from tillhouse.ingest.evolution import field_changes
+from tillhouse.ingest.inference import nested_schema
+from tillhouse.ingest.inventory import file_inventory
+from tillhouse.ingest.pages import completeness, request_health
+from tillhouse.ingest.typed import column_fit, recent_errors
 from tillhouse.metrics.registry import METRICS, MetricRequest, evaluate
 from tillhouse.models.catalog import MODEL_BY_NAME, MODELS, RAW_TABLES, Models, select_models
 from tillhouse.operators.joins import union_all
 from tillhouse.plans import load as loads
-from tillhouse.plans.archive import archive_before
+from tillhouse.plans.archive import ARCHIVED_LINES, archive_before
 from tillhouse.plans.audit import row_count_history, run_data_tests, snapshot_row_counts
 from tillhouse.plans.build import register_functions, register_views, run_build, with_stored_marts
 from tillhouse.plans.elt import run_elt
 from tillhouse.plans.extract import run_extract
 from tillhouse.plans.publish import default_orphans, publish_star, quarantine_orphans
 from tillhouse.plans.report import render, report_lines
+from tillhouse.quality.alerts import MONITORS
 from tillhouse.quality.feeds import row_counts
 from tillhouse.queries.directory import QUERIES
 from tillhouse.settings import ModelSettings
-from tillhouse.sources.landing import LandingZone
+from tillhouse.sources.landing import LandingZone, with_file_path
 from tillhouse.sources.paths import StoragePath
 from tillhouse.sources.schemas import LOADED_ENTITIES, TABLE_SCHEMAS, Entity
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.orders import follow_landed_orders
 
 PUBLISHERS = {"star": publish_star, "orphans-quarantined": quarantine_orphans, "orphans-defaulted": default_orphans}
+PAGE_INSPECTIONS = {"completeness": completeness, "health": request_health}
+ZONE_INSPECTIONS = {"files": file_inventory, "drift": field_changes, "schema": nested_schema, "fit": column_fit}
 BATCHES_SHOWN = 100
 
 
@@ -51,6 +60,17 @@ def extract(spark: SparkSession, args: Namespace) -> int:
     return int(result.failed_batches > 0)
 
 
+def inspect_pages(spark: SparkSession, args: Namespace) -> None:
+    """Show whether each batch of API responses is complete, or how the requests fared."""
+    _emit(PAGE_INSPECTIONS[args.what](_pages(spark, args)), args)
+
+
+def inspect_zone(spark: SparkSession, args: Namespace) -> None:
+    """Show the landed files, their changed fields, their nested schema, or how they fit the declared columns."""
+    lines = with_file_path(_zone(spark, args).scan_all(args.entities or None))
+    _emit(ZONE_INSPECTIONS[args.what](lines), args)
+
+
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load landed files into the raw tables; by default, append the new ones by their declared schemas."""
     zone, warehouse = _zone(spark, args), _warehouse(spark, args)
@@ -58,6 +78,8 @@ def load(spark: SparkSession, args: Namespace) -> None:
         loads.reload_inferred(zone, warehouse, args.entities)
     elif args.bson:
         loads.append_bson_files(union_all(zone.files(e.name, "bson") for e in _declared(args.entities)), warehouse)
+    elif args.archived:
+        loads.append_lines(warehouse.read(ARCHIVED_LINES), warehouse, _declared(args.entities))
     elif args.day:
         for entity in _declared(args.entities):
             loads.reload_day(zone, warehouse, entity, args.day)
@@ -91,6 +113,8 @@ def build(spark: SparkSession, args: Namespace) -> int:
     warehouse = _warehouse(spark, args)
     selected = select_models(args.select) if args.select else MODELS
     result = run_build(loads.raw_tables(warehouse.current()), warehouse, _settings(args), selected, args.schema)
+    if args.expose:
+        warehouse.current().expose(args.schema)
     result.summary().show(truncate=False)
     return int(not result.succeeded)
 
@@ -98,7 +122,10 @@ def build(spark: SparkSession, args: Namespace) -> int:
 def run(spark: SparkSession, args: Namespace) -> int:
     """Extract, load, build and test in one go; run it again to resume after a stop."""
     options = {"full_refresh": args.full_refresh, "stop_after": args.stop_after, "schema": args.schema}
-    result = run_elt(_pages(spark, args), _zone(spark, args), _warehouse(spark, args), _settings(args), **options)
+    warehouse = _warehouse(spark, args)
+    result = run_elt(_pages(spark, args), _zone(spark, args), warehouse, _settings(args), **options)
+    if args.expose:
+        warehouse.current().expose(args.schema)
     if result.build:
         result.summary().show(truncate=False)
     return int(result.status != "success")
@@ -112,6 +139,14 @@ def test(spark: SparkSession, args: Namespace) -> int:
     return int(not all(result.passed for result in results))
 
 
+def monitor(spark: SparkSession, args: Namespace) -> int:
+    """Run a monitor of the feeds or the revenue; fails if it has rows that need attention, which come first."""
+    chosen = MONITORS[args.name]
+    rows = materialize(chosen.rows(_models(spark, args)).withColumn("needs_attention", F.expr(chosen.alert)))
+    _emit(rows.orderBy(F.desc("needs_attention"), rows.columns[0]), args)
+    return int(not rows.where("needs_attention").isEmpty())
+
+
 def count_rows(spark: SparkSession, args: Namespace) -> None:
     """Record the sizes of the raw tables and marts under the as-of date, and show their history."""
     warehouse = _warehouse(spark, args)
@@ -152,6 +187,23 @@ def metric(spark: SparkSession, args: Namespace) -> None:
     _emit(evaluate(definition, _models(spark, args)[definition.model], request).orderBy("period_start", *args.by), args)
 
 
+def analyze(spark: SparkSession, args: Namespace) -> None:
+    """Run an analysis or a prediction on the marts."""
+    _emit(ANALYSES[args.name](_models(spark, args)), args)
+
+
+def lineage(spark: SparkSession, args: Namespace) -> None:
+    """List the models in build order, with what each is built from."""
+    for model in select_models(args.select) if args.select else MODELS:
+        print(f"{model.layer:<14}{model.name:<30}{', '.join([*model.inputs, *model.follows])}")
+
+
+def expired(spark: SparkSession, args: Namespace) -> None:
+    """List the warehouse folders that recent releases no longer use. Nothing is deleted."""
+    for folder in _warehouse(spark, args).expired_folders(args.keep):
+        print(folder)
+
+
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL statement over the raw tables and all models, which go by their names."""
     register_views(_models(spark, args), [*RAW_TABLES, *MODEL_BY_NAME])

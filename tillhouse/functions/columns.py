@@ -11,9 +11,9 @@ def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
-def named_exactly(name: str) -> Column:
-    """A column whose name came from the data and may hold dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+def quoted(name: str) -> str:
+    """Refer to a column whose name came from the data and may hold dots or backticks."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def is_true(condition: ColumnOrName) -> Column:

@@ -61,7 +61,7 @@ def instant(moment: datetime) -> Column:
 
 def iso_utc(time: ColumnOrName) -> Column:
     """A timestamp as ISO 8601 text with its UTC offset."""
-    return F.concat(F.translate(as_column(time).cast("string"), " ", "T"), F.lit("+00:00"))
+    return F.concat(F.replace(as_column(time).cast("string"), F.lit(" "), F.lit("T")), F.lit("+00:00"))
 
 
 def calendar(spark: SparkSession, first: date, last: date, name: str, step: str = "day") -> DataFrame:

@@ -1,34 +1,22 @@
-"""Inspect and convert JSON values held in Spark's variant type.
+"""Inspect JSON values held in Spark's variant type.
 
-A missing field is SQL null, while an explicit JSON null is a variant of kind ``null``. Converters
-return null for a value that they refuse.
+A missing field is SQL null, while an explicit JSON null is a variant of kind ``null``. The
+``only_*`` functions return null for a value of any other kind.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # JSON kinds by the first letters of the type names that schema_of_variant reports.
-_KIND_BY_TYPE = {
-    "ARR": "array",
-    "BIG": "number",
-    "BOO": "boolean",
-    "DEC": "number",
-    "DOU": "number",
-    "OBJ": "object",
-    "STR": "string",
-    "VOI": "null",
-}
-# Everything up to the next number outside a string, then that number.
-_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)(-?\d[\d.eE+-]*+)'
-# An ISO 8601 date with optional time and zone. Whether the date exists is left to the cast.
-_ISO_TIME = r"\A(?!0000)\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?)?\z"
-_OFFSET_LENGTH = len("+00:00")
+_KIND_BY_TYPE = """map(
+    'ARR', 'array', 'BIG', 'number', 'BOO', 'boolean', 'DEC', 'number',
+    'DOU', 'number', 'OBJ', 'object', 'STR', 'string', 'VOI', 'null'
+)"""
 
 
 def json_kind(value: Column) -> Column:
     """One of array, boolean, null, number, object and string; SQL null for a missing value."""
-    kinds = F.str_to_map(F.lit(",".join(f"{prefix}:{kind}" for prefix, kind in _KIND_BY_TYPE.items())))
-    return kinds[F.substring(F.schema_of_variant(value), 1, 3)]
+    return F.try_element_at(F.expr(_KIND_BY_TYPE), F.substring(F.schema_of_variant(value), 1, 3))
 
 
 def is_integer_literal(value: Column) -> Column:
@@ -54,28 +42,3 @@ def only_boolean(value: Column) -> Column:
 def only_integer(value: Column) -> Column:
     """The value of a number written as an integer."""
     return F.when(is_integer_literal(value), value.try_cast("bigint"))
-
-
-def number_as_written(json_text: Column, field: str) -> Column:
-    """The spelling of a top-level number, which parsing loses: ``1.50`` rather than ``1.5``."""
-    with_quoted_numbers = F.regexp_replace(json_text, _NEXT_NUMBER, '$1"$2"')
-    return F.try_variant_get(F.try_parse_json(with_quoted_numbers), f"$['{field}']", "string")
-
-
-def to_integer(kind: Column, text: Column, data_type: str) -> Column:
-    """A whole number (``3``, ``3.0``, ``3e2``) or a string of digits that fits ``data_type``."""
-    number = text.try_cast("double")
-    whole_with_exponent = (kind == "number") & text.rlike(r"E|\.0\z") & (number == F.rint(number))
-    return F.when(text.rlike(r"\A-?\d+\z"), text.try_cast(data_type)).when(
-        whole_with_exponent, text.try_cast("decimal(20,0)").try_cast(data_type)
-    )
-
-
-def to_utc_timestamp(text: Column) -> Column:
-    """ISO 8601 text as a UTC time. Text without a zone is taken to be in UTC."""
-    offset = F.right(text, F.lit(_OFFSET_LENGTH))
-    has_offset = offset.like("+%") | (offset.like("-%") & offset.contains(":"))
-    local = F.left(text, F.length(text) - _OFFSET_LENGTH).try_cast("timestamp_ntz")
-    minutes = F.substring(offset, 2, 2).try_cast("int") * 60 + F.substring(offset, 5, 2).try_cast("int")
-    ahead = F.when(offset.like("-%"), -minutes).otherwise(minutes) * F.expr("interval 1 minute")
-    return F.when(text.rlike(_ISO_TIME), F.when(has_offset, local - ahead).otherwise(text.try_cast("timestamp_ntz")))

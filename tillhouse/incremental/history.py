@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tillhouse.incremental.keyed import KeyedTable
 from tillhouse.models.history import customer_observations, customer_versions
 from tillhouse.models.staging import CUSTOMER_STAGING
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.sources.warehouse import Warehouse
 
@@ -24,7 +25,8 @@ def extend_customer_history(warehouse: Warehouse, raw_customers: DataFrame) -> N
         if not CUSTOMER_HISTORY.exists(release):
             CUSTOMER_HISTORY.replace(release, customer_versions(arrived))
             return
-        theirs = release.read(OBSERVATIONS).join(arrived, "customer_id", "left_semi")
+        customers = arrived.select("customer_id").distinct()
+        theirs = lookup(release.read(OBSERVATIONS), customers, "customer_id", "left_semi")
         settled = latest_per_key(theirs, ["customer_id", "ingested_at"], CUSTOMER_STAGING.recency)
-        stale = CUSTOMER_HISTORY.read(release).join(arrived, "customer_id", "left_semi")
+        stale = lookup(CUSTOMER_HISTORY.read(release), customers, "customer_id", "left_semi")
         CUSTOMER_HISTORY.upsert(release, customer_versions(settled), stale)

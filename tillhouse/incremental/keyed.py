@@ -1,8 +1,11 @@
-"""Upserts on plain Parquet: a base table and a log of changes, reconciled on reading.
+"""Upserts on plain Parquet: a base table and a table of changes, reconciled on reading.
 
 A load's changes are scattered over all months, so rewriting the partitions that it touches would
-rewrite nearly the whole table. Appending them costs only their own size. The log is folded into
-the base once it has grown enough to pay for that.
+rewrite nearly the whole table. Appending them costs only their own size. The changes are folded
+into the base once they have grown enough to pay for that.
+
+The base is bucketed by the hash of its key. Finding a load's keys in it and leaving out its changed
+rows are both joins that shuffle only the other side, however large that is.
 """
 
 from dataclasses import dataclass
@@ -10,24 +13,29 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import union_all, without_keys
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.sources.warehouse import UNPARTITIONED, Layout, Release, Snapshot
+from tillhouse.sources.warehouse import Layout, Release, Snapshot
+
+KEY_HASH = "_key_hash"
+BY_KEY = Layout(bucket_by=KEY_HASH)
+# Within a bucket's file, a filter on the date skips the pages of other dates.
+BY_KEY_AND_DATE = Layout(bucket_by=KEY_HASH, sort_by=("order_date",))
 
-# The log is folded into the base when it exceeds both this size and this share of the base.
+# The changes are folded into the base when they exceed both this size and this share of the base.
 MIN_FOLD_BYTES = 64 * 1024**2
 MAX_LOG_SHARE = 0.2
-# A log of more appends than this is rewritten as one, to keep file listings short.
+# More appends than this are rewritten as one, to keep file listings short.
 MAX_LOG_APPENDS = 30
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A warehouse table with one row per key, nulls being equal. Read it through ``read``."""
+    """A warehouse table with one row per key, nulls being equal. Read it through ``read`` or ``find``."""
 
     name: str
     key: tuple[str, ...]
-    layout: Layout = UNPARTITIONED
+    layout: Layout = BY_KEY
 
     @property
     def base(self) -> str:
@@ -41,14 +49,16 @@ class KeyedTable:
         return self.base in tables
 
     def read(self, tables: Snapshot) -> DataFrame:
-        base = tables.read(self.base)
-        if self.log not in tables:
-            return base
-        changed = self._last_changes(tables).where("_present").select(*base.columns)
-        return without_keys(base, tables.read(self.log), self.key).union(changed)
+        """All current rows."""
+        return self._current(*self._parts(tables))
+
+    def find(self, tables: Snapshot, wanted: DataFrame) -> DataFrame:
+        """The current rows whose key occurs in ``wanted``."""
+        return self._current(*(self._join_keys(part, wanted, "left_semi") for part in self._parts(tables)))
 
     def replace(self, release: Release, rows: DataFrame) -> None:
-        release.replace(self.base, rows, self.layout)
+        """Make ``rows`` the whole table."""
+        release.replace(self.base, self._hashed(rows), self.layout)
         release.drop(self.log)
 
     def upsert(self, release: Release, rows: DataFrame, stale: DataFrame | None = None) -> None:
@@ -57,13 +67,32 @@ class KeyedTable:
         if stale is not None:
             changes = union_all([changes, stale.select(*self.key, F.lit(False).alias("_present"))])
         appends = len(release.folders(self.log)) if self.log in release else 0
-        release.append(self.log, changes.withColumn("_sequence", F.lit(appends)).hint("rebalance"))
+        release.append(self.log, self._hashed(changes).withColumn("_sequence", F.lit(appends)).hint("rebalance"))
 
         log_bytes = release.size(self.log)
         if log_bytes > MIN_FOLD_BYTES and log_bytes > MAX_LOG_SHARE * release.size(self.base):
             self.replace(release, self.read(release))
         elif appends >= MAX_LOG_APPENDS:
-            release.replace(self.log, self._last_changes(release).withColumn("_sequence", F.lit(0)))
+            release.replace(self.log, self._last_changes(release.read(self.log)).withColumn("_sequence", F.lit(0)))
+
+    def _parts(self, tables: Snapshot) -> list[DataFrame]:
+        base = tables.read(self.base)
+        return [base, tables.read(self.log)] if self.log in tables else [base]
+
+    def _current(self, base: DataFrame, log: DataFrame | None = None) -> DataFrame:
+        if log is None:
+            return base.drop(KEY_HASH)
+        changed = self._last_changes(log).where("_present").select(*base.columns)
+        return self._join_keys(base, log, "left_anti").union(changed).drop(KEY_HASH)
+
+    def _last_changes(self, log: DataFrame) -> DataFrame:
+        return latest_per_key(log, self.key, ["_sequence", "_present"])
+
+    def _hashed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(KEY_HASH, F.xxhash64(*self.key))
 
-    def _last_changes(self, tables: Snapshot) -> DataFrame:
-        return latest_per_key(tables.read(self.log), self.key, ["_sequence", "_present"])
+    def _join_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
+        keys = others.select(F.xxhash64(*self.key).alias("_other_hash"), F.struct(*self.key).alias("_other_key"))
+        # As an equality, the key would become a second join key, and the buckets would no longer fit the join.
+        same_key = f"struct({', '.join(self.key)}) BETWEEN _other_key AND _other_key"
+        return rows.join(keys, F.expr(f"{KEY_HASH} = _other_hash AND {same_key}"), how)

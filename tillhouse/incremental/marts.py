@@ -6,129 +6,136 @@ Recomputing whole rows keeps distinct counts and maxima exact when a change take
 """
 
 from abc import ABC, abstractmethod
-from typing import NamedTuple
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.incremental.keyed import KeyedTable
+from tillhouse.incremental.keyed import BY_KEY_AND_DATE, KeyedTable
+from tillhouse.incremental.states import CUSTOMER_STATES, ORDER_STATES, PRODUCT_STATES
 from tillhouse.models import intermediate, marts
 from tillhouse.models.lines import revenue_lines
-from tillhouse.operators.joins import lookup, lookup_flagged, union_all, with_keys
+from tillhouse.operators.joins import lookup, lookup_flagged, on_days_of, union_all, with_keys
 from tillhouse.settings import ModelSettings
-from tillhouse.sources.schemas import CUSTOMERS, ORDERS
-from tillhouse.sources.scratch import Workspace
+from tillhouse.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS, Entity
+from tillhouse.sources.warehouse import UNPARTITIONED, Release
 
-
-class States(NamedTuple):
-    """Rows of the three staging tables: all of them, a part, or the changes of a load."""
-
-    lines: DataFrame
-    customers: DataFrame
-    products: DataFrame
-
-
-class Scope(NamedTuple):
-    """The states to recompute from, and the keys of the mart whose rows may vanish."""
-
-    states: States
-    stale: DataFrame | None = None
+# What ``StateTable.merge`` returned, for each entity in which a load changed something.
+type Changes = Mapping[str, DataFrame]
 
 
 class LiveMart(ABC):
+    """A mart that is stored in ``table`` and depends on the states of the entities in ``sources``."""
+
     table: KeyedTable
+    sources: tuple[str, ...] = (ORDERS.name,)
 
     @abstractmethod
-    def build(self, states: States, settings: ModelSettings) -> DataFrame:
-        """The mart's rows for these states."""
+    def compute(self, release: Release, lines: DataFrame, settings: ModelSettings) -> DataFrame:
+        """The mart's rows for these order lines."""
 
     @abstractmethod
-    def scope(self, states: States, changes: States, settings: ModelSettings, workspace: Workspace) -> Scope:
-        """What has to be recomputed after the changes."""
+    def update(self, release: Release, changes: Changes, settings: ModelSettings) -> None:
+        """Recompute the rows that changes of the mart's sources touch."""
+
+    def rebuild(self, release: Release, settings: ModelSettings) -> None:
+        """Compute the whole mart from the stored states."""
+        self.table.replace(release, self.compute(release, ORDER_STATES.read(release), settings))
 
-    def restate(self, stored: DataFrame, states: States, old: ModelSettings, new: ModelSettings) -> DataFrame | None:
-        """The whole mart under new settings, or None if they make no difference to it."""
-        return None
+    def restate(self, release: Release, old: ModelSettings, new: ModelSettings) -> None:
+        """Bring all rows in line with new settings. Most marts don't depend on any."""
 
 
 class RevenueDaily(LiveMart):
     """Recomputes the days that a revenue line entered or left."""
 
-    table = KeyedTable("live.mart_revenue_daily", ("order_date",))
+    table = KeyedTable("live.mart_revenue_daily", ("order_date",), UNPARTITIONED)
 
-    def build(self, states: States, settings: ModelSettings) -> DataFrame:
-        return marts.revenue_daily(states.lines, settings.revenue_statuses)
+    def compute(self, release: Release, lines: DataFrame, settings: ModelSettings) -> DataFrame:
+        return marts.revenue_daily(lines, settings.revenue_statuses)
 
-    def scope(self, states: States, changes: States, settings: ModelSettings, workspace: Workspace) -> Scope:
-        touched = revenue_lines(changes.lines, settings.revenue_statuses)
-        days = workspace.keep(touched.select("order_month", "order_date").distinct())
-        # Naming the months, of which there are few, keeps the other months' folders from being read.
-        months = [row.order_month for row in days.select("order_month").distinct().collect()]
-        in_months = F.col("order_month").isin(months) | (F.isnull("order_month") & F.lit(None in months))
-        return Scope(states._replace(lines=with_keys(states.lines.where(in_months), days, self.table.key)), days)
+    def update(self, release: Release, changes: Changes, settings: ModelSettings) -> None:
+        touched = revenue_lines(changes[ORDERS.name], settings.revenue_statuses)
+        days = touched.select("order_date").distinct()
+        lines = on_days_of(ORDER_STATES.read(release), days, "order_date")
+        self.table.upsert(release, self.compute(release, lines, settings), stale=days)
 
-    def restate(self, stored: DataFrame, states: States, old: ModelSettings, new: ModelSettings) -> DataFrame | None:
-        return None if old.revenue_statuses == new.revenue_statuses else self.build(states, new)
+    def restate(self, release: Release, old: ModelSettings, new: ModelSettings) -> None:
+        if old.revenue_statuses != new.revenue_statuses:
+            self.rebuild(release, new)
 
 
 class PerCustomer(LiveMart, ABC):
     """Recomputes the customers who gained or lost a line or changed, and ages the others in place."""
 
-    def scope(self, states: States, changes: States, settings: ModelSettings, workspace: Workspace) -> Scope:
-        key = self.table.key
-        ids = workspace.keep(changes.lines.select(*key).union(changes.customers.select(*key)).distinct())
-        lines, customers = with_keys(states.lines, ids, key), with_keys(states.customers, ids, key)
-        return Scope(states._replace(lines=lines, customers=customers), ids)
+    def update(self, release: Release, changes: Changes, settings: ModelSettings) -> None:
+        touched = release.workspace.keep(union_all(rows.select(*CUSTOMERS.key) for rows in changes.values()).distinct())
+        lines = with_keys(ORDER_STATES.read(release), touched, CUSTOMERS.key)
+        self.table.upsert(release, self.compute_for(touched, release, lines, settings), stale=touched)
 
-    def restate(self, stored: DataFrame, states: States, old: ModelSettings, new: ModelSettings) -> DataFrame | None:
-        return intermediate.with_recency(stored, new)
+    def compute_for(self, ids: DataFrame, release: Release, lines: DataFrame, settings: ModelSettings) -> DataFrame:
+        """The rows of some customers only, given all their lines."""
+        return self.compute(release, lines, settings)
+
+    def restate(self, release: Release, old: ModelSettings, new: ModelSettings) -> None:
+        self.table.replace(release, intermediate.with_recency(self.table.read(release), new))
 
 
 class CustomerActivity(PerCustomer):
+    """The last order and active flag of everybody who has a line."""
+
     table = KeyedTable("live.int_customer_activity", CUSTOMERS.key)
 
-    def build(self, states: States, settings: ModelSettings) -> DataFrame:
-        return intermediate.customer_activity(states.lines, settings)
+    def compute(self, release: Release, lines: DataFrame, settings: ModelSettings) -> DataFrame:
+        return intermediate.customer_activity(lines, settings)
 
 
 class Customers(PerCustomer):
+    """The customer mart. A customer who arrives late gets their earlier orders."""
+
     table = KeyedTable("live.mart_customers", CUSTOMERS.key)
+    sources = (ORDERS.name, CUSTOMERS.name)
+
+    def compute(self, release: Release, lines: DataFrame, settings: ModelSettings) -> DataFrame:
+        return marts.customers(CUSTOMER_STATES.read(release), intermediate.customer_orders(lines), settings)
 
-    def build(self, states: States, settings: ModelSettings) -> DataFrame:
-        return marts.customers(states.customers, intermediate.customer_orders(states.lines), settings)
+    def compute_for(self, ids: DataFrame, release: Release, lines: DataFrame, settings: ModelSettings) -> DataFrame:
+        return marts.customers(CUSTOMER_STATES.find(release, ids), intermediate.customer_orders(lines), settings)
 
 
 class PerLine(LiveMart, ABC):
     """Recomputes changed lines, and the lines whose customer or product arrived or shows other values."""
 
-    def scope(self, states: States, changes: States, settings: ModelSettings, workspace: Workspace) -> Scope:
-        shown = {
-            "customer_id": (changes.customers, ["customer_state", "customer_city"]),
-            "product_id": (changes.products, ["product_category_name"]),
-        }
-        parts = [changes.lines.where("is_new").drop("is_new")]
-        for key, (changed, columns) in shown.items():
-            # A state that was only extracted again shows the same values before and after.
-            altered = changed.groupBy(key, *columns).count().where(F.col("count") == 1).select(key)
-            parts.append(lookup(states.lines, altered, key, "left_semi"))
-        return Scope(states._replace(lines=union_all(parts)))
+    def update(self, release: Release, changes: Changes, settings: ModelSettings) -> None:
+        shown = {CUSTOMERS: ["customer_state", "customer_city"], PRODUCTS: ["product_category_name"]}
+        touched = [changes[ORDERS.name]] if ORDERS.name in changes else []
+        for dimension, columns in shown.items():
+            if dimension.name in changes:
+                touched.append(_lines_showing_other_values(release, dimension, changes[dimension.name], columns))
+        # Only keys take part in the search. The wide rows are then picked from their buckets.
+        keys = release.workspace.keep(union_all(lines.select(*ORDERS.key) for lines in touched).distinct())
+        self.table.upsert(release, self.compute(release, ORDER_STATES.find(release, keys), settings))
 
 
 class Orders(PerLine):
-    table = KeyedTable("live.mart_orders", ORDERS.key, marts.BY_ORDER_MONTH)
+    """The order mart, with ``order_item_id``."""
 
-    def build(self, states: States, settings: ModelSettings) -> DataFrame:
-        return marts.keyed_orders(*states)
+    table = KeyedTable("live.mart_orders", ORDERS.key, BY_KEY_AND_DATE)
+    sources = (ORDERS.name, CUSTOMERS.name, PRODUCTS.name)
+
+    def compute(self, release: Release, lines: DataFrame, settings: ModelSettings) -> DataFrame:
+        return marts.keyed_orders(lines, CUSTOMER_STATES.read(release), PRODUCT_STATES.read(release))
 
 
 class LocatedLines(PerLine):
     """Lines with their customer's location, flagged for as long as the customer is unknown."""
 
     table = KeyedTable("live.located_lines", ORDERS.key)
+    sources = (ORDERS.name, CUSTOMERS.name)
 
-    def build(self, states: States, settings: ModelSettings) -> DataFrame:
-        lines = states.lines.select(*ORDERS.key, "customer_id", "order_status", "price_cents")
-        places = states.customers.select("customer_id", "customer_state", "customer_city")
+    def compute(self, release: Release, lines: DataFrame, settings: ModelSettings) -> DataFrame:
+        lines = lines.select(*ORDERS.key, "customer_id", "order_status", "price_cents")
+        places = CUSTOMER_STATES.read(release).select("customer_id", "customer_state", "customer_city")
         located = lookup_flagged(lines, places, "customer_id", "customer_missing")
         return located.select(*lines.columns, "customer_state", "customer_city", "customer_missing")
 
@@ -140,3 +147,10 @@ LIVE_MARTS: dict[str, LiveMart] = {
     "mart_orders": Orders(),
     "located_lines": LocatedLines(),
 }
+
+
+def _lines_showing_other_values(release: Release, dimension: Entity, changed: DataFrame, shown: list[str]) -> DataFrame:
+    (key,) = dimension.key
+    # A state that was only extracted again shows the same values before and after.
+    altered = changed.groupBy(key, *shown).count().where(F.col("count") == 1).select(key)
+    return lookup(ORDER_STATES.read(release), altered, key, "left_semi")

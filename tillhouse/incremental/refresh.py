@@ -1,26 +1,28 @@
 """Merge a load into the stored staging tables and bring the live marts along."""
 
 from collections.abc import Sequence
-from dataclasses import asdict
-from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from tillhouse.incremental.history import CUSTOMER_HISTORY
-from tillhouse.incremental.marts import LIVE_MARTS, LiveMart, States
-from tillhouse.incremental.states import CUSTOMER_STATES, ORDER_STATES, PRODUCT_STATES
+from tillhouse.incremental.marts import LIVE_MARTS, Changes, LiveMart
+from tillhouse.incremental.states import STATE_TABLES
 from tillhouse.incremental.watermark import DATED_LINES
 from tillhouse.session import concurrently
 from tillhouse.settings import ModelSettings
 from tillhouse.sources.warehouse import Release, Warehouse
 
-_STATE_TABLES = (ORDER_STATES, CUSTOMER_STATES, PRODUCT_STATES)
 _SETTINGS_MARK = "live settings"
 
 KEYED_TABLES = {
     table.name: table
-    for table in (*(kept.table for kept in (*_STATE_TABLES, *LIVE_MARTS.values())), CUSTOMER_HISTORY, DATED_LINES)
+    for table in (
+        *(states.table for states in STATE_TABLES.values()),
+        *(mart.table for mart in LIVE_MARTS.values()),
+        CUSTOMER_HISTORY,
+        DATED_LINES,
+    )
 }
 
 
@@ -31,6 +33,10 @@ class Load(NamedTuple):
     customers: DataFrame | None = None
     products: DataFrame | None = None
 
+    def by_entity(self) -> dict[str, DataFrame]:
+        """The rows of the entities that sent some."""
+        return {entity: rows for entity, rows in self._asdict().items() if rows is not None}
+
 
 def refresh(warehouse: Warehouse, load: Load, settings: ModelSettings, marts: Sequence[str] = ()) -> None:
     """Apply a load and publish the outcome as one release. See ``apply_load``."""
@@ -46,28 +52,21 @@ def apply_load(release: Release, load: Load, settings: ModelSettings, marts: Seq
     """
     if unknown := [name for name in marts if name not in LIVE_MARTS]:
         raise ValueError(f"Unknown live mart {', '.join(unknown)}; choose from {', '.join(LIVE_MARTS)}")
-    spark = release.spark
-    merged = concurrently(spark, lambda pair: pair[0].merge(release, pair[1]), zip(_STATE_TABLES, load, strict=True))
-    changes, states = States(*merged), States(*(table.read(release) for table in _STATE_TABLES))
-    previous = _recorded_settings(release) or settings
+    changes = _merge_states(release, load)
+    previous = ModelSettings.from_json(release.marks.get(_SETTINGS_MARK, settings.to_json()))
 
-    def update(mart: LiveMart) -> None:
+    def bring_along(mart: LiveMart) -> None:
         if not mart.table.exists(release):
-            mart.table.replace(release, mart.build(states, settings))
+            mart.rebuild(release, settings)
             return
-        if not all(rows.isEmpty() for rows in changes):
-            scope = mart.scope(states, changes, settings, release.workspace)
-            mart.table.upsert(release, mart.build(scope.states, settings), scope.stale)
+        if own_changes := {entity: rows for entity, rows in changes.items() if entity in mart.sources}:
+            mart.update(release, own_changes, settings)
         if previous != settings:
-            restated = mart.restate(mart.table.read(release), states, previous, settings)
-            if restated is not None:
-                mart.table.replace(release, restated)
+            mart.restate(release, previous, settings)
 
-    concurrently(spark, update, [m for name, m in LIVE_MARTS.items() if name in marts or m.table.exists(release)])
-    release.marks[_SETTINGS_MARK] = asdict(settings) | {
-        "as_of": settings.as_of.isoformat(),
-        "revenue_statuses": list(settings.revenue_statuses),
-    }
+    kept = [mart for name, mart in LIVE_MARTS.items() if name in marts or mart.table.exists(release)]
+    concurrently(release.spark, bring_along, kept)
+    release.marks[_SETTINGS_MARK] = settings.to_json()
 
 
 def read_live(warehouse: Warehouse, mart: str) -> DataFrame:
@@ -75,8 +74,7 @@ def read_live(warehouse: Warehouse, mart: str) -> DataFrame:
     return LIVE_MARTS[mart].table.read(warehouse.current())
 
 
-def _recorded_settings(release: Release) -> ModelSettings | None:
-    mark = release.marks.get(_SETTINGS_MARK)
-    if mark is None:
-        return None
-    return ModelSettings(date.fromisoformat(mark["as_of"]), mark["inactive_days"], tuple(mark["revenue_statuses"]))
+def _merge_states(release: Release, load: Load) -> Changes:
+    arrived = load.by_entity()
+    changed = concurrently(release.spark, lambda entity: STATE_TABLES[entity].merge(release, arrived[entity]), arrived)
+    return {entity: rows for entity, rows in zip(arrived, changed, strict=True) if rows is not None}

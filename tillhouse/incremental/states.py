@@ -3,14 +3,13 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.incremental.keyed import KeyedTable
-from tillhouse.models.lines import order_date, order_month
-from tillhouse.models.marts import BY_ORDER_MONTH
+from tillhouse.incremental.keyed import BY_KEY_AND_DATE, KeyedTable
+from tillhouse.models.lines import order_date
 from tillhouse.models.staging import CUSTOMER_STAGING, ORDER_STAGING, PRODUCT_STAGING, Staging
-from tillhouse.operators.joins import union_all, with_keys
+from tillhouse.operators.joins import union_all
 from tillhouse.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.sources.tables import no_rows
 from tillhouse.sources.warehouse import Release, Snapshot
@@ -18,7 +17,7 @@ from tillhouse.sources.warehouse import Release, Snapshot
 
 @dataclass(frozen=True)
 class StateTable:
-    """The latest state of every key of an entity, with the ``derived`` columns that it is laid out by."""
+    """The latest state of every key of an entity, with the ``derived`` columns that it is sorted by."""
 
     table: KeyedTable
     staging: Staging
@@ -26,43 +25,46 @@ class StateTable:
 
     def read(self, tables: Snapshot) -> DataFrame:
         """The stored states; none before the first load."""
-        return self.table.read(tables) if self.table.exists(tables) else self._none(tables)
+        return self.table.read(tables) if self.table.exists(tables) else self._none(tables.spark)
+
+    def find(self, tables: Snapshot, wanted: DataFrame) -> DataFrame:
+        """The stored states whose key occurs in ``wanted``."""
+        return self.table.find(tables, wanted) if self.table.exists(tables) else self._none(tables.spark)
 
     def staged(self, tables: Snapshot) -> DataFrame:
         """The stored states with exactly the columns of the staging model."""
         return self.read(tables).select(*self.staging.columns)
 
-    def merge(self, release: Release, raw: DataFrame | None) -> DataFrame:
+    def merge(self, release: Release, raw: DataFrame) -> DataFrame | None:
         """Take in a load of raw rows; each replaces the stored state of its key only if it is later.
 
-        Returns what changed: the new states with ``is_new`` true and those that they replaced with false.
+        Returns what changed: the new states with ``is_new`` true and those that they replaced with
+        false. Returns None, and writes nothing, if the load held no news.
         """
-        if raw is None:
-            return self._none(release).withColumn("is_new", F.lit(True))
         if not self.table.exists(release):
             self.table.replace(release, self._states(raw))
             return self.read(release).withColumn("is_new", F.lit(True))
 
         incoming = release.workspace.keep(self._states(raw))
-        stored = with_keys(self.read(release), incoming, self.table.key)
+        stored = self.table.find(release, incoming)
         contenders = union_all([stored.withColumn("is_new", F.lit(False)), incoming.withColumn("is_new", F.lit(True))])
         # A key has at most two contenders. The stored one wins a tie, so that a replay changes nothing.
         order = [*map(F.desc_nulls_last, self.staging.recency), "is_new"]
         new_wins = F.first("is_new").over(Window.partitionBy(*self.table.key).orderBy(*order))
         changes = release.workspace.keep(contenders.withColumn("changed", new_wins).where("changed").drop("changed"))
-        if not changes.isEmpty():
-            self.table.upsert(release, changes.where("is_new").drop("is_new"))
+        if changes.isEmpty():
+            return None
+        self.table.upsert(release, changes.where("is_new").drop("is_new"))
         return changes
 
     def _states(self, raw: DataFrame) -> DataFrame:
         return self.staging.states(raw).select("*", *(column() for column in self.derived))
 
-    def _none(self, tables: Snapshot) -> DataFrame:
-        return self._states(no_rows(tables.spark, self.staging.entity.raw_schema))
+    def _none(self, spark: SparkSession) -> DataFrame:
+        return self._states(no_rows(spark, self.staging.entity.raw_schema))
 
 
-ORDER_STATES = StateTable(
-    KeyedTable("live.stg_orders", ORDERS.key, BY_ORDER_MONTH), ORDER_STAGING, (order_date, order_month)
-)
+ORDER_STATES = StateTable(KeyedTable("live.stg_orders", ORDERS.key, BY_KEY_AND_DATE), ORDER_STAGING, (order_date,))
 CUSTOMER_STATES = StateTable(KeyedTable("live.stg_customers", CUSTOMERS.key), CUSTOMER_STAGING)
 PRODUCT_STATES = StateTable(KeyedTable("live.stg_products", PRODUCTS.key), PRODUCT_STAGING)
+STATE_TABLES = {states.staging.entity.name: states for states in (ORDER_STATES, CUSTOMER_STATES, PRODUCT_STATES)}

@@ -39,6 +39,7 @@ class Answer(NamedTuple):
 
 
 def http_get(url: str, headers: Mapping[str, str], timeout: float) -> Answer:
+    """One GET request. An error status is an answer like any other."""
     try:
         with urlopen(Request(url, headers=dict(headers)), timeout=timeout) as response:
             return Answer(response.status, response.read().decode(errors="replace"))
@@ -64,14 +65,15 @@ class Api:
     def ask(self, entity: str, page_no: int) -> Iterator[Answer]:
         """Every attempt at a page. Timeouts, rate limits and server errors are retried after a growing wait."""
         paging = urlencode({"page": page_no, "skip": (page_no - 1) * self.page_size, "limit": self.page_size})
-        wait = 0.0
+        url, wait = f"{self.base_url.rstrip('/')}/{quote(entity)}?{paging}", 0.0
         for attempt in range(self.attempts):
             time.sleep(wait)
-            answer = self.get(f"{self.base_url.rstrip('/')}/{quote(entity)}?{paging}", self.headers, self.timeout_seconds)
+            answer = self.get(url, self.headers, self.timeout_seconds)
             yield answer
             if answer.status is not None and answer.status < 500 and answer.status != HTTP_TOO_MANY_REQUESTS:
                 return
-            wait = int(answer.retry_after) if (answer.retry_after or "").isdecimal() else self.backoff_seconds * 2**attempt
+            told_to_wait = (answer.retry_after or "").isdecimal()
+            wait = int(answer.retry_after) if told_to_wait else self.backoff_seconds * 2**attempt
 
 
 def fetch_pages(spark: SparkSession, api: Api, entities: Sequence[str], first_id: int = 1) -> DataFrame:

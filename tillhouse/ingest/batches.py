@@ -1,10 +1,10 @@
 """An extract batch is landed whole or not at all. This decides which, and stamps its records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, iso_utc
-from tillhouse.ingest.pages import BATCH, PAGE, explode_records, parse_responses
+from tillhouse.ingest.pages import BATCH, PAGE, explode_records, parse_responses, record_fields
 from tillhouse.ingest.validation import judge_records
 
 
@@ -13,34 +13,31 @@ def judged_responses(pages: DataFrame) -> DataFrame:
     return judge_records(explode_records(parse_responses(pages), keep_empty=True))
 
 
-def response_outcomes(judged: DataFrame) -> DataFrame:
-    """Reduce ``judged_responses`` to one narrow row per response, with its record counts."""
-    return judged.groupBy(*PAGE, "response_id", "fetched_at", "is_good").agg(
+def page_outcomes(judged: DataFrame) -> DataFrame:
+    """Reduce ``judged_responses`` to one narrow row per page.
+
+    ``response_id`` and the record counts are those of the response that counts, which is the page's
+    last good one. They are null if the page was never answered well.
+    """
+    responses = judged.groupBy(*PAGE, "response_id", "fetched_at", "is_good").agg(
         F.count_if("is_valid").alias("valid_records"),
         F.count_if(F.isnotnull("record_no") & ~F.col("is_valid")).alias("invalid_records"),
     )
-
-
-def superseded_responses(outcomes: DataFrame) -> DataFrame:
-    """The ids of good responses that don't count because their page was answered well again."""
-    good = outcomes.where("is_good")
-    counted = good.groupBy(*PAGE).agg(F.max("response_id").alias("response_id"))
-    return good.select("response_id").join(counted, "response_id", "left_anti")
-
-
-def batch_summary(outcomes: DataFrame) -> DataFrame:
-    """Sum up ``response_outcomes`` per batch. A batch fails if one of its pages was never answered well."""
-    good = F.when(F.col("is_good"), F.col("response_id"))
-    pages = outcomes.groupBy(*PAGE).agg(
+    good_id = F.when(F.col("is_good"), F.col("response_id"))
+    return responses.groupBy(*PAGE).agg(
         F.count("*").alias("requests"),
         F.min("fetched_at").alias("first_fetched_at"),
         F.max("fetched_at").alias("last_fetched_at"),
-        F.bool_or("is_good").alias("answered"),
-        F.max_by("valid_records", good).alias("valid_records"),
-        F.max_by("invalid_records", good).alias("invalid_records"),
+        F.max(good_id).alias("response_id"),
+        F.max_by("valid_records", good_id).alias("valid_records"),
+        F.max_by("invalid_records", good_id).alias("invalid_records"),
     )
-    succeeded = F.bool_and("answered")
-    return pages.groupBy(*BATCH).agg(
+
+
+def batch_summary(outcomes: DataFrame) -> DataFrame:
+    """Sum up ``page_outcomes`` per batch. A batch fails if one of its pages was never answered well."""
+    succeeded = F.bool_and(F.isnotnull("response_id"))
+    return outcomes.groupBy(*BATCH).agg(
         F.when(succeeded, "success").otherwise("failed").alias("status"),
         F.sum("requests").alias("requests"),
         F.when(succeeded, F.sum("valid_records")).otherwise(0).alias("rows_landed"),
@@ -62,9 +59,9 @@ def entity_summary(batches: DataFrame) -> DataFrame:
     )
 
 
-def with_batch_metadata(records: DataFrame) -> DataFrame:
-    """Add ``_source``, ``_batch_id`` and ``_ingested_at`` to ``fields``, replacing any of those names."""
+def stamped_fields() -> Column:
+    """The fields of ``record`` as a map, plus the batch's metadata, which replaces fields of the same names."""
     metadata = {"_source": F.col("entity"), "_batch_id": F.col("batch_id"), "_ingested_at": iso_utc("ingested_at")}
-    own = F.map_filter("fields", lambda name, _: ~name.isin(*metadata))
+    own = F.map_filter(record_fields(), lambda name, _: ~name.isin(*metadata))
     added = F.map_from_arrays(F.lit(list(metadata)), F.array(*(text.cast("variant") for text in metadata.values())))
-    return records.withColumn("fields", F.map_concat(own, added))
+    return F.map_concat(own, added)

@@ -39,8 +39,8 @@ def bson_to_lines(files: DataFrame) -> DataFrame:
     """
     schema = "entity string, ingestion_date date, file_path string, line_number bigint, document binary"
     documents = files.select(*FILE_KEY, "content").mapInPandas(_cut_files, schema).hint("rebalance")
-    decode = F.pandas_udf(_decode_all, "string")
-    return documents.select("file_path", "line_number", "entity", "ingestion_date", decode("document").alias("json_text"))
+    json_text = F.pandas_udf(_decode_all, "string")("document").alias("json_text")
+    return documents.select("file_path", "line_number", "entity", "ingestion_date", json_text)
 
 
 def _cut_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

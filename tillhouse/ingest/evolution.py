@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_values import json_kind, only_string, to_integer
+from tillhouse.functions.conversions import as_integer, as_string
+from tillhouse.functions.json_values import json_kind
 from tillhouse.ingest.typed import LINE_COLUMNS, accepted_rows, type_lines
 from tillhouse.models.staging import lower_trimmed
 from tillhouse.operators.joins import union_all
@@ -48,11 +49,7 @@ def stage_evolved_orders(lines: DataFrame) -> DataFrame:
     The feed has renamed ``freight_value_cents`` to ``freight_cents`` and gained ``sales_channel``.
     Models downstream keep seeing the old name.
     """
-    renamed = F.col("fields")["freight_cents"]
-    later_fields = {
-        "freight_cents": to_integer(json_kind(renamed), renamed.cast("string"), "bigint"),
-        "sales_channel": only_string(F.col("fields")["sales_channel"]),
-    }
+    later_fields = {"freight_cents": as_integer("freight_cents", "bigint"), "sales_channel": as_string("sales_channel")}
     rows = accepted_rows(type_lines(lines.where(F.col("entity") == ORDERS.name), ORDERS, later_fields))
     return latest_per_key(rows, ORDERS.key, ["_ingested_at", "_batch_id", *LINE_COLUMNS]).select(
         *ORDERS.key,

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.functions.columns import named_exactly
+from tillhouse.functions.columns import quoted
 from tillhouse.functions.json_values import is_integer_literal, json_kind, without_json_null
 from tillhouse.operators.joins import union_all
-from tillhouse.operators.json_text import FIELDS
+from tillhouse.operators.json_text import FIELDS, with_json_fields
 from tillhouse.sources.scratch import Workspace, materialize
 
 # More paths than this means that a source uses data as field names, which no table can hold.
@@ -29,16 +29,18 @@ def profile_paths(records: DataFrame) -> DataFrame:
     names in which null stands for the elements of a list. Each pass opens one level of nesting and
     hands only the objects and lists that it finds to the next.
     """
-    level = _values(records.select("entity", F.array().cast("array<string>").alias("path"), F.explode("fields")))
+    level = _values(records.select("entity", F.array().cast("array<string>").alias("parent"), F.explode("fields")))
     with Workspace(records.sparkSession) as workspace:
         levels = [workspace.keep(level)]
         while not (containers := levels[-1].where(F.isnotnull("container"))).isEmpty():
             levels.append(workspace.keep(_values(_members(containers))))
-        return materialize(union_all(levels).groupBy("entity", "path", "kind", "fits_double").count())
+        counts = union_all(levels).groupBy("entity", "parent", "key", "kind", "fits_double").count()
+        return materialize(counts.select("entity", _path().alias("path"), "kind", "fits_double", "count"))
 
 
-def describe_paths(profile: DataFrame) -> DataFrame:
-    """One row per entity and path, spelled like ``products[].id``, with its type and counts."""
+def nested_schema(lines: DataFrame) -> DataFrame:
+    """One row per entity and path into its lines, spelled like ``products[].id``, with its type and counts."""
+    profile = profile_paths(with_json_fields(lines, F.col("json_text")))
     steps = F.transform("path", lambda name: F.coalesce(F.concat(F.lit("."), name), F.lit("[]")))
     is_null = F.col("kind") == "null"
     return profile.groupBy("entity", F.substr(F.array_join(steps, ""), F.lit(2)).alias("field_path")).agg(
@@ -86,7 +88,7 @@ def fill_counts(table: DataFrame, *per: str) -> DataFrame:
             F.lit(name).alias("column_name"),
             F.lit(data_type).alias("data_type"),
             F.count("*").alias("row_count"),
-            F.count(named_exactly(name)).alias("filled_count"),
+            F.count(quoted(name)).alias("filled_count"),
         )
         for name, data_type in table.dtypes
         if name not in per
@@ -94,12 +96,17 @@ def fill_counts(table: DataFrame, *per: str) -> DataFrame:
     return table.groupBy(*per).agg(F.array(*columns).alias("_columns")).select(*per, F.inline("_columns"))
 
 
+def _path() -> Column:
+    return F.array_append("parent", F.col("key"))
+
+
 def _members(containers: DataFrame) -> DataFrame:
     """One ``key`` and ``value`` per field of an object or element of a list, whose key is null."""
     container = F.col("container")
     no_keys = F.array().cast("array<string>").alias("key")
     elements = F.arrays_zip(no_keys, container.try_cast("array<variant>").alias("value"))
-    return containers.select("entity", "path", F.inline(F.coalesce(F.map_entries(container.try_cast(FIELDS)), elements)))
+    members = F.coalesce(F.map_entries(container.try_cast(FIELDS)), elements)
+    return containers.withColumn("parent", _path()).select("entity", "parent", F.inline(members))
 
 
 def _values(members: DataFrame) -> DataFrame:
@@ -107,7 +114,8 @@ def _values(members: DataFrame) -> DataFrame:
     digits = F.length(F.translate(value.cast("string"), "-.", ""))
     return members.withColumn("json_kind", json_kind(value)).select(
         "entity",
-        F.array_append("path", F.col("key")).alias("path"),
+        "parent",
+        "key",
         F.when(kind == "object", "struct")
         .when(kind == "number", F.when(is_integer_literal(value), "bigint").otherwise("double"))
         .otherwise(kind)

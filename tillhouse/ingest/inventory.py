@@ -11,7 +11,7 @@ from tillhouse.sources.scratch import materialize
 def file_inventory(lines: DataFrame) -> DataFrame:
     """Every file's lines, readable records and bytes, and how many files share its folder."""
     files = materialize(
-        with_json_fields(lines, F.col("json_text"))
+        with_json_fields(lines, F.col("json_text"), shape="struct<>")
         .groupBy(*FILE_KEY)
         .agg(
             F.count("*").alias("line_count"),

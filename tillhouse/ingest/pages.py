@@ -35,14 +35,13 @@ def last_attempts(responses: DataFrame) -> DataFrame:
 
 
 def explode_records(responses: DataFrame, keep_empty: bool = False) -> DataFrame:
-    """One row per ``record``, with its ``record_no`` from 1 and its ``fields``, null for a non-object.
+    """One row per ``record``, a variant, with its ``record_no`` from 1.
 
     With ``keep_empty``, a response without records stays as one row whose ``record_no`` is null.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
     records = responses.select("*", explode("records").alias("record_no", "record")).drop("envelope", "records")
-    numbered = records.withColumn("record_no", F.col("record_no") + 1)
-    return compute_once(numbered, fields=F.col("record").try_cast(FIELDS))
+    return records.withColumn("record_no", F.col("record_no") + 1)
 
 
 def page_records(pages: DataFrame) -> DataFrame:
@@ -50,9 +49,14 @@ def page_records(pages: DataFrame) -> DataFrame:
     return explode_records(last_attempts(parse_responses(pages).where("is_good")))
 
 
-def field_count() -> Column:
-    """How many distinct top-level fields a record has; null for a non-object."""
-    return F.array_size(F.map_keys("fields")).alias("field_count")
+def record_fields() -> Column:
+    """The top-level fields of ``record`` as a map; null for a non-object."""
+    return F.col("record").try_cast(FIELDS)
+
+
+def field_count(fields: Column) -> Column:
+    """How many entries a map of fields has; null without a map."""
+    return F.array_size(F.map_keys(fields)).alias("field_count")
 
 
 def completeness(pages: DataFrame) -> DataFrame:

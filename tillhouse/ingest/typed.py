@@ -4,45 +4,34 @@ Fields are matched by exact name; a missing one is null and an extra one is igno
 its column's length. A value that doesn't fit its column rejects the whole line, with the reason.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_values import (
-    is_integer_literal,
-    json_kind,
-    number_as_written,
-    to_integer,
-    to_utc_timestamp,
-)
+from tillhouse.functions.conversions import as_integer, as_text, as_utc_timestamp
+from tillhouse.operators.joins import union_all
 from tillhouse.operators.json_text import compute_once, with_json_fields
-from tillhouse.sources.schemas import TEXT, TIME, Entity, Field
+from tillhouse.sources.schemas import LOADED_ENTITIES, TEXT, TIME, Entity, Field
 
 LINE_COLUMNS = ("file_path", "line_number")
-ERROR_COLUMNS = ("column_name", "raw_field_value", "err_reason")
 
 
 def type_lines(lines: DataFrame, entity: Entity, extra: Mapping[str, Column] | None = None) -> DataFrame:
     """Replace ``json_text`` by the entity's typed columns and ``error``, which is null for a good line.
 
-    Blank lines get an error without a reason. ``extra`` adds expressions over the parsed ``fields``.
+    Blank lines get an error without a reason. ``extra`` maps further fields to their conversions,
+    which reject no line.
     """
-    fields = entity.record_fields
-    parsed = with_json_fields(lines, F.col("json_text"))
-    sent = compute_once(parsed, **{f"_sent_{f.name}": F.col("fields")[f.name] for f in fields})
-    texts = compute_once(sent, **{f"_text_{f.name}": F.col(f"_sent_{f.name}").cast("string") for f in fields})
-    typed = compute_once(texts, **{f.name: _convert(f) for f in fields})
-    judged = compute_once(typed, error=F.coalesce(unreadable_line(), *map(_refusal, fields)))
-    return judged.select(
-        *(name for name in lines.columns if name != "json_text"),
-        *(f.name for f in fields),
-        *(column.alias(name) for name, column in (extra or {}).items()),
-        "error",
+    fields, extra = entity.record_fields, extra or {}
+    first_fault = F.coalesce(unreadable_line(), *map(_refusal, fields))
+    return compute_once(_converted(lines, fields, extra), error=first_fault).select(
+        *(name for name in lines.columns if name != "json_text"), *map(_cut_to_length, fields), *extra, "error"
     )
 
 
 def accepted_rows(typed: DataFrame) -> DataFrame:
+    """The rows of ``type_lines`` that belong in the raw table."""
     return typed.where(F.isnull("error")).drop("error", "entity")
 
 
@@ -56,31 +45,63 @@ def recent_errors(errors: DataFrame, limit: int = 100) -> DataFrame:
     return errors.orderBy(F.desc("ingestion_date"), *LINE_COLUMNS).limit(limit)
 
 
+def column_fit(lines: DataFrame, entities: Iterable[Entity] = LOADED_ENTITIES) -> DataFrame:
+    """Per declared column, how many of the records' values a load would find missing, refuse or cut short.
+
+    The load-error table can't tell: it names only a line's first fault, and cutting text is no fault.
+    """
+    return union_all(
+        _converted(lines.where(F.col("entity") == entity.name), entity.record_fields, {})
+        .where(F.isnotnull("fields"))
+        .agg(F.array(*map(_fit, entity.record_fields)).alias("columns"))
+        .select(F.lit(entity.name).alias("entity"), F.inline("columns"))
+        for entity in entities
+    )
+
+
 def unreadable_line() -> Column:
     """The error of a line whose ``fields`` couldn't be parsed; null for other lines."""
-    reason = F.when(~F.col("json_text").rlike(r"(?U)\A\s*\z"), "not one valid JSON object")
-    return F.when(F.isnull("fields"), _error(F.lit(None).cast("string"), F.col("json_text"), reason))
+    reason = r"CASE WHEN NOT json_text RLIKE r'(?U)\A\s*\z' THEN 'not one valid JSON object' END"
+    return _error("fields IS NULL", "CAST(NULL AS string)", "json_text", reason)
+
+
+def _converted(lines: DataFrame, fields: Iterable[Field], extra: Mapping[str, Column]) -> DataFrame:
+    conversions = {field.name: _conversion(field) for field in fields} | dict(extra)
+    texts = f"struct<{', '.join(f'{name}: string' for name in conversions)}>"
+    return compute_once(with_json_fields(lines, F.col("json_text"), shape=texts), **conversions)
 
 
-def _convert(field: Field) -> Column:
-    value, text = F.col(f"_sent_{field.name}"), F.col(f"_text_{field.name}")
+def _conversion(field: Field) -> Column:
+    if field.data_type == TEXT:
+        return as_text(field.name)
     if field.data_type == TIME:
-        return to_utc_timestamp(text)
-    if field.data_type != TEXT:
-        return to_integer(json_kind(value), text, field.data_type)
-    # Parsing keeps the spelling of every integer except -0.
-    spelled_as_sent = json_kind(value).isin("string", "boolean") | (is_integer_literal(value) & (text != "0"))
-    as_sent = F.when(spelled_as_sent, text).when(
-        json_kind(value) == "number", number_as_written(F.col("json_text"), field.name)
-    )
-    return F.substring(as_sent, 1, field.max_length) if field.max_length else as_sent
+        return as_utc_timestamp(field.name)
+    return as_integer(field.name, field.data_type)
+
+
+def _cut_to_length(field: Field) -> Column | str:
+    return F.expr(f"left({field.name}, {field.max_length}) AS {field.name}") if field.max_length else field.name
+
+
+def _is_refused(field: Field) -> str:
+    return f"fields.{field.name} IS NOT NULL AND {field.name} IS NULL"
+
+
+def _fit(field: Field) -> Column:
+    too_long = f"length({field.name}) > {field.max_length}" if field.max_length else "false"
+    return F.expr(f"""
+        struct('{field.name}' AS column_name,
+               count(*) AS records,
+               count_if(fields.{field.name} IS NULL) AS missing_values,
+               count_if({_is_refused(field)}) AS refused_values,
+               count_if({too_long}) AS cut_values)""")
 
 
 def _refusal(field: Field) -> Column:
-    text = F.col(f"_text_{field.name}")
     expected = {TEXT: "text", TIME: "an ISO 8601 date or time"}.get(field.data_type, f"a whole {field.data_type}")
-    return F.when(F.isnotnull(text) & F.isnull(field.name), _error(F.lit(field.name), text, F.lit(f"not {expected}")))
+    return _error(_is_refused(field), f"'{field.name}'", f"fields.{field.name}", f"'not {expected}'")
 
 
-def _error(*parts: Column) -> Column:
-    return F.struct(*(part.alias(name) for part, name in zip(parts, ERROR_COLUMNS, strict=True)))
+def _error(condition: str, column: str, value: str, reason: str) -> Column:
+    error = f"struct({column} AS column_name, {value} AS raw_field_value, {reason} AS err_reason)"
+    return F.expr(f"CASE WHEN {condition} THEN {error} END")

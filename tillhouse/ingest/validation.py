@@ -4,11 +4,9 @@ Validation is lenient about spelling and never changes a record: ``3``, ``3.0``,
 are all integers, and extra fields are of no concern.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import is_true
-from tillhouse.functions.json_values import json_kind
 from tillhouse.operators.json_text import compute_once
 
 # Required fields and their types by entity. Entities that aren't listed need none.
@@ -19,15 +17,27 @@ REQUIRED_FIELDS = {
 }
 NOT_AN_OBJECT = "*"
 
-_NUMBER_TEXT = r"\A *[+-]?\d+(\.\d+)? *\z"
-_WHOLE_NUMBER_TEXT = r"\A *[+-]?\d+(\.0+)? *\z"
+# When a JSON value passes for each type. A number with an exponent is parsed as a DOUBLE.
+_PASSES = {
+    "string": "schema_of_variant({value}) = 'STRING'",
+    "number": r"""
+        CAST({value} AS string) RLIKE r'\A *[+-]?\d+(\.\d+)? *\z'
+        OR schema_of_variant({value}) RLIKE '^(BOOLEAN|DECIMAL|DOUBLE)'""",
+    "integer": r"""
+        CAST({value} AS string) RLIKE r'\A *[+-]?\d+(\.0+)? *\z'
+        OR schema_of_variant({value}) = 'BOOLEAN'
+        OR schema_of_variant({value}) = 'DOUBLE' AND try_cast({value} AS double) % 1 = 0""",
+}
 
 
 def judge_records(records: DataFrame) -> DataFrame:
-    """Add ``is_valid`` and ``bad_fields``: the failing names joined by commas, or '*' for a non-object."""
-    bad_fields = F.when(F.isnull("fields"), NOT_AN_OBJECT)
+    """Judge each ``record`` by the required fields of its ``entity``.
+
+    Adds ``is_valid`` and ``bad_fields``: the failing names joined by commas, or '*' for a non-object.
+    """
+    bad_fields = F.when(F.expr("try_cast(record AS struct<>) IS NULL"), NOT_AN_OBJECT)
     for entity, required in REQUIRED_FIELDS.items():
-        failing = [F.when(~is_true(_is_a(wanted, F.col("fields")[name])), name) for name, wanted in required.items()]
+        failing = [F.expr(f"if({_passes(name, wanted)}, NULL, '{name}')") for name, wanted in required.items()]
         bad_fields = bad_fields.when(F.col("entity") == entity, F.concat_ws(",", *failing))
     judged = compute_once(records, bad_fields=bad_fields.otherwise(""))
     return judged.withColumn("is_valid", F.col("bad_fields") == "")
@@ -43,11 +53,5 @@ def failures_by_field(judged: DataFrame) -> DataFrame:
     )
 
 
-def _is_a(wanted: str, value: Column) -> Column:
-    kind, text = json_kind(value), value.cast("string")
-    if wanted == "string":
-        return kind == "string"
-    if wanted == "number":
-        return kind.isin("number", "boolean") | text.rlike(_NUMBER_TEXT)
-    whole_with_exponent = (kind == "number") & text.contains("E") & (text.try_cast("double") % 1 == 0)
-    return text.rlike(_WHOLE_NUMBER_TEXT) | (kind == "boolean") | whole_with_exponent
+def _passes(field: str, wanted: str) -> str:
+    return _PASSES[wanted].format(value=f"try_variant_get(record, '$.{field}')")

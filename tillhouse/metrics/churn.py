@@ -4,6 +4,7 @@ Lines are first reduced to one row per customer and day or month. Every window h
 at most one row per date, however many orders a customer has placed.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,6 +16,8 @@ from tillhouse.models.lines import PURCHASED_AT, order_date, order_month, purcha
 from tillhouse.operators.joins import union_all
 from tillhouse.settings import INACTIVE_DAYS
 
+CANDIDATE_LIMITS = (30, 60, 90, 120, 180)
+
 
 def rate_for_month(churn_mart: DataFrame, day: date | None = None) -> DataFrame:
     """The churn mart's row for the month that holds ``day``, or its latest row."""
@@ -122,6 +125,33 @@ def daily_active_customers(lines: DataFrame, first: date, last: date, inactive_d
     return counts.where(F.col("activity_date").between(first, last))
 
 
+def by_inactivity_limit(lines: DataFrame, as_of: date, limits: Sequence[int] = CANDIDATE_LIMITS) -> DataFrame:
+    """What each choice of inactivity limit would report on ``as_of``, to help agree on one.
+
+    A lapse is a pause after a purchase that outlasts the limit. A high ``return_rate`` means that
+    the limit writes off many customers who were only taking a break.
+    """
+    days = purchases(lines).select("customer_id", order_date()).where(F.col("order_date") <= as_of).distinct()
+    next_order = F.lead("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    pauses = days.select(
+        F.datediff(F.coalesce(next_order, F.lit(as_of)), "order_date").alias("length"),
+        F.isnull(next_order).alias("ongoing"),
+    )
+    lengths = pauses.groupBy("length", "ongoing").count()
+    ongoing, lapsed = F.col("ongoing"), F.col("length") > F.col("inactive_days")
+    return (
+        lengths.withColumn("inactive_days", F.explode(F.lit(sorted(set(limits)))))
+        .groupBy("inactive_days")
+        .agg(
+            sum_or_zero("count", ongoing & ~lapsed).alias("active_customers"),
+            sum_or_zero("count", ongoing & lapsed).alias("inactive_customers"),
+            sum_or_zero("count", lapsed).alias("lapses"),
+            sum_or_zero("count", lapsed & ~ongoing).alias("returns"),
+        )
+        .withColumn("return_rate", F.try_divide("returns", "lapses"))
+    )
+
+
 def _move(at: Column, **effects: Column) -> Column:
     return F.struct(at.alias("at"), *(effect.alias(name) for name, effect in effects.items()))
 

@@ -53,7 +53,7 @@ class Staging:
         columns = list(dict.fromkeys([*self.columns, *per]))
         rows = raw.withColumnsRenamed(_METADATA).select(*columns)
         winners = latest_per_key(rows, (*self.entity.key, *per), self._tie_order)
-        cleaned = [self.cleaners.get(name, F.col)(name).alias(name) for name in columns]
+        cleaned = [self.cleaners[name](name).alias(name) if name in self.cleaners else name for name in columns]
         return winners.select(*cleaned, *(F.col(name).alias(f"{name}_as_sent") for name in self.cleaners))
 
     def through(self, last: str) -> "Staging":

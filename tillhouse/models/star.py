@@ -49,6 +49,7 @@ class StarTable:
         return rows.select(*self.columns, *self.amounts.values(), first_broken.alias("broken_constraint"))
 
     def accepted(self, judged: DataFrame) -> DataFrame:
+        """The judged rows that break no rule, with the table's declared columns."""
         amounts = [decimal_dollars(cents, AMOUNT_PRECISION).alias(name) for name, cents in self.amounts.items()]
         return judged.where(F.isnull("broken_constraint")).select(*self.columns, *amounts)
 
@@ -63,21 +64,19 @@ class StarTable:
         return union_all(bad.select(F.lit(f"{self.name}.{rule}").alias("constraint")) for rule, bad in checks.items())
 
 
-# Parents come before the tables that refer to them.
-STAR_TABLES = (
-    StarTable("customers", tuple(CUSTOMERS.columns), CUSTOMERS.key, required=("customer_unique_id",)),
-    StarTable("products", tuple(PRODUCTS.columns), PRODUCTS.key),
-    StarTable(
-        "orders",
-        ("order_id", "customer_id", "order_status", *MILESTONES, "line_count", "order_total", "freight_total"),
-        key=("order_id",),
-        references={"customer_id": "customers"},
-    ),
-    StarTable(
-        "order_lines",
-        ("order_id", "order_item_id", "product_id", "seller_id"),
-        key=ORDERS.key,
-        references={"order_id": "orders", "product_id": "products"},
-        amounts={"price": "price_cents", "freight_value": "freight_value_cents"},
-    ),
+CUSTOMER_TABLE = StarTable("customers", tuple(CUSTOMERS.columns), CUSTOMERS.key, required=("customer_unique_id",))
+PRODUCT_TABLE = StarTable("products", tuple(PRODUCTS.columns), PRODUCTS.key)
+ORDER_TABLE = StarTable(
+    "orders",
+    ("order_id", "customer_id", "order_status", *MILESTONES, "line_count", "order_total", "freight_total"),
+    key=("order_id",),
+    references={"customer_id": "customers"},
 )
+LINE_TABLE = StarTable(
+    "order_lines",
+    ("order_id", "order_item_id", "product_id", "seller_id"),
+    key=ORDERS.key,
+    references={"order_id": "orders", "product_id": "products"},
+    amounts={"price": "price_cents", "freight_value": "freight_value_cents"},
+)
+STAR_TABLES = (CUSTOMER_TABLE, PRODUCT_TABLE, ORDER_TABLE, LINE_TABLE)

@@ -4,7 +4,6 @@ None of them forces a broadcast. Spark broadcasts a side whose measured size is
 session's threshold, and shuffles both sides otherwise.
 """
 
-import operator
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
@@ -31,20 +30,22 @@ def lookup_flagged(facts: DataFrame, dimension: DataFrame, key: str, missing: st
 
 def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``others``, nulls being equal."""
-    return _filter_by_keys(rows, others, key, "left_semi")
+    keys = others.select(*(F.col(name).alias(f"_other_{name}") for name in key))
+    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], "left_semi")
+
 
+def on_days_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The rows whose date in ``column`` occurs in ``others``, nulls being equal.
 
-def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key doesn't occur in ``others``, nulls being equal."""
-    return _filter_by_keys(rows, others, key, "left_anti")
+    The calendar bounds the number of dates, so they are fetched and named in a filter. Unlike a
+    join, that reaches the scan, which skips the folders and pages of other dates.
+    """
+    days = [day for (day,) in others.select(column).distinct().collect()]
+    listed = ", ".join(f"DATE '{day}'" for day in days if day)
+    wanted = F.expr(f"{column} IN ({listed})" if listed else "false")
+    return rows.where(wanted | F.isnull(column) if None in days else wanted)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. Columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
-
-
-def _filter_by_keys(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    keys = others.select(*(F.col(name).alias(f"_other_{name}") for name in key))
-    same_key = reduce(operator.and_, (F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key))
-    return rows.join(keys, same_key, how)

@@ -1,9 +1,13 @@
 """Parse JSON text strictly, inside the JVM and once per row."""
 
+from itertools import batched
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FIELDS = "map<string,variant>"
+# Spark compiles each generator to one Java method, and the JVM only interprets a method that is too long.
+_COLUMNS_PER_GENERATOR = 4
 
 
 def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
@@ -12,12 +16,16 @@ def compute_once(rows: DataFrame, **columns: Column) -> DataFrame:
     Spark copies a projected expression into every filter that mentions it. It can't do that with
     the output of a generator, so the columns are generated from a one-element array.
     """
-    values = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline(F.array(values)))
+    for group in batched(columns.items(), _COLUMNS_PER_GENERATOR):
+        values = F.struct(*(column.alias(name) for name, column in group))
+        rows = rows.select("*", F.inline(F.array(values)))
+    return rows
+
 
+def with_json_fields(rows: DataFrame, text: Column, name: str = "fields", shape: str = FIELDS) -> DataFrame:
+    """Add the top-level fields of ``text``, null unless it is exactly one JSON object.
 
-def with_json_fields(rows: DataFrame, text: Column, name: str = "fields") -> DataFrame:
-    """Add the top-level fields of ``text`` as a map, null unless it is exactly one JSON object.
+    They come as a map of variants. A struct type as ``shape`` picks out some of them, which is cheaper.
 
     A repeated field name is valid JSON and its last value counts. Spark only allows that through a
     session setting, which this turns on.
@@ -28,5 +36,5 @@ def with_json_fields(rows: DataFrame, text: Column, name: str = "fields") -> Dat
     seal = F.xxhash64(text)
     sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
     intact = F.try_variant_get("_sealed", "$[1]", "bigint") == seal
-    fields = F.when(intact, F.try_variant_get("_sealed", "$[0]", FIELDS))
+    fields = F.when(intact, F.try_variant_get("_sealed", "$[0]", shape))
     return compute_once(compute_once(rows, _sealed=sealed), **{name: fields}).drop("_sealed")

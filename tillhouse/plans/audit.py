@@ -13,6 +13,7 @@ from tillhouse.operators.joins import union_all
 from tillhouse.quality.feeds import row_counts
 from tillhouse.quality.suite import DATA_TESTS
 from tillhouse.session import concurrently
+from tillhouse.sources.scratch import Workspace
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -51,12 +52,32 @@ def run_data_tests(models: Models, warehouse: Warehouse, names: Sequence[str] |
 
 def snapshot_row_counts(models: Models, warehouse: Warehouse, run_date: date) -> None:
     """Add the sizes of the raw tables and marts to the history, replacing those of the same date."""
-    counts = row_counts({name: models[name] for name in STORED_TABLES})
-    with warehouse.release(f"count rows on {run_date}") as release:
-        release.replace_day(ROW_COUNTS, counts.select(F.lit(run_date).alias("run_date"), "*"), "run_date", run_date)
+    _record_sizes(warehouse, run_date, _sizes(models))
+
+
+def backfill_row_counts(models: Models, warehouse: Warehouse, run_dates: Sequence[date]) -> None:
+    """Add the snapshots of past dates, each from the raw rows that had been ingested by then."""
+    with Workspace(warehouse.spark) as workspace:
+
+        def sizes_on(run_date: date) -> DataFrame:
+            then = Models(models.raw.where(F.col("ingestion_date") <= run_date), models.settings)
+            # All five marts start from the staged lines, so those are computed once.
+            return workspace.keep(_sizes(then.using(stg_orders=workspace.keep(then["stg_orders"]))))
+
+        for run_date, sizes in zip(run_dates, concurrently(warehouse.spark, sizes_on, run_dates), strict=True):
+            _record_sizes(warehouse, run_date, sizes)
 
 
 def row_count_history(warehouse: Warehouse) -> DataFrame:
     """All snapshots, with each table's change since its previous one."""
     previous = F.lag("row_count").over(Window.partitionBy("table_name").orderBy("run_date"))
     return warehouse.read(ROW_COUNTS).withColumn("row_change", F.col("row_count") - previous)
+
+
+def _sizes(models: Models) -> DataFrame:
+    return row_counts({name: models[name] for name in STORED_TABLES})
+
+
+def _record_sizes(warehouse: Warehouse, run_date: date, sizes: DataFrame) -> None:
+    with warehouse.release(f"count rows on {run_date}") as release:
+        release.replace_day(ROW_COUNTS, sizes.select(F.lit(run_date).alias("run_date"), "*"), "run_date", run_date)

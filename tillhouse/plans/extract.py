@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.ingest import batches
 from tillhouse.ingest.inference import field_columns, variant_schemas
-from tillhouse.ingest.pages import BATCH, explode_records, parse_responses
-from tillhouse.ingest.validation import judge_records
+from tillhouse.ingest.pages import BATCH
 from tillhouse.operators.joins import union_all
-from tillhouse.session import case_sensitive, concurrently
+from tillhouse.session import case_sensitive, concurrently, side_by_side
 from tillhouse.sources.landing import TARGET, Delivery, LandingZone, day_folder
 from tillhouse.sources.scratch import Workspace, materialize
 
@@ -33,26 +32,20 @@ def run_extract(pages: DataFrame, zone: LandingZone, entities: Sequence[str] | N
     """Land the valid records of every successful batch that the zone doesn't hold yet.
 
     Invalid records go to the zone's quarantine. A failed batch lands nothing, stops no other batch,
-    and is landed by a later run once its missing pages have been fetched.
+    and is landed by a later run once its missing pages have been fetched. A batch that is already
+    in the zone isn't parsed again; it is reported as it was landed.
     """
     if entities:
         pages = pages.where(F.col("entity").isin(*entities))
     zone.finish_deliveries()
-    with Workspace(zone.spark) as workspace, zone.delivery() as delivery:
-        # Verdicts are reached on one narrow row per response, so that no body is shuffled for them.
-        outcomes = workspace.keep(batches.response_outcomes(batches.judged_responses(pages)))
-        summary = materialize(batches.batch_summary(outcomes))
-        superseded = workspace.keep(batches.superseded_responses(outcomes))
-        new = summary.where(F.col("status") == "success").join(zone.landed_batches(), list(BATCH), "left_anti")
-
-        stamps = new.select(*BATCH, "ingestion_date", "ingested_at")
-        counted = pages.join(superseded, "response_id", "left_anti").join(stamps, list(BATCH))
-        records = batches.with_batch_metadata(judge_records(explode_records(parse_responses(counted))))
-        if zone.file_format == "json":
-            _land_as_json(records, delivery)
-        else:
-            _land_as_parquet(records, delivery, workspace)
-        delivery.write(new.withColumn(TARGET, F.lit("batches/")), "parquet")
+    landed = zone.landed_batches()
+    if landed is None:
+        return summarize_extract(_land_batches(pages, zone), entities or ())
+
+    summary = landed.join(pages.select(*BATCH).distinct(), list(BATCH), "left_semi")
+    pending = pages.join(landed, list(BATCH), "left_anti")
+    if not pending.isEmpty():
+        summary = summary.unionByName(_land_batches(pending, zone))
     return summarize_extract(summary, entities or ())
 
 
@@ -60,37 +53,60 @@ def summarize_extract(summary: DataFrame, expected: Sequence[str] = ()) -> Extra
     """Total a batch summary and log the outcome. An ``expected`` entity without batches counts as empty."""
     requested = summary.sparkSession.range(1).select(F.explode(F.lit(list(expected)).cast("array<string>")))
     entities = batches.entity_summary(union_all([summary, requested.toDF("entity")]))
-    named = [F.sort_array(F.collect_list(F.when(F.col("status") == s, F.col("entity")))) for s in ("failed", "empty")]
-    rows, dropped, failures, failed, empty = entities.agg(
-        F.sum("rows_landed"), F.sum("rows_dropped"), F.sum("failed_batches"), *named
-    ).first()
-    log.info("Extracted %d rows and dropped %d; failed: %s; empty: %s", rows or 0, dropped or 0, failed, empty)
-    return ExtractResult(summary, entities, rows or 0, failures or 0)
+    outcomes = entities.collect()
+    rows_landed = sum(outcome.rows_landed for outcome in outcomes)
+    log.info(
+        "Extracted %d rows and dropped %d; failed: %s; sent nothing: %s",
+        rows_landed,
+        sum(outcome.rows_dropped for outcome in outcomes),
+        sorted(outcome.entity for outcome in outcomes if outcome.status == "failed"),
+        sorted(outcome.entity for outcome in outcomes if outcome.status == "empty"),
+    )
+    return ExtractResult(summary, entities, rows_landed, sum(outcome.failed_batches for outcome in outcomes))
+
+
+def _land_batches(pages: DataFrame, zone: LandingZone) -> DataFrame:
+    """Deliver the successful batches together with their entries in the zone's list, and summarize all."""
+    with Workspace(zone.spark) as workspace, zone.delivery() as delivery:
+        # Bodies are parsed once. The verdicts on pages and batches read only the narrow columns.
+        judged = workspace.keep(batches.judged_responses(pages))
+        outcomes = workspace.keep(batches.page_outcomes(judged))
+        summary = materialize(batches.batch_summary(outcomes))
+
+        successful = summary.where(F.col("status") == "success")
+        counted = outcomes.join(successful, list(BATCH)).select("response_id", "ingestion_date", "ingested_at")
+        records = judged.where(F.isnotnull("record_no")).join(counted, "response_id")
+        land = _land_as_json if zone.file_format == "json" else _land_as_parquet
+        side_by_side(
+            zone.spark,
+            lambda: land(records, delivery),
+            lambda: delivery.write(successful.withColumn(TARGET, F.lit("batches/")), "parquet"),
+        )
+    return summary
 
 
 def _land_as_json(records: DataFrame, delivery: Delivery) -> None:
-    valid = F.col("is_valid")
-    lines = records.select(
-        F.when(valid, day_folder("raw")).otherwise(day_folder("quarantine")).alias(TARGET),
-        F.when(valid, F.to_json("fields")).otherwise(_complaint()).alias("line"),
-    )
-    delivery.write(lines.hint("rebalance", TARGET), "text")
+    line = F.when(F.col("is_valid"), F.to_json(batches.stamped_fields())).otherwise(_complaint())
+    delivery.write(_by_folder(records).select(TARGET, line), "text")
 
 
-def _land_as_parquet(records: DataFrame, delivery: Delivery, workspace: Workspace) -> None:
-    complaint = F.when(~F.col("is_valid"), _complaint()).alias("complaint")
-    kept = workspace.keep(records.select("entity", "ingestion_date", "is_valid", "fields", complaint))
-    valid, invalid = kept.where("is_valid"), kept.where("not is_valid")
-    schemas = variant_schemas(valid)
+def _land_as_parquet(records: DataFrame, delivery: Delivery) -> None:
+    valid, fields = records.where("is_valid"), batches.stamped_fields()
+    schemas = variant_schemas(valid.withColumn("fields", fields))
 
     def land(entity: str) -> None:
-        columns = [day_folder("raw").alias(TARGET), *field_columns(schemas[entity])]
-        delivery.write(valid.where(F.col("entity") == entity).select(*columns).hint("rebalance", TARGET), "parquet")
+        own = _by_folder(valid.where(F.col("entity") == entity)).withColumn("fields", fields)
+        delivery.write(own.select(TARGET, *field_columns(schemas[entity])), "parquet")
 
     with case_sensitive(records.sparkSession):
         concurrently(records.sparkSession, land, schemas)
-    complaints = invalid.select(day_folder("quarantine").alias(TARGET), "complaint")
-    delivery.write(complaints.hint("rebalance", TARGET), "text")
+    _land_as_json(records.where("not is_valid"), delivery)
+
+
+def _by_folder(records: DataFrame) -> DataFrame:
+    """Add each record's folder. Small folders are gathered into one task, and a large one is spread over many."""
+    folder = F.when(F.col("is_valid"), day_folder("raw")).otherwise(day_folder("quarantine"))
+    return records.withColumn(TARGET, folder).hint("rebalance", TARGET)
 
 
 def _complaint() -> Column:

@@ -5,9 +5,8 @@ A typed load publishes three tables per entity together: ``raw.<entity>`` with t
 Since a file's rows and its entry appear at the same moment, no stop can lose or double a file.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,18 +18,20 @@ from tillhouse.ingest.inference import field_columns, profile_paths, table_schem
 from tillhouse.ingest.typed import accepted_rows, rejected_lines, type_lines, unreadable_line
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.json_text import with_json_fields
-from tillhouse.session import case_sensitive, concurrently
-from tillhouse.sources.landing import FILE_KEY, LandingZone, number_lines
+from tillhouse.session import case_sensitive, concurrently, side_by_side
+from tillhouse.sources.landing import FILE_KEY, LandingZone, number_lines, with_file_path
+from tillhouse.sources.paths import StoragePath
 from tillhouse.sources.schemas import LOADED_ENTITIES, Entity
 from tillhouse.sources.scratch import Workspace
 from tillhouse.sources.tables import RawTables, no_rows
-from tillhouse.sources.warehouse import Layout, Snapshot, Warehouse
+from tillhouse.sources.warehouse import Layout, Release, Snapshot, Warehouse
 
 BY_INGESTION_DATE = Layout(partition_by=("ingestion_date",))
 INFERRED_SCHEMA = "raw_inferred"
 
 
 def raw_tables(tables: Snapshot) -> RawTables:
+    """The three typed raw tables of a release."""
     return RawTables(*(tables.read(f"raw.{entity}") for entity in RawTables._fields))
 
 
@@ -44,31 +45,40 @@ def create_raw_tables(warehouse: Warehouse, adopt_from: str | None = None) -> No
 
     With ``adopt_from``, each starts as ``raw_<entity>.parquet`` in that folder, without copying it.
     """
+    folder = StoragePath(warehouse.spark, adopt_from).absolute() if adopt_from else None
     with warehouse.release("create raw tables") as release:
         for entity in LOADED_ENTITIES:
             if f"raw.{entity.name}" not in release:
                 schema = StructType.fromDDL(f"file_path string, line_number bigint, {entity.raw_schema}")
-                existing = adopt_from and f"{adopt_from}/raw_{entity.name}.parquet"
+                existing = f"{folder}/raw_{entity.name}.parquet" if folder else None
                 release.create(f"raw.{entity.name}", schema, BY_INGESTION_DATE, existing)
 
 
 def append_new_files(zone: LandingZone, warehouse: Warehouse, entities: Sequence[Entity] = LOADED_ENTITIES) -> None:
     """Append the files that haven't been loaded yet. Each table takes all of its files or none."""
+
+    def append(entity: Entity) -> None:
+        with warehouse.release(f"append {entity.name}") as release:
+            loaded = _loaded_files(release, entity)
+            if days := zone.days_with_new_files(entity.name, loaded):
+                lines = _not_among(with_file_path(zone.scan(entity.name, days)), loaded).drop("file_path")
+                _append(release, entity, number_lines(type_lines(lines, entity), release.workspace))
+
     zone.finish_deliveries()
     create_raw_tables(warehouse)
-    concurrently(zone.spark, partial(_append_entity, zone, warehouse), entities)
+    concurrently(zone.spark, append, entities)
 
 
-def append_lines(lines: DataFrame, warehouse: Warehouse) -> None:
-    """Append numbered lines from outside the zone, such as converted or archived ones, file by file only once."""
+def append_lines(lines: DataFrame, warehouse: Warehouse, entities: Sequence[Entity] = LOADED_ENTITIES) -> None:
+    """Append numbered lines from outside the zone, such as converted or archived ones, each file only once."""
     create_raw_tables(warehouse)
     with warehouse.release("append lines") as release:
 
         def append(entity: Entity) -> None:
-            new = _not_loaded(lines.where(F.col("entity") == entity.name), release, entity)
-            _store(release.workspace.keep(type_lines(new, entity)), entity, partial(release.append, layout=BY_INGESTION_DATE))
+            new = _not_among(lines.where(F.col("entity") == entity.name), _loaded_files(release, entity))
+            _append(release, entity, release.workspace.keep(type_lines(new, entity)))
 
-        concurrently(warehouse.spark, append, LOADED_ENTITIES)
+        concurrently(warehouse.spark, append, entities)
 
 
 def append_bson_files(files: DataFrame, warehouse: Warehouse) -> None:
@@ -76,7 +86,7 @@ def append_bson_files(files: DataFrame, warehouse: Warehouse) -> None:
     wanted = files.where(F.col("entity").isin([entity.name for entity in LOADED_ENTITIES]))
     tables = warehouse.current()
     for entity in LOADED_ENTITIES:
-        wanted = _not_loaded(wanted, tables, entity)
+        wanted = _not_among(wanted, _loaded_files(tables, entity))
     with Workspace(warehouse.spark) as workspace:
         append_lines(workspace.keep(bson_to_lines(wanted)), warehouse)
 
@@ -87,8 +97,9 @@ def reload_all_files(zone: LandingZone, warehouse: Warehouse, entities: Sequence
     with warehouse.release("reload raw tables") as release:
 
         def reload(entity: Entity) -> None:
-            typed = number_lines(type_lines(zone.scan(entity.name), entity), release.workspace)
-            _store(typed, entity, partial(release.replace, layout=BY_INGESTION_DATE))
+            for schema in ("raw", "load_errors", "loaded_files"):
+                release.drop(f"{schema}.{entity.name}")
+            _append(release, entity, number_lines(type_lines(zone.scan(entity.name), entity), release.workspace))
 
         concurrently(zone.spark, reload, entities)
 
@@ -98,7 +109,15 @@ def reload_day(zone: LandingZone, warehouse: Warehouse, entity: Entity, day: dat
     zone.finish_deliveries()
     with warehouse.release(f"reload {entity.name} of {day}") as release:
         typed = number_lines(type_lines(zone.scan(entity.name, [day]), entity), release.workspace)
-        _store(typed, entity, partial(release.replace_day, column="ingestion_date", day=day))
+        files = _file_entries(typed)
+        if (loaded := _loaded_files(release, entity)) is not None:
+            files = files.unionByName(loaded.where(F.col("ingestion_date") != day))
+        side_by_side(
+            zone.spark,
+            lambda: release.replace_day(f"raw.{entity.name}", accepted_rows(typed), "ingestion_date", day),
+            lambda: release.replace_day(f"load_errors.{entity.name}", rejected_lines(typed), "ingestion_date", day),
+            lambda: release.replace(f"loaded_files.{entity.name}", files),
+        )
 
 
 def reload_inferred(zone: LandingZone, warehouse: Warehouse, entities: Sequence[str] | None = None) -> list[str]:
@@ -131,43 +150,49 @@ def reload_inferred(zone: LandingZone, warehouse: Warehouse, entities: Sequence[
 
 def account_for_rows(before: Snapshot, after: Snapshot) -> DataFrame:
     """Per entity and day, the raw rows at two releases and those that the loads between them recorded."""
-
-    def entries(tables: Snapshot, schema: str, *columns: Column) -> list[DataFrame]:
-        present = [entity.name for entity in LOADED_ENTITIES if f"{schema}.{entity.name}" in tables]
-        return [tables.read(f"{schema}.{e}").select(F.lit(e).alias("entity"), "ingestion_date", *columns) for e in present]
-
-    ledger = union_all(
+    entries = union_all(
         [
             no_rows(after.spark, "rows_before int, rows_appended bigint"),
-            *entries(before, "raw", F.lit(1).alias("rows_before")),
-            *entries(before, "loaded_files", (-F.col("rows_loaded")).alias("rows_appended")),
-            *entries(after, "loaded_files", F.col("rows_loaded").alias("rows_appended")),
-            *entries(after, "raw", F.lit(1).alias("rows_after"), F.col("_batch_id")),
+            *_per_entity(before, "raw", F.lit(1).alias("rows_before")),
+            *_per_entity(before, "loaded_files", (-F.col("rows_loaded")).alias("rows_appended")),
+            *_per_entity(after, "loaded_files", F.col("rows_loaded").alias("rows_appended")),
+            *_per_entity(after, "raw", F.lit(1).alias("rows_after"), F.col("_batch_id")),
         ]
     )
-    return ledger.groupBy("entity", "ingestion_date").agg(
+    days = entries.groupBy("entity", "ingestion_date").agg(
         *(sum_or_zero(name).alias(name) for name in ("rows_before", "rows_appended", "rows_after")),
         F.count_distinct("_batch_id").alias("batches_after"),
-    ).where(F.col("rows_after") > 0)
+    )
+    return days.where(F.col("rows_after") > 0)
 
 
-def _not_loaded(rows: DataFrame, tables: Snapshot, entity: Entity) -> DataFrame:
-    ledger = f"loaded_files.{entity.name}"
-    return rows.join(tables.read(ledger), FILE_KEY, "left_anti") if ledger in tables else rows
+def _per_entity(tables: Snapshot, schema: str, *columns: Column) -> list[DataFrame]:
+    return [
+        tables.read(f"{schema}.{entity.name}").select(F.lit(entity.name).alias("entity"), "ingestion_date", *columns)
+        for entity in LOADED_ENTITIES
+        if f"{schema}.{entity.name}" in tables
+    ]
 
 
-def _append_entity(zone: LandingZone, warehouse: Warehouse, entity: Entity) -> None:
-    with warehouse.release(f"append {entity.name}") as release:
-        ledger = f"loaded_files.{entity.name}"
-        loaded = release.read(ledger) if ledger in release else None
-        if days := zone.days_with_new_files(entity.name, loaded):
-            typed = number_lines(type_lines(zone.scan(entity.name, days), entity), release.workspace)
-            _store(_not_loaded(typed, release, entity), entity, partial(release.append, layout=BY_INGESTION_DATE))
+def _loaded_files(tables: Snapshot, entity: Entity) -> DataFrame | None:
+    name = f"loaded_files.{entity.name}"
+    return tables.read(name) if name in tables else None
 
 
-def _store(typed: DataFrame, entity: Entity, write: Callable[[str, DataFrame], None]) -> None:
-    files = typed.groupBy(*FILE_KEY).agg(
+def _not_among(rows: DataFrame, files: DataFrame | None) -> DataFrame:
+    return rows if files is None else rows.join(files, FILE_KEY, "left_anti")
+
+
+def _file_entries(typed: DataFrame) -> DataFrame:
+    return typed.groupBy(*FILE_KEY).agg(
         F.count_if(F.isnull("error")).alias("rows_loaded"), F.count("error.err_reason").alias("lines_rejected")
     )
-    outputs = {"raw": accepted_rows(typed), "load_errors": rejected_lines(typed), "loaded_files": files}
-    concurrently(typed.sparkSession, lambda schema: write(f"{schema}.{entity.name}", outputs[schema]), outputs)
+
+
+def _append(release: Release, entity: Entity, typed: DataFrame) -> None:
+    side_by_side(
+        release.spark,
+        lambda: release.append(f"raw.{entity.name}", accepted_rows(typed), BY_INGESTION_DATE),
+        lambda: release.append(f"load_errors.{entity.name}", rejected_lines(typed), BY_INGESTION_DATE),
+        lambda: release.append(f"loaded_files.{entity.name}", _file_entries(typed)),
+    )

@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.ingest.pages import page_records
 from tillhouse.ingest.validation import failures_by_field, judge_records
+from tillhouse.models import star
 from tillhouse.models.catalog import Models
 from tillhouse.models.marts import order_headers
-from tillhouse.models.star import STAR_TABLES
+from tillhouse.models.star import StarTable
 from tillhouse.operators.joins import union_all
 from tillhouse.quality import orphans
+from tillhouse.session import concurrently, side_by_side
 from tillhouse.sources.warehouse import Layout, Warehouse
 
 
@@ -19,22 +21,25 @@ class ConstraintViolation(RuntimeError):
 
 def publish_star(models: Models, warehouse: Warehouse) -> None:
     """Publish ``star.<table>`` and the held-back rows as ``quarantine.star_<table>``, after verifying them."""
+    published: dict[str, DataFrame] = {}
     with warehouse.release("publish star schema") as release:
-        lines = release.workspace.keep(models["stg_orders"])
-        candidates = {
-            "customers": models["stg_customers"],
-            "products": models["stg_products"],
-            "orders": order_headers(lines),
-            "order_lines": lines,
-        }
-        published: dict[str, DataFrame] = {}
-        for table in STAR_TABLES:
-            judged = release.workspace.keep(table.judge(candidates[table.name], published))
+
+        def write(table: StarTable, candidates: DataFrame) -> None:
+            name, judged = f"star.{table.name}", release.workspace.keep(table.judge(candidates, published))
             held_back = judged.where(F.isnotnull("broken_constraint"))
-            release.replace_all({f"star.{table.name}": table.accepted(judged), f"quarantine.star_{table.name}": held_back})
-            published[table.name] = release.read(f"star.{table.name}")
+            release.replace_all({name: table.accepted(judged), f"quarantine.star_{table.name}": held_back})
+            published[table.name] = release.read(name)
+
+        lines, *_ = side_by_side(
+            warehouse.spark,
+            lambda: release.workspace.keep(models["stg_orders"]),
+            lambda: write(star.CUSTOMER_TABLE, models["stg_customers"]),
+            lambda: write(star.PRODUCT_TABLE, models["stg_products"]),
+        )
+        write(star.ORDER_TABLE, order_headers(lines))
+        write(star.LINE_TABLE, lines)
 
-        violations = union_all(table.violations(published) for table in STAR_TABLES)
+        violations = union_all(table.violations(published) for table in star.STAR_TABLES)
         if broken := violations.groupBy("constraint").count().collect():
             raise ConstraintViolation(", ".join(f"{rule}: {rows} rows" for rule, rows in sorted(broken)))
 
@@ -56,7 +61,8 @@ def quarantine_orphans(models: Models, warehouse: Warehouse) -> None:
 def default_orphans(models: Models, warehouse: Warehouse) -> None:
     """Publish ``defaulted.order_lines``, all of which match ``defaulted.customers`` and ``defaulted.products``."""
     with warehouse.release("default orphan lines") as release:
-        customers, products = (release.workspace.keep(models[name]) for name in ("stg_customers", "stg_products"))
+        dimensions = [models["stg_customers"], models["stg_products"]]
+        customers, products = concurrently(warehouse.spark, release.workspace.keep, dimensions)
         flagged = orphans.flag_orphans(models["stg_orders"], customers, products)
         release.replace_all(
             {
@@ -73,8 +79,9 @@ def screen_records(pages: DataFrame, warehouse: Warehouse) -> None:
     ``screened.records`` holds them all, unchanged, with the valid and the invalid ones in folders of
     their own. ``screened.dropped`` counts the invalid ones per entity and reason.
     """
+    record_json = F.to_json("record").alias("record_json")
     judged = judge_records(page_records(pages)).select(
-        "response_id", "record_no", "entity", "batch_id", "is_valid", "bad_fields", F.to_json("record").alias("record_json")
+        "response_id", "record_no", "entity", "batch_id", "is_valid", "bad_fields", record_json
     )
     with warehouse.release("screen records") as release:
         release.replace("screened.records", judged, Layout(partition_by=("is_valid",)))

@@ -79,7 +79,9 @@ def _sizes(tables: dict[str, DataFrame]) -> DataFrame:
     return top_k(row_counts(tables), len(tables), F.asc("table_name"))
 
 
-def _section(name: str, rows: DataFrame, label: ColumnOrName, quantity: ColumnOrName, amount: ColumnOrName) -> DataFrame:
+def _section(
+    name: str, rows: DataFrame, label: ColumnOrName, quantity: ColumnOrName, amount: ColumnOrName
+) -> DataFrame:
     return rows.select(
         F.lit(name).alias("section"),
         "place",

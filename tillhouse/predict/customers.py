@@ -20,6 +20,8 @@ from tillhouse.sources.scratch import materialize
 HALF_LIVES = (30, 120)
 # A customer's spend per order day starts from the shop's average, weighted as this many order days.
 PRIOR_ORDER_DAYS = 20
+# A price counts towards future spend with at most this multiple of the typical one, as it may be a typing error.
+LARGEST_PRICE_FACTOR = 100
 
 
 def predict_churn(lines: DataFrame, cutoff: date, horizon_days: int = INACTIVE_DAYS) -> DataFrame:
@@ -38,9 +40,12 @@ def predict_value(lines: DataFrame, cutoff: date, horizon_days: int = INACTIVE_D
 
     Order days can't exceed the horizon, so an account that dwarfs all others doesn't bend the fit.
     """
-    snapshots = _snapshots(revenue_lines(lines), cutoff, horizon_days)
+    sales = revenue_lines(lines)
+    past_prices = purchases(sales).where((order_date() < cutoff) & (F.col("price_cents") > 0))
+    typical_price = past_prices.agg(F.ceil(F.exp(F.avg(F.log("price_cents"))))).scalar()
+    snapshots = _snapshots(sales, cutoff, horizon_days, largest_price=LARGEST_PRICE_FACTOR * typical_price)
     examples, customers = snapshots.where("is_example"), snapshots.where("not is_example")
-    spent = F.greatest("past_cents", F.lit(0))
+    spent = F.col("ordinary_cents")
     typical_spend = customers.agg(F.avg(spent / F.col("order_days"))).first()[0] or 0.0
     spend = (spent + PRIOR_ORDER_DAYS * typical_spend) / (F.col("order_days") + PRIOR_ORDER_DAYS)
     scored = predict_count(examples.withColumnRenamed("coming_days", "label"), customers, _habits(), "expected_days")
@@ -57,9 +62,17 @@ def _habits() -> list[Column]:
     return [F.log1p(name) for name in measures]
 
 
-def _snapshots(lines: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
-    """Each customer's past and coming purchases, seen from the cutoff and, as an example, from a horizon before."""
-    days = purchases(lines).groupBy("customer_id", order_date()).agg(sum_or_zero("price_cents").alias("cents"))
+def _snapshots(lines: DataFrame, cutoff: date, horizon_days: int, largest_price: Column | None = None) -> DataFrame:
+    """Each customer's past and coming purchases, seen from the cutoff and, as an example, from a horizon before.
+
+    ``ordinary_cents`` is the past spend without credits, and with no price above ``largest_price``.
+    """
+    ordinary = sum_or_zero(F.least("price_cents", F.lit(largest_price)), F.col("price_cents") > 0)
+    days = (
+        purchases(lines)
+        .groupBy("customer_id", order_date())
+        .agg(sum_or_zero("price_cents").alias("cents"), ordinary.alias("ordinary_cents"))
+    )
     viewpoint = F.when(F.col("is_example"), cutoff - timedelta(horizon_days)).otherwise(cutoff)
     aged = days.withColumn("is_example", F.explode(F.lit([True, False]))).withColumn(
         "age", F.datediff(viewpoint, "order_date")
@@ -72,6 +85,7 @@ def _snapshots(lines: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
         F.count_if(past).alias("order_days"),
         *(sum_or_zero(F.pow(0.5, age / half_life), past).alias(f"pace_{half_life}") for half_life in HALF_LIVES),
         sum_or_zero("cents", past).alias("past_cents"),
+        sum_or_zero("ordinary_cents", past).alias("ordinary_cents"),
         F.count_if(coming).alias("coming_days"),
         sum_or_zero("cents", coming).alias("coming_cents"),
     )

@@ -23,7 +23,10 @@ LONGEST_DAYS = 60
 
 
 def predict_late_delivery(lines: DataFrame, customers: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
-    """Score the delivered lines purchased from ``cutoff`` on, learning from those delivered before it."""
+    """Score the lines purchased from ``cutoff`` on, learning from those delivered before it.
+
+    ``is_late`` is the true outcome, which is null for a line that is still on its way.
+    """
     rows = materialize(_deliveries(lines, customers, products, cutoff))
     history = rows.where("is_example")
     usual_days = history.agg(F.avg("days_taken")).first()[0] or 0.0
@@ -40,8 +43,8 @@ def predict_late_delivery(lines: DataFrame, customers: DataFrame, products: Data
 
 def _deliveries(lines: DataFrame, customers: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
     bought_before = day_of(PURCHASED_AT) < cutoff
-    delivered = lines.dropna(subset=[PURCHASED_AT, PROMISED_AT, DELIVERED_AT])
-    rows = delivered.where(~bought_before | (day_of(DELIVERED_AT) < cutoff))
+    promised = lines.dropna(subset=[PURCHASED_AT, PROMISED_AT])
+    rows = promised.where(~bought_before | (day_of(DELIVERED_AT) < cutoff))
     rows = lookup(rows, customers.select("customer_id", "customer_state"), "customer_id")
     rows = lookup(rows, products.select("product_id", "product_category_name", "product_weight_g"), "product_id")
     durations = {"days_allowed": PROMISED_AT, "days_taken": DELIVERED_AT}

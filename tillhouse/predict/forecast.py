@@ -29,11 +29,12 @@ def forecast_category_revenue(
         .agg(F.count("*").alias("lines"), sum_or_zero("price_cents").alias("cents"))
     )
     in_history, weekday = F.col("day") < cutoff, F.weekday("day").alias("weekday")
+    # At most seven rows, whatever the size of the shop, so they can be broadcast.
     weights = days.where(in_history).groupBy(weekday).agg(F.sum("lines").alias("weight"))
 
     span = F.sequence(F.lit(cutoff - timedelta(level_days)), F.lit(cutoff + timedelta(horizon_days - 1)))
     categories = days.where(in_history).groupBy(CATEGORY).agg(F.min("day").alias("first_sale"))
-    grid = categories.select(CATEGORY, F.explode(span).alias("day"), "first_sale").where(F.col("day") >= F.col("first_sale"))
+    grid = categories.select(CATEGORY, F.explode(span).alias("day"), "first_sale").where("day >= first_sale")
     series = (
         grid.unionByName(days, allowMissingColumns=True)
         .groupBy(CATEGORY, "day", weekday)

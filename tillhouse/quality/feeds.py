@@ -69,18 +69,19 @@ def missing_days(sources: Mapping[str, DataFrame], through: date) -> DataFrame:
 
 def repeated_deliveries(raw: DataFrame, entity: Entity) -> DataFrame:
     """Keys that several batches delivered. A ``content_count`` of 1 means a mere re-run."""
-    content = F.struct(*(name for name in entity.columns if name not in entity.key))
-    return (
-        raw.groupBy(*entity.key)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_distinct("_batch_id").alias("batch_count"),
-            F.count_distinct(content).alias("content_count"),
-            F.min("_ingested_at").alias("first_ingested_at"),
-            F.max("_ingested_at").alias("last_ingested_at"),
-        )
-        .where(F.col("batch_count") > 1)
+    # Two distinct counts in one aggregate would make Spark triple every wide row, so each is reduced by itself.
+    deliveries = raw.groupBy(*entity.key, "_batch_id").agg(
+        F.count("*").alias("rows"), F.min("_ingested_at").alias("first"), F.max("_ingested_at").alias("last")
     )
+    contents = raw.select(*entity.columns).distinct().select(*entity.key, F.lit(True).alias("content"))
+    keys = union_all([deliveries, contents]).groupBy(*entity.key)
+    return keys.agg(
+        F.sum("rows").alias("row_count"),
+        F.count("rows").alias("batch_count"),
+        F.count("content").alias("content_count"),
+        F.min("first").alias("first_ingested_at"),
+        F.max("last").alias("last_ingested_at"),
+    ).where(F.col("batch_count") > 1)
 
 
 def late_customers(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame:

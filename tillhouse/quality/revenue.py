@@ -1,16 +1,20 @@
-"""Checks on the daily revenue mart."""
+"""Checks for when revenue looks wrong."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import is_true
 from tillhouse.functions.money import dollars, sum_or_zero, whole_cents
-from tillhouse.models.lines import has_status, order_date
+from tillhouse.models.catalog import Models
+from tillhouse.models.lines import has_status, order_date, order_month
 from tillhouse.operators.joins import union_all
 from tillhouse.settings import REVENUE_STATUSES
 
+# The models that must hold every order line exactly once. The first is the yardstick.
+LINE_MODELS = ("stg_orders", "int_order_lines_enriched", "mart_order_lines", "mart_orders")
+
 
 def reconcile(
     raw_orders: DataFrame, lines: DataFrame, daily: DataFrame, statuses: Sequence[str] = REVENUE_STATUSES
@@ -35,6 +39,32 @@ def reconcile(
     )
 
 
+def layer_totals(models: Models) -> DataFrame:
+    """Each month's lines and prices in every line-level model, and how far they are from staging's.
+
+    The first model with a gap is where a join repeated or lost lines, or a stored mart is out of date.
+    """
+
+    def totals(name: str) -> DataFrame:
+        rows = models[name]
+        cents = F.col("price_cents") if "price_cents" in rows.columns else whole_cents("price_dollars")
+        measures = F.struct(F.count("*").alias("lines"), sum_or_zero(cents).alias("cents"))
+        return rows.groupBy(order_month()).agg(measures.alias(name))
+
+    def compared(name: str) -> Column:
+        lines, cents = sum_or_zero(f"{name}.lines"), sum_or_zero(f"{name}.cents")
+        return F.struct(
+            F.lit(name).alias("model"),
+            lines.alias("line_count"),
+            cents.alias("price_cents"),
+            (lines - sum_or_zero(f"{LINE_MODELS[0]}.lines")).alias("line_gap"),
+            (cents - sum_or_zero(f"{LINE_MODELS[0]}.cents")).alias("cents_gap"),
+        )
+
+    months = union_all(map(totals, LINE_MODELS)).groupBy("order_month")
+    return months.agg(F.array(*map(compared, LINE_MODELS)).alias("models")).select("order_month", F.inline("models"))
+
+
 def anomalies(daily: DataFrame, window_days: int = 28, factor: int = 2) -> DataFrame:
     """Flag days whose revenue is more than ``factor`` times above or below the median of the days before."""
     cents = whole_cents("gross_revenue_dollars")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.analytics import customers, delivery, reports
 from tillhouse.models.lines import PURCHASED_AT
 from tillhouse.queries.inputs import read_models, staged_lines
-from tillhouse.queries.models import daily_revenue, monthly_churn, stg_orders
+from tillhouse.queries.models import customer_values, daily_revenue, monthly_churn, stg_orders
 from tillhouse.sources.tables import read_table
 
 
@@ -16,7 +16,7 @@ def report_revenue_last10(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_top10_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers with the highest lifetime value."""
-    return reports.top_customers(read_models(spark, data_dir)["mart_customers"], 10)
+    return reports.top_customers(customer_values(spark, data_dir), 10)
 
 
 def report_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:

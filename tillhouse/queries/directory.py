@@ -2,7 +2,18 @@
 
 import inspect
 
-from tillhouse.queries import analytics, extract, incremental, jobs, loading, metrics, models, predictions, quality, streams
+from tillhouse.queries import (
+    analytics,
+    extract,
+    incremental,
+    jobs,
+    loading,
+    metrics,
+    models,
+    predictions,
+    quality,
+    streams,
+)
 
 QUERIES = {
     name: function

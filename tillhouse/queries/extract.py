@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.json_values import only_string, to_utc_timestamp
+from tillhouse.functions.json_values import only_string
 from tillhouse.ingest import batches, pages
 from tillhouse.ingest.inference import fill_counts
 from tillhouse.ingest.validation import failures_by_field, judge_records
@@ -20,7 +20,11 @@ from tillhouse.sources.tables import no_rows, read_table
 def flatten_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record in the last good response to every page."""
     return pages.page_records(read_table(spark, data_dir, "api_pages")).select(
-        "response_id", "record_no", *pages.PAGE, pages.field_count(), F.to_json("record").alias("record_json")
+        "response_id",
+        "record_no",
+        *pages.PAGE,
+        pages.field_count(pages.record_fields()),
+        F.to_json("record").alias("record_json"),
     )
 
 
@@ -38,7 +42,7 @@ def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status and record counts of every batch. The totals and the entities that failed are logged."""
-    outcomes = batches.response_outcomes(batches.judged_responses(read_table(spark, data_dir, "api_pages")))
+    outcomes = batches.page_outcomes(batches.judged_responses(read_table(spark, data_dir, "api_pages")))
     return summarize_extract(materialize(batches.batch_summary(outcomes))).batches
 
 
@@ -65,9 +69,9 @@ def extract_land_json(spark: SparkSession, data_dir: str) -> DataFrame:
         "ingestion_date",
         text["_source"].alias("_source"),
         text["_batch_id"].alias("_batch_id"),
-        to_utc_timestamp(text["_ingested_at"]).alias("_ingested_at"),
+        text["_ingested_at"].cast("timestamp_ntz").alias("_ingested_at"),
         F.coalesce(text["order_id"], text["customer_id"], text["product_id"]).alias("record_key"),
-        pages.field_count(),
+        pages.field_count(F.col("fields")),
         F.col("json_text").alias("record_json"),
     )
 
@@ -76,11 +80,11 @@ def extract_land_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the valid records as Parquet files, and return how well each field is filled in each folder."""
     zone = new_zone(spark, "parquet")
     run_extract(read_table(spark, data_dir, "api_pages"), zone)
-    nothing = no_rows(spark, "entity string, ingestion_date date, column_name string, row_count long, filled_count long")
+    schema = "entity string, ingestion_date date, column_name string, row_count long, filled_count long"
     with case_sensitive(spark):
         counts = [
             fill_counts(zone.read_columns(entity), "ingestion_date").withColumn("entity", F.lit(entity))
             for entity in zone.entities()
         ]
-        filled = materialize(union_all([nothing, *counts]).where(F.col("filled_count") > 0))
+        filled = materialize(union_all([no_rows(spark, schema), *counts]).where(F.col("filled_count") > 0))
     return filled.drop("data_type").withColumnRenamed("column_name", "field_name")

@@ -78,7 +78,8 @@ def _in_backfill() -> Column:
 
 def _loads(spark: SparkSession, data_dir: str) -> list[RawTables]:
     raw, day = read_raw_tables(spark, data_dir), F.col("ingestion_date")
-    return [raw.where(rows) for rows in (_in_backfill(), day > DELAYED_THROUGH, day.between(BACKFILL_END, DELAYED_THROUGH))]
+    recent, delayed = day > DELAYED_THROUGH, day.between(BACKFILL_END, DELAYED_THROUGH)
+    return [raw.where(rows) for rows in (_in_backfill(), recent, delayed)]
 
 
 def _beside_earlier(current: DataFrame, earlier: DataFrame, key: str, value: Column) -> DataFrame:

@@ -20,7 +20,8 @@ SCD2_CUSTOMERS = m.SCD2_CUSTOMERS
 INCREMENTAL_REVENUE_DAILY = f"""
 SELECT final.*, initial.gross_revenue_dollars AS initial_gross_dollars
 FROM ({m.MART_REVENUE_DAILY}) final
-LEFT JOIN ({m.seeing(BACKFILL, m.MART_REVENUE_DAILY)}) initial ON final.order_date IS NOT DISTINCT FROM initial.order_date
+LEFT JOIN ({m.seeing(BACKFILL, m.MART_REVENUE_DAILY)}) initial
+    ON final.order_date IS NOT DISTINCT FROM initial.order_date
 """
 
 INCREMENTAL_CUSTOMERS = f"""

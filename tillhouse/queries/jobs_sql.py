@@ -24,7 +24,8 @@ RAW_SIZES = " UNION ALL ".join(
 )
 VIEW_SIZES = " UNION ALL ".join(f"SELECT '{name}', count(*), NULL FROM ({view})" for name, view in VIEWS.items())
 MART_SIZES = " UNION ALL ".join(
-    f"SELECT '{name}' AS table_name, count(*) AS row_count, sum({amount}::DECIMAL(30, 2))::DOUBLE AS dollars FROM ({mart})"
+    f"SELECT '{name}' AS table_name, count(*) AS row_count, "
+    f"sum({amount}::DECIMAL(30, 2))::DOUBLE AS dollars FROM ({mart})"
     for name, (mart, amount) in MARTS_AND_AMOUNTS.items()
 )
 

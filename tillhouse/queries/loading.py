@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tillhouse.ingest import evolution, inference, typed
 from tillhouse.ingest.inventory import file_inventory
 from tillhouse.operators.joins import union_all
-from tillhouse.operators.json_text import with_json_fields
 from tillhouse.plans import load
 from tillhouse.plans.archive import archive_before, storage_overview
 from tillhouse.plans.extract import run_extract
@@ -45,6 +44,11 @@ def load_errors_recent(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.recent_errors(load.load_errors(warehouse.current()))
 
 
+def load_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before loading, how many values of each declared column are missing or would be refused or cut short."""
+    return typed.column_fit(read_table(spark, data_dir, "landed_lines"))
+
+
 def load_raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the landed files to the existing raw tables, and account for every day's rows."""
     warehouse = new_warehouse(spark)
@@ -101,8 +105,7 @@ def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_nested_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path into each entity's records, with its inferred type."""
-    records = with_json_fields(read_table(spark, data_dir, "landed_lines"), F.col("json_text"))
-    return inference.describe_paths(inference.profile_paths(records))
+    return inference.nested_schema(read_table(spark, data_dir, "landed_lines"))
 
 
 def stg_orders_evolved(spark: SparkSession, data_dir: str) -> DataFrame:

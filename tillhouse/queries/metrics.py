@@ -8,7 +8,7 @@ from tillhouse.metrics import churn, revenue, sketches
 from tillhouse.metrics.registry import GROSS_REVENUE, METRICS, MetricRequest, evaluate
 from tillhouse.models.history import customer_observations, customer_versions
 from tillhouse.models.lines import PURCHASED_AT
-from tillhouse.queries.inputs import FIRST_DAY, LAST_DAY, new_warehouse, read_models, staged_lines
+from tillhouse.queries.inputs import FIRST_DAY, LAST_DAY, SETTINGS, new_warehouse, read_models, staged_lines
 from tillhouse.queries.models import daily_revenue, monthly_churn
 from tillhouse.sources.tables import read_table
 
@@ -106,3 +106,8 @@ def churn_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def customers_lapsed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Who lapsed in which month, and when they came back."""
     return churn.lapses(staged_lines(spark, data_dir, PURCHASED_AT))
+
+
+def churn_by_inactivity_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Active customers, lapses and returns under each of several inactivity limits."""
+    return churn.by_inactivity_limit(staged_lines(spark, data_dir, PURCHASED_AT), SETTINGS.as_of)

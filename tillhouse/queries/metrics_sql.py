@@ -115,7 +115,8 @@ CHURN_SNAPSHOT = f"""
 WITH states AS (
     SELECT snapshot_month, customer_id, bool_or(order_date >= last_day(snapshot_month) - 90) AS is_active,
            bool_or(order_date BETWEEN snapshot_month - 91 AND snapshot_month - 1) AS was_active
-    FROM (SELECT unnest(generate_series(DATE '2024-01-01', DATE '2025-06-01', INTERVAL 1 MONTH))::DATE AS snapshot_month)
+    FROM (SELECT unnest(generate_series(DATE '2024-01-01', DATE '2025-06-01', INTERVAL 1 MONTH))::DATE
+                 AS snapshot_month)
     LEFT JOIN ({PURCHASES}) ON order_date <= last_day(snapshot_month)
     GROUP BY 1, 2
 )
@@ -133,3 +134,22 @@ SELECT customer_id, (order_month + INTERVAL 1 MONTH)::DATE AS lapsed_month, last
        lead(order_month) OVER (PARTITION BY customer_id ORDER BY order_month) AS returned_month
 FROM months QUALIFY returned_month IS DISTINCT FROM lapsed_month AND order_month < max(order_month) OVER ()
 """
+
+CHURN_BY_INACTIVITY_LIMIT = f"""
+WITH days AS (SELECT DISTINCT customer_id, order_date FROM ({PURCHASES}) WHERE order_date <= '2025-07-01'),
+pauses AS (
+    SELECT this.order_date, later.order_date AS next_order
+    FROM days this ASOF LEFT JOIN days later
+      ON this.customer_id = later.customer_id AND this.order_date < later.order_date
+),
+limits AS (
+    SELECT inactive_days,
+           count(*) FILTER (next_order IS NULL AND order_date + inactive_days >= '2025-07-01') AS active,
+           count(*) FILTER (next_order IS NULL AND order_date + inactive_days < '2025-07-01') AS inactive,
+           count(*) FILTER (order_date + inactive_days < next_order) AS came_back
+    FROM (SELECT *, unnest([30, 60, 90, 120, 180]) AS inactive_days FROM pauses) GROUP BY ALL
+)
+SELECT inactive_days, active AS active_customers, inactive AS inactive_customers, inactive + came_back AS lapses,
+       came_back AS "returns", came_back / nullif(inactive + came_back, 0) AS return_rate
+FROM limits
+"""

@@ -47,6 +47,11 @@ def daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.revenue_daily(staged_lines(spark, data_dir, "freight_value_cents"))
 
 
+def customer_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of the customer mart, without storing them."""
+    return marts.customers(stg_customers(spark, data_dir), int_customer_orders(spark, data_dir), SETTINGS)
+
+
 def monthly_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the monthly churn mart, without storing them."""
     return marts.churn_monthly(int_customer_activity(spark, data_dir))
@@ -64,7 +69,7 @@ def mart_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's profile, lifetime value and activity."""
-    return _stored_model(spark, "mart_customers", read_models(spark, data_dir))
+    return _stored(spark, "mart_customers", customer_values(spark, data_dir))
 
 
 def mart_revenue_daily(spark: SparkSession, data_dir: str) -> DataFrame:

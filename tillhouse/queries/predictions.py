@@ -4,18 +4,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.models.lines import DELIVERED_AT
 from tillhouse.predict.customers import predict_churn, predict_value
 from tillhouse.predict.delivery import predict_late_delivery
 from tillhouse.predict.forecast import forecast_category_revenue
 from tillhouse.predict.segments import segment_customers
 from tillhouse.queries.inputs import read_models, staged_lines
+from tillhouse.queries.models import customer_values
 
 CUTOFF = date(2025, 4, 1)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers in five segments by recency, frequency and revenue."""
-    return segment_customers(read_models(spark, data_dir)["mart_customers"])
+    return segment_customers(customer_values(spark, data_dir))
 
 
 def churn_prediction(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
@@ -29,9 +31,10 @@ def customer_value_prediction(spark: SparkSession, data_dir: str, cutoff: date =
 
 
 def late_delivery_prediction(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
-    """How likely each order line is to miss its promised date."""
+    """How likely each order line was to miss its promised date, for the lines that have since arrived."""
     models = read_models(spark, data_dir)
-    return predict_late_delivery(models["stg_orders"], models["stg_customers"], models["stg_products"], cutoff)
+    delivered = models["stg_orders"].dropna(subset=DELIVERED_AT)
+    return predict_late_delivery(delivered, models["stg_customers"], models["stg_products"], cutoff)
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:

@@ -3,16 +3,18 @@
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.models.catalog import RAW_TABLES, Models
-from tillhouse.plans.audit import row_count_history, run_data_tests, snapshot_row_counts
+from tillhouse.models import marts
+from tillhouse.models.catalog import RAW_TABLES, select_models
+from tillhouse.plans.audit import backfill_row_counts, row_count_history, run_data_tests
+from tillhouse.plans.build import MART_SCHEMA, run_build
 from tillhouse.plans.publish import default_orphans, quarantine_orphans
 from tillhouse.quality import feeds, revenue
 from tillhouse.quality.suite import negative_revenue_days
 from tillhouse.queries.inputs import LAST_DAY, SETTINGS, new_warehouse, read_models, staged_lines
-from tillhouse.queries.models import daily_revenue, mart_revenue_daily
+from tillhouse.queries.models import daily_revenue
 from tillhouse.sources.schemas import ORDERS
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import read_raw_tables, read_table
 
 FEEDS = (*RAW_TABLES, "raw_prices", "raw_nested_orders")
@@ -36,8 +38,15 @@ def dq_duplicate_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_reconcile_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain the gap between each day's raw total and the stored revenue mart."""
-    raw, lines = read_table(spark, data_dir, "raw_orders"), staged_lines(spark, data_dir, "price_cents")
-    return revenue.reconcile(raw, lines, mart_revenue_daily(spark, data_dir))
+    lines = materialize(staged_lines(spark, data_dir, "freight_value_cents"))
+    daily = new_warehouse(spark).store(f"{MART_SCHEMA}.mart_revenue_daily", marts.revenue_daily(lines))
+    return revenue.reconcile(read_table(spark, data_dir, "raw_orders"), lines, daily)
+
+
+def dq_layer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the two line-level marts, and follow each month's lines and prices from staging into them."""
+    raw, selected = read_raw_tables(spark, data_dir), select_models(revenue.LINE_MODELS)
+    return revenue.layer_totals(run_build(raw, new_warehouse(spark), SETTINGS, selected).models)
 
 
 def dq_source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,10 +61,9 @@ def dq_missing_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_row_count_snapshots(spark: SparkSession, data_dir: str, days: int = 3) -> DataFrame:
     """Backfill the row count history of the last days, each from the rows that had arrived by then."""
-    raw, warehouse = read_raw_tables(spark, data_dir), new_warehouse(spark)
-    for days_back in reversed(range(days)):
-        run_date = LAST_DAY - timedelta(days_back)
-        snapshot_row_counts(Models(raw.where(F.col("ingestion_date") <= run_date), SETTINGS), warehouse, run_date)
+    warehouse = new_warehouse(spark)
+    run_dates = [LAST_DAY - timedelta(days_back) for days_back in reversed(range(days))]
+    backfill_row_counts(read_models(spark, data_dir), warehouse, run_dates)
     return row_count_history(warehouse)
 
 

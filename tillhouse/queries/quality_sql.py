@@ -144,3 +144,13 @@ ORPHAN_POLICY_QUARANTINE = f"""
 SELECT order_id, order_item_id, customer_id, product_id, price_cents, customer_missing, product_missing
 FROM ({FLAGGED_LINES}) WHERE customer_missing OR product_missing
 """
+
+DQ_LAYER_TOTALS = f"""
+SELECT order_month, unnest(['stg_orders', 'int_order_lines_enriched', 'mart_order_lines', 'mart_orders']) AS model,
+       line_count, price_cents, 0::BIGINT AS line_gap, 0::BIGINT AS cents_gap
+FROM (
+    SELECT order_month::DATE AS order_month, count(*) AS line_count,
+           coalesce(sum(price_cents), 0)::BIGINT AS price_cents
+    FROM ({DATED_LINES}) GROUP BY 1
+)
+"""

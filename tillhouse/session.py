@@ -15,6 +15,9 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and micro-batches repeat the same few hundred plans. These two let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -29,6 +32,11 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many parts the session splits a large table."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def case_sensitive(spark: SparkSession) -> Iterator[None]:
     """Tell ``id`` from ``ID`` within the block, as JSON does."""
@@ -53,3 +61,8 @@ def concurrently[Item, Result](
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [future.result() for future in futures]
+
+
+def side_by_side[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run different actions ``concurrently``."""
+    return concurrently(spark, lambda action: action(), actions)

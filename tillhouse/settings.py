@@ -1,7 +1,9 @@
 """Business rules that the models take as parameters."""
 
-from dataclasses import dataclass
+import json
+from dataclasses import asdict, dataclass
 from datetime import date
+from typing import Self
 
 # The statuses of an order line, in the order of its life.
 ORDER_STATUSES = ("processing", "approved", "invoiced", "shipped", "delivered", "completed", "cancelled")
@@ -23,3 +25,11 @@ class ModelSettings:
     as_of: date
     inactive_days: int = INACTIVE_DAYS
     revenue_statuses: tuple[str, ...] = REVENUE_STATUSES
+
+    def to_json(self) -> str:
+        return json.dumps(asdict(self), default=date.isoformat)
+
+    @classmethod
+    def from_json(cls, text: str) -> Self:
+        values = json.loads(text)
+        return cls(date.fromisoformat(values["as_of"]), values["inactive_days"], tuple(values["revenue_statuses"]))

@@ -10,6 +10,7 @@ Files are read as *lines*: ``file_path``, ``line_number``, ``entity``, ``ingesti
 
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date
 from urllib.parse import quote_plus, unquote, unquote_plus
@@ -17,8 +18,9 @@ from urllib.parse import quote_plus, unquote, unquote_plus
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import named_exactly
+from tillhouse.functions.columns import quoted
 from tillhouse.operators.joins import union_all
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.paths import StoragePath
 from tillhouse.sources.scratch import Workspace, materialize
 from tillhouse.sources.tables import STREAM_OPTIONS, file_stream, no_rows
@@ -30,6 +32,8 @@ LINES_PER_PIECE = 250_000
 # The column that tells a delivery where a row belongs, named so as not to clash with a record's fields.
 TARGET = "_landing_target"
 
+# Renaming is a round trip to the storage, and a copy on object stores, so several run at a time.
+_CONCURRENT_MOVES = 8
 _DAY_PREFIX = "ingestion_date="
 _READY = "_READY"
 _TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.json"}
@@ -67,13 +71,16 @@ class LandingZone:
         self.file_format = file_format
 
     def entities(self) -> list[str]:
+        """The entities that have at least one day's folder."""
         return [unquote_plus(folder.name) for folder in (self.root / "raw").children() if folder.children(_DAY_PREFIX)]
 
     def days(self, entity: str) -> list[date]:
+        """The entity's ingestion dates, in order."""
         folders = self._folder(entity).children(_DAY_PREFIX)
         return [date.fromisoformat(folder.name.removeprefix(_DAY_PREFIX)) for folder in folders]
 
     def require(self, entities: Iterable[str]) -> None:
+        """Raise ``NoLandedFiles`` unless something has been landed for each of the entities."""
         if missing := [entity for entity in entities if not self.days(entity)]:
             raise NoLandedFiles(f"Nothing has been landed in {self.root} for {', '.join(missing)}; extract it first")
 
@@ -92,10 +99,10 @@ class LandingZone:
         days = self.files(entity).join(known, FILE_KEY, "left_anti").select("ingestion_date").distinct()
         return sorted(row.ingestion_date for row in days.collect())
 
-    def landed_batches(self) -> DataFrame:
-        """The ``entity`` and ``batch_id`` of every batch in the zone."""
-        schema, folder = "entity string, batch_id string", self.root / "batches"
-        return self.spark.read.schema(schema).parquet(str(folder)) if folder.exists() else no_rows(self.spark, schema)
+    def landed_batches(self) -> DataFrame | None:
+        """The summary of every batch that an extract has landed; None before the first."""
+        folder = self.root / "batches"
+        return self.spark.read.parquet(str(folder)) if folder.children("part-") else None
 
     def read_columns(self, entity: str, days: Iterable[date] | None = None) -> DataFrame | None:
         """The entity's Parquet files as one table with the columns of all of them; None without files."""
@@ -106,11 +113,12 @@ class LandingZone:
         if self.file_format == "json":
             text = self._read(entity, days, "text", **_TEXT_OPTIONS)
         elif (text := self.read_columns(entity, days)) is not None:
-            record = F.struct(*(named_exactly(name) for name in text.columns if name != "ingestion_date"))
+            record = F.struct(*(quoted(name) for name in text.columns if name != "ingestion_date"))
             text = text.select(F.to_json(record).alias("value"), "ingestion_date", "_metadata")
         return no_rows(self.spark, _SCAN_SCHEMA) if text is None else with_positions(_located(text, entity))
 
     def scan_all(self, entities: Iterable[str] | None = None) -> DataFrame:
+        """``scan`` several entities, by default all."""
         scans = [self.scan(entity) for entity in (self.entities() if entities is None else entities)]
         return union_all([no_rows(self.spark, _SCAN_SCHEMA), *scans])
 
@@ -147,15 +155,15 @@ class LandingZone:
         number = F.col("line_number")
         piece = ["entity", "ingestion_date", "file_path", "piece"]
         in_piece = Window.partitionBy(*piece).orderBy(number)
+        so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         pieces = (
             lines.withColumn("piece", F.floor(number / LINES_PER_PIECE))
-            .repartition(int(self.spark.conf.get("spark.sql.shuffle.partitions")), *piece)
+            .repartition(shuffle_partitions(self.spark), *piece)
             .withColumn("starts_run", ~F.lag(number).over(in_piece).eqNullSafe(number - 1))
-            .withColumn("first_line", F.max(F.when(F.col("starts_run"), number)).over(in_piece))
-            .withColumn(TARGET, F.concat(day_folder("raw"), _restored_name()))
+            .withColumn(TARGET, F.last(F.when(F.col("starts_run"), _restored_path()), ignorenulls=True).over(so_far))
         )
         # JSON treats both line breaks alike, but only a line feed would split the line in two.
-        text = F.translate("json_text", "\n", "\r")
+        text = F.replace("json_text", F.lit("\n"), F.lit("\r"))
         with self.delivery() as delivery:
             delivery.write(pieces.sortWithinPartitions(TARGET, number).select(TARGET, text), "text")
 
@@ -172,12 +180,16 @@ class LandingZone:
         return rows if "ingestion_date" in rows.columns else None
 
     def _move_in(self, stage: StoragePath) -> None:
-        for file in stage.glob(f"*/{TARGET}=*/part-*"):
-            target = unquote(file.parent.name.removeprefix(f"{TARGET}="))
-            if target.endswith("/"):
-                target += file.name.replace(".txt", ".json")
-            (self.root / target).parent.make_folder()
-            file.move_to(self.root / target)
+        with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
+            list(pool.map(self._move_file_in, stage.glob(f"*/{TARGET}=*/part-*")))
+
+    def _move_file_in(self, file: StoragePath) -> None:
+        name = unquote(file.parent.name.removeprefix(f"{TARGET}="))
+        if name.endswith("/"):
+            name += file.name.replace(".txt", ".json")
+        target = self.root / name
+        target.parent.make_folder()
+        file.move_to(target)
 
 
 def day_folder(area: str) -> Column:
@@ -232,12 +244,15 @@ def _escaped(text: Column) -> Column:
     return escaped
 
 
-def _restored_name() -> Column:
-    """A path within the day's folder is recorded by its name, any other in full after a slash."""
-    name = F.substring_index("file_path", "/", -1)
-    at_home = F.concat(day_folder("raw"), name) == F.col("file_path")
+def _restored_path() -> Column:
+    """The file for the run that a line starts.
+
+    An original path within the day's folder is recorded by its name, any other in full after a slash.
+    """
+    folder, name = day_folder("raw"), F.substring_index("file_path", "/", -1)
+    at_home = F.concat(folder, name) == F.col("file_path")
     origin = F.when(at_home, name).otherwise(F.concat(F.lit("/"), "file_path"))
-    return F.concat(F.lit("restored_"), F.col("first_line").cast("string"), F.lit("_"), _escaped(origin), F.lit(".json"))
+    return F.concat(folder, F.concat_ws("_", F.lit("restored"), "line_number", _escaped(origin)), F.lit(".json"))
 
 
 def _stored_name() -> Column:

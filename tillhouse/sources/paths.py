@@ -32,6 +32,10 @@ class StoragePath:
     def parent(self) -> "StoragePath":
         return StoragePath(self.spark, self.path.rpartition("/")[0], self._fs)
 
+    def absolute(self) -> str:
+        """The path with its scheme, for consumers that would resolve a relative one differently."""
+        return self._fs.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._location)
 

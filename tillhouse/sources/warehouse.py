@@ -21,13 +21,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillhouse.functions.columns import named_exactly
-from tillhouse.session import concurrently
+from tillhouse.functions.columns import quoted
+from tillhouse.session import concurrently, shuffle_partitions
+from tillhouse.sources.metastore import create_view, read_bucketed, write_bucketed
 from tillhouse.sources.paths import StoragePath
 from tillhouse.sources.scratch import Workspace
 from tillhouse.sources.tables import no_rows
 
 _PUBLISHING = threading.Lock()
+_WRITE_FOLDER = re.compile(r".*/_write=\w+")
 
 
 class MissingTable(LookupError):
@@ -40,10 +42,14 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's rows are split into folders and sorted within files."""
+    """How a table's rows are split, into either folders or buckets, and sorted within files.
+
+    A bucketed table has as many buckets as the session that wrote it had shuffle partitions.
+    """
 
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
+    bucket_by: str | None = None
 
 
 UNPARTITIONED = Layout()
@@ -58,6 +64,8 @@ class TableNote:
     sort_by: list[str]
     folders: list[str]
     adopted: str | None = None
+    bucket_by: str | None = None
+    buckets: int | None = None
 
 
 class Snapshot:
@@ -73,9 +81,11 @@ class Snapshot:
         return name in self.tables
 
     def names(self, prefix: str = "") -> list[str]:
+        """The tables whose names start with ``prefix``."""
         return sorted(name for name in self.tables if name.startswith(prefix))
 
     def read(self, name: str) -> DataFrame:
+        """A table's rows in this release. Raises ``MissingTable`` if it has no such table."""
         if name not in self:
             raise MissingTable(f"The warehouse at {self.root} has no table {name}")
         rows, adopted = self._read_folders(name, self.folders(name)), self.tables[name].adopted
@@ -93,12 +103,23 @@ class Snapshot:
         """The bytes in those folders."""
         return sum(folder.total_bytes() for folder in self.folders(name))
 
+    def expose(self, schema: str) -> None:
+        """Point a view in Spark's catalog at each table of a schema, for SQL and BI users. See ``create_view``."""
+        for name in self.names(f"{schema}."):
+            note = self.tables[name]
+            if note.adopted or len(note.folders) != 1 or "/" in note.folders[0]:
+                raise ValueError(f"{name} wasn't written in one piece, so no view can be pointed at it")
+            create_view(name, self.folders(name)[0], StructType.fromJson(note.schema))
+
     def _read_folders(self, name: str, folders: list[StoragePath]) -> DataFrame:
-        schema = StructType.fromJson(self.tables[name].schema)
+        note = self.tables[name]
+        schema = StructType.fromJson(note.schema)
         if not folders:
             return no_rows(self.spark, schema)
+        if note.bucket_by and len(folders) == 1:
+            return read_bucketed(folders[0], schema, note.bucket_by, note.buckets)
         reader = self.spark.read.schema(schema).option("basePath", str(self._home(name)))
-        return reader.parquet(*map(str, folders)).select(*map(named_exactly, schema.names))
+        return reader.parquet(*map(str, folders)).selectExpr(*map(quoted, schema.names))
 
     def _home(self, name: str) -> StoragePath:
         # Tables may share a home, since each write has a folder of its own within it.
@@ -115,14 +136,12 @@ class Release(Snapshot):
 
     def create(self, name: str, schema: StructType, layout: Layout = UNPARTITIONED, adopt: str | None = None) -> None:
         """Start a table afresh: empty, or with the Parquet data at ``adopt``, which is read in place."""
-        self.tables[name] = TableNote(
-            schema.toNullable().jsonValue(), list(layout.partition_by), list(layout.sort_by), [], adopt
-        )
+        self.tables[name] = replace(self._new_note(schema, layout), adopted=adopt)
 
     def replace(self, name: str, rows: DataFrame, layout: Layout = UNPARTITIONED) -> None:
-        folder = self._write(name, rows, layout)
-        self.create(name, rows.schema, layout)
-        self.tables[name] = replace(self.tables[name], folders=[folder])
+        """Make ``rows`` the whole table. They may be derived from the table itself."""
+        note = self._new_note(rows.schema, layout)
+        self.tables[name] = replace(note, folders=[self._write(name, rows, note)])
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several unpartitioned tables side by side."""
@@ -160,15 +179,28 @@ class Release(Snapshot):
             return [f"{folder}/{part.name}" for part in path.children(f"{column}=") if part.name != unwanted]
         return [] if path.name == unwanted else [folder]
 
-    def _write(self, name: str, rows: DataFrame, layout: Layout | TableNote) -> str:
-        if layout.partition_by:
+    def _new_note(self, schema: StructType, layout: Layout) -> TableNote:
+        return TableNote(
+            schema=schema.toNullable().jsonValue(),
+            partition_by=list(layout.partition_by),
+            sort_by=list(layout.sort_by),
+            folders=[],
+            bucket_by=layout.bucket_by,
+            buckets=shuffle_partitions(self.spark) if layout.bucket_by else None,
+        )
+
+    def _write(self, name: str, rows: DataFrame, note: TableNote) -> str:
+        folder = self._home(name) / f"_write=w{uuid.uuid4().hex}"
+        if note.bucket_by:
+            write_bucketed(rows, folder, note.bucket_by, note.buckets, note.sort_by)
+            return folder.name
+        if note.partition_by:
             # Rebalancing merges small partitions into few files and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *layout.partition_by)
-        if layout.sort_by:
-            rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
-        folder = f"_write=w{uuid.uuid4().hex}"
-        rows.write.partitionBy(list(layout.partition_by)).parquet(str(self._home(name) / folder))
-        return folder
+            rows = rows.hint("rebalance", *note.partition_by)
+        if note.sort_by:
+            rows = rows.sortWithinPartitions(*note.partition_by, *note.sort_by)
+        rows.write.partitionBy(note.partition_by).parquet(str(folder))
+        return folder.name
 
 
 class Warehouse:
@@ -184,8 +216,25 @@ class Warehouse:
         return self._snapshot(self._last_number())
 
     def read(self, name: str) -> DataFrame:
+        """A table as of the newest release."""
         return self.current().read(name)
 
+    def expired_folders(self, keep_releases: int) -> list[str]:
+        """The folders that only releases older than the last ``keep_releases`` refer to.
+
+        The warehouse deletes none of them. Hand them to the storage's own clean-up.
+        """
+        if keep_releases < 1:
+            raise ValueError("The newest release has to be kept")
+        last, expired, in_use = self._last_number(), set(), set()
+        for number in range(1, last + 1):
+            tables = self._snapshot(number)
+            folders = {str(folder) for name in tables.names() for folder in tables.folders(name)}
+            (in_use if number > last - keep_releases else expired).update(folders)
+        # A release refers to a whole write or, once a day has been replaced, to the folders of its other days.
+        writes_in_use = {_WRITE_FOLDER.match(folder)[0] for folder in in_use}
+        return sorted({_WRITE_FOLDER.match(folder)[0] for folder in expired} - writes_in_use)
+
     def store(self, name: str, rows: DataFrame, layout: Layout = UNPARTITIONED) -> DataFrame:
         """Replace one table, and return it as stored."""
         with self.release(f"store {name}") as release:

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.functions.dates import day_of, midnight, month_of
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.ingest.batches import judged_responses
-from tillhouse.operators.joins import union_all, without_keys
-from tillhouse.session import concurrently
+from tillhouse.operators.joins import lookup_flagged, on_days_of, union_all
+from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import Layout, Release, Warehouse
 from tillhouse.streaming.sink import write_to_warehouse
 
@@ -31,22 +31,14 @@ def validate_pages(pages: DataFrame, warehouse: Warehouse, every: str | None = N
     def apply(release: Release, batch: DataFrame) -> None:
         judged = release.workspace.keep(batch)
         records = judged.where(F.isnotnull("record_no")).drop("is_good")
-        outputs = {
-            VALID_RECORDS: records.where("is_valid").drop("is_valid", "bad_fields"),
-            INVALID_RECORDS: records.where("not is_valid").drop("is_valid"),
-        }
-        concurrently(release.spark, lambda name: release.append(name, outputs[name], Layout(_FETCH_DAY)), outputs)
-
-        opens_response = F.coalesce("record_no", F.lit(1)) == 1
-        tallies = {
-            "responses": opens_response,
-            "failed_responses": ~F.col("is_good"),
-            "valid_records": F.col("is_valid"),
-            "invalid_records": F.isnotnull("record_no") & ~F.col("is_valid"),
-        }
-        counts = judged.groupBy(*_FETCH_DAY).agg(*(F.count_if(hit).alias(name) for name, hit in tallies.items()))
-        totals = _with_stored(release, PAGE_COUNTS, counts).groupBy(*_FETCH_DAY)
-        release.replace(PAGE_COUNTS, totals.agg(*(F.sum(name).alias(name) for name in tallies)))
+        valid = records.where("is_valid").drop("is_valid", "bad_fields")
+        invalid = records.where("not is_valid").drop("is_valid")
+        side_by_side(
+            release.spark,
+            lambda: release.append(VALID_RECORDS, valid, Layout(partition_by=_FETCH_DAY)),
+            lambda: release.append(INVALID_RECORDS, invalid, Layout(partition_by=("entity",))),
+            lambda: _add_to_page_counts(release, judged),
+        )
 
     verdicts = judged_responses(pages).select(
         "entity",
@@ -66,35 +58,53 @@ def monitor_order_feed(raw_orders: DataFrame, warehouse: Warehouse, every: str |
     """Count rows, repeats, batches and missing keys per day of ``_ingested_at``, however late they come."""
 
     def apply(release: Release, batch: DataFrame) -> None:
-        copies = release.workspace.keep(batch.groupBy(*batch.columns).agg(F.count("*").alias("copies")))
-        first_seen = _remember_rows(release, copies.drop("copies"))
-        null_key = F.isnull("order_id") | F.isnull("order_item_id")
-        stamp = [midnight(day_of("_ingested_at")).alias("window_start"), "_batch_id", "_ingested_at"]
-        news = union_all(
-            [
-                copies.select(*stamp, F.col("copies").alias("rows"), F.when(null_key, F.col("copies")).alias("null_keys")),
-                first_seen.select(*stamp, F.lit(1).alias("distinct_rows")),
-            ]
-        )
-        totals = [sum_or_zero(name).alias(name) for name in ("rows", "distinct_rows", "null_keys")]
-        batches = _with_stored(release, BATCH_COUNTS, news).groupBy("window_start", "_batch_id")
-        release.replace(BATCH_COUNTS, batches.agg(*totals, F.max("_ingested_at").alias("_ingested_at")))
+        _add_to_batch_counts(release, _remember_rows(release, batch))
         release.replace(DAILY_WINDOWS, _daily_windows(release.read(BATCH_COUNTS)))
 
     return write_to_warehouse(raw_orders, warehouse, "monitor_order_feed", apply, every)
 
 
-def _remember_rows(release: Release, rows: DataFrame) -> DataFrame:
-    """Store the rows that haven't been seen before, and return them."""
-    unseen = rows.withColumn("ingested_month", month_of("_ingested_at"))
+def _add_to_page_counts(release: Release, judged: DataFrame) -> None:
+    tallies = {
+        "responses": F.coalesce("record_no", F.lit(1)) == 1,
+        "failed_responses": ~F.col("is_good"),
+        "valid_records": F.col("is_valid"),
+        "invalid_records": F.isnotnull("record_no") & ~F.col("is_valid"),
+    }
+    counts = judged.groupBy(*_FETCH_DAY).agg(*(F.count_if(hit).alias(name) for name, hit in tallies.items()))
+    totals = _with_stored(release, PAGE_COUNTS, counts).groupBy(*_FETCH_DAY)
+    release.replace(PAGE_COUNTS, totals.agg(*(F.sum(name).alias(name) for name in tallies)))
+
+
+def _remember_rows(release: Release, batch: DataFrame) -> DataFrame:
+    """Store and return each distinct ``row`` of a micro-batch with its ``copies``, and whether it ``is_new``."""
+    rows = batch.select(F.struct(*batch.columns).alias("row"), month_of("_ingested_at").alias("month"))
+    distinct = rows.groupBy("row", "month").agg(F.count("*").alias("copies"))
     if SEEN_ROWS in release:
         # A repeat has the stamp of its original, so only the months of this micro-batch are searched.
-        months = [row.ingested_month for row in unseen.select("ingested_month").distinct().collect()]
-        unseen = without_keys(unseen, release.read(SEEN_ROWS).where(F.col("ingested_month").isin(months)), rows.columns)
-    release.append(SEEN_ROWS, unseen, Layout(partition_by=("ingested_month",)))
+        originals = on_days_of(release.read(SEEN_ROWS), rows, "month").where("is_new").select("row")
+        distinct = lookup_flagged(distinct, originals, "row", "is_new")
+    else:
+        distinct = distinct.withColumn("is_new", F.lit(True))
+    release.append(SEEN_ROWS, distinct, Layout(partition_by=("month",)))
     return release.last_write(SEEN_ROWS)
 
 
+def _add_to_batch_counts(release: Release, seen: DataFrame) -> None:
+    null_key = F.isnull("row.order_id") | F.isnull("row.order_item_id")
+    counts = seen.select(
+        midnight(day_of("row._ingested_at")).alias("window_start"),
+        "row._batch_id",
+        "row._ingested_at",
+        F.col("copies").alias("rows"),
+        F.col("is_new").cast("bigint").alias("distinct_rows"),
+        F.when(null_key, F.col("copies")).alias("null_keys"),
+    )
+    totals = [sum_or_zero(name).alias(name) for name in ("rows", "distinct_rows", "null_keys")]
+    batches = _with_stored(release, BATCH_COUNTS, counts).groupBy("window_start", "_batch_id")
+    release.replace(BATCH_COUNTS, batches.agg(*totals, F.max("_ingested_at").alias("_ingested_at")))
+
+
 def _daily_windows(batches: DataFrame) -> DataFrame:
     return batches.groupBy("window_start").agg(
         F.sum("rows").alias("row_count"),

@@ -27,12 +27,12 @@ def follow_raw_rows(
     streams: Load, warehouse: Warehouse, settings: ModelSettings, marts: Sequence[str] = (), every: str | None = None
 ) -> StreamingQuery:
     """Merge streams of raw rows into the live tables. One query reads them all, so they never race."""
-    given = {entity: rows for entity, rows in streams._asdict().items() if rows is not None}
+    given = streams.by_entity()
     tagged = union_all(rows.withColumn("_entity", F.lit(entity)) for entity, rows in given.items())
 
     def apply(release: Release, batch: DataFrame) -> None:
-        rows = release.workspace.keep(batch) if len(given) > 1 else batch
-        apply_load(release, Load(**{name: rows.where(F.col("_entity") == name) for name in given}), settings, marts)
+        load = Load(**{entity: batch.where(F.col("_entity") == entity) for entity in given})
+        apply_load(release, load, settings, marts)
 
     return write_to_warehouse(tagged, warehouse, f"raw_{'_'.join(given)}", apply, every)
 

@@ -30,5 +30,6 @@ def write_to_warehouse(
                 apply(release, batch)
                 release.marks[mark] = number
 
-    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", str(warehouse.root / "_streams" / name))
+    checkpoint = warehouse.root / "_streams" / name
+    writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", str(checkpoint))
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
