@@ -4,6 +4,7 @@ from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.brute_force import Expected, canonical, parse
 from tests.support import assert_same_rows, rows_of, run_sql
@@ -29,13 +30,23 @@ EXACT = [name for name in QUERIES if name in SQL or hasattr(Expected, name)]
 UNSPECIFIED = ("data_type", "stored_files", "raw_field_value", "err_reason")
 
 
+def comparable_rows(name: str, result: DataFrame) -> list[tuple]:
+    """A query's rows without what is unspecified, such as the spelling of a JSON record."""
+    rows = rows_of(result.drop(*UNSPECIFIED))
+    if name == "flatten_pages":
+        return [(*row, canonical(parse(text))) for *row, text in rows]
+    if name == "extract_land_json":
+        return [(*row, canonical(parse(text) | {"_ingested_at": None})) for *row, text in rows]
+    return rows
+
+
 @pytest.fixture(scope="module")
 def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
     """The rows of the selected cases. At this size queries mostly wait for planning, so several run at once."""
     cases = [item.callspec.params for item in request.session.items if item.originalname == "test_exact_query"]
 
     def run(name: str, data_dir: str) -> list[tuple]:
-        return rows_of(QUERIES[name](spark, data_dir).drop(*UNSPECIFIED))
+        return comparable_rows(name, QUERIES[name](spark, data_dir))
 
     pool = ThreadPoolExecutor(6)
     yield {(c["name"], c["tables"]): pool.submit(run, c["name"], request.getfixturevalue(c["tables"])) for c in cases}
@@ -46,8 +57,4 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
 @pytest.mark.parametrize("name", EXACT)
 def test_exact_query(request, results, name, tables):
     data_dir, rows = request.getfixturevalue(tables), results[name, tables].result()
-    if name == "flatten_pages":
-        rows = [(*row, canonical(parse(text))) for *row, text in rows]
-    if name == "extract_land_json":
-        rows = [(*row, canonical(parse(text) | {"_ingested_at": None})) for *row, text in rows]
     assert_same_rows(rows, run_sql(SQL[name], data_dir) if name in SQL else getattr(Expected(data_dir), name)())
