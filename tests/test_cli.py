@@ -41,6 +41,7 @@ def tillhouse(spark, shop, capsys):
 
     def run(command: str) -> tuple[int, str]:
         places = {
+            "data": f"--data {shop}",
             "pages": f"--pages {shop}/api_pages.parquet",
             "zone": f"--zone {shop}/zone",
             "warehouse": f"--warehouse {shop}/warehouse",
@@ -102,6 +103,8 @@ def test_command(tillhouse, command, exit_code, printed):
     [
         ("publish star {warehouse}", "star.order_lines", "1234.56"),
         ("archive {zone} {warehouse} --before 2025-08-01", "archive.files", "customers"),
+        ("compact {warehouse} raw.orders", "raw.orders", "123456"),
+        ("watch api_pages {data} {warehouse}", "monitor.page_counts", "customers"),
         ("stream {zone} {warehouse} --marts mart_revenue_daily", "live.mart_revenue_daily", "1234.56"),
         ("refresh {warehouse} --start 2025-07-01 --history --marts mart_orders", "live.mart_orders", "tea"),
     ],

@@ -12,8 +12,8 @@ from tests.support import Stopped, assert_same_rows, files_under, frame, land_fi
 from tillhouse.plans import archive, load
 from tillhouse.plans.extract import run_extract
 from tillhouse.session import case_sensitive
-from tillhouse.sources import landing
-from tillhouse.sources.landing import Delivery, LandingZone, NoLandedFiles, number_lines
+from tillhouse.sources.landing import Delivery, LandingZone, NoLandedFiles
+from tillhouse.sources.lines import number_lines
 from tillhouse.sources.paths import StoragePath
 from tillhouse.sources.schemas import ORDERS
 from tillhouse.sources.tables import read_table
@@ -114,7 +114,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_file(zone, configure):
 
 
 def test_archived_lines_can_be_restored_exactly(spark, awkward_dir, zone, warehouse, tmp_path, monkeypatch):
-    monkeypatch.setattr(landing, "LINES_PER_PIECE", 50)
+    monkeypatch.setattr("tillhouse.sources.lines.LINES_PER_PIECE", 50)
     lines = read_table(spark, awkward_dir, "landed_lines")
     zone.restore(lines)
     archive.archive_before(zone, warehouse, date.max)
@@ -202,6 +202,13 @@ def test_inferred_tables_lose_no_field_and_no_value(spark, zone, warehouse):
     assert_same_rows(warehouse.read("unreadable_lines.carts").select("line_number", "raw_field_value"), [(2, "[]")])
 
 
+def test_empty_objects_give_a_table_of_dates_and_no_objects_give_none(zone, warehouse):
+    land_file(zone.root, "pings", JULY, "a.json", [{}, {}])
+    land_file(zone.root, "noise", JULY, "a.json", ["7"])
+    assert load.reload_inferred(zone, warehouse) == ["pings"]
+    assert_same_rows(warehouse.read("raw_inferred.pings"), [(JULY,), (JULY,)])
+
+
 def test_an_entity_without_files_is_named(zone, warehouse):
     with pytest.raises(NoLandedFiles, match="users"):
         load.reload_inferred(zone, warehouse, ["users"])

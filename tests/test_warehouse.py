@@ -67,6 +67,28 @@ def test_replacing_a_day_leaves_the_files_of_other_days(spark, warehouse):
     assert warehouse.read("s.a").inputFiles() == [file for file in files if str(MONDAY) in file]
 
 
+def test_compacting_takes_in_adopted_rows_so_that_a_day_can_be_replaced(spark, warehouse, tmp_path):
+    rows = spark.createDataFrame([(MONDAY, 1), (TUESDAY, 2)], "day date, n int")
+    rows.write.parquet(str(tmp_path / "older"))
+    with warehouse.release("adopt") as release:
+        release.create("s.a", rows.schema, Layout(partition_by=("day",)), adopt=str(tmp_path / "older"))
+        release.append("s.a", rows)
+        with pytest.raises(ValueError, match="compact it first"):
+            release.replace_day("s.a", rows, "day", TUESDAY)
+    warehouse.compact("s.a")
+    assert len(warehouse.read("s.a").inputFiles()) == 2
+    with warehouse.release("redo") as release:
+        release.replace_day("s.a", rows, "day", TUESDAY)
+    assert_same_rows(warehouse.read("s.a"), [(MONDAY, 1), (MONDAY, 1), (TUESDAY, 2)])
+
+
+def test_the_newest_of_many_releases_is_found(warehouse):
+    for number in range(20):
+        with warehouse.release("count") as release:
+            release.marks["count"] = number
+        assert warehouse.current().marks == {"count": number}
+
+
 def test_rows_with_other_columns_are_not_appended(spark, warehouse):
     warehouse.store("s.a", spark.range(1))
     with pytest.raises(ValueError, match="columns"), warehouse.release("retype") as release:

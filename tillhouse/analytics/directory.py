@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from tillhouse.analytics import customers, delivery, reports
 from tillhouse.metrics import churn, revenue, sketches
 from tillhouse.models.catalog import Models
-from tillhouse.models.history import customer_observations, customer_versions
+from tillhouse.models.history import customer_observations
 from tillhouse.predict.customers import predict_churn, predict_value
 from tillhouse.predict.delivery import predict_late_delivery
 from tillhouse.predict.forecast import forecast_category_revenue
@@ -24,8 +24,7 @@ def _past_year(models: Models) -> tuple[date, date]:
 
 
 def _revenue_by_state(models: Models) -> DataFrame:
-    versions = customer_versions(customer_observations(models["raw_customers"]))
-    return revenue.by_state_at_purchase(models["mart_order_lines"], versions)
+    return revenue.by_state_at_purchase(models["mart_order_lines"], customer_observations(models["raw_customers"]))
 
 
 def _late_deliveries(models: Models) -> DataFrame:

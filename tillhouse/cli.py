@@ -87,8 +87,8 @@ def build_parser() -> Parser:
 
     refresh = command(commands.refresh, _warehouse, _settings, _live_marts, _date_range)
     refresh.add_argument("--history", action="store_true", help="also extend the type 2 customer history")
-    stream = command(commands.stream, _zone, _warehouse, _settings, _live_marts)
-    stream.add_argument("--every", help="keep running, with a micro-batch at this interval, such as '1 minute'")
+    command(commands.stream, _zone, _warehouse, _settings, _live_marts, _interval)
+    command(commands.watch, _data, _warehouse, _interval).add_argument("table", choices=commands.STREAM_MONITORS)
 
     metric = command(commands.metric, _warehouse, _settings, _date_range, _output)
     metric.add_argument("name", choices=METRICS)
@@ -99,6 +99,7 @@ def build_parser() -> Parser:
     command(commands.analyze, _warehouse, _as_of, _output).add_argument("name", choices=ANALYSES)
     command(commands.sql, _warehouse, _settings, _output).add_argument("statement")
     command(commands.show, _warehouse, _output).add_argument("table", nargs="?", help="leave out to list the tables")
+    command(commands.compact, _warehouse).add_argument("table")
     command(commands.expired, _warehouse).add_argument("--keep", type=int, default=10, help="releases to keep")
     command(commands.query, _data, _output).add_argument("name", nargs="?", help="leave out to list the queries")
     return parser
@@ -149,6 +150,10 @@ def _live_marts(parser: Parser) -> None:
     parser.add_argument("--marts", nargs="+", choices=LIVE_MARTS, default=(), help="live marts to start keeping")
 
 
+def _interval(parser: Parser) -> None:
+    parser.add_argument("--every", help="keep running, with a micro-batch at this interval, such as '1 minute'")
+
+
 def _date_range(parser: Parser) -> None:
     parser.add_argument("--start", type=date.fromisoformat, help="first date, inclusive")
     parser.add_argument("--end", type=date.fromisoformat, help="last date, inclusive")

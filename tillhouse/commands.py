@@ -31,16 +31,20 @@ from tillhouse.quality.alerts import MONITORS
 from tillhouse.quality.feeds import row_counts
 from tillhouse.queries.directory import QUERIES
 from tillhouse.settings import ModelSettings
-from tillhouse.sources.landing import LandingZone, with_file_path
+from tillhouse.sources.landing import LandingZone
+from tillhouse.sources.lines import with_file_path
 from tillhouse.sources.paths import StoragePath
 from tillhouse.sources.schemas import LOADED_ENTITIES, TABLE_SCHEMAS, Entity
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.tables import stream_table
 from tillhouse.sources.warehouse import Warehouse
+from tillhouse.streaming.monitors import monitor_order_feed, validate_pages
 from tillhouse.streaming.orders import follow_landed_orders
 
 PUBLISHERS = {"star": publish_star, "orphans-quarantined": quarantine_orphans, "orphans-defaulted": default_orphans}
 PAGE_INSPECTIONS = {"completeness": completeness, "health": request_health}
 ZONE_INSPECTIONS = {"files": file_inventory, "drift": field_changes, "schema": nested_schema, "fit": column_fit}
+STREAM_MONITORS = {"api_pages": validate_pages, "raw_orders": monitor_order_feed}
 BATCHES_SHOWN = 100
 
 
@@ -179,6 +183,12 @@ def stream(spark: SparkSession, args: Namespace) -> None:
     follow_landed_orders(zone, warehouse, _settings(args), args.marts, args.every).awaitTermination()
 
 
+def watch(spark: SparkSession, args: Namespace) -> None:
+    """Keep running counts over the files that are added to the API responses or the raw orders."""
+    rows = stream_table(spark, args.data, args.table)
+    STREAM_MONITORS[args.table](rows, _warehouse(spark, args), args.every).awaitTermination()
+
+
 def metric(spark: SparkSession, args: Namespace) -> None:
     """Compute a registered metric."""
     definition = METRICS[args.name]
@@ -198,6 +208,11 @@ def lineage(spark: SparkSession, args: Namespace) -> None:
         print(f"{model.layer:<14}{model.name:<30}{', '.join([*model.inputs, *model.follows])}")
 
 
+def compact(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a table that has grown by many appends, or was adopted, into few files of the warehouse's own."""
+    _warehouse(spark, args).compact(args.table)
+
+
 def expired(spark: SparkSession, args: Namespace) -> None:
     """List the warehouse folders that recent releases no longer use. Nothing is deleted."""
     for folder in _warehouse(spark, args).expired_folders(args.keep):

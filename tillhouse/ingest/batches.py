@@ -59,9 +59,14 @@ def entity_summary(batches: DataFrame) -> DataFrame:
     )
 
 
-def stamped_fields() -> Column:
-    """The fields of ``record`` as a map, plus the batch's metadata, which replaces fields of the same names."""
-    metadata = {"_source": F.col("entity"), "_batch_id": F.col("batch_id"), "_ingested_at": iso_utc("ingested_at")}
+def batch_metadata() -> dict[str, Column]:
+    """The fields that every record gains when it is landed. They replace any of its own with these names."""
+    return {"_source": F.col("entity"), "_batch_id": F.col("batch_id"), "_ingested_at": iso_utc("ingested_at")}
+
+
+def stamped_json() -> Column:
+    """``record`` with the ``batch_metadata``, as JSON text."""
+    metadata = batch_metadata()
     own = F.map_filter(record_fields(), lambda name, _: ~name.isin(*metadata))
     added = F.map_from_arrays(F.lit(list(metadata)), F.array(*(text.cast("variant") for text in metadata.values())))
-    return F.map_concat(own, added)
+    return F.to_json(F.map_concat(own, added))

@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.landing import FILE_KEY
+from tillhouse.sources.lines import FILE_KEY
 
 # Ship these functions with the tasks, so that executors needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

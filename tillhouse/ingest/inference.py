@@ -1,5 +1,6 @@
 """Infer schemas from all landed records, never from a sample, so that no rare field is lost."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -22,13 +23,14 @@ _DOUBLE_DIGITS = 15
 type Path = tuple[str | None, ...]
 
 
-def profile_paths(records: DataFrame) -> DataFrame:
-    """Count the values at every path into the records' ``fields``, at any depth.
+def profile_paths(lines: DataFrame) -> DataFrame:
+    """Count the values at every path into the lines' JSON objects, at any depth.
 
     Returns ``entity``, ``path``, ``kind``, ``fits_double`` and ``count``. A path is a list of field
     names in which null stands for the elements of a list. Each pass opens one level of nesting and
     hands only the objects and lists that it finds to the next.
     """
+    records = with_json_fields(lines, F.col("json_text"))
     level = _values(records.select("entity", F.array().cast("array<string>").alias("parent"), F.explode("fields")))
     with Workspace(records.sparkSession) as workspace:
         levels = [workspace.keep(level)]
@@ -40,7 +42,7 @@ def profile_paths(records: DataFrame) -> DataFrame:
 
 def nested_schema(lines: DataFrame) -> DataFrame:
     """One row per entity and path into its lines, spelled like ``products[].id``, with its type and counts."""
-    profile = profile_paths(with_json_fields(lines, F.col("json_text")))
+    profile = profile_paths(lines)
     steps = F.transform("path", lambda name: F.coalesce(F.concat(F.lit("."), name), F.lit("[]")))
     is_null = F.col("kind") == "null"
     return profile.groupBy("entity", F.substr(F.array_join(steps, ""), F.lit(2)).alias("field_path")).agg(
@@ -50,35 +52,35 @@ def nested_schema(lines: DataFrame) -> DataFrame:
     )
 
 
-def table_schemas(profile: DataFrame) -> dict[str, T.StructType]:
+def table_schemas(lines: DataFrame) -> dict[str, T.StructType]:
     """Per entity, a schema that loses no value: where the values differ in kind, the type is variant."""
     lossy = (_common_type() == "double") & ~F.bool_and("fits_double")
-    paths = profile.groupBy("entity", "path").agg(F.when(lossy, "mixed").otherwise(_common_type()))
+    paths = profile_paths(lines).groupBy("entity", "path").agg(F.when(lossy, "mixed").otherwise(_common_type()))
     types: dict[str, dict[Path, str]] = {}
     for entity, path, inferred in _few(paths):
         types.setdefault(entity, {})[tuple(path)] = inferred
     return {entity: _struct_at((), of_entity) for entity, of_entity in types.items()}
 
 
-def variant_schemas(records: DataFrame) -> dict[str, T.StructType]:
-    """Per entity, a variant column for every top-level field. Files written so can always be read together."""
-    schemas: dict[str, T.StructType] = {}
-    for entity, name in sorted(_few(records.select("entity", F.explode(F.map_keys("fields"))).distinct())):
-        schemas.setdefault(entity, T.StructType()).add(name, T.VariantType())
-    return schemas
+def field_names(records: DataFrame, fields: Column) -> dict[str, list[str]]:
+    """Per entity that has records, the names that occur in their maps of ``fields``."""
+    names: dict[str, set[str | None]] = defaultdict(set)
+    for entity, name in _few(records.select("entity", F.explode_outer(F.map_keys(fields))).distinct()):
+        names[entity].add(name)
+    return {entity: sorted(of_entity - {None}) for entity, of_entity in names.items()}
 
 
-def field_columns(schema: T.StructType) -> list[Column]:
-    """The records' ``fields`` as columns of the schema. Missing fields and JSON nulls are null.
+def field_columns(schema: T.StructType) -> dict[str, Column]:
+    """The members of the struct ``fields``, which has this schema, by column name. JSON nulls are null.
 
     The name ``ingestion_date`` belongs to the folder, so a field of that name gets a suffix.
     """
-    return [
-        without_json_null(F.col("fields")[field.name])
-        .cast(field.dataType)
-        .alias("ingestion_date_as_sent" if field.name == "ingestion_date" else field.name)
-        for field in schema
-    ]
+    columns = {}
+    for field in schema:
+        name = "ingestion_date_as_sent" if field.name == "ingestion_date" else field.name
+        value = F.col(f"fields.{quoted(field.name)}")
+        columns[name] = without_json_null(value) if field.dataType == T.VariantType() else value
+    return columns
 
 
 def fill_counts(table: DataFrame, *per: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.json_text import with_json_fields
-from tillhouse.sources.landing import FILE_KEY
+from tillhouse.sources.lines import FILE_KEY
 from tillhouse.sources.scratch import materialize
 
 

@@ -82,8 +82,13 @@ def category_mix(order_mart: DataFrame) -> DataFrame:
     ).drop("cents")
 
 
-def by_state_at_purchase(lines: DataFrame, customer_versions: DataFrame) -> DataFrame:
-    """Monthly revenue by where the customer lived then, so that a move doesn't rewrite the past."""
+def by_state_at_purchase(lines: DataFrame, observations: DataFrame) -> DataFrame:
+    """Monthly revenue by where the customer lived then, so that a move doesn't rewrite the past.
+
+    The last of the ``customer_observations`` before a purchase shows the same state as the version
+    that was valid then, so the versions needn't be worked out.
+    """
+    states = observations.withColumnRenamed("ingested_at", "valid_from")
     checkouts = (
         revenue_lines(lines)
         .where(F.isnotnull(PURCHASED_AT))
@@ -91,7 +96,7 @@ def by_state_at_purchase(lines: DataFrame, customer_versions: DataFrame) -> Data
         .agg(F.count("*").alias("lines"), F.sum("price_cents").alias("cents"))
     )
     return (
-        join_as_of(checkouts, customer_versions, "customer_id", PURCHASED_AT, ["customer_state"])
+        join_as_of(checkouts, states, "customer_id", PURCHASED_AT, ["customer_state"])
         .groupBy(order_month(), "customer_state")
         .agg(F.sum("lines").alias("line_count"), sum_dollars("cents").alias("gross_revenue_dollars"))
     )

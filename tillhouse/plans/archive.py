@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import union_all
-from tillhouse.sources.landing import FILE_KEY, LandingZone, number_lines, with_file_path
+from tillhouse.sources.landing import LandingZone
+from tillhouse.sources.lines import FILE_KEY, number_lines, with_file_path
 from tillhouse.sources.warehouse import Layout, Snapshot, Warehouse
 
 ARCHIVED_LINES = "archive.lines"

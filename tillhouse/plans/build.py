@@ -113,7 +113,8 @@ def measure_tables(models: Models, names: Iterable[str]) -> DataFrame:
 
 def _measure(name: str, rows: DataFrame) -> DataFrame:
     amount = MODEL_BY_NAME[name].amount if name in MODEL_BY_NAME else None
-    total = sum_dollars(whole_cents(amount)) if amount else F.lit(None).cast("double")
+    # The cents of a whole table could outgrow 64 bits.
+    total = sum_dollars(whole_cents(amount).cast("decimal(20,0)")) if amount else F.lit(None).cast("double")
     return rows.agg(F.lit(name).alias("table_name"), F.count("*").alias("row_count"), total.alias("dollars"))
 
 

@@ -6,13 +6,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, VariantType
 
 from tillhouse.ingest import batches
-from tillhouse.ingest.inference import field_columns, variant_schemas
-from tillhouse.ingest.pages import BATCH
+from tillhouse.ingest.inference import field_columns, field_names
+from tillhouse.ingest.pages import BATCH, record_fields
 from tillhouse.operators.joins import union_all
+from tillhouse.operators.json_text import compute_once
 from tillhouse.session import case_sensitive, concurrently, side_by_side
-from tillhouse.sources.landing import TARGET, Delivery, LandingZone, day_folder
+from tillhouse.sources.landing import TARGET, Delivery, LandingZone
+from tillhouse.sources.lines import day_folder
 from tillhouse.sources.scratch import Workspace, materialize
 
 log = logging.getLogger(__name__)
@@ -86,20 +89,23 @@ def _land_batches(pages: DataFrame, zone: LandingZone) -> DataFrame:
 
 
 def _land_as_json(records: DataFrame, delivery: Delivery) -> None:
-    line = F.when(F.col("is_valid"), F.to_json(batches.stamped_fields())).otherwise(_complaint())
+    line = F.when(F.col("is_valid"), batches.stamped_json()).otherwise(_complaint())
     delivery.write(_by_folder(records).select(TARGET, line), "text")
 
 
 def _land_as_parquet(records: DataFrame, delivery: Delivery) -> None:
-    valid, fields = records.where("is_valid"), batches.stamped_fields()
-    schemas = variant_schemas(valid.withColumn("fields", fields))
+    """Give every field a variant column, which holds any value and can be read together with any other day's."""
+    valid, metadata = records.where("is_valid"), batches.batch_metadata()
+    names = field_names(valid, record_fields())
 
     def land(entity: str) -> None:
-        own = _by_folder(valid.where(F.col("entity") == entity)).withColumn("fields", fields)
-        delivery.write(own.select(TARGET, *field_columns(schemas[entity])), "parquet")
+        schema = StructType([StructField(name, VariantType()) for name in names[entity] if name not in metadata])
+        own = compute_once(_by_folder(valid.where(F.col("entity") == entity)), fields=F.col("record").cast(schema))
+        columns = field_columns(schema) | metadata
+        delivery.write(own.select(TARGET, *(column.alias(name) for name, column in columns.items())), "parquet")
 
     with case_sensitive(records.sparkSession):
-        concurrently(records.sparkSession, land, schemas)
+        concurrently(records.sparkSession, land, names)
     _land_as_json(records.where("not is_valid"), delivery)
 
 

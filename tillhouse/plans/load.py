@@ -14,17 +14,18 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.ingest.bson import bson_to_lines
-from tillhouse.ingest.inference import field_columns, profile_paths, table_schemas
+from tillhouse.ingest.inference import field_columns, table_schemas
 from tillhouse.ingest.typed import accepted_rows, rejected_lines, type_lines, unreadable_line
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.json_text import with_json_fields
 from tillhouse.session import case_sensitive, concurrently, side_by_side
-from tillhouse.sources.landing import FILE_KEY, LandingZone, number_lines, with_file_path
+from tillhouse.sources.landing import LandingZone
+from tillhouse.sources.lines import FILE_KEY, number_lines, with_file_path
 from tillhouse.sources.paths import StoragePath
 from tillhouse.sources.schemas import LOADED_ENTITIES, Entity
 from tillhouse.sources.scratch import Workspace
 from tillhouse.sources.tables import RawTables, no_rows
-from tillhouse.sources.warehouse import Layout, Release, Snapshot, Warehouse
+from tillhouse.sources.warehouse import UNPARTITIONED, Layout, Release, Snapshot, Warehouse
 
 BY_INGESTION_DATE = Layout(partition_by=("ingestion_date",))
 INFERRED_SCHEMA = "raw_inferred"
@@ -129,23 +130,15 @@ def reload_inferred(zone: LandingZone, warehouse: Warehouse, entities: Sequence[
     zone.finish_deliveries()
     entities = entities or zone.entities()
     zone.require(entities)
+    scans = {entity: zone.scan(entity) for entity in entities}
+    schemas = table_schemas(union_all(scans.values())) if scans else {}
     with warehouse.release("reload inferred tables") as release, case_sensitive(zone.spark):
-        parsed = with_json_fields(zone.scan_all(entities), F.col("json_text"))
-        lines = number_lines(parsed.withColumn("error", unreadable_line()).drop("json_text"), release.workspace)
-        records = lines.where(F.isnull("error"))
-        schemas = table_schemas(profile_paths(records))
-        filled = sorted(row.entity for row in records.select("entity").distinct().collect())
 
         def reload(entity: str) -> None:
-            own = F.col("entity") == entity
-            release.replace(f"unreadable_lines.{entity}", rejected_lines(lines.where(own)).hint("rebalance"))
-            release.drop(f"{INFERRED_SCHEMA}.{entity}")
-            if entity in filled:
-                rows = records.where(own).select(*field_columns(schemas.get(entity, StructType())), "ingestion_date")
-                release.replace(f"{INFERRED_SCHEMA}.{entity}", rows, BY_INGESTION_DATE)
+            _replace_inferred(release, entity, scans[entity], schemas.get(entity, StructType()))
 
-        concurrently(zone.spark, reload, entities)
-    return filled
+        concurrently(zone.spark, reload, scans)
+    return sorted(entity for entity in scans if f"{INFERRED_SCHEMA}.{entity}" in release)
 
 
 def account_for_rows(before: Snapshot, after: Snapshot) -> DataFrame:
@@ -166,6 +159,22 @@ def account_for_rows(before: Snapshot, after: Snapshot) -> DataFrame:
     return days.where(F.col("rows_after") > 0)
 
 
+def _replace_inferred(release: Release, entity: str, scanned: DataFrame, schema: StructType) -> None:
+    parsed = with_json_fields(scanned, F.col("json_text"), shape=f"struct<{schema.toDDL()}>")
+    columns = field_columns(schema)
+    # The fields are numbered while they share a table with other columns, whose names they might have.
+    values = {f"_field_{index}": column for index, column in enumerate(columns.values())}
+    lines = parsed.withColumns(values | {"error": unreadable_line()}).drop("json_text", "fields")
+    lines = number_lines(lines, release.workspace)
+    release.replace(f"unreadable_lines.{entity}", rejected_lines(lines).hint("rebalance"))
+
+    rows = accepted_rows(lines).select(*values, "ingestion_date").toDF(*columns, "ingestion_date")
+    if columns or not rows.isEmpty():
+        release.replace(f"{INFERRED_SCHEMA}.{entity}", rows, BY_INGESTION_DATE if columns else UNPARTITIONED)
+    else:
+        release.drop(f"{INFERRED_SCHEMA}.{entity}")
+
+
 def _per_entity(tables: Snapshot, schema: str, *columns: Column) -> list[DataFrame]:
     return [
         tables.read(f"{schema}.{entity.name}").select(F.lit(entity.name).alias("entity"), "ingestion_date", *columns)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.metrics import churn, revenue, sketches
 from tillhouse.metrics.registry import GROSS_REVENUE, METRICS, MetricRequest, evaluate
-from tillhouse.models.history import customer_observations, customer_versions
+from tillhouse.models.history import customer_observations
 from tillhouse.models.lines import PURCHASED_AT
 from tillhouse.queries.inputs import FIRST_DAY, LAST_DAY, SETTINGS, new_warehouse, read_models, staged_lines
 from tillhouse.queries.models import daily_revenue, monthly_churn
@@ -63,8 +63,8 @@ def category_mix_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_state_at_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue by the state in which the customer lived when they bought."""
-    versions = customer_versions(customer_observations(read_table(spark, data_dir, "raw_customers")))
-    return revenue.by_state_at_purchase(staged_lines(spark, data_dir, "price_cents"), versions)
+    observations = customer_observations(read_table(spark, data_dir, "raw_customers"))
+    return revenue.by_state_at_purchase(staged_lines(spark, data_dir, "price_cents"), observations)
 
 
 def revenue_restatement(spark: SparkSession, data_dir: str, closing: date = QUARTER_END) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.incremental.refresh import Load, read_live, refresh
 from tillhouse.incremental.states import ORDER_STATES
 from tillhouse.queries.inputs import SETTINGS, new_warehouse, restored_zone
+from tillhouse.session import side_by_side
 from tillhouse.sources.schemas import ORDERS
 from tillhouse.sources.tables import read_table, stream_table
 from tillhouse.streaming import monitors
@@ -14,8 +15,12 @@ from tillhouse.streaming.orders import follow_landed_orders, follow_raw_rows
 def stream_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged order lines, updated from a stream of newly landed files."""
     warehouse = new_warehouse(spark)
-    refresh(warehouse, Load(read_table(spark, data_dir, "raw_orders")), SETTINGS)
-    follow_landed_orders(restored_zone(spark, data_dir, ORDERS.name), warehouse, SETTINGS).awaitTermination()
+    zone, _ = side_by_side(
+        spark,
+        lambda: restored_zone(spark, data_dir, ORDERS.name),
+        lambda: refresh(warehouse, Load(read_table(spark, data_dir, "raw_orders")), SETTINGS),
+    )
+    follow_landed_orders(zone, warehouse, SETTINGS).awaitTermination()
     return ORDER_STATES.staged(warehouse.current())
 
 

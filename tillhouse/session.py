@@ -13,6 +13,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Where a lookup's partitions turn out to be this small, hash them instead of sorting the facts.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Loads and micro-batches repeat the same few hundred plans. These two let them reuse the compiled code.

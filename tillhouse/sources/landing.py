@@ -13,34 +13,34 @@ from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date
-from urllib.parse import quote_plus, unquote, unquote_plus
+from urllib.parse import unquote, unquote_plus
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted
 from tillhouse.operators.joins import union_all
-from tillhouse.session import shuffle_partitions
+from tillhouse.sources.lines import (
+    DAY_PREFIX,
+    FILE_KEY,
+    SCAN_SCHEMA,
+    as_lines,
+    folder_name,
+    with_file_path,
+    with_positions,
+    with_restored_path,
+)
 from tillhouse.sources.paths import StoragePath
-from tillhouse.sources.scratch import Workspace, materialize
 from tillhouse.sources.tables import STREAM_OPTIONS, file_stream, no_rows
 
 FILE_FORMATS = ("json", "parquet")
-FILE_KEY = ["entity", "ingestion_date", "file_path"]
-# A restored file is written in pieces of at most this many lines, each by its own task.
-LINES_PER_PIECE = 250_000
 # The column that tells a delivery where a row belongs, named so as not to clash with a record's fields.
 TARGET = "_landing_target"
 
 # Renaming is a round trip to the storage, and a copy on object stores, so several run at a time.
 _CONCURRENT_MOVES = 8
-_DAY_PREFIX = "ingestion_date="
 _READY = "_READY"
 _TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.json"}
-_RESTORED_NAME = r"\Arestored_(-?\d+)_(.*)\.json\z"
-_SCAN_SCHEMA = "entity string, ingestion_date date, json_text string, _file string, _block bigint, _position bigint"
-# Characters that URL encoding leaves alone, but that mean something in a path.
-_PATH_ESCAPES = {".": "%2E", "*": "%2A", "~": "%7E"}
 
 
 class NoLandedFiles(FileNotFoundError):
@@ -72,12 +72,12 @@ class LandingZone:
 
     def entities(self) -> list[str]:
         """The entities that have at least one day's folder."""
-        return [unquote_plus(folder.name) for folder in (self.root / "raw").children() if folder.children(_DAY_PREFIX)]
+        return [unquote_plus(folder.name) for folder in (self.root / "raw").children() if folder.children(DAY_PREFIX)]
 
     def days(self, entity: str) -> list[date]:
         """The entity's ingestion dates, in order."""
-        folders = self._folder(entity).children(_DAY_PREFIX)
-        return [date.fromisoformat(folder.name.removeprefix(_DAY_PREFIX)) for folder in folders]
+        folders = self._folder(entity).children(DAY_PREFIX)
+        return [date.fromisoformat(folder.name.removeprefix(DAY_PREFIX)) for folder in folders]
 
     def require(self, entities: Iterable[str]) -> None:
         """Raise ``NoLandedFiles`` unless something has been landed for each of the entities."""
@@ -115,18 +115,18 @@ class LandingZone:
         elif (text := self.read_columns(entity, days)) is not None:
             record = F.struct(*(quoted(name) for name in text.columns if name != "ingestion_date"))
             text = text.select(F.to_json(record).alias("value"), "ingestion_date", "_metadata")
-        return no_rows(self.spark, _SCAN_SCHEMA) if text is None else with_positions(_located(text, entity))
+        return no_rows(self.spark, SCAN_SCHEMA) if text is None else with_positions(as_lines(text, entity))
 
     def scan_all(self, entities: Iterable[str] | None = None) -> DataFrame:
         """``scan`` several entities, by default all."""
         scans = [self.scan(entity) for entity in (self.entities() if entities is None else entities)]
-        return union_all([no_rows(self.spark, _SCAN_SCHEMA), *scans])
+        return union_all([no_rows(self.spark, SCAN_SCHEMA), *scans])
 
     def stream(self, entity: str, options: Mapping[str, str] = STREAM_OPTIONS) -> DataFrame:
         """The entity's JSON lines as a stream. Pass each micro-batch through ``with_positions``."""
         self._folder(entity).make_folder()
         reader = file_stream(self.spark, options).options(**_TEXT_OPTIONS).schema("value string, ingestion_date date")
-        return _located(reader.format("text").load(str(self._folder(entity))), entity)
+        return as_lines(reader.format("text").load(str(self._folder(entity))), entity)
 
     @contextmanager
     def delivery(self) -> Iterator[Delivery]:
@@ -149,30 +149,20 @@ class LandingZone:
     def restore(self, lines: DataFrame) -> None:
         """Write lines, such as those of the archive, back as JSON files in their entity's and day's folder.
 
-        Each run of consecutive lines becomes a file whose name records the original path and the
-        first line number, so reading the zone gives the same lines again.
+        Reading the zone then gives the same lines again, with their paths and numbers.
         """
-        number = F.col("line_number")
-        piece = ["entity", "ingestion_date", "file_path", "piece"]
-        in_piece = Window.partitionBy(*piece).orderBy(number)
-        so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        pieces = (
-            lines.withColumn("piece", F.floor(number / LINES_PER_PIECE))
-            .repartition(shuffle_partitions(self.spark), *piece)
-            .withColumn("starts_run", ~F.lag(number).over(in_piece).eqNullSafe(number - 1))
-            .withColumn(TARGET, F.last(F.when(F.col("starts_run"), _restored_path()), ignorenulls=True).over(so_far))
-        )
+        in_order = with_restored_path(lines, TARGET).sortWithinPartitions(TARGET, "line_number")
         # JSON treats both line breaks alike, but only a line feed would split the line in two.
         text = F.replace("json_text", F.lit("\n"), F.lit("\r"))
         with self.delivery() as delivery:
-            delivery.write(pieces.sortWithinPartitions(TARGET, number).select(TARGET, text), "text")
+            delivery.write(in_order.select(TARGET, text), "text")
 
     def _folder(self, entity: str) -> StoragePath:
-        return self.root / "raw" / quote_plus(entity).translate(str.maketrans(_PATH_ESCAPES))
+        return self.root / "raw" / folder_name(entity)
 
     def _read(self, entity: str, days: Iterable[date] | None, file_format: str, **options: str) -> DataFrame | None:
         home = self._folder(entity)
-        folders = [home] if days is None else [home / f"{_DAY_PREFIX}{day}" for day in days]
+        folders = [home] if days is None else [home / f"{DAY_PREFIX}{day}" for day in days]
         paths = [str(folder) for folder in folders if folder.exists()]
         if not paths:
             return None
@@ -190,82 +180,3 @@ class LandingZone:
         target = self.root / name
         target.parent.make_folder()
         file.move_to(target)
-
-
-def day_folder(area: str) -> Column:
-    """The folder of a row's ``entity`` and ``ingestion_date`` within an area of the zone."""
-    day = F.col("ingestion_date").cast("string")
-    return F.concat(F.lit(f"{area}/"), _escaped(F.col("entity")), F.lit(f"/{_DAY_PREFIX}"), day, F.lit("/"))
-
-
-def with_positions(lines: DataFrame) -> DataFrame:
-    """Note the order in which lines are read. It is consecutive within a block of a file."""
-    return lines.withColumn("_position", F.monotonically_increasing_id())
-
-
-def with_file_path(scanned: DataFrame) -> DataFrame:
-    """Add ``file_path`` to the lines of ``scan``, for work that needs no line numbers."""
-    return scanned.select("*", _original_path())
-
-
-def number_lines(scanned: DataFrame, workspace: Workspace | None = None) -> DataFrame:
-    """Store rows that stem one for one from ``scan``, and give them ``file_path`` and ``line_number``.
-
-    Many tasks read a large file in blocks, and none of them knows how many lines came before. The
-    blocks' line counts are added up instead, so no file is ever sorted or held by a single task.
-    Parse first and number afterwards, and only the parsed rows are stored.
-    """
-    keep = workspace.keep if workspace else materialize
-    file = ["entity", "ingestion_date", "_file"]
-    rows = keep(scanned)
-    blocks = rows.groupBy(*file, "_block").agg(F.min("_position").alias("start"), F.count("*").alias("lines"))
-    lines_before = F.sum("lines").over(Window.partitionBy(*file).orderBy("_block")) - F.col("lines")
-    shift = _first_line() + lines_before - F.col("start")
-    shifts = keep(blocks.select(*file, "_block", _original_path(), shift.alias("_shift")))
-    own = rows.drop("_file", "_block", "_position").columns
-    line_number = (F.col("_position") + F.col("_shift")).alias("line_number")
-    return rows.join(shifts, [*file, "_block"]).select("file_path", line_number, *own)
-
-
-def _located(text: DataFrame, entity: str) -> DataFrame:
-    return text.select(
-        F.lit(entity).alias("entity"),
-        "ingestion_date",
-        F.col("value").alias("json_text"),
-        F.col("_metadata.file_name").alias("_file"),
-        F.col("_metadata.file_block_start").alias("_block"),
-    )
-
-
-def _escaped(text: Column) -> Column:
-    escaped = F.url_encode(text)
-    for character, escape in _PATH_ESCAPES.items():
-        escaped = F.replace(escaped, F.lit(character), F.lit(escape))
-    return escaped
-
-
-def _restored_path() -> Column:
-    """The file for the run that a line starts.
-
-    An original path within the day's folder is recorded by its name, any other in full after a slash.
-    """
-    folder, name = day_folder("raw"), F.substring_index("file_path", "/", -1)
-    at_home = F.concat(folder, name) == F.col("file_path")
-    origin = F.when(at_home, name).otherwise(F.concat(F.lit("/"), "file_path"))
-    return F.concat(folder, F.concat_ws("_", F.lit("restored"), "line_number", _escaped(origin)), F.lit(".json"))
-
-
-def _stored_name() -> Column:
-    """Spark reports file names as parts of a URI, in which a plus sign stands for itself."""
-    return F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
-
-
-def _original_path() -> Column:
-    name = _stored_name()
-    origin = F.when(name.rlike(_RESTORED_NAME), F.url_decode(F.regexp_extract(name, _RESTORED_NAME, 2))).otherwise(name)
-    elsewhere = F.when(origin.startswith("/"), F.substr(origin, F.lit(2)))
-    return elsewhere.otherwise(F.concat(day_folder("raw"), origin)).alias("file_path")
-
-
-def _first_line() -> Column:
-    return F.coalesce(F.regexp_extract(_stored_name(), _RESTORED_NAME, 1).try_cast("bigint"), F.lit(1))

@@ -12,6 +12,7 @@ import json
 import re
 import threading
 import uuid
+from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
@@ -67,6 +68,10 @@ class TableNote:
     bucket_by: str | None = None
     buckets: int | None = None
 
+    @property
+    def layout(self) -> Layout:
+        return Layout(tuple(self.partition_by), tuple(self.sort_by), self.bucket_by)
+
 
 class Snapshot:
     """The tables, named ``schema.table``, and the progress marks of one release."""
@@ -163,7 +168,7 @@ class Release(Snapshot):
         if name in self:
             note = self.tables[name]
             if note.adopted or note.partition_by != [column]:
-                raise ValueError(f"{name} is not wholly partitioned by {column}; rewrite it first")
+                raise ValueError(f"{name} is not wholly partitioned by {column}; compact it first")
             kept = [part for folder in note.folders for part in self._other_days(name, folder, column, day)]
             self.tables[name] = replace(note, folders=kept)
         self.append(name, rows.where(F.col(column) == day), Layout(partition_by=(column,)))
@@ -241,6 +246,11 @@ class Warehouse:
             release.replace(name, rows, layout)
         return release.read(name)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table in one piece, which merges the files of many appends and takes in adopted data."""
+        with self.release(f"compact {name}") as release:
+            release.replace(name, release.read(name).hint("rebalance"), release.tables[name].layout)
+
     @contextmanager
     def release(self, label: str) -> Iterator[Release]:
         """Prepare changes, and publish them all if the block ends without an error."""
@@ -267,7 +277,11 @@ class Warehouse:
         return self._notes / f"{number:010d}.json"
 
     def _last_number(self) -> int:
-        return max((int(note.name.removesuffix(".json")) for note in self._notes.children("0")), default=0)
+        # A stream can leave too many notes to list. They are numbered without gaps, so a search finds the last.
+        missing = 1
+        while self._note(missing).exists():
+            missing *= 2
+        return bisect_left(range(1, missing), True, lo=missing // 2, key=lambda number: not self._note(number).exists())
 
     def _snapshot(self, number: int) -> Snapshot:
         note = json.loads(self._note(number).read_text()) if number else {"tables": {}, "marks": {}}

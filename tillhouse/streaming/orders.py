@@ -14,7 +14,8 @@ from tillhouse.incremental.refresh import Load, apply_load
 from tillhouse.ingest.typed import accepted_rows, rejected_lines, type_lines
 from tillhouse.operators.joins import union_all
 from tillhouse.settings import ModelSettings
-from tillhouse.sources.landing import LandingZone, number_lines, with_positions
+from tillhouse.sources.landing import LandingZone
+from tillhouse.sources.lines import number_lines, with_positions
 from tillhouse.sources.schemas import ORDERS
 from tillhouse.sources.tables import STREAM_OPTIONS
 from tillhouse.sources.warehouse import Release, Warehouse
