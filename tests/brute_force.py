@@ -68,7 +68,9 @@ def passes(value: object, wanted: type) -> bool:
         return isinstance(value, str)
     if isinstance(value, str) and re.fullmatch(r" *[+-]?[0-9]+(\.[0-9]+)? *", value):
         value = Decimal(value)
-    return isinstance(value, bool | Decimal) and (wanted is float or value == int(value))
+    if not isinstance(value, bool | Decimal):
+        return False
+    return wanted is float or (Decimal(value).is_finite() and value == int(value))
 
 
 def bad_fields(entity: str, record: object) -> str:

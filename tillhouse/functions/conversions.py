@@ -23,21 +23,20 @@ def as_string(field: str) -> Column:
 
 def as_text(field: str) -> Column:
     """A string, or a number or boolean as it was written."""
-    with_quoted_numbers = f"""regexp_replace(json_text, r'{_NEXT_NUMBER}', '$1"$2"')"""
     return F.expr(f"""
         CASE WHEN fields.{field} IS NULL OR {_is_string(field)} THEN fields.{field}
-             WHEN left(fields.{field}, 1) NOT IN ('[', '{{')
-             THEN try_variant_get(try_parse_json({with_quoted_numbers}), '$.{field}', 'string')
+             WHEN left(fields.{field}, 1) NOT IN ('[', '{{') THEN {_as_written(field)}
         END""")
 
 
 def as_integer(field: str, data_type: str) -> Column:
     """A whole number (``3``, ``3.0``, ``3e2``) or a string of digits that fits ``data_type``."""
-    text = f"fields.{field}"
+    text, written = f"fields.{field}", _as_written(field)
+    # A number with an exponent has been parsed as a double, which may have dropped digits.
     return F.expr(rf"""
         CASE WHEN {text} IS NULL OR {text} RLIKE r'\A-?\d+\z' THEN try_cast({text} AS {data_type})
-             WHEN {text} RLIKE r'E|\.0\z' AND try_cast({text} AS double) % 1 = 0 AND NOT {_is_string(field)}
-             THEN try_cast(try_cast({text} AS decimal(20, 0)) AS {data_type})
+             WHEN {text} RLIKE r'E|\.0\z' AND NOT {_is_string(field)} AND {_is_whole(written)}
+             THEN if({text} IN ('0.0', '-0.0'), 0Y, try_cast(try_cast({written} AS decimal(20, 0)) AS {data_type}))
         END""")
 
 
@@ -56,3 +55,16 @@ def as_utc_timestamp(field: str) -> Column:
 def _is_string(field: str) -> str:
     sent_type = f"schema_of_variant(try_variant_get(try_parse_json(json_text), '$.{field}'))"
     return f"(NOT fields.{field} RLIKE r'{_MAYBE_NO_STRING}' OR {sent_type} = 'STRING')"
+
+
+def _as_written(field: str) -> str:
+    with_quoted_numbers = f"""regexp_replace(json_text, r'{_NEXT_NUMBER}', '$1"$2"')"""
+    return f"try_variant_get(try_parse_json({with_quoted_numbers}), '$.{field}', 'string')"
+
+
+def _is_whole(number: str) -> str:
+    """Whether the exponent moves the point of a written number past its last digit other than zero."""
+    before_point = rf"length(regexp_extract({number}, r'\d+', 0))"
+    exponent = rf"coalesce(try_cast(regexp_extract({number}, r'[eE](.*)') AS double), 0)"
+    significant = rf"length(regexp_replace({number}, r'[.0]*+(?:[eE].*)?\z|\D', ''))"
+    return f"{significant} <= greatest({before_point} + {exponent}, 0)"

@@ -1,7 +1,8 @@
 """The fields that an extracted record must have before it may be landed.
 
 Validation is lenient about spelling and never changes a record: ``3``, ``3.0``, ``"3"`` and ``true``
-are all integers, and extra fields are of no concern.
+are all integers, and extra fields are of no concern. A number with an exponent or with more than
+38 digits is judged by the nearest double, which is what it is parsed and landed as.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -17,7 +18,7 @@ REQUIRED_FIELDS = {
 }
 NOT_AN_OBJECT = "*"
 
-# When a JSON value passes for each type. A number with an exponent is parsed as a DOUBLE.
+# When a JSON value passes for each type.
 _PASSES = {
     "string": "schema_of_variant({value}) = 'STRING'",
     "number": r"""

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, VariantType
 
+from tillhouse.functions.dates import instant
 from tillhouse.ingest import batches
 from tillhouse.ingest.inference import field_columns, field_names
 from tillhouse.ingest.pages import BATCH, record_fields
@@ -47,8 +48,9 @@ def run_extract(pages: DataFrame, zone: LandingZone, entities: Sequence[str] | N
 
     summary = landed.join(pages.select(*BATCH).distinct(), list(BATCH), "left_semi")
     pending = pages.join(landed, list(BATCH), "left_anti")
-    if not pending.isEmpty():
-        summary = summary.unionByName(_land_batches(pending, zone))
+    # Naming the time of the first pending response lets the scan skip the bodies of older ones.
+    if since := pending.agg(F.min("fetched_at")).first()[0]:
+        summary = summary.unionByName(_land_batches(pending.where(F.col("fetched_at") >= instant(since)), zone))
     return summarize_extract(summary, entities or ())
 
 
@@ -78,7 +80,7 @@ def _land_batches(pages: DataFrame, zone: LandingZone) -> DataFrame:
 
         successful = summary.where(F.col("status") == "success")
         counted = outcomes.join(successful, list(BATCH)).select("response_id", "ingestion_date", "ingested_at")
-        records = judged.where(F.isnotnull("record_no")).join(counted, "response_id")
+        records = judged.where(F.isnotnull("record_no")).join(workspace.keep(counted), "response_id")
         land = _land_as_json if zone.file_format == "json" else _land_as_parquet
         side_by_side(
             zone.spark,

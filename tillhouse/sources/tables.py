@@ -7,10 +7,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.sources.paths import StoragePath
 from tillhouse.sources.schemas import TABLE_SCHEMAS
 
 # Bounds the work that a failed micro-batch has to repeat.
 STREAM_OPTIONS = {"maxBytesPerTrigger": str(256 * 1024**3)}
+# Spark sizes tasks by compressed bytes, which understate the work of parsing JSON many times over.
+# A table of JSON text that is too small to give every core a task is therefore spread over them.
+_JSON_TABLES = ("api_pages", "landed_lines")
+_JSON_BYTES_PER_CORE = 16 * 1024**2
 
 
 class RawTables(NamedTuple):
@@ -21,14 +26,26 @@ class RawTables(NamedTuple):
     products: DataFrame
 
     def where(self, condition: Column) -> "RawTables":
+        """The rows of all three tables that meet a condition."""
         return RawTables(*(table.where(condition) for table in self))
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """One of the input tables in a folder."""
+    return read_table_at(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet data at ``path``, as the input table ``name``."""
+    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if name in _JSON_TABLES and StoragePath(spark, path).total_bytes() < cores * _JSON_BYTES_PER_CORE:
+        return rows.repartition(cores)
+    return rows
 
 
 def read_raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
+    """The raw orders, customers and products in a folder."""
     return RawTables(*(read_table(spark, data_dir, f"raw_{entity}") for entity in RawTables._fields))
 
 
