@@ -75,6 +75,7 @@ def tillhouse(spark, shop, capsys):
         ("monitor {warehouse} missing-days --as-of 2025-07-03", 1, "2025-07-02"),
         ("monitor {warehouse} re-runs", 0, "content_count"),
         ("monitor {warehouse} late-customers", 0, "waiting_orders"),
+        ("monitor {warehouse} arrival-lag", 0, "21"),
         ("monitor {warehouse} profile", 1, "seller_id"),
         ("monitor {warehouse} reconciliation", 0, "123456"),
         ("monitor {warehouse} reconciliation --revenue-statuses returned", 1, "-123461"),

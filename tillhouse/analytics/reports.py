@@ -10,10 +10,12 @@ from tillhouse.operators.ranking import top_k
 
 
 def first_revenue_days(daily: DataFrame, days: int) -> DataFrame:
+    """The earliest days of the revenue mart."""
     return top_k(gross_revenue(daily), days, F.asc_nulls_last("order_date"))
 
 
 def last_revenue_days(daily: DataFrame, days: int) -> DataFrame:
+    """The latest days of the revenue mart, newest first."""
     return top_k(gross_revenue(daily), days, F.desc_nulls_last("order_date"))
 
 
@@ -42,8 +44,10 @@ def top_categories(line_mart: DataFrame, categories: int) -> DataFrame:
 
 
 def recent_churn(churn_mart: DataFrame, months: int) -> DataFrame:
+    """The latest months of the churn mart, newest first."""
     return top_k(churn_mart, months, F.desc_nulls_last("cohort_month"))
 
 
 def churn_percentages(churn_mart: DataFrame) -> DataFrame:
+    """The churn mart with its rate as a percentage of two decimals."""
     return churn_mart.withColumn("churn_percentage", (F.col("churn_rate") * 100).cast("decimal(5,2)"))

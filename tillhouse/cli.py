@@ -26,19 +26,24 @@ type Parser = argparse.ArgumentParser
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command and return its exit code."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("tillhouse").setLevel(logging.INFO)
     try:
-        return args.run(spark or build_session(args.master), args) or 0
+        return args.run(spark or build_session(args.master, dict(args.conf)), args) or 0
     except (LookupError, OSError, RuntimeError, ValueError, PySparkException) as error:
         print(f"tillhouse {args.command}: {error}", file=sys.stderr)
         return 2
 
 
 def build_parser() -> Parser:
+    """The parser of all commands. Each takes its name and help text from its function."""
     parser = argparse.ArgumentParser(prog="tillhouse", description=__doc__)
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
+    parser.add_argument(
+        "--conf", nargs=2, action="append", default=[], metavar=("KEY", "VALUE"), help="override a session default"
+    )
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     def command(run: Callable, *option_groups: Callable[[Parser], None]) -> Parser:

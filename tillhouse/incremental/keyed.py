@@ -39,13 +39,16 @@ class KeyedTable:
 
     @property
     def base(self) -> str:
+        """The name of the table that holds the rows as of the last fold."""
         return f"{self.name}_base"
 
     @property
     def log(self) -> str:
+        """The name of the table that holds the changes since."""
         return f"{self.name}_changes"
 
     def exists(self, tables: Snapshot) -> bool:
+        """Whether the table has been written yet."""
         return self.base in tables
 
     def read(self, tables: Snapshot) -> DataFrame:

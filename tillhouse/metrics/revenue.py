@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import each_period, within
 from tillhouse.functions.money import dollars, mean_dollars, sum_dollars, sum_or_zero, whole_cents
 from tillhouse.models.lines import PURCHASED_AT, has_status, order_date, order_month, revenue_lines
+from tillhouse.models.marts import priced_line_items
 from tillhouse.models.staging import ORDER_STAGING
 from tillhouse.operators.timeline import join_as_of
 from tillhouse.settings import BOOKED_STATUSES, REVENUE_STATUSES
@@ -102,6 +103,27 @@ def by_state_at_purchase(lines: DataFrame, observations: DataFrame) -> DataFrame
     )
 
 
+def by_channel(lines: DataFrame, nested_orders: DataFrame, prices: DataFrame) -> DataFrame:
+    """Daily revenue of both order feeds. The marts hold only the 'flat' one.
+
+    Orders of the 'nested' feed carry no prices and are valued at list prices. ``unpriced_items``
+    tells how many items add nothing for lack of a price or a quantity.
+    """
+    flat = revenue_lines(lines).select(order_date(), F.lit("flat").alias("channel"), "order_id", "price_cents")
+    items = priced_line_items(nested_orders.where(F.col("status").isin(*REVENUE_STATUSES)), prices)
+    nested = items.select("order_date", F.lit("nested"), "order_id", F.col("line_revenue") * 100)
+    return (
+        flat.union(nested)
+        .groupBy("order_date", "channel")
+        .agg(
+            F.count_distinct("order_id").alias("total_orders"),
+            F.count("*").alias("total_items"),
+            F.count_if(F.isnull("price_cents")).alias("unpriced_items"),
+            sum_dollars("price_cents").alias("gross_revenue_dollars"),
+        )
+    )
+
+
 def restatement(raw_orders: DataFrame, closing: date) -> DataFrame:
     """Daily revenue as it was known on ``closing`` and as it is known now.
 

@@ -16,10 +16,12 @@ MILESTONES = (PURCHASED_AT, "order_approved_at", "order_delivered_carrier_date",
 
 
 def order_date() -> Column:
+    """The date of the purchase."""
     return day_of(PURCHASED_AT).alias("order_date")
 
 
 def order_month() -> Column:
+    """The first date of the month of the purchase."""
     return month_of(PURCHASED_AT).alias("order_month")
 
 
@@ -34,6 +36,7 @@ def delivered_on_time() -> Column:
 
 
 def has_status(statuses: Sequence[str]) -> Column:
+    """Whether the cleaned status is one of these; null for a line without a status."""
     return F.col("order_status").isin(*statuses)
 
 

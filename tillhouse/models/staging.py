@@ -18,10 +18,12 @@ _METADATA = {"_ingested_at": "ingested_at", "_batch_id": "batch_id"}
 
 
 def lower_trimmed(column: str) -> Column:
+    """Text in lower case, without surrounding spaces."""
     return F.lower(F.trim(column))
 
 
 def upper_trimmed(column: str) -> Column:
+    """Text in upper case, without surrounding spaces."""
     return F.upper(F.trim(column))
 
 
@@ -34,6 +36,7 @@ class Staging:
 
     @property
     def columns(self) -> list[str]:
+        """The columns of the staging model."""
         return [*self.entity.columns, *_METADATA.values()]
 
     @property
@@ -75,4 +78,4 @@ ORDER_STAGING = Staging(ORDERS, {"order_status": lower_trimmed})
 CUSTOMER_STAGING = Staging(CUSTOMERS, {"customer_city": lower_trimmed, "customer_state": upper_trimmed})
 PRODUCT_STAGING = Staging(PRODUCTS, {"product_category_name": lower_trimmed})
 PRICE_STAGING = Staging(PRICES)
-NESTED_ORDER_STAGING = Staging(NESTED_ORDERS)
+NESTED_ORDER_STAGING = Staging(NESTED_ORDERS, {"status": lower_trimmed})

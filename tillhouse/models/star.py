@@ -33,6 +33,7 @@ class StarTable:
 
     @property
     def not_null(self) -> list[str]:
+        """The columns that must have a value: the key, the required ones and the foreign keys."""
         return list(dict.fromkeys([*self.key, *self.required, *self.references]))
 
     def judge(self, candidates: DataFrame, published: Mapping[str, DataFrame]) -> DataFrame:

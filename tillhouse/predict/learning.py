@@ -1,9 +1,12 @@
-"""Fit an MLlib model on some rows and score others, with a sensible answer when there is nothing to learn."""
+"""Fit an MLlib model on some rows and score others, with a sensible answer when there is nothing to learn.
+
+Both regressions are fitted by reweighted least squares. With a handful of features, that takes about
+six passes over the examples, where a gradient method takes dozens.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,18 +18,16 @@ MIN_EXAMPLES = 30
 
 
 def with_features(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
+    """Add the vector column ``features`` that MLlib expects."""
     return rows.withColumn("features", array_to_vector(F.array(*(feature.cast("double") for feature in features))))
 
 
 def predict_probability(examples: DataFrame, rows: DataFrame, features: Sequence[Column], name: str) -> DataFrame:
-    """Add to ``rows`` the probability that the examples' boolean ``label`` would be true."""
+    """Add to ``rows`` the probability that the examples' boolean ``label`` would be true, by logistic regression."""
     total, positives = examples.agg(F.count("*"), F.count_if("label")).first()
     if total < MIN_EXAMPLES or positives in (0, total):
         return rows.withColumn(name, F.lit((positives + 1) / (total + 2)))
-    training = with_features(examples, features).select("features", F.col("label").cast("double"))
-    model = LogisticRegression(regParam=REGULARIZATION, tol=1e-5).fit(training)
-    scored = model.transform(with_features(rows, features))
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    return _regress("binomial", examples, rows, features, name)
 
 
 def predict_count(examples: DataFrame, rows: DataFrame, features: Sequence[Column], name: str) -> DataFrame:
@@ -34,6 +35,10 @@ def predict_count(examples: DataFrame, rows: DataFrame, features: Sequence[Colum
     total, mean, spread = examples.agg(F.count("*"), F.avg("label"), F.var_pop("label")).first()
     if total < MIN_EXAMPLES or not spread:
         return rows.withColumn(name, F.lit(mean or 0.0))
+    return _regress("poisson", examples, rows, features, name)
+
+
+def _regress(family: str, examples: DataFrame, rows: DataFrame, features: Sequence[Column], name: str) -> DataFrame:
     training = with_features(examples, features).select("features", F.col("label").cast("double"))
-    model = GeneralizedLinearRegression(family="poisson", regParam=REGULARIZATION, tol=1e-4).fit(training)
-    return model.transform(with_features(rows, features)).select(*rows.columns, F.col("prediction").alias(name))
+    regression = GeneralizedLinearRegression(family=family, regParam=REGULARIZATION, tol=1e-4, predictionCol=name)
+    return regression.fit(training).transform(with_features(rows, features)).drop("features")

@@ -10,6 +10,9 @@ from tillhouse.models.catalog import RAW_TABLES, Models
 from tillhouse.quality import feeds, revenue
 from tillhouse.sources.schemas import ORDERS
 
+# An order line that arrives later than this changes a month that has usually been reported.
+TOLERATED_LAG_DAYS = 31
+
 
 @dataclass(frozen=True)
 class Monitor:
@@ -41,6 +44,7 @@ MONITORS = {
     "missing-days": Monitor(lambda m: feeds.missing_days(_raw(m), _last_due_day(m)), "true"),
     "re-runs": Monitor(lambda m: feeds.repeated_deliveries(m["raw_orders"], ORDERS), "content_count = 1"),
     "late-customers": Monitor(lambda m: feeds.late_customers(m.raw.orders, m.raw.customers), "delay_days IS NULL"),
+    "arrival-lag": Monitor(lambda m: feeds.arrival_lags(m["raw_orders"]), f"lag_days > {TOLERATED_LAG_DAYS}"),
     "profile": Monitor(lambda m: feeds.column_profiles(_raw(m)), "null_count = row_count"),
     "reconciliation": Monitor(_reconciliation, "unexplained_cents != 0"),
     "layers": Monitor(revenue.layer_totals, "line_gap != 0 OR cents_gap != 0"),

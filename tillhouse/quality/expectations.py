@@ -14,6 +14,7 @@ def repeated_keys(rows: DataFrame, *key: str) -> DataFrame:
 
 
 def null_values(rows: DataFrame, column: str) -> DataFrame:
+    """Rows without a value in the column."""
     return rows.where(F.isnull(column))
 
 

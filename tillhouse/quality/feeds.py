@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import days_between, hours_between, instant
 from tillhouse.metrics.sketches import distinct_sketch
+from tillhouse.models.lines import PURCHASED_AT
 from tillhouse.operators.joins import lookup, union_all
-from tillhouse.sources.schemas import Entity
+from tillhouse.sources.schemas import ORDERS, Entity
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -105,6 +106,20 @@ def late_customers(raw_orders: DataFrame, raw_customers: DataFrame) -> DataFrame
     )
 
 
+def arrival_lags(raw_orders: DataFrame) -> DataFrame:
+    """Order lines by the days from purchase to ingestion, taking each line's promptest row.
+
+    ``cumulative_share`` is the share of lines that a model which looks that many days back would catch.
+    """
+    lag = F.min(days_between(PURCHASED_AT, "ingestion_date")).alias("lag_days")
+    lines = raw_orders.where(F.isnotnull(PURCHASED_AT)).groupBy(*ORDERS.key).agg(lag)
+    lags = lines.groupBy("lag_days").agg(F.count("*").alias("line_count"))
+    # With one row per number of days, these windows are bounded by the calendar.
+    so_far = Window.orderBy("lag_days")
+    overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return lags.withColumn("cumulative_share", F.sum("line_count").over(so_far) / F.sum("line_count").over(overall))
+
+
 def column_profiles(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Nulls and estimated distinct values of every column, in one pass over each table."""
     return union_all(_profile(name, rows) for name, rows in tables.items())

@@ -17,6 +17,7 @@ def flag_orphans(lines: DataFrame, customers: DataFrame, products: DataFrame) ->
 
 
 def is_orphan() -> Column:
+    """Whether a flagged line lacks its customer or its product."""
     return F.col("customer_missing") | F.col("product_missing")
 
 

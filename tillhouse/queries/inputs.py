@@ -22,6 +22,7 @@ BACKFILL_END = date(2025, 6, 1)
 
 
 def read_models(spark: SparkSession, data_dir: str, settings: ModelSettings = SETTINGS) -> Models:
+    """The models over the raw tables in a folder."""
     return Models(read_raw_tables(spark, data_dir), settings)
 
 
@@ -31,10 +32,12 @@ def staged_lines(spark: SparkSession, data_dir: str, through: str) -> DataFrame:
 
 
 def new_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse that lasts until the application ends."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
 def new_zone(spark: SparkSession, file_format: str = "json") -> LandingZone:
+    """An empty landing zone that lasts until the application ends."""
     return LandingZone(spark, scratch_folder(spark, "landing"), file_format)
 
 

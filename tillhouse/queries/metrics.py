@@ -8,6 +8,7 @@ from tillhouse.metrics import churn, revenue, sketches
 from tillhouse.metrics.registry import GROSS_REVENUE, METRICS, MetricRequest, evaluate
 from tillhouse.models.history import customer_observations
 from tillhouse.models.lines import PURCHASED_AT
+from tillhouse.models.staging import NESTED_ORDER_STAGING, PRICE_STAGING
 from tillhouse.queries.inputs import FIRST_DAY, LAST_DAY, SETTINGS, new_warehouse, read_models, staged_lines
 from tillhouse.queries.models import daily_revenue, monthly_churn
 from tillhouse.sources.tables import read_table
@@ -67,6 +68,13 @@ def revenue_by_state_at_purchase(spark: SparkSession, data_dir: str) -> DataFram
     return revenue.by_state_at_purchase(staged_lines(spark, data_dir, "price_cents"), observations)
 
 
+def revenue_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily revenue of the flat order feed, beside that of the nested one, which the marts leave out."""
+    nested_orders = NESTED_ORDER_STAGING.stage(read_table(spark, data_dir, "raw_nested_orders"))
+    prices = PRICE_STAGING.stage(read_table(spark, data_dir, "raw_prices"))
+    return revenue.by_channel(staged_lines(spark, data_dir, "price_cents"), nested_orders, prices)
+
+
 def revenue_restatement(spark: SparkSession, data_dir: str, closing: date = QUARTER_END) -> DataFrame:
     """How late and revised rows have changed the daily revenue reported at a closing date."""
     return revenue.restatement(read_table(spark, data_dir, "raw_orders"), closing)

@@ -2,6 +2,7 @@
 
 from tillhouse.queries.models_sql import (
     DATED_LINES,
+    EXPLODE_LINE_ITEMS,
     MART_CUSTOMER_CHURN_MONTHLY,
     MART_ORDER_LINES,
     MART_ORDERS,
@@ -9,6 +10,7 @@ from tillhouse.queries.models_sql import (
     PURCHASES,
     REVENUE_LINES,
     SCD2_CUSTOMERS,
+    STG_NESTED_ORDERS,
     seeing,
 )
 
@@ -72,6 +74,19 @@ LEFT JOIN ({SCD2_CUSTOMERS}) v ON l.customer_id = v.customer_id
 WHERE order_month IS NOT NULL GROUP BY 1, 2
 """
 
+REVENUE_BY_CHANNEL = f"""
+SELECT order_date, channel, count(DISTINCT order_id) AS total_orders, count(*) AS total_items,
+       count(*) - count(cents) AS unpriced_items, sum(cents) / 100 AS gross_revenue_dollars
+FROM (
+    SELECT order_date, 'flat' AS channel, order_id, price_cents AS cents FROM ({REVENUE_LINES})
+    UNION ALL
+    SELECT items.order_date, 'nested', items.order_id, (line_revenue * 100)::HUGEINT
+    FROM ({EXPLODE_LINE_ITEMS}) items
+    JOIN ({STG_NESTED_ORDERS}) headers ON items.order_id IS NOT DISTINCT FROM headers.order_id
+    WHERE status IN ('completed', 'shipped')
+) GROUP BY ALL
+"""
+
 REVENUE_RESTATEMENT = f"""
 WITH old_lines AS ({seeing("ingestion_date <= '2025-03-31'", DATED_LINES)}), entries AS (
     SELECT order_date, order_status, price_cents AS reported, 0 AS present, 0 AS late FROM old_lines

@@ -140,15 +140,19 @@ WINDOW whole AS (PARTITION BY order_id)
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingested_at DESC, order_item_id NULLS LAST) = 1
 """
 
-EXPLODE_LINE_ITEMS = """
-WITH latest_orders AS (
+STG_NESTED_ORDERS = """
+SELECT * REPLACE (lower(trim(status, ' ')) AS status) FROM (
     SELECT * FROM raw_nested_orders
     QUALIFY row_number() OVER (
         PARTITION BY order_id
         ORDER BY _ingested_at DESC, _batch_id DESC, customer_id DESC, order_date DESC, status DESC,
                  [(item IS NOT NULL, item.product_id IS NOT NULL, item.product_id, item.quantity IS NOT NULL,
                    item.quantity) FOR item IN line_items] DESC) = 1
-), prices AS (
+)
+"""
+
+EXPLODE_LINE_ITEMS = f"""
+WITH latest_orders AS ({STG_NESTED_ORDERS}), prices AS (
     SELECT * FROM raw_prices
     QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY _ingested_at DESC, _batch_id DESC, unit_price DESC) = 1
 ), items AS (

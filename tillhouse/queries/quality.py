@@ -72,6 +72,11 @@ def dq_late_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return feeds.late_customers(read_table(spark, data_dir, "raw_orders"), read_table(spark, data_dir, "raw_customers"))
 
 
+def dq_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days after the purchase order lines arrive, which tells how long a day's revenue stays open."""
+    return feeds.arrival_lags(read_table(spark, data_dir, "raw_orders"))
+
+
 def dq_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue spikes and drops against the median of the four weeks before."""
     return revenue.anomalies(daily_revenue(spark, data_dir))

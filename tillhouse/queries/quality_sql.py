@@ -154,3 +154,12 @@ FROM (
     FROM ({DATED_LINES}) GROUP BY 1
 )
 """
+
+DQ_ARRIVAL_LAG = """
+SELECT lag_days, count(*) AS line_count, max(share) AS cumulative_share FROM (
+    SELECT lag_days, cume_dist() OVER (ORDER BY lag_days) AS share FROM (
+        SELECT min(ingestion_date - order_purchase_timestamp::DATE)::INT AS lag_days
+        FROM raw_orders GROUP BY order_id, order_item_id
+    ) WHERE lag_days IS NOT NULL
+) GROUP BY lag_days
+"""

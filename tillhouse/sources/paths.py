@@ -46,10 +46,12 @@ class StoragePath:
         return [self / name for name in names if name.startswith(prefix)]
 
     def glob(self, pattern: str) -> list["StoragePath"]:
+        """The paths below this folder that match a pattern."""
         entries = self._fs.globStatus((self / pattern)._location) or []
         return [StoragePath(self.spark, entry.getPath().toString(), self._fs) for entry in entries]
 
     def total_bytes(self) -> int:
+        """The size of this file, or of all files below this folder."""
         return self._fs.getContentSummary(self._location).getLength()
 
     def make_folder(self) -> None:
@@ -93,4 +95,5 @@ class OwnFolder(StoragePath):
         self._fs.delete(self._location, True)
 
     def remove_at_exit(self) -> None:
+        """Have the folder removed when the application ends."""
         self._fs.deleteOnExit(self._location)

@@ -38,6 +38,7 @@ class Entity:
 
     @property
     def raw_schema(self) -> str:
+        """The columns of the entity's raw table, as DDL."""
         return ", ".join([*(f"{field.name} {field.data_type}" for field in self.record_fields), "ingestion_date date"])
 
 

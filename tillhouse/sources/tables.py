@@ -38,8 +38,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
     """The Parquet data at ``path``, as the input table ``name``."""
     rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if name in _JSON_TABLES and StoragePath(spark, path).total_bytes() < cores * _JSON_BYTES_PER_CORE:
+    files, cores = StoragePath(spark, path), spark.sparkContext.defaultParallelism
+    if name in _JSON_TABLES and files.exists() and files.total_bytes() < cores * _JSON_BYTES_PER_CORE:
         return rows.repartition(cores)
     return rows
 
