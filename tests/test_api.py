@@ -5,9 +5,9 @@ from urllib.parse import parse_qsl, urlparse
 
 import pytest
 
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, frame, page_row
 from tillhouse.ingest import api
-from tillhouse.ingest.api import Answer, Api, fetch_pages
+from tillhouse.ingest.api import Answer, Api, fetch_lost_pages, fetch_pages
 from tillhouse.ingest.pages import completeness
 
 
@@ -44,8 +44,20 @@ def test_all_pages_are_fetched_and_every_attempt_is_kept(spark):
     shop = Api("https://shop.invalid/", {"X-API-Key": "made-up"}, page_size=10, backoff_seconds=0, get=get)
     pages = fetch_pages(spark, shop, ["orders", "users", "secrets"], first_id=100)
     ids = [row.response_id for row in pages.collect()]
-    assert len(set(ids)) == len(ids) == 9 and min(ids) == 100
+    assert len(set(ids)) == len(ids) == 9 and min(ids) >= 100
     assert_same_rows(
         completeness(pages).select("entity", "records_found", "is_complete"),
         [("orders", 25, True), ("users", 25, True), ("secrets", 0, False)],
     )
+
+
+def test_a_batch_that_lost_its_first_page_is_completed_and_others_are_left_alone(spark):
+    def get(url: str, _headers: dict, _timeout: float) -> Answer:
+        return Answer(200, json.dumps({"data": [url], "total": 3, "limit": 1}))
+
+    pages = frame(spark, "api_pages", page_row(7, "orders", [], http_status=503), page_row(9, "users", [{}]))
+    fetched = fetch_lost_pages(Api("https://shop.invalid", page_size=1, get=get), pages)
+    assert_same_rows(fetched.select("entity", "batch_id", "page_no"), [("orders", "b1", page) for page in (1, 2, 3)])
+    ids = {row.response_id for row in fetched.collect()}
+    assert len(ids) == 3 and min(ids) > 9
+    assert all(batch.is_complete for batch in completeness(pages.union(fetched)).collect())

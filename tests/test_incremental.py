@@ -19,12 +19,13 @@ from tillhouse.incremental import keyed
 from tillhouse.incremental.history import CUSTOMER_HISTORY, extend_customer_history
 from tillhouse.incremental.keyed import KeyedTable
 from tillhouse.incremental.marts import RevenueDaily
-from tillhouse.incremental.refresh import Load, read_live, refresh
+from tillhouse.incremental.refresh import Load, apply_load, read_live, refresh
 from tillhouse.incremental.states import ORDER_STATES
 from tillhouse.incremental.watermark import DATED_LINES, append_newer_lines
 from tillhouse.queries import models_sql, streams_sql
 from tillhouse.queries.inputs import SETTINGS
 from tillhouse.sources.tables import read_raw_tables
+from tillhouse.sources.warehouse import ConcurrentChange
 
 FULL_BUILDS = {
     "mart_revenue_daily": models_sql.MART_REVENUE_DAILY,
@@ -43,6 +44,14 @@ def revenue(warehouse):
     return read_live(warehouse, "mart_revenue_daily").select("order_date", "gross_revenue_dollars")
 
 
+@pytest.fixture
+def large_tables(monkeypatch):
+    """Treat even a tiny table as large enough to be bucketed."""
+    monkeypatch.setattr(keyed, "BYTES_PER_BUCKET", 1)
+    monkeypatch.setattr(keyed, "MAX_BUCKETS", 9)
+
+
+@pytest.mark.usefixtures("large_tables")
 def test_arbitrary_loads_give_the_marts_of_a_full_build(spark, awkward_dir, warehouse):
     raw = read_raw_tables(spark, awkward_dir)
     thirds = [raw.where(F.pmod(F.xxhash64("*"), 3) == third) for third in range(3)]
@@ -87,6 +96,15 @@ def test_a_refresh_that_stops_leaves_the_lines_and_the_mart_as_they_were(warehou
     assert_same_rows(revenue(warehouse), [(date(2025, 1, 5), 25.0)])
 
 
+def test_a_mart_built_while_another_load_went_in_is_not_published(warehouse):
+    load_orders(warehouse, order_row())
+    with pytest.raises(ConcurrentChange), warehouse.release("slow") as release:
+        apply_load(release, Load(), SETTINGS, ["mart_revenue_daily"])
+        load_orders(warehouse, order_row("o2"))
+    refresh(warehouse, Load(), SETTINGS, ["mart_revenue_daily"])
+    assert_same_rows(revenue(warehouse), [(date(2025, 1, 5), 20.0)])
+
+
 @pytest.mark.parametrize(
     ("limit", "value", "appends_left"), [("MAX_LOG_APPENDS", 9, 4), ("MAX_LOG_APPENDS", 2, 2), ("MIN_FOLD_BYTES", 0, 0)]
 )
@@ -107,7 +125,8 @@ def test_compacting_keeps_updates_and_deletions(spark, warehouse, monkeypatch, l
     assert (len(release.folders(table.log)) if table.log in release else 0) == appends_left
 
 
-def test_the_base_is_not_shuffled_even_if_the_changes_are_too_large_to_broadcast(spark, warehouse, configure):
+@pytest.mark.usefixtures("large_tables")
+def test_a_large_base_is_not_shuffled_even_if_the_changes_are_too_large_to_broadcast(spark, warehouse, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     table = KeyedTable("s.t", ("id",))
     with warehouse.release("fill") as release:
@@ -117,10 +136,35 @@ def test_the_base_is_not_shuffled_even_if_the_changes_are_too_large_to_broadcast
     assert_same_rows(found.groupBy("value").count(), [("old", 50), ("new", 200)])
     for rows in (found, table.read(release)):
         above_the_base, bucketed_scan, _ = final_plan(rows).partition("Bucketed: true")
-        assert bucketed_scan and "SortMergeJoin" in above_the_base and "Exchange" not in above_the_base
+        assert bucketed_scan and "LeftAnti" in above_the_base
+        assert "Exchange" not in above_the_base and "Broadcast" not in above_the_base
     assert not spark.catalog.listTables(pattern="tillhouse_*")
 
 
+@pytest.mark.usefixtures("large_tables")
+def test_a_few_keys_are_looked_up_in_their_own_buckets_only(spark, warehouse):
+    table = KeyedTable("s.t", ("id",))
+    with warehouse.release("fill") as release:
+        table.replace(release, spark.range(1000))
+    found = table.find(release, spark.range(7, 8))
+    assert_same_rows(found, [(7,)])
+    assert "SelectedBucketsCount: 1 out of 9" in final_plan(found)
+    assert table.find(release, spark.range(9)).count() == 9
+
+
+def test_a_base_gets_buckets_as_it_grows(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed, "BYTES_PER_BUCKET", 50_000)
+    monkeypatch.setattr(keyed, "MIN_FOLD_BYTES", 0)
+    table, buckets = KeyedTable("s.t", ("id",)), []
+    with warehouse.release("grow") as release:
+        table.replace(release, spark.range(10))
+        for size in (20, 50_000, 100_000):
+            table.upsert(release, spark.range(size))
+            buckets.append(release.tables[table.base].layout.buckets)
+    assert buckets[0] == 1 and keyed.MIN_BUCKETS <= buckets[1] < buckets[2]
+    assert table.read(release).count() == 100_000
+
+
 def test_different_keys_with_the_same_hash_stay_apart(spark, warehouse):
     rows = spark.createDataFrame([("x", None, 1), (None, "x", 2)], "a string, b string, value int")
     assert rows.select(F.xxhash64("a", "b")).distinct().count() == 1

@@ -97,6 +97,13 @@ def test_parquet_runs_with_different_fields_and_types_are_read_together(spark, t
     assert codecs == {"SNAPPY"}
 
 
+def test_parquet_fields_that_differ_only_in_case_are_loaded_by_their_exact_name(spark, warehouse, tmp_path):
+    zone = LandingZone(spark, str(tmp_path / "zone"), "parquet")
+    run_extract(frame(spark, "api_pages", page_row(1, "orders", [{"order_id": "o1"}, {"Order_ID": "o2"}])), zone)
+    load.append_new_files(zone, warehouse, [ORDERS])
+    assert_same_rows(warehouse.read("raw.orders").select("order_id"), [("o1",), (None,)])
+
+
 def test_lines_are_numbered_across_the_blocks_of_a_file(zone, configure):
     configure({"spark.sql.files.maxPartitionBytes": "300", "spark.sql.files.openCostInBytes": "10"})
     texts = ["" if number % 7 == 0 else f"line {number}" for number in range(1, 400)]

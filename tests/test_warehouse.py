@@ -97,8 +97,8 @@ def test_rows_with_other_columns_are_not_appended(spark, warehouse):
 
 def test_a_bucketed_table_can_lie_under_any_path(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "it's 100% é"))
-    assert_same_rows(warehouse.store("s.a", spark.range(20), Layout(bucket_by="id")), spark.range(20))
-    assert warehouse.store("s.a", spark.range(0), Layout(bucket_by="id")).isEmpty()
+    for rows in (spark.range(20), spark.range(0)):
+        assert_same_rows(warehouse.store("s.a", rows, Layout(bucket_by="id", buckets=4)), rows)
 
 
 def test_views_in_the_catalog_show_the_release_that_was_last_exposed(spark, warehouse):

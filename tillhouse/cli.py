@@ -57,6 +57,7 @@ def build_parser() -> Parser:
     fetch.add_argument("url", help="the API's base URL")
     fetch.add_argument("entities", nargs="*", default=RawTables._fields)
     fetch.add_argument("--api-key-env", metavar="NAME", help="environment variable that holds the API key")
+    fetch.add_argument("--lost", action="store_true", help="complete all failed batches instead of starting new ones")
     fetch.add_argument("--page-size", type=int, default=100)
     fetch.add_argument("--connections", type=int, default=4, help="requests open at a time")
 

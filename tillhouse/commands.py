@@ -10,7 +10,7 @@ from tillhouse.analytics.directory import ANALYSES
 from tillhouse.functions.dates import within
 from tillhouse.incremental import refresh as live
 from tillhouse.incremental.history import extend_customer_history
-from tillhouse.ingest.api import Api, fetch_pages
+from tillhouse.ingest.api import Api, fetch_lost_pages, fetch_pages, next_response_id
 from tillhouse.ingest.evolution import field_changes
 from tillhouse.ingest.inference import nested_schema
 from tillhouse.ingest.inventory import file_inventory
@@ -51,9 +51,13 @@ BATCHES_SHOWN = 100
 def fetch(spark: SparkSession, args: Namespace) -> None:
     """Fetch a new batch of every entity from the API and add the responses to the pages table."""
     headers = {"X-API-Key": os.environ[args.api_key_env]} if args.api_key_env else {}
-    last_id = _pages(spark, args).agg(F.max("response_id")).first()[0] if StoragePath(spark, args.pages).exists() else 0
     api = Api(args.url, headers, args.page_size, args.connections)
-    fetch_pages(spark, api, args.entities, (last_id or 0) + 1).write.mode("append").parquet(args.pages)
+    if args.lost:
+        responses = fetch_lost_pages(api, _pages(spark, args))
+    else:
+        first_id = next_response_id(_pages(spark, args)) if StoragePath(spark, args.pages).exists() else 1
+        responses = fetch_pages(spark, api, args.entities, first_id)
+    responses.write.mode("append").parquet(args.pages)
 
 
 def extract(spark: SparkSession, args: Namespace) -> int:
@@ -119,7 +123,7 @@ def build(spark: SparkSession, args: Namespace) -> int:
     result = run_build(loads.raw_tables(warehouse.current()), warehouse, _settings(args), selected, args.schema)
     if args.expose:
         warehouse.current().expose(args.schema)
-    result.summary().show(truncate=False)
+    _show_totals(result.summary())
     return int(not result.succeeded)
 
 
@@ -131,7 +135,7 @@ def run(spark: SparkSession, args: Namespace) -> int:
     if args.expose:
         warehouse.current().expose(args.schema)
     if result.build:
-        result.summary().show(truncate=False)
+        _show_totals(result.summary())
     return int(result.status != "success")
 
 
@@ -178,7 +182,7 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
-    """Merge order files into the live tables as they are landed."""
+    """Merge order files into the live tables as they are landed. Older raw rows get there through refresh."""
     zone, warehouse = _zone(spark, args), _warehouse(spark, args)
     follow_landed_orders(zone, warehouse, _settings(args), args.marts, args.every).awaitTermination()
 
@@ -275,6 +279,10 @@ def _declared(names: list[str]) -> list[Entity]:
     return [declared[name] for name in dict.fromkeys(names or declared)]
 
 
+def _show_totals(summary: DataFrame) -> None:
+    summary.withColumn("dollars", F.col("dollars").cast("decimal(38,2)")).show(truncate=False)
+
+
 def _emit(rows: DataFrame, args: Namespace) -> None:
     if args.output:
         rows.write.parquet(args.output)

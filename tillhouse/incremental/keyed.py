@@ -4,8 +4,8 @@ A load's changes are scattered over all months, so rewriting the partitions that
 rewrite nearly the whole table. Appending them costs only their own size. The changes are folded
 into the base once they have grown enough to pay for that.
 
-The base is bucketed by the hash of its key. Finding a load's keys in it and leaving out its changed
-rows are both joins that shuffle only the other side, however large that is.
+A large base is bucketed by the hash of its key. Finding a load's keys in it and leaving out its
+changed rows are then both joins that shuffle only the other side, however large that is.
 """
 
 from dataclasses import dataclass
@@ -18,10 +18,11 @@ from tillhouse.operators.latest import latest_per_key
 from tillhouse.sources.warehouse import Layout, Release, Snapshot
 
 KEY_HASH = "_key_hash"
-BY_KEY = Layout(bucket_by=KEY_HASH)
-# Within a bucket's file, a filter on the date skips the pages of other dates.
-BY_KEY_AND_DATE = Layout(bucket_by=KEY_HASH, sort_by=("order_date",))
 
+# A base gets one bucket for each this many bytes, up to Spark's own limit. One that would get fewer
+# than the minimum is cheap to shuffle, and isn't bucketed.
+BYTES_PER_BUCKET = 32 * 1024**2
+MIN_BUCKETS, MAX_BUCKETS = 8, 100_000
 # The changes are folded into the base when they exceed both this size and this share of the base.
 MIN_FOLD_BYTES = 64 * 1024**2
 MAX_LOG_SHARE = 0.2
@@ -31,11 +32,14 @@ MAX_LOG_APPENDS = 30
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A warehouse table with one row per key, nulls being equal. Read it through ``read`` or ``find``."""
+    """A warehouse table with one row per key, nulls being equal. Read it through ``read`` or ``find``.
+
+    Its files are sorted by the ``sort_by`` columns, so that a filter on them skips most pages.
+    """
 
     name: str
     key: tuple[str, ...]
-    layout: Layout = BY_KEY
+    sort_by: tuple[str, ...] = ()
 
     @property
     def base(self) -> str:
@@ -57,12 +61,17 @@ class KeyedTable:
 
     def find(self, tables: Snapshot, wanted: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``wanted``."""
-        return self._current(*(self._join_keys(part, wanted, "left_semi") for part in self._parts(tables)))
+        base, *log = self._parts(tables)
+        parts = [self._skip_other_buckets(base, wanted, tables.tables[self.base].layout), *log]
+        return self._current(*(self._join_keys(part, wanted, "left_semi") for part in parts))
 
     def replace(self, release: Release, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
-        release.replace(self.base, self._hashed(rows), self.layout)
+        """Make ``rows`` the whole table. The first time that it turns out to be large, it is written twice."""
+        expected = self._fitting_layout(release)
+        release.replace(self.base, self._hashed(rows), expected)
         release.drop(self.log)
+        if not expected.bucket_by and (measured := self._fitting_layout(release)).bucket_by:
+            release.replace(self.base, release.read(self.base), measured)
 
     def upsert(self, release: Release, rows: DataFrame, stale: DataFrame | None = None) -> None:
         """Insert or replace ``rows``. Keys in ``stale`` for which they hold no row are deleted."""
@@ -78,10 +87,24 @@ class KeyedTable:
         elif appends >= MAX_LOG_APPENDS:
             release.replace(self.log, self._last_changes(release.read(self.log)).withColumn("_sequence", F.lit(0)))
 
+    def _fitting_layout(self, tables: Snapshot) -> Layout:
+        size = sum(tables.size(part) for part in (self.base, self.log) if part in tables)
+        buckets = min(size // BYTES_PER_BUCKET, MAX_BUCKETS)
+        if buckets < MIN_BUCKETS:
+            return Layout(sort_by=self.sort_by)
+        return Layout(sort_by=self.sort_by, bucket_by=KEY_HASH, buckets=buckets)
+
     def _parts(self, tables: Snapshot) -> list[DataFrame]:
         base = tables.read(self.base)
         return [base, tables.read(self.log)] if self.log in tables else [base]
 
+    def _skip_other_buckets(self, base: DataFrame, wanted: DataFrame, layout: Layout) -> DataFrame:
+        """With fewer keys than buckets, as in a small micro-batch, name their hashes so that Spark reads no others."""
+        if not layout.bucket_by:
+            return base
+        hashes = [str(key_hash) for (key_hash,) in wanted.select(F.xxhash64(*self.key)).take(layout.buckets)]
+        return base.where(f"{KEY_HASH} IN ({', '.join(hashes)})") if 0 < len(hashes) < layout.buckets else base
+
     def _current(self, base: DataFrame, log: DataFrame | None = None) -> DataFrame:
         if log is None:
             return base.drop(KEY_HASH)

@@ -11,14 +11,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.incremental.keyed import BY_KEY_AND_DATE, KeyedTable
+from tillhouse.incremental.keyed import KeyedTable
 from tillhouse.incremental.states import CUSTOMER_STATES, ORDER_STATES, PRODUCT_STATES
 from tillhouse.models import intermediate, marts
 from tillhouse.models.lines import revenue_lines
 from tillhouse.operators.joins import lookup, lookup_flagged, on_days_of, union_all, with_keys
 from tillhouse.settings import ModelSettings
 from tillhouse.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS, Entity
-from tillhouse.sources.warehouse import UNPARTITIONED, Release
+from tillhouse.sources.warehouse import Release
 
 # What ``StateTable.merge`` returned, for each entity in which a load changed something.
 type Changes = Mapping[str, DataFrame]
@@ -49,7 +49,7 @@ class LiveMart(ABC):
 class RevenueDaily(LiveMart):
     """Recomputes the days that a revenue line entered or left."""
 
-    table = KeyedTable("live.mart_revenue_daily", ("order_date",), UNPARTITIONED)
+    table = KeyedTable("live.mart_revenue_daily", ("order_date",))
 
     def compute(self, release: Release, lines: DataFrame, settings: ModelSettings) -> DataFrame:
         return marts.revenue_daily(lines, settings.revenue_statuses)
@@ -120,7 +120,7 @@ class PerLine(LiveMart, ABC):
 class Orders(PerLine):
     """The order mart, with ``order_item_id``."""
 
-    table = KeyedTable("live.mart_orders", ORDERS.key, BY_KEY_AND_DATE)
+    table = KeyedTable("live.mart_orders", ORDERS.key, sort_by=("order_date",))
     sources = (ORDERS.name, CUSTOMERS.name, PRODUCTS.name)
 
     def compute(self, release: Release, lines: DataFrame, settings: ModelSettings) -> DataFrame:

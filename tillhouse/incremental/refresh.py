@@ -14,6 +14,9 @@ from tillhouse.settings import ModelSettings
 from tillhouse.sources.warehouse import Release, Warehouse
 
 _SETTINGS_MARK = "live settings"
+# The live tables depend on each other. Counting the refreshes makes any two that overlap clash,
+# even if they happen to write different tables.
+_REFRESH_MARK = "live refreshes"
 
 KEYED_TABLES = {
     table.name: table
@@ -52,6 +55,7 @@ def apply_load(release: Release, load: Load, settings: ModelSettings, marts: Seq
     """
     if unknown := [name for name in marts if name not in LIVE_MARTS]:
         raise ValueError(f"Unknown live mart {', '.join(unknown)}; choose from {', '.join(LIVE_MARTS)}")
+    tables_before = dict(release.tables)
     changes = _merge_states(release, load)
     previous = ModelSettings.from_json(release.marks.get(_SETTINGS_MARK, settings.to_json()))
 
@@ -67,6 +71,8 @@ def apply_load(release: Release, load: Load, settings: ModelSettings, marts: Seq
     kept = [mart for name, mart in LIVE_MARTS.items() if name in marts or mart.table.exists(release)]
     concurrently(release.spark, bring_along, kept)
     release.marks[_SETTINGS_MARK] = settings.to_json()
+    if release.tables != tables_before:
+        release.marks[_REFRESH_MARK] = release.marks.get(_REFRESH_MARK, 0) + 1
 
 
 def read_live(warehouse: Warehouse, mart: str) -> DataFrame:

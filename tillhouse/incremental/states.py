@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.incremental.keyed import BY_KEY_AND_DATE, KeyedTable
+from tillhouse.incremental.keyed import KeyedTable
 from tillhouse.models.lines import order_date
 from tillhouse.models.staging import CUSTOMER_STAGING, ORDER_STAGING, PRODUCT_STAGING, Staging
 from tillhouse.operators.joins import union_all
@@ -64,7 +64,9 @@ class StateTable:
         return self._states(no_rows(spark, self.staging.entity.raw_schema))
 
 
-ORDER_STATES = StateTable(KeyedTable("live.stg_orders", ORDERS.key, BY_KEY_AND_DATE), ORDER_STAGING, (order_date,))
+ORDER_STATES = StateTable(
+    KeyedTable("live.stg_orders", ORDERS.key, sort_by=("order_date",)), ORDER_STAGING, derived=(order_date,)
+)
 CUSTOMER_STATES = StateTable(KeyedTable("live.stg_customers", CUSTOMERS.key), CUSTOMER_STAGING)
 PRODUCT_STATES = StateTable(KeyedTable("live.stg_products", PRODUCTS.key), PRODUCT_STAGING)
 STATE_TABLES = {states.staging.entity.name: states for states in (ORDER_STATES, CUSTOMER_STATES, PRODUCT_STATES)}

@@ -6,14 +6,14 @@ It is cheap, and blind to late orders and to changes of old ones. ``incremental.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.incremental.keyed import BY_KEY_AND_DATE, KeyedTable
+from tillhouse.incremental.keyed import KeyedTable
 from tillhouse.models.lines import order_date
 from tillhouse.models.staging import ORDER_STAGING
 from tillhouse.operators.joins import with_keys
 from tillhouse.sources.schemas import ORDERS
 from tillhouse.sources.warehouse import Warehouse
 
-DATED_LINES = KeyedTable("live.dated_lines", ORDERS.key, BY_KEY_AND_DATE)
+DATED_LINES = KeyedTable("live.dated_lines", ORDERS.key, sort_by=("order_date",))
 
 
 def append_newer_lines(warehouse: Warehouse, raw_orders: DataFrame) -> None:

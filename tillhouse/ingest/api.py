@@ -11,18 +11,18 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from http.client import HTTPException
+from itertools import count
 from typing import NamedTuple
 from urllib.error import HTTPError
 from urllib.parse import quote, urlencode
 from urllib.request import Request, urlopen
 
 import pandas as pd
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.ingest.pages import HTTP_TOO_MANY_REQUESTS, completeness
-from tillhouse.operators.joins import union_all
+from tillhouse.ingest.pages import BATCH, HTTP_TOO_MANY_REQUESTS, PAGE, completeness, parse_responses
 from tillhouse.sources.schemas import TABLE_SCHEMAS
 from tillhouse.sources.scratch import materialize
 
@@ -81,26 +81,46 @@ def fetch_pages(spark: SparkSession, api: Api, entities: Sequence[str], first_id
 
     The first pages tell how many there are, and the others are then fetched side by side.
     """
-    batch_ids = {entity: str(uuid.uuid4()) for entity in entities}
+    first_pages = [(entity, str(uuid.uuid4()), 1) for entity in dict.fromkeys(entities)]
+    answers = _ask(api, spark.createDataFrame(first_pages, list(PAGE)), first_id)
+    return answers.union(_ask(api, _never_asked(answers), next_response_id(answers)))
 
-    def ask_all(requests: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for chunk in requests:
-            for response_id, entity, page_no in chunk.itertuples(index=False):
+
+def fetch_lost_pages(api: Api, pages: DataFrame) -> DataFrame:
+    """Ask again for the pages that made their batches fail, and for any further pages that those announce.
+
+    Returns only the new responses. ``api`` must have the page size that the batches were begun with.
+    """
+    answered = parse_responses(pages).groupBy(*PAGE).agg(F.bool_or("is_good").alias("answered"))
+    lost = materialize(answered.where("not answered"))
+    answers = _ask(api, lost, next_response_id(pages))
+    so_far = pages.union(answers)
+    of_failed_batches = so_far.join(lost, list(BATCH), "left_semi")
+    return answers.union(_ask(api, _never_asked(of_failed_batches), next_response_id(so_far)))
+
+
+def next_response_id(pages: DataFrame) -> int:
+    """An id greater than that of every response so far, as a later attempt needs."""
+    return (pages.agg(F.max("response_id")).first()[0] or 0) + 1
+
+
+def _never_asked(pages: DataFrame) -> DataFrame:
+    announced = completeness(pages).select(*BATCH, F.explode(F.sequence(F.lit(1), "expected_pages")).alias("page_no"))
+    return announced.join(pages, list(PAGE), "left_anti")
+
+
+def _ask(api: Api, requests: DataFrame, first_id: int) -> DataFrame:
+    """Store the responses to the requested pages, so that using them never asks again."""
+
+    def ask_all(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        # Each connection is one task, and takes every n-th id.
+        ids = count(first_id + TaskContext.get().partitionId(), api.connections)
+        for chunk in chunks:
+            for entity, batch_id, page_no in chunk.itertuples(index=False):
                 yield pd.DataFrame(
-                    (number, entity, batch_ids[entity], page_no, datetime.now(UTC).replace(tzinfo=None), *answer[:2])
-                    for number, answer in enumerate(api.ask(entity, page_no), start=response_id)
+                    (next(ids), entity, batch_id, page_no, datetime.now(UTC).replace(tzinfo=None), status, body)
+                    for status, body, _ in api.ask(entity, page_no)
                 )
 
-    def fetch(first_page: int, last_pages: Mapping[str, int | None]) -> DataFrame:
-        requests = union_all(
-            spark.range(first_page, (last_pages[entity] or 1) + 1).select(
-                (first_id + ((F.col("id") - 1) * len(batch_ids) + index) * api.attempts).alias("response_id"),
-                F.lit(entity).alias("entity"),
-                F.col("id").alias("page_no"),
-            )
-            for index, entity in enumerate(batch_ids)
-        )
-        return materialize(requests.repartition(api.connections).mapInPandas(ask_all, TABLE_SCHEMAS["api_pages"]))
-
-    first_pages = fetch(1, dict.fromkeys(batch_ids, 1))
-    return first_pages.union(fetch(2, dict(completeness(first_pages).select("entity", "expected_pages").collect())))
+    per_connection = requests.select(*PAGE).repartition(api.connections)
+    return materialize(per_connection.mapInPandas(ask_all, TABLE_SCHEMAS["api_pages"]))

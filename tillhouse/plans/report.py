@@ -71,7 +71,7 @@ def render(lines: DataFrame) -> str:
 def _render_line(row: Row) -> str:
     _, unit, amount_format = SECTIONS[row.section]
     quantity = "" if row.quantity is None else f"{row.quantity:,} {unit}"
-    amount = "" if row.amount is None else amount_format.format(row.amount)
+    amount = "" if row.amount is None else amount_format.format(row.amount).replace("$-", "-$")
     return f"  {'(none)' if row.label is None else row.label:<30}{quantity:>18}{amount:>22}".rstrip()
 
 

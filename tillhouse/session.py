@@ -15,6 +15,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Where a lookup's partitions turn out to be this small, hash them instead of sorting the facts.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Spark would ignore buckets under a broadcast join, and so read all of them to find a few keys.
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
     # Recording the Python call site of every expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Loads and micro-batches repeat the same few hundred plans. These two let them reuse the compiled code.
@@ -34,11 +36,6 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.getOrCreate()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Into how many parts the session splits a large table."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 @contextmanager
 def case_sensitive(spark: SparkSession) -> Iterator[None]:
     """Tell ``id`` from ``ID`` within the block, as JSON does."""

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import quoted
 from tillhouse.operators.joins import union_all
+from tillhouse.session import case_sensitive
 from tillhouse.sources.lines import (
     DAY_PREFIX,
     FILE_KEY,
@@ -31,6 +32,7 @@ from tillhouse.sources.lines import (
     with_restored_path,
 )
 from tillhouse.sources.paths import StoragePath
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import STREAM_OPTIONS, file_stream, no_rows
 
 FILE_FORMATS = ("json", "parquet")
@@ -105,17 +107,16 @@ class LandingZone:
         return self.spark.read.parquet(str(folder)) if folder.children("part-") else None
 
     def read_columns(self, entity: str, days: Iterable[date] | None = None) -> DataFrame | None:
-        """The entity's Parquet files as one table with the columns of all of them; None without files."""
+        """The entity's Parquet files as one table with the columns of all of them; None without files.
+
+        If field names may differ only in case, use the result within ``case_sensitive``.
+        """
         return self._read(entity, days, "parquet", pathGlobFilter="*.parquet", mergeSchema="true")
 
     def scan(self, entity: str, days: Iterable[date] | None = None) -> DataFrame:
         """The entity's lines, of all days or only some, as input for ``number_lines``."""
-        if self.file_format == "json":
-            text = self._read(entity, days, "text", **_TEXT_OPTIONS)
-        elif (text := self.read_columns(entity, days)) is not None:
-            record = F.struct(*(quoted(name) for name in text.columns if name != "ingestion_date"))
-            text = text.select(F.to_json(record).alias("value"), "ingestion_date", "_metadata")
-        return no_rows(self.spark, SCAN_SCHEMA) if text is None else with_positions(as_lines(text, entity))
+        lines = self._json_lines(entity, days) if self.file_format == "json" else self._parquet_lines(entity, days)
+        return no_rows(self.spark, SCAN_SCHEMA) if lines is None else lines
 
     def scan_all(self, entities: Iterable[str] | None = None) -> DataFrame:
         """``scan`` several entities, by default all."""
@@ -160,6 +161,21 @@ class LandingZone:
     def _folder(self, entity: str) -> StoragePath:
         return self.root / "raw" / folder_name(entity)
 
+    def _json_lines(self, entity: str, days: Iterable[date] | None) -> DataFrame | None:
+        text = self._read(entity, days, "text", **_TEXT_OPTIONS)
+        return None if text is None else with_positions(as_lines(text, entity))
+
+    def _parquet_lines(self, entity: str, days: Iterable[date] | None) -> DataFrame | None:
+        with case_sensitive(self.spark):
+            if (rows := self.read_columns(entity, days)) is None:
+                return None
+            record = F.struct(*(quoted(name) for name in rows.columns if name != "ingestion_date"))
+            text = rows.select(F.to_json(record).alias("value"), "ingestion_date", "_metadata")
+            lines = with_positions(as_lines(text, entity))
+            # Columns whose names differ only in case can't be read once the session no longer tells them apart.
+            names_clash = len({name.lower() for name in rows.columns}) < len(rows.columns)
+            return materialize(lines) if names_clash else lines
+
     def _read(self, entity: str, days: Iterable[date] | None, file_format: str, **options: str) -> DataFrame | None:
         home = self._folder(entity)
         folders = [home] if days is None else [home / f"{DAY_PREFIX}{day}" for day in days]

@@ -12,7 +12,6 @@ from urllib.parse import quote_plus
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import Workspace, materialize
 
 FILE_KEY = ["entity", "ingestion_date", "file_path"]
@@ -82,9 +81,11 @@ def with_restored_path(lines: DataFrame, name: str) -> DataFrame:
     number = F.col("line_number")
     in_piece = Window.partitionBy(*FILE_KEY, "piece").orderBy(number)
     so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Naming a number keeps Spark from merging the tasks, whose cost lies in their files, not in their bytes.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
         lines.withColumn("piece", F.floor(number / LINES_PER_PIECE))
-        .repartition(shuffle_partitions(lines.sparkSession), *FILE_KEY, "piece")
+        .repartition(tasks, *FILE_KEY, "piece")
         .withColumn("starts_run", ~F.lag(number).over(in_piece).eqNullSafe(number - 1))
         .withColumn(name, F.last(F.when(F.col("starts_run"), _path_of_run()), ignorenulls=True).over(so_far))
         .drop("piece", "starts_run")

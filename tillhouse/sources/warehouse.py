@@ -17,13 +17,14 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
 from datetime import date
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.columns import quoted
-from tillhouse.session import concurrently, shuffle_partitions
+from tillhouse.session import concurrently
 from tillhouse.sources.metastore import create_view, read_bucketed, write_bucketed
 from tillhouse.sources.paths import StoragePath
 from tillhouse.sources.scratch import Workspace
@@ -43,14 +44,12 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's rows are split, into either folders or buckets, and sorted within files.
-
-    A bucketed table has as many buckets as the session that wrote it had shuffle partitions.
-    """
+    """How a table's rows are split, into either folders or buckets, and sorted within files."""
 
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
     bucket_by: str | None = None
+    buckets: int = 1
 
 
 UNPARTITIONED = Layout()
@@ -58,19 +57,18 @@ UNPARTITIONED = Layout()
 
 @dataclass(frozen=True)
 class TableNote:
-    """What a release note says about one table."""
+    """What a release note says about one table. ``adopted`` is a path outside the warehouse with more of its rows."""
 
     schema: dict
-    partition_by: list[str]
-    sort_by: list[str]
+    layout: Layout
     folders: list[str]
     adopted: str | None = None
-    bucket_by: str | None = None
-    buckets: int | None = None
 
-    @property
-    def layout(self) -> Layout:
-        return Layout(tuple(self.partition_by), tuple(self.sort_by), self.bucket_by)
+    @classmethod
+    def from_dict(cls, note: dict) -> Self:
+        """The reverse of ``asdict`` after a trip through JSON, which turns tuples into lists."""
+        layout = {name: tuple(value) if isinstance(value, list) else value for name, value in note["layout"].items()}
+        return cls(**note | {"layout": Layout(**layout)})
 
 
 class Snapshot:
@@ -121,8 +119,8 @@ class Snapshot:
         schema = StructType.fromJson(note.schema)
         if not folders:
             return no_rows(self.spark, schema)
-        if note.bucket_by and len(folders) == 1:
-            return read_bucketed(folders[0], schema, note.bucket_by, note.buckets)
+        if note.layout.bucket_by and len(folders) == 1:
+            return read_bucketed(folders[0], schema, note.layout.bucket_by, note.layout.buckets)
         reader = self.spark.read.schema(schema).option("basePath", str(self._home(name)))
         return reader.parquet(*map(str, folders)).selectExpr(*map(quoted, schema.names))
 
@@ -141,12 +139,11 @@ class Release(Snapshot):
 
     def create(self, name: str, schema: StructType, layout: Layout = UNPARTITIONED, adopt: str | None = None) -> None:
         """Start a table afresh: empty, or with the Parquet data at ``adopt``, which is read in place."""
-        self.tables[name] = replace(self._new_note(schema, layout), adopted=adopt)
+        self.tables[name] = TableNote(schema.toNullable().jsonValue(), layout, [], adopt)
 
     def replace(self, name: str, rows: DataFrame, layout: Layout = UNPARTITIONED) -> None:
         """Make ``rows`` the whole table. They may be derived from the table itself."""
-        note = self._new_note(rows.schema, layout)
-        self.tables[name] = replace(note, folders=[self._write(name, rows, note)])
+        self.tables[name] = TableNote(rows.schema.toNullable().jsonValue(), layout, [self._write(name, rows, layout)])
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several unpartitioned tables side by side."""
@@ -161,13 +158,13 @@ class Release(Snapshot):
         declared = {field.name: field.dataType.simpleString() for field in StructType.fromJson(note.schema)}
         if dict(rows.dtypes) != declared:
             raise ValueError(f"{name} has the columns {declared}, but the new rows have {dict(rows.dtypes)}")
-        self.tables[name] = replace(note, folders=[*note.folders, self._write(name, rows, note)])
+        self.tables[name] = replace(note, folders=[*note.folders, self._write(name, rows, note.layout)])
 
     def replace_day(self, name: str, rows: DataFrame, column: str, day: date) -> None:
         """Replace one day of a table partitioned by the date ``column``; other days' files stay as they are."""
         if name in self:
             note = self.tables[name]
-            if note.adopted or note.partition_by != [column]:
+            if note.adopted or note.layout.partition_by != (column,):
                 raise ValueError(f"{name} is not wholly partitioned by {column}; compact it first")
             kept = [part for folder in note.folders for part in self._other_days(name, folder, column, day)]
             self.tables[name] = replace(note, folders=kept)
@@ -184,27 +181,17 @@ class Release(Snapshot):
             return [f"{folder}/{part.name}" for part in path.children(f"{column}=") if part.name != unwanted]
         return [] if path.name == unwanted else [folder]
 
-    def _new_note(self, schema: StructType, layout: Layout) -> TableNote:
-        return TableNote(
-            schema=schema.toNullable().jsonValue(),
-            partition_by=list(layout.partition_by),
-            sort_by=list(layout.sort_by),
-            folders=[],
-            bucket_by=layout.bucket_by,
-            buckets=shuffle_partitions(self.spark) if layout.bucket_by else None,
-        )
-
-    def _write(self, name: str, rows: DataFrame, note: TableNote) -> str:
+    def _write(self, name: str, rows: DataFrame, layout: Layout) -> str:
         folder = self._home(name) / f"_write=w{uuid.uuid4().hex}"
-        if note.bucket_by:
-            write_bucketed(rows, folder, note.bucket_by, note.buckets, note.sort_by)
+        if layout.bucket_by:
+            write_bucketed(rows, folder, layout.bucket_by, layout.buckets, layout.sort_by)
             return folder.name
-        if note.partition_by:
+        if layout.partition_by:
             # Rebalancing merges small partitions into few files and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", *note.partition_by)
-        if note.sort_by:
-            rows = rows.sortWithinPartitions(*note.partition_by, *note.sort_by)
-        rows.write.partitionBy(note.partition_by).parquet(str(folder))
+            rows = rows.hint("rebalance", *layout.partition_by)
+        if layout.sort_by:
+            rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
+        rows.write.partitionBy(list(layout.partition_by)).parquet(str(folder))
         return folder.name
 
 
@@ -285,7 +272,8 @@ class Warehouse:
 
     def _snapshot(self, number: int) -> Snapshot:
         note = json.loads(self._note(number).read_text()) if number else {"tables": {}, "marks": {}}
-        return Snapshot(self.root, {name: TableNote(**table) for name, table in note["tables"].items()}, note["marks"])
+        tables = {name: TableNote.from_dict(table) for name, table in note["tables"].items()}
+        return Snapshot(self.root, tables, note["marks"])
 
 
 def _carry_over[Entry](base: dict[str, Entry], ours: dict[str, Entry], newest: dict[str, Entry]) -> dict[str, Entry]:
