@@ -130,6 +130,22 @@ def test_archived_lines_can_be_restored_exactly(spark, awkward_dir, zone, wareho
     assert_same_rows(number_lines(replayed.scan_all()), lines)
 
 
+def test_scattered_lines_keep_their_numbers_without_getting_a_file_each(spark, zone):
+    numbers = {"scattered.json": [-(2**63), *range(2, 900, 3), 2**63 - 1], "marked.json": [1]}
+    lines = frame(
+        spark,
+        "landed_lines",
+        *(
+            {"file_path": path, "line_number": n, "entity": "_a=b", "ingestion_date": JULY, "json_text": f"\ufeff\t{n}"}
+            for path in numbers
+            for n in numbers[path]
+        ),
+    )
+    zone.restore(lines)
+    assert len(zone.scan_all().inputFiles()) == 2
+    assert_same_rows(number_lines(zone.scan_all()), lines)
+
+
 def test_archiving_again_adds_only_late_files_and_touches_no_landed_one(zone, warehouse):
     land_file(zone.root, "orders", JUNE, "a.json", ["1", "", "1"])
     land_file(zone.root, "orders", JULY, "b.json", ["2"])

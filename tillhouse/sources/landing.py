@@ -26,10 +26,10 @@ from tillhouse.sources.lines import (
     FILE_KEY,
     SCAN_SCHEMA,
     as_lines,
+    as_restored_files,
     folder_name,
     with_file_path,
     with_positions,
-    with_restored_path,
 )
 from tillhouse.sources.paths import StoragePath
 from tillhouse.sources.scratch import materialize
@@ -152,11 +152,8 @@ class LandingZone:
 
         Reading the zone then gives the same lines again, with their paths and numbers.
         """
-        in_order = with_restored_path(lines, TARGET).sortWithinPartitions(TARGET, "line_number")
-        # JSON treats both line breaks alike, but only a line feed would split the line in two.
-        text = F.replace("json_text", F.lit("\n"), F.lit("\r"))
         with self.delivery() as delivery:
-            delivery.write(in_order.select(TARGET, text), "text")
+            delivery.write(as_restored_files(lines, TARGET), "text")
 
     def _folder(self, entity: str) -> StoragePath:
         return self.root / "raw" / folder_name(entity)

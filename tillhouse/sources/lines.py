@@ -4,7 +4,8 @@ Spark reads a large file in blocks and tells no line numbers. A scan therefore n
 columns: ``_file``, the ``_block`` of the file, and a ``_position`` that counts up within the block.
 
 A file that was restored from the archive is named ``restored_<first line>_<original path>.json``,
-so that its lines keep their original path and numbers.
+so that its lines keep their original path and numbers. If lines are missing in between, it is
+restored as an excerpt, in which each line is led by its number and a tab.
 """
 
 from urllib.parse import quote_plus
@@ -12,15 +13,19 @@ from urllib.parse import quote_plus
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import is_true
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import Workspace, materialize
 
 FILE_KEY = ["entity", "ingestion_date", "file_path"]
 DAY_PREFIX = "ingestion_date="
 SCAN_SCHEMA = "entity string, ingestion_date date, json_text string, _file string, _block bigint, _position bigint"
-# A restored file is written in pieces of at most this many lines, which spreads it over many tasks.
+# A restored file is written in pieces of about this many lines, which spreads it over many tasks.
 LINES_PER_PIECE = 50_000
 
-_RESTORED_NAME = r"\Arestored_(-?\d+)_(.*)\.json\z"
+_BYTE_ORDER_MARK = "\ufeff"
+_EXCERPT_PREFIX = "restored_excerpt_"
+_RESTORED_NAME = r"\Arestored_(?:excerpt_)?(-?\d+)_(.*)\.json\z"
 # Characters that URL encoding leaves alone, but that mean something in a path.
 _PATH_ESCAPES = {".": "%2E", "*": "%2A", "~": "%7E"}
 
@@ -38,18 +43,21 @@ def day_folder(area: str) -> Column:
 
 def as_lines(text: DataFrame, entity: str) -> DataFrame:
     """The rows of a text source as an entity's lines, with the file and block that each was read from."""
+    file = F.col("_metadata.file_name")
+    in_excerpt, parts = file.startswith(_EXCERPT_PREFIX), F.split("value", "\t", 2)
     return text.select(
         F.lit(entity).alias("entity"),
         "ingestion_date",
-        F.col("value").alias("json_text"),
-        F.col("_metadata.file_name").alias("_file"),
+        F.when(in_excerpt, parts[1]).otherwise(F.col("value")).alias("json_text"),
+        file.alias("_file"),
         F.col("_metadata.file_block_start").alias("_block"),
+        F.when(in_excerpt, parts[0].cast("bigint")).alias("_position"),
     )
 
 
 def with_positions(lines: DataFrame) -> DataFrame:
-    """Note the order in which lines are read. It is consecutive within a block of a file."""
-    return lines.withColumn("_position", F.monotonically_increasing_id())
+    """Note the order in which lines are read, unless they bring their numbers. It is consecutive within a block."""
+    return lines.withColumn("_position", F.coalesce("_position", F.monotonically_increasing_id()))
 
 
 def with_file_path(scanned: DataFrame) -> DataFrame:
@@ -69,27 +77,39 @@ def number_lines(scanned: DataFrame, workspace: Workspace | None = None) -> Data
     rows = keep(scanned)
     blocks = rows.groupBy(*file, "_block").agg(F.min("_position").alias("start"), F.count("*").alias("lines"))
     lines_before = F.sum("lines").over(Window.partitionBy(*file).orderBy("_block")) - F.col("lines")
-    shift = _first_line() + lines_before - F.col("start")
+    in_excerpt = F.col("_file").startswith(_EXCERPT_PREFIX)
+    shift = F.when(in_excerpt, 0).otherwise(_first_line() + lines_before - F.col("start"))
     shifts = keep(blocks.select(*file, "_block", _original_path(), shift.alias("_shift")))
     own = rows.drop("_file", "_block", "_position").columns
     line_number = (F.col("_position") + F.col("_shift")).alias("line_number")
     return rows.join(shifts, [*file, "_block"]).select("file_path", line_number, *own)
 
 
-def with_restored_path(lines: DataFrame, name: str) -> DataFrame:
-    """Add the file that each numbered line is restored to. Each run of consecutive lines gets its own."""
-    number = F.col("line_number")
-    in_piece = Window.partitionBy(*FILE_KEY, "piece").orderBy(number)
-    so_far = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+def as_restored_files(lines: DataFrame, target: str) -> DataFrame:
+    """The path in the zone, as ``target``, and the text of each numbered line, grouped by path and in order."""
+    number, first, count = F.col("line_number"), F.col("first"), F.col("count")
+    files = lines.groupBy(*FILE_KEY).agg(
+        F.min(number).alias("first"),
+        F.count("*").alias("count"),
+        is_true(F.try_subtract(F.max(number), F.min(number)) < F.count("*")).alias("gapless"),
+        F.bool_or(F.col("json_text").startswith(_BYTE_ORDER_MARK)).alias("marked"),
+    )
+    named = files.select("*", day_folder("raw").alias("folder"), _origin().alias("origin"))
+    # A reader would swallow a byte order mark at the start of a file, but not one after a line number.
+    plain = F.col("gapless") & ~F.col("marked")
+    piece = F.when(plain, (number - (number - first) % LINES_PER_PIECE).cast("string")).otherwise(
+        F.concat(F.lit("excerpt_"), F.pmod(F.xxhash64(number), F.ceil(count / LINES_PER_PIECE)).cast("string"))
+    )
+    path = F.concat("folder", F.concat_ws("_", F.lit("restored"), piece, "origin"), F.lit(".json"))
+    # JSON treats both line breaks alike, but only a line feed would split the line in two.
+    text = F.concat_ws("\t", F.when(~plain, number), F.replace("json_text", F.lit("\n"), F.lit("\r")))
+
+    file = F.struct(*FILE_KEY).alias("file")
+    placed = lookup(lines.select(file, number, "json_text"), named.select(file, "*"), "file", "inner")
     # Naming a number keeps Spark from merging the tasks, whose cost lies in their files, not in their bytes.
     tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (
-        lines.withColumn("piece", F.floor(number / LINES_PER_PIECE))
-        .repartition(tasks, *FILE_KEY, "piece")
-        .withColumn("starts_run", ~F.lag(number).over(in_piece).eqNullSafe(number - 1))
-        .withColumn(name, F.last(F.when(F.col("starts_run"), _path_of_run()), ignorenulls=True).over(so_far))
-        .drop("piece", "starts_run")
-    )
+    pieces = placed.select(path.alias(target), number, text.alias("text")).repartition(tasks, target)
+    return pieces.sortWithinPartitions(target, number).select(target, "text")
 
 
 def _escaped(text: Column) -> Column:
@@ -99,12 +119,11 @@ def _escaped(text: Column) -> Column:
     return escaped
 
 
-def _path_of_run() -> Column:
+def _origin() -> Column:
     """An original path within the day's folder is recorded by its name, any other in full after a slash."""
-    folder, name = day_folder("raw"), F.substring_index("file_path", "/", -1)
-    at_home = F.concat(folder, name) == F.col("file_path")
-    origin = F.when(at_home, name).otherwise(F.concat(F.lit("/"), "file_path"))
-    return F.concat(folder, F.concat_ws("_", F.lit("restored"), "line_number", _escaped(origin)), F.lit(".json"))
+    name = F.substring_index("file_path", "/", -1)
+    at_home = F.concat(day_folder("raw"), name) == F.col("file_path")
+    return _escaped(F.when(at_home, name).otherwise(F.concat(F.lit("/"), "file_path")))
 
 
 def _stored_name() -> Column:
