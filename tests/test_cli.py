@@ -107,7 +107,7 @@ def test_command(tillhouse, command, exit_code, printed):
         ("compact {warehouse} raw.orders", "raw.orders", "123456"),
         ("watch api_pages {data} {warehouse}", "monitor.page_counts", "customers"),
         ("stream {zone} {warehouse} --marts mart_revenue_daily", "live.mart_revenue_daily", "1234.56"),
-        ("refresh {warehouse} --start 2025-07-01 --history --marts mart_orders", "live.mart_orders", "tea"),
+        ("refresh {warehouse} --history --marts mart_orders", "live.mart_orders", "tea"),
     ],
 )
 def test_command_that_stores_a_table(tillhouse, command, table, printed):

@@ -10,6 +10,7 @@ from tests.support import (
     files_under,
     final_plan,
     frame,
+    land_file,
     order_row,
     raw_row,
     run_sql,
@@ -22,6 +23,8 @@ from tillhouse.incremental.marts import RevenueDaily
 from tillhouse.incremental.refresh import Load, apply_load, read_live, refresh
 from tillhouse.incremental.states import ORDER_STATES
 from tillhouse.incremental.watermark import DATED_LINES, append_newer_lines
+from tillhouse.plans.catch_up import catch_up
+from tillhouse.plans.load import append_new_files
 from tillhouse.queries import models_sql, streams_sql
 from tillhouse.queries.inputs import SETTINGS
 from tillhouse.sources.tables import read_raw_tables
@@ -96,6 +99,26 @@ def test_a_refresh_that_stops_leaves_the_lines_and_the_mart_as_they_were(warehou
     assert_same_rows(revenue(warehouse), [(date(2025, 1, 5), 25.0)])
 
 
+def test_catching_up_takes_in_a_late_file_and_then_has_nothing_to_do(zone, warehouse):
+    def load_day(day: date, order_id: str, state: str) -> None:
+        customer = raw_row("customers", str(day), customer_id="c1", customer_state=state)
+        land_file(zone.root, "orders", day, "a.json", [order_row(order_id)])
+        land_file(zone.root, "customers", day, "a.json", [customer])
+        append_new_files(zone, warehouse)
+
+    load_day(date(2025, 3, 1), "o1", "QA")
+    catch_up(warehouse, SETTINGS, ["mart_revenue_daily"], history=True)
+    load_day(date(2025, 2, 1), "o2", "XE")
+    catch_up(warehouse, SETTINGS)
+    assert_same_rows(revenue(warehouse), [(date(2025, 1, 5), 20.0)])
+    versions = CUSTOMER_HISTORY.read(warehouse.current())
+    assert_same_rows(versions.select("version_no", "customer_state"), [(1, "XE"), (2, "QA")])
+
+    stored = files_under(warehouse.root)
+    catch_up(warehouse, SETTINGS)
+    assert files_under(warehouse.root) == stored
+
+
 def test_a_mart_built_while_another_load_went_in_is_not_published(warehouse):
     load_orders(warehouse, order_row())
     with pytest.raises(ConcurrentChange), warehouse.release("slow") as release:

@@ -6,7 +6,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows
+from tests.support import Stopped, assert_same_rows
 from tillhouse.sources.scratch import Workspace, materialize
 from tillhouse.sources.warehouse import ConcurrentChange, Layout, MissingTable, Warehouse
 
@@ -82,6 +82,20 @@ def test_compacting_takes_in_adopted_rows_so_that_a_day_can_be_replaced(spark, w
     assert_same_rows(warehouse.read("s.a"), [(MONDAY, 1), (MONDAY, 1), (TUESDAY, 2)])
 
 
+def test_rows_count_as_read_only_once_the_release_that_took_them_is_published(spark, warehouse):
+    warehouse.store("s.a", spark.range(1))
+    with warehouse.release("read and add") as release:
+        assert release.take_unread("s.a", "me").count() == 1
+        release.append("s.a", spark.range(2))
+    with pytest.raises(Stopped), warehouse.release("doomed") as release:
+        release.take_unread("s.a", "me")
+        raise Stopped
+    with warehouse.release("read again") as release:
+        assert release.take_unread("s.a", "me").count() == 2
+        assert release.take_unread("s.a", "me") is None
+        assert release.take_unread("s.a", "somebody else").count() == 3
+
+
 def test_the_newest_of_many_releases_is_found(warehouse):
     for number in range(20):
         with warehouse.release("count") as release:

@@ -91,8 +91,8 @@ def build_parser() -> Parser:
     command(commands.publish, _warehouse, _settings).add_argument("what", choices=commands.PUBLISHERS)
     command(commands.report, _warehouse)
 
-    refresh = command(commands.refresh, _warehouse, _settings, _live_marts, _date_range)
-    refresh.add_argument("--history", action="store_true", help="also extend the type 2 customer history")
+    refresh = command(commands.refresh, _warehouse, _settings, _live_marts)
+    refresh.add_argument("--history", action="store_true", help="start keeping the type 2 customer history")
     command(commands.stream, _zone, _warehouse, _settings, _live_marts, _interval)
     command(commands.watch, _data, _warehouse, _interval).add_argument("table", choices=commands.STREAM_MONITORS)
 

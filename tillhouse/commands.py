@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.directory import ANALYSES
-from tillhouse.functions.dates import within
-from tillhouse.incremental import refresh as live
-from tillhouse.incremental.history import extend_customer_history
+from tillhouse.incremental.refresh import KEYED_TABLES
 from tillhouse.ingest.api import Api, fetch_lost_pages, fetch_pages, next_response_id
 from tillhouse.ingest.evolution import field_changes
 from tillhouse.ingest.inference import nested_schema
@@ -23,6 +21,7 @@ from tillhouse.plans import load as loads
 from tillhouse.plans.archive import ARCHIVED_LINES, archive_before
 from tillhouse.plans.audit import row_count_history, run_data_tests, snapshot_row_counts
 from tillhouse.plans.build import register_functions, register_views, run_build, with_stored_marts
+from tillhouse.plans.catch_up import catch_up
 from tillhouse.plans.elt import run_elt
 from tillhouse.plans.extract import run_extract
 from tillhouse.plans.publish import default_orphans, publish_star, quarantine_orphans
@@ -173,12 +172,8 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
-    """Merge the raw rows of a range of ingestion dates into the live tables."""
-    warehouse = _warehouse(spark, args)
-    raw = loads.raw_tables(warehouse.current()).where(within("ingestion_date", args.start, args.end))
-    live.refresh(warehouse, live.Load(*raw), _settings(args), args.marts)
-    if args.history:
-        extend_customer_history(warehouse, raw.customers)
+    """Merge the raw rows that were loaded since the last refresh into the live tables."""
+    catch_up(_warehouse(spark, args), _settings(args), args.marts, args.history)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
@@ -234,10 +229,10 @@ def show(spark: SparkSession, args: Namespace) -> None:
     """Show or export a table of the warehouse."""
     tables = _warehouse(spark, args).current()
     if args.table:
-        keyed = live.KEYED_TABLES.get(args.table)
+        keyed = KEYED_TABLES.get(args.table)
         _emit(keyed.read(tables) if keyed else tables.read(args.table), args)
     else:
-        keyed_names = [name for name, table in live.KEYED_TABLES.items() if table.exists(tables)]
+        keyed_names = [name for name, table in KEYED_TABLES.items() if table.exists(tables)]
         print("\n".join(sorted([*tables.names(), *keyed_names])))
 
 

@@ -7,26 +7,31 @@ from tillhouse.models.history import customer_observations, customer_versions
 from tillhouse.models.staging import CUSTOMER_STAGING
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Release, Warehouse
 
 CUSTOMER_HISTORY = KeyedTable("history.customers", ("customer_id", "version_no"))
 OBSERVATIONS = "history.customer_observations"
 
 
 def extend_customer_history(warehouse: Warehouse, raw_customers: DataFrame) -> None:
+    """Apply a load and publish the outcome as one release. See ``apply_to_history``."""
+    with warehouse.release("extend customer history") as release:
+        apply_to_history(release, raw_customers)
+
+
+def apply_to_history(release: Release, raw_customers: DataFrame) -> None:
     """Take in a load and redo the versions of the customers in it.
 
     A late batch can split a version in two, which the versions alone don't show. The observations
     behind them are therefore kept as well.
     """
-    with warehouse.release("extend customer history") as release:
-        release.append(OBSERVATIONS, customer_observations(raw_customers))
-        arrived = release.last_write(OBSERVATIONS)
-        if not CUSTOMER_HISTORY.exists(release):
-            CUSTOMER_HISTORY.replace(release, customer_versions(arrived))
-            return
-        customers = arrived.select("customer_id").distinct()
-        theirs = lookup(release.read(OBSERVATIONS), customers, "customer_id", "left_semi")
-        settled = latest_per_key(theirs, ["customer_id", "ingested_at"], CUSTOMER_STAGING.recency)
-        stale = lookup(CUSTOMER_HISTORY.read(release), customers, "customer_id", "left_semi")
-        CUSTOMER_HISTORY.upsert(release, customer_versions(settled), stale)
+    release.append(OBSERVATIONS, customer_observations(raw_customers))
+    arrived = release.last_write(OBSERVATIONS)
+    if not CUSTOMER_HISTORY.exists(release):
+        CUSTOMER_HISTORY.replace(release, customer_versions(arrived))
+        return
+    customers = arrived.select("customer_id").distinct()
+    theirs = lookup(release.read(OBSERVATIONS), customers, "customer_id", "left_semi")
+    settled = latest_per_key(theirs, ["customer_id", "ingested_at"], CUSTOMER_STAGING.recency)
+    stale = lookup(CUSTOMER_HISTORY.read(release), customers, "customer_id", "left_semi")
+    CUSTOMER_HISTORY.upsert(release, customer_versions(settled), stale)

@@ -170,6 +170,18 @@ class Release(Snapshot):
             self.tables[name] = replace(note, folders=kept)
         self.append(name, rows.where(F.col(column) == day), Layout(partition_by=(column,)))
 
+    def take_unread(self, name: str, reader: str) -> DataFrame | None:
+        """The rows written to a table since ``reader`` last took any, or None. Publishing marks them as read."""
+        if name not in self:
+            return None
+        mark = f"{reader} has read {name}"
+        writes = {folder: folder.partition("/")[0] for folder in self.tables[name].folders}
+        known, self.marks[mark] = self.marks.get(mark), sorted(set(writes.values()))
+        if known is None:
+            return self.read(name)
+        unread = [self._home(name) / folder for folder, write in writes.items() if write not in known]
+        return self._read_folders(name, unread) if unread else None
+
     def drop(self, name: str) -> None:
         """Stop publishing a table. Its files stay."""
         self.tables.pop(name, None)
