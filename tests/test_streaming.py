@@ -16,7 +16,7 @@ from tillhouse.incremental.refresh import Load, read_live
 from tillhouse.incremental.states import ORDER_STATES
 from tillhouse.queries import streams_sql
 from tillhouse.queries.inputs import SETTINGS
-from tillhouse.sources.tables import stream_table
+from tillhouse.sources.tables import read_table, stream_table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import monitors
 from tillhouse.streaming.orders import REJECTED_LINES, follow_landed_orders, follow_raw_rows
@@ -66,6 +66,15 @@ def test_the_monitor_finds_repeats_across_micro_batches(in_pieces, awkward_dir,
     assert_same_rows(warehouse.read(monitors.DAILY_WINDOWS), run_sql(streams_sql.STREAM_INGEST_MONITOR, awkward_dir))
 
 
+def test_a_table_in_dated_folders_is_streamed_with_its_dates(spark, awkward_dir, tmp_path):
+    rows, streamed = read_table(spark, awkward_dir, "raw_products"), []
+    rows.write.partitionBy("ingestion_date").parquet(str(tmp_path / "raw_products.parquet"))
+    writer = stream_table(spark, str(tmp_path), "raw_products").writeStream.trigger(availableNow=True)
+    collecting = writer.foreachBatch(lambda batch, _: streamed.extend(batch.collect()))
+    collecting.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert_same_rows(streamed, rows)
+
+
 def test_streamed_records_are_stored_and_counted_once(in_pieces, awkward_dir, warehouse, monkeypatch):
     pages, expected = in_pieces("api_pages"), list(Expected(awkward_dir).stream_validate_pages())
     run_with_two_stops(monkeypatch, lambda: monitors.validate_pages(pages, warehouse))

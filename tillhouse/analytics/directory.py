@@ -1,7 +1,8 @@
 """The analyses and predictions that can be run on a warehouse, by name.
 
 They read the stored marts, which spares them the deduplication of the raw rows.
-Predictions learn from the purchases before the models' as-of date. Series cover the year before it.
+Predictions learn from the purchases before the models' as-of date. Series cover the year before it,
+and the restatement takes it as the closing date.
 """
 
 from collections.abc import Callable

@@ -19,3 +19,11 @@ def quoted(name: str) -> str:
 def is_true(condition: ColumnOrName) -> Column:
     """The condition with null read as false."""
     return F.coalesce(as_column(condition), F.lit(False))
+
+
+def hash_first(*key: str) -> list[ColumnOrName]:
+    """A key to group or partition by when that takes a sort.
+
+    Spark sorts on an 8-byte prefix, which ids like SO00000017 all share. Their hashes don't.
+    """
+    return [F.hash(*key), *key]

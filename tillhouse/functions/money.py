@@ -1,5 +1,7 @@
 """Money is added up in whole cents and converted once, so totals don't depend on row order."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ def dollars(cents: ColumnOrName) -> Column:
 
 def decimal_dollars(cents: ColumnOrName, precision: int = 18) -> Column:
     """Cents as exact dollars of type ``decimal(precision, 2)``."""
-    return (as_column(cents).cast("decimal(20,0)") / 100).cast(f"decimal({precision},2)")
+    return (as_column(cents).cast(f"decimal({precision},0)") * Decimal("0.01")).cast(f"decimal({precision},2)")
 
 
 def whole_cents(amount: ColumnOrName) -> Column:

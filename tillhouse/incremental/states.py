@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import hash_first
 from tillhouse.incremental.keyed import KeyedTable
 from tillhouse.models.lines import order_date
 from tillhouse.models.staging import CUSTOMER_STAGING, ORDER_STAGING, PRODUCT_STAGING, Staging
@@ -50,7 +51,7 @@ class StateTable:
         contenders = union_all([stored.withColumn("is_new", F.lit(False)), incoming.withColumn("is_new", F.lit(True))])
         # A key has at most two contenders. The stored one wins a tie, so that a replay changes nothing.
         order = [*map(F.desc_nulls_last, self.staging.recency), "is_new"]
-        new_wins = F.first("is_new").over(Window.partitionBy(*self.table.key).orderBy(*order))
+        new_wins = F.first("is_new").over(Window.partitionBy(*hash_first(*self.table.key)).orderBy(*order))
         changes = release.workspace.keep(contenders.withColumn("changed", new_wins).where("changed").drop("changed"))
         if changes.isEmpty():
             return None

@@ -23,19 +23,15 @@ def gross_revenue(daily: DataFrame, start: date | None = None, end: date | None
 
 def by_grain(lines: DataFrame, grains: tuple[str, ...] = ("day", "week", "month")) -> DataFrame:
     """Revenue, orders and customers per period. Distinct counts don't add up, so each grain counts its own."""
-    daily_orders = (
+    return (
         revenue_lines(lines)
         .where(F.isnotnull(PURCHASED_AT))
-        .groupBy(order_date(), "order_id", "customer_id")
-        .agg(F.sum("price_cents").alias("cents"))
-    )
-    return (
-        daily_orders.select("*", each_period("order_date", grains))
+        .select("*", each_period(PURCHASED_AT, grains))
         .groupBy("grain", "period_start")
         .agg(
             F.count_distinct("order_id").alias("total_orders"),
             F.count_distinct("customer_id").alias("unique_customers"),
-            sum_dollars("cents").alias("gross_revenue_dollars"),
+            sum_dollars("price_cents").alias("gross_revenue_dollars"),
         )
     )
 

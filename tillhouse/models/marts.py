@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import hash_first
 from tillhouse.functions.dates import midnight
 from tillhouse.functions.money import decimal_dollars, mean_dollars, sum_dollars
 from tillhouse.models.intermediate import line_dollars, with_recency
@@ -121,7 +122,7 @@ def order_headers(lines: DataFrame) -> DataFrame:
     precedence = F.struct("ingested_at", -F.col("order_item_id").cast("int"))
     totals = (
         lines.where(F.isnotnull("order_id"))
-        .groupBy("order_id")
+        .groupBy(*hash_first("order_id"))
         .agg(
             F.max_by(F.struct("customer_id", "order_status", *MILESTONES), precedence).alias("header"),
             F.count("*").alias("line_count"),

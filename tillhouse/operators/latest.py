@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import hash_first
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
     """Return one whole row per key: the greatest by the ``recency`` columns, nulls lowest.
@@ -12,6 +14,5 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str])
     Null is a key value like any other. Spark applies the rank filter before the shuffle as well,
     so each task sends one row per key however often that key is repeated.
     """
-    # The hash leads because Spark sorts on an 8-byte prefix, which ids like SO00000017 all share.
-    newest_first = Window.partitionBy(F.hash(*key), *key).orderBy(*map(F.desc_nulls_last, recency))
+    newest_first = Window.partitionBy(*hash_first(*key)).orderBy(*map(F.desc_nulls_last, recency))
     return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")

@@ -39,6 +39,9 @@ class StoragePath:
     def exists(self) -> bool:
         return self._fs.exists(self._location)
 
+    def is_file(self) -> bool:
+        return self.exists() and self._fs.getFileStatus(self._location).isFile()
+
     def children(self, prefix: str = "") -> list["StoragePath"]:
         """The entries of this folder whose names start with ``prefix``, sorted; none if it is missing."""
         entries = self._fs.listStatus(self._location) if self.exists() else []

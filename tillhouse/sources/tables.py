@@ -53,8 +53,11 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, options: Mapping[str, str] = STREAM_OPTIONS
 ) -> DataFrame:
     """Read a table as a stream of the files that it has and those that are added to it."""
-    # A file stream refuses a path to a single file, but takes a pattern that matches one.
-    return file_stream(spark, options).schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    path = f"{data_dir}/{name}.parquet"
+    if StoragePath(spark, path).is_file():
+        # A file stream refuses a path to a single file, but takes a pattern that matches one.
+        path = f"{data_dir}/{{{name}.parquet}}"
+    return file_stream(spark, options).schema(TABLE_SCHEMAS[name]).parquet(path)
 
 
 def file_stream(spark: SparkSession, options: Mapping[str, str]):
