@@ -11,9 +11,20 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
 from tests.brute_force import Expected
-from tests.support import arrow_table, assert_same_rows, land_file, order_row, read_rows, run_sql, stop_at
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    frame,
+    land_file,
+    order_row,
+    page_row,
+    read_rows,
+    run_sql,
+    stop_at,
+)
 from tillhouse.incremental.refresh import Load, read_live
 from tillhouse.incremental.states import ORDER_STATES
+from tillhouse.plans.extract import run_extract
 from tillhouse.queries import streams_sql
 from tillhouse.queries.inputs import SETTINGS
 from tillhouse.sources.tables import read_table, stream_table
@@ -96,3 +107,16 @@ def test_landed_files_are_picked_up_from_an_empty_zone_on(zone, warehouse, monke
     lines = ORDER_STATES.staged(warehouse.current())
     assert_same_rows(lines.select("order_id", "price_cents"), [("o1", 2), ("o2", 1000)])
     assert_same_rows(warehouse.read(REJECTED_LINES).select("line_number"), [(1,), (2,), (3,)])
+
+
+def test_a_running_stream_takes_in_the_first_files_of_a_zone(zone, warehouse):
+    query = follow_landed_orders(zone, warehouse, SETTINGS, ["mart_revenue_daily"], every="1 second")
+    try:
+        query.processAllAvailable()
+        line = {"order_id": "o1", "order_status": "shipped", "price_cents": 250}
+        run_extract(frame(zone.spark, "api_pages", page_row(1, "orders", [line, line | {"price_cents": []}])), zone)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(read_live(warehouse, "mart_revenue_daily").select("gross_revenue_dollars"), [(2.5,)])
+    assert_same_rows(warehouse.read(REJECTED_LINES).select("ingestion_date"), [(date(2025, 7, 1),)])

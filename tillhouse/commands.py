@@ -35,7 +35,7 @@ from tillhouse.sources.lines import with_file_path
 from tillhouse.sources.paths import StoragePath
 from tillhouse.sources.schemas import LOADED_ENTITIES, Entity
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import read_table_at, stream_table
+from tillhouse.sources.tables import read_to_parse, stream_table
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming.monitors import monitor_order_feed, validate_pages
 from tillhouse.streaming.orders import follow_landed_orders
@@ -247,7 +247,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _pages(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_table_at(spark, args.pages, "api_pages")
+    return read_to_parse(spark, args.pages, "api_pages")
 
 
 def _zone(spark: SparkSession, args: Namespace) -> LandingZone:

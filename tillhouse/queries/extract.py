@@ -11,15 +11,15 @@ from tillhouse.operators.joins import union_all
 from tillhouse.operators.json_text import with_json_fields
 from tillhouse.plans.extract import run_extract, summarize_extract
 from tillhouse.plans.publish import screen_records
-from tillhouse.queries.inputs import new_warehouse, new_zone
+from tillhouse.queries.inputs import new_warehouse, new_zone, read_pages
 from tillhouse.session import case_sensitive
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import no_rows, read_table
+from tillhouse.sources.tables import no_rows
 
 
 def flatten_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record in the last good response to every page."""
-    return pages.page_records(read_table(spark, data_dir, "api_pages")).select(
+    return pages.page_records(read_pages(spark, data_dir)).select(
         "response_id",
         "record_no",
         *pages.PAGE,
@@ -31,35 +31,35 @@ def flatten_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate valid records from invalid ones, and return the verdict on each."""
     warehouse = new_warehouse(spark)
-    screen_records(read_table(spark, data_dir, "api_pages"), warehouse)
+    screen_records(read_pages(spark, data_dir), warehouse)
     return warehouse.read("screened.records").drop("record_json")
 
 
 def validation_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many records each entity loses to validation, and to which fields."""
-    return failures_by_field(judge_records(pages.page_records(read_table(spark, data_dir, "api_pages"))))
+    return failures_by_field(judge_records(pages.page_records(read_pages(spark, data_dir))))
 
 
 def extract_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status and record counts of every batch. The totals and the entities that failed are logged."""
-    outcomes = batches.page_outcomes(batches.judged_responses(read_table(spark, data_dir, "api_pages")))
+    outcomes = batches.page_outcomes(batches.judged_responses(read_pages(spark, data_dir)))
     return summarize_extract(materialize(batches.batch_summary(outcomes))).batches
 
 
 def page_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each batch has all the pages and records that it announced."""
-    return pages.completeness(read_table(spark, data_dir, "api_pages"))
+    return pages.completeness(read_pages(spark, data_dir))
 
 
 def api_request_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Timeouts, rate limits and errors per entity and day, and the pages that retries saved or lost."""
-    return pages.request_health(read_table(spark, data_dir, "api_pages"))
+    return pages.request_health(read_pages(spark, data_dir))
 
 
 def extract_land_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the valid records as JSON files, and return them as read back."""
     zone = new_zone(spark)
-    run_extract(read_table(spark, data_dir, "api_pages"), zone)
+    run_extract(read_pages(spark, data_dir), zone)
     text = {
         name: only_string(F.col("fields")[name])
         for name in ("_source", "_batch_id", "_ingested_at", "order_id", "customer_id", "product_id")
@@ -79,7 +79,7 @@ def extract_land_json(spark: SparkSession, data_dir: str) -> DataFrame:
 def extract_land_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the valid records as Parquet files, and return how well each field is filled in each folder."""
     zone = new_zone(spark, "parquet")
-    run_extract(read_table(spark, data_dir, "api_pages"), zone)
+    run_extract(read_pages(spark, data_dir), zone)
     schema = "entity string, ingestion_date date, column_name string, row_count long, filled_count long"
     with case_sensitive(spark):
         counts = [

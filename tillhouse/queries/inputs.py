@@ -10,7 +10,7 @@ from tillhouse.models.staging import ORDER_STAGING
 from tillhouse.settings import ModelSettings
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import read_raw_tables, read_table
+from tillhouse.sources.tables import read_raw_tables, read_table, read_to_parse
 from tillhouse.sources.warehouse import Warehouse
 
 # The queries report on the eighteen months to mid-2025, as of the day after.
@@ -26,6 +26,16 @@ def read_models(spark: SparkSession, data_dir: str, settings: ModelSettings = SE
     return Models(read_raw_tables(spark, data_dir), settings)
 
 
+def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The API responses in a folder."""
+    return read_to_parse(spark, f"{data_dir}/api_pages.parquet", "api_pages")
+
+
+def read_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed lines in a folder, for queries that parse them without restoring their files."""
+    return read_to_parse(spark, f"{data_dir}/landed_lines.parquet", "landed_lines")
+
+
 def staged_lines(spark: SparkSession, data_dir: str, through: str) -> DataFrame:
     """The staged order lines with their columns up to ``through``."""
     return ORDER_STAGING.through(through).stage(read_table(spark, data_dir, "raw_orders"))

@@ -11,9 +11,9 @@ from tillhouse.plans.elt import run_elt
 from tillhouse.plans.load import create_raw_tables, raw_tables
 from tillhouse.plans.report import report_lines
 from tillhouse.quality.feeds import batch_sizes
-from tillhouse.queries.inputs import BACKFILL_END, SETTINGS, new_warehouse, new_zone, restored_zone
+from tillhouse.queries.inputs import BACKFILL_END, SETTINGS, new_warehouse, new_zone, read_pages, restored_zone
 from tillhouse.settings import ModelSettings
-from tillhouse.sources.tables import read_raw_tables, read_table
+from tillhouse.sources.tables import read_raw_tables
 
 # Runs that take in the API responses report as of the day after the last of them.
 RUN_SETTINGS = ModelSettings(as_of=date(2025, 7, 15))
@@ -47,7 +47,7 @@ def analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elt_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the API responses beside the files already landed, rebuild everything and report the outcome."""
-    pages, zone = read_table(spark, data_dir, "api_pages"), restored_zone(spark, data_dir)
+    pages, zone = read_pages(spark, data_dir), restored_zone(spark, data_dir)
     return run_elt(pages, zone, new_warehouse(spark), RUN_SETTINGS, full_refresh=True).summary()
 
 
@@ -55,13 +55,13 @@ def elt_append_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the API responses to the existing raw tables, rebuild the marts and return daily revenue."""
     warehouse = new_warehouse(spark)
     create_raw_tables(warehouse, adopt_from=data_dir)
-    run_elt(read_table(spark, data_dir, "api_pages"), new_zone(spark), warehouse, RUN_SETTINGS)
+    run_elt(read_pages(spark, data_dir), new_zone(spark), warehouse, RUN_SETTINGS)
     return warehouse.read(f"{MART_SCHEMA}.mart_revenue_daily")
 
 
 def elt_resume_after_stop(spark: SparkSession, data_dir: str, stop_after: str = "load_orders") -> DataFrame:
     """Stop the appending run after one stage, run it again, and return the batches in the raw tables."""
-    pages, zone, warehouse = read_table(spark, data_dir, "api_pages"), new_zone(spark), new_warehouse(spark)
+    pages, zone, warehouse = read_pages(spark, data_dir), new_zone(spark), new_warehouse(spark)
     create_raw_tables(warehouse, adopt_from=data_dir)
     run_elt(pages, zone, warehouse, RUN_SETTINGS, stop_after=stop_after)
     run_elt(pages, zone, warehouse, RUN_SETTINGS)

@@ -15,11 +15,11 @@ from tillhouse.operators.joins import union_all
 from tillhouse.plans import load
 from tillhouse.plans.archive import archive_before, storage_overview
 from tillhouse.plans.extract import run_extract
-from tillhouse.queries.inputs import new_warehouse, new_zone, restored_zone
+from tillhouse.queries.inputs import new_warehouse, new_zone, read_landed_lines, read_pages, restored_zone
 from tillhouse.session import case_sensitive
 from tillhouse.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS, Entity
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import RawTables, no_rows, read_table
+from tillhouse.sources.tables import RawTables, no_rows
 
 
 def load_orders_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def load_errors_recent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before loading, how many values of each declared column are missing or would be refused or cut short."""
-    return typed.column_fit(read_table(spark, data_dir, "landed_lines"))
+    return typed.column_fit(read_landed_lines(spark, data_dir))
 
 
 def load_raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def load_raw_append(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_parquet_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the API responses as Parquet, load those files into new raw tables and account for the rows."""
     zone, warehouse = new_zone(spark, "parquet"), new_warehouse(spark)
-    run_extract(read_table(spark, data_dir, "api_pages"), zone)
+    run_extract(read_pages(spark, data_dir), zone)
     before = warehouse.current()
     load.append_new_files(zone, warehouse)
     return load.account_for_rows(before, warehouse.current())
@@ -95,22 +95,22 @@ def raw_archive_parquet(spark: SparkSession, data_dir: str, cutoff: date = date(
 
 def raw_partition_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed files of every entity and day, with their sizes."""
-    return file_inventory(read_table(spark, data_dir, "landed_lines"))
+    return file_inventory(read_landed_lines(spark, data_dir))
 
 
 def raw_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fields that a source added, removed or retyped from one day to the next."""
-    return evolution.field_changes(read_table(spark, data_dir, "landed_lines"))
+    return evolution.field_changes(read_landed_lines(spark, data_dir))
 
 
 def raw_nested_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every path into each entity's records, with its inferred type."""
-    return inference.nested_schema(read_table(spark, data_dir, "landed_lines"))
+    return inference.nested_schema(read_landed_lines(spark, data_dir))
 
 
 def stg_orders_evolved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staged order lines from landed files, across a renamed and a new source field."""
-    return evolution.stage_evolved_orders(read_table(spark, data_dir, "landed_lines"))
+    return evolution.stage_evolved_orders(read_landed_lines(spark, data_dir))
 
 
 def _load_typed(spark: SparkSession, data_dir: str, entity: Entity) -> DataFrame:

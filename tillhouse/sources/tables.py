@@ -12,9 +12,7 @@ from tillhouse.sources.schemas import TABLE_SCHEMAS
 
 # Bounds the work that a failed micro-batch has to repeat.
 STREAM_OPTIONS = {"maxBytesPerTrigger": str(256 * 1024**3)}
-# Spark sizes tasks by compressed bytes, which understate the work of parsing JSON many times over.
-# A table of JSON text that is too small to give every core a task is therefore spread over them.
-_JSON_TABLES = ("api_pages", "landed_lines")
+# This much compressed JSON text is a full task's work to parse.
 _JSON_BYTES_PER_CORE = 16 * 1024**2
 
 
@@ -32,16 +30,19 @@ class RawTables(NamedTuple):
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables in a folder."""
-    return read_table_at(spark, f"{data_dir}/{name}.parquet", name)
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet data at ``path``, as the input table ``name``."""
+def read_to_parse(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet data at ``path`` as the input table ``name``, for a job that parses all the JSON in it.
+
+    Spark sizes tasks by compressed bytes, which understate that work many times over. A table that
+    is too small to give every core a task is therefore dealt out evenly.
+    """
     rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
     files, cores = StoragePath(spark, path), spark.sparkContext.defaultParallelism
-    if name in _JSON_TABLES and files.exists() and files.total_bytes() < cores * _JSON_BYTES_PER_CORE:
-        return rows.repartition(cores)
-    return rows
+    is_small = files.exists() and files.total_bytes() < cores * _JSON_BYTES_PER_CORE
+    return rows.repartition(cores) if is_small else rows
 
 
 def read_raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
