@@ -18,7 +18,7 @@ def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left")
     shuffle. A dimension that was just grouped by the key would skip its shuffle, and all facts of
     the hot key would go to one task. Joining on the key's hash as well rules that out.
     """
-    hashed = {"_key_hash": F.xxhash64(key)}
+    hashed = {f"_hash_of_{key}": F.xxhash64(key)}
     return facts.withColumns(hashed).join(dimension.withColumns(hashed), [*hashed, key], how).drop(*hashed)
 
 
