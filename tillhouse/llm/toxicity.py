@@ -1,7 +1,8 @@
 """Grade the toxicity of texts by ordinal regression on their words.
 
-A text's features are ``log(1 + count)`` of each word, without regard to case or punctuation, and the same
-of its length. They aren't divided by the length, so abuse doesn't fade in a long, otherwise clean text.
+A text's terms are its words, without regard to case or punctuation, and their first few bytes as stems,
+which let one form of a word speak for others. Its features are ``log(1 + count)`` of each term and of all
+its words. They aren't divided by the length, so abuse doesn't fade in a long, otherwise clean text.
 """
 
 from functools import partial
@@ -17,12 +18,13 @@ from tillhouse.llm.corpus import Steps, with_fields
 from tillhouse.llm.ordinal import SparseRows, exceedance, fit_ordinal
 from tillhouse.llm.words import Words, lists_by_row, plain_words, structs, text_udf
 
-# A word is known by this many bits of its hash. The others make room for its text's number while sorting.
-_WORD_BITS = 43
+STEM_BYTES = 5
+# A term is known by this many bits of its hash. The others make room for its text's number while sorting.
+_TERM_BITS = 43
 
 
 class ToxicityModel(NamedTuple):
-    """A weight for each hashed word and, last, for the length, and a threshold between every two grades."""
+    """A weight for each hashed term and, last, for the length, and a threshold between every two grades."""
 
     vocabulary: pd.Index
     weights: np.ndarray
@@ -36,12 +38,12 @@ def train_toxicity_model(
     grade: str = "grade",
     max_examples: int = 50_000,
     vocabulary_size: int = 2_000,
-    lasso: float = 0.3,
+    lasso: float = 0.1,
 ) -> ToxicityModel:
     """Fit a model to the documents that ``labels`` gives an integer ``grade``: 0 for clean, more for worse.
 
     It is fitted to at most ``max_examples`` labels, chosen by a hash of ``doc_id``. Spark ranks all their
-    words by association with a higher grade, and only the counts of the best ``vocabulary_size`` are fetched.
+    terms by association with a higher grade, and only the counts of the best ``vocabulary_size`` are fetched.
 
     Labels with a null id or grade are ignored. An id is one example, with the highest grade given to it.
     With fewer than two different grades the model predicts that grade, or 0, for every text.
@@ -62,7 +64,7 @@ def train_toxicity_model(
         if len(grades) < 2:
             return ToxicityModel(pd.Index([], dtype=np.int64), np.zeros(1), np.zeros(0), grades)
         mean_grade = np.average(list(by_grade), weights=list(by_grade.values()))
-        vocabulary = _telling_words(examples, float(mean_grade), vocabulary_size)
+        vocabulary = _telling_terms(examples, float(mean_grade), vocabulary_size)
         features, given = _fetch_features(examples, vocabulary)
     weights, thresholds = fit_ordinal(features, np.searchsorted(grades, given), lasso)
     used = weights[:-1] != 0
@@ -88,12 +90,12 @@ def _verdict(model: ToxicityModel) -> Column:
     return text_udf(partial(_grade_texts, model=model), "severity double, grade int, toxic_probability double")("text")
 
 
-def _telling_words(examples: DataFrame, mean_grade: float, count: int) -> pd.Index:
-    """The words whose examples exceed the mean grade by the most standard errors."""
-    words = examples.select("grade", F.explode(text_udf(_distinct_words, "array<bigint>")("text")).alias("word"))
+def _telling_terms(examples: DataFrame, mean_grade: float, count: int) -> pd.Index:
+    """The terms whose examples exceed the mean grade by the most standard errors."""
+    terms = examples.select("grade", F.explode(text_udf(_distinct_terms, "array<bigint>")("text")).alias("term"))
     excess = (F.sum("grade") - F.count("*") * mean_grade) / F.sqrt(F.count("*"))
-    ranked = words.groupBy("word").agg(excess.alias("excess"), F.count("*").alias("n")).where("excess > 0 AND n > 1")
-    return pd.Index(ranked.orderBy(F.desc("excess"), "word").limit(count).toArrow()["word"].to_numpy())
+    ranked = terms.groupBy("term").agg(excess.alias("excess"), F.count("*").alias("n")).where("excess > 0 AND n > 1")
+    return pd.Index(ranked.orderBy(F.desc("excess"), "term").limit(count).toArrow()["term"].to_numpy())
 
 
 def _fetch_features(examples: DataFrame, vocabulary: pd.Index) -> tuple[SparseRows, np.ndarray]:
@@ -109,21 +111,24 @@ def _fetch_features(examples: DataFrame, vocabulary: pd.Index) -> tuple[SparseRo
     return SparseRows(lists.value_parent_indices().to_numpy(), columns, values, shape), table["grade"].to_numpy()
 
 
-def _word_ids(words: Words) -> np.ndarray:
-    return (words.hashes >> 64 - _WORD_BITS).view(np.int64)
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the hash of every word and stem."""
+    rows, (stemmed, stems) = words.rows(), words.stems(STEM_BYTES)
+    return np.append(rows, rows[stemmed]), (np.append(words.hashes, stems) >> 64 - _TERM_BITS).view(np.int64)
 
 
-def _distinct_words(texts: pa.Array) -> pa.Array:
-    words = plain_words(texts)
-    pairs, _ = np.unique(words.rows() << _WORD_BITS | _word_ids(words), return_counts=True)
-    return lists_by_row(pa.array(pairs & (1 << _WORD_BITS) - 1), pairs >> _WORD_BITS, len(texts))
+def _distinct_terms(texts: pa.Array) -> pa.Array:
+    rows, terms = _terms(plain_words(texts))
+    pairs, _ = np.unique(rows << _TERM_BITS | terms, return_counts=True)
+    return lists_by_row(pa.array(pairs & (1 << _TERM_BITS) - 1), pairs >> _TERM_BITS, len(texts))
 
 
 def _features(words: Words, vocabulary: pd.Index) -> SparseRows:
     lengths, width = np.diff(words.bounds), len(vocabulary) + 1
-    columns = vocabulary.get_indexer(_word_ids(words))
+    rows, terms = _terms(words)
+    columns = vocabulary.get_indexer(terms)
     known = columns >= 0
-    cells, counts = np.unique(words.rows()[known] * width + columns[known], return_counts=True)
+    cells, counts = np.unique(rows[known] * width + columns[known], return_counts=True)
     length_cells = np.arange(len(lengths)) * width + width - 1
     rows, columns = np.divmod(np.append(cells, length_cells), width)
     order = np.argsort(rows, kind="stable")

@@ -47,6 +47,11 @@ class Words(NamedTuple):
         """The words at which ``width`` consecutive words of one text begin."""
         return ranges(self.bounds[:-1], np.maximum(np.diff(self.bounds) - width + 1, 0))
 
+    def stems(self, n_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+        """The words of more than ``n_bytes`` bytes, and for each a hash of that many that no word has."""
+        longer = np.flatnonzero(self.ends - self.starts > n_bytes)
+        return longer, scramble(_hash_words(self.data, self.starts[longer], self.starts[longer] + n_bytes))
+
 
 def split_words(texts: pa.Array, spelling: bytes = VERBATIM) -> Words:
     """Split at white space, after mapping the bytes through ``spelling``. A null text has no words."""
