@@ -28,6 +28,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 class Workspace:
     """A context whose intermediate tables are removed when it ends."""
 
+    compression: str | None = None
+
     def __init__(self, spark: SparkSession) -> None:
         self._folder = _scratch_root(spark).new_subfolder("work")
 
@@ -39,11 +41,11 @@ class Workspace:
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once for the steps that follow within the context."""
-        return _write_and_read(rows, self._folder / uuid.uuid4().hex)
+        return _write_and_read(rows, self._folder / uuid.uuid4().hex, self.compression)
 
 
-def _write_and_read(rows: DataFrame, path: StoragePath) -> DataFrame:
-    rows.write.parquet(str(path))
+def _write_and_read(rows: DataFrame, path: StoragePath, compression: str | None = None) -> DataFrame:
+    rows.write.parquet(str(path), compression=compression)
     return path.spark.read.schema(rows.schema).parquet(str(path))
 
 
