@@ -67,12 +67,13 @@ def with_facts(
     """``rows`` with the fields of ``derive(fact)`` as columns.
 
     ``facts`` has one row per value of its first column. ``fact`` is a struct of its other columns for the
-    row's ``key``, or null if there is none. A key that many rows share can be split over tasks.
+    row's ``key``, or null if there is none. Facts grow with the corpus, so they are never broadcast. A key
+    that many rows share can be split over tasks.
     """
     key_name, fact = spare_name(), spare_name()
     first, *others = facts.columns
     packed = facts.select(F.col(first).alias(key_name), F.struct(*others).alias(fact))
-    joined = lookup(rows.withColumn(key_name, key), packed, key_name)
+    joined = lookup(rows.withColumn(key_name, key), packed.hint("merge"), key_name)
     return with_fields(joined, derive(F.col(fact))).drop(key_name, fact)
 
 

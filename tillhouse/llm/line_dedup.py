@@ -109,8 +109,9 @@ def _spared_chunks(docs: DataFrame, suspects: DataFrame, keep_first: bool) -> Da
 
         return F.transform("chunks", with_content)
 
-    texts = with_facts(docs.select("doc_id", "text"), document_key(), suspects.select(F.col("doc").alias("key"), "*"))
-    quoted = texts.where(F.isnotnull("chunks")).select("doc", F.inline(let(F.split("text", _LINE_BREAK), quote)))
+    # If the caller needs only ids and texts too, Spark serves this join and the last one from the same shuffle.
+    texts = with_facts(docs.select("doc_id", "text"), document_key(), suspects).where(F.isnotnull("chunks"))
+    quoted = texts.select(document_key().alias("doc"), F.inline(let(F.split("text", _LINE_BREAK), quote)))
     place = F.struct("doc", "chunk")
     groups = quoted.groupBy(F.xxhash64("content"), "content").agg(
         F.min(place).alias("earliest"), F.max(place).alias("latest")
