@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import ColumnOrName
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import Workspace
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
@@ -80,16 +79,3 @@ def with_facts(
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-class Steps(Workspace):
-    """A workspace for jobs whose steps each shuffle about as much as the corpus holds.
-
-    Spark removes a step's shuffle files only once its plan has been garbage collected, which can take half
-    an hour. Asking for a collection after each step keeps the disk in use near that of the largest one.
-    """
-
-    def keep(self, rows: DataFrame) -> DataFrame:
-        table = super().keep(rows)
-        rows.sparkSession._jvm.System.gc()
-        return table

@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import Steps, document_key, shuffle_partitions, spare_name
+from tillhouse.llm.corpus import document_key, shuffle_partitions, spare_name
+from tillhouse.llm.steps import Steps
 from tillhouse.llm.trie import Sets, similar_sets
 from tillhouse.llm.words import ASCII_LOWER, gram_hashes, split_words, structs, text_udf
 from tillhouse.operators.components import smallest_connected
@@ -78,7 +79,7 @@ def _classify(docs: DataFrame, threshold: float, shingle_words: int, block_token
             sets = steps.keep(_distinct_sets_with_company(members, profiles, ratio))
         with Steps(spark) as counting:
             shingled = counting.keep(_shingle(texts, sets, shingle_words))
-            ordered = steps.keep(_order_by_rarity(shingled, ratio))
+            ordered = steps.keep(_order_by_rarity(shingled, ratio, counting))
         visits = steps.keep(_visit_homes(ordered, ratio, steps))
         links = steps.keep(_join_tiles(_tile(ordered, visits, block_tokens), ratio))
         classes = lookup(members, _components(sets, links), "digest").select(
@@ -137,12 +138,12 @@ def _distinct_sets_with_company(members: DataFrame, profiles: DataFrame, ratio:
 
 def _shingle(texts: DataFrame, sets: DataFrame, shingle_words: int) -> DataFrame:
     firsts = sets.select(F.col("first.doc").alias("doc"), "set_no", "copies")
-    chosen = lookup(texts.drop("doc_id"), firsts, "doc", "inner").dropDuplicates(["set_no"])
+    chosen = lookup(texts.drop("doc_id"), firsts.hint("merge"), "doc", "inner").dropDuplicates(["set_no"])
     tokens = text_udf(lambda texts: _as_lists(_shingle_sets(texts, shingle_words)), "array<bigint>")("text")
     return chosen.select("set_no", "copies", tokens.alias("tokens")).withColumn("size", F.size("tokens"))
 
 
-def _order_by_rarity(shingled: DataFrame, ratio: Fraction) -> DataFrame:
+def _order_by_rarity(shingled: DataFrame, ratio: Fraction, steps: Steps) -> DataFrame:
     """Each set as its shared ``tokens`` in the global order, if it has enough of them to be like another."""
     held = shingled.select("set_no", F.explode("tokens").alias("token"))
     counts = held.groupBy("token").count().where("count > 1")
@@ -150,7 +151,7 @@ def _order_by_rarity(shingled: DataFrame, ratio: Fraction) -> DataFrame:
     rarity = (F.least(F.floor(F.log2("count")), F.lit(levels - 1)) - levels // 2).cast("tinyint")
     token = F.shiftleft(F.col("rarity").cast("bigint"), _HASH_BITS).bitwiseOR(F.col("token"))
     return (
-        lookup(held, counts.select("token", rarity.alias("rarity")), "token", "inner")
+        held.join(steps.keep(counts.select("token", rarity.alias("rarity"))), "token")
         .groupBy("set_no")
         .agg(F.sort_array(F.collect_list(token)).alias("tokens"), F.count("*").alias("n_tokens"))
         .join(shingled.drop("tokens"), "set_no")

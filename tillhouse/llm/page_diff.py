@@ -19,9 +19,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.alignment import common_subsequence
 from tillhouse.llm.arrays import let
-from tillhouse.llm.corpus import Steps, spare_name, with_facts
+from tillhouse.llm.corpus import spare_name, with_facts
 from tillhouse.llm.neighbours import with_previous
 from tillhouse.llm.page_lines import FURNITURE, UNMARKED, text_lines
+from tillhouse.llm.steps import Steps
 from tillhouse.llm.urls import host_of, path_of
 from tillhouse.llm.words import structs, text_udf
 from tillhouse.sources.scratch import materialize

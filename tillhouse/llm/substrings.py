@@ -22,7 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import let
-from tillhouse.llm.corpus import Steps, document_key, with_facts, words_of
+from tillhouse.llm.corpus import document_key, with_facts, words_of
+from tillhouse.llm.steps import Steps
 from tillhouse.llm.words import Words, gram_hashes, lists_by_row, split_words, structs, text_udf
 from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize

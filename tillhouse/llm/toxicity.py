@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.corpus import Steps, with_fields
+from tillhouse.llm.corpus import with_fields
 from tillhouse.llm.ordinal import SparseRows, exceedance, fit_ordinal
+from tillhouse.llm.steps import Steps
 from tillhouse.llm.words import Words, lists_by_row, plain_words, structs, text_udf
 
 STEM_BYTES = 5
