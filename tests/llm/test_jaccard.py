@@ -23,7 +23,7 @@ from tillhouse.llm.jaccard import drop_near_duplicates, similarity_classes
 
 def by_comparing_all_pairs(texts: list[str], threshold: Fraction, width: int) -> list[tuple]:
     sequences = [words_in(content.encode().lower().decode()) for content in texts]
-    sets = [{tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, 1))} - {()} for words in sequences]
+    sets = [{tuple(own[at : at + width]) for at in range(max(len(own) - width + 1, 1))} - {()} for own in sequences]
     components, links = list(range(len(texts))), [0] * len(texts)
     for one, two in itertools.combinations(range(len(texts)), 2):
         if sets[one] and len(sets[one] & sets[two]) >= threshold * len(sets[one] | sets[two]):
@@ -34,7 +34,8 @@ def by_comparing_all_pairs(texts: list[str], threshold: Fraction, width: int) ->
 
 
 def test_sets_with_a_common_beginning_share_a_branch():
-    root = trie.build_trie(trie.Sets([np.array(path) for path in ([1, 2, 5], [1, 2], [1, 2, 3, 4])], np.array([9, 2, 4])))
+    paths = [np.array(path) for path in ([1, 2, 5], [1, 2], [1, 2, 3, 4])]
+    root = trie.build_trie(trie.Sets(paths, np.array([9, 2, 4])))
     assert (list(root.edge), root.ending, root.most_left, root.smallest) == ([1, 2], [1], 2, 2)
     assert sorted((list(child.edge), child.ending) for child in root.children) == [([3, 4], [2]), ([5], [0])]
 
@@ -75,8 +76,8 @@ def test_odd_rows(spark):
     rows = [(1, None), (2, None), (3, " "), (4, "twice"), (4, "twice"), (None, "twice"), (None, "no id"), (4, "other")]
     rows += [(6, long_text), (5, f"{long_text} more"), (7, eight), (8, f"{eight} nine"), (9, f"{eight} ten eleven")]
     docs = with_clashing_columns(table(spark, "documents", rows), "component_id")
-    classes = [(1, 0, 1, 0), (2, 0, 2, 0), (3, 0, 3, 0), (4, 1, 4, 1), (None, 1, 4, 1), (None, 1, None, 0), (4, 1, 4, 0)]
-    classes += [(6, 199_996, 5, 1), (5, 199_997, 5, 1), (7, 4, 7, 1), (8, 5, 7, 1), (9, 6, 9, 0)]
+    classes = [(1, 0, 1, 0), (2, 0, 2, 0), (3, 0, 3, 0), (4, 1, 4, 1), (None, 1, 4, 1), (None, 1, None, 0)]
+    classes += [(4, 1, 4, 0), (6, 199_996, 5, 1), (5, 199_997, 5, 1), (7, 4, 7, 1), (8, 5, 7, 1), (9, 6, 9, 0)]
     assert_same_rows(similarity_classes(docs), classes)
     kept = drop_near_duplicates(docs).collect()
     assert_same_rows([row[:1] for row in kept], [(doc_id,) for doc_id in (1, 2, 3, 4, 4, None, 5, 7, 9)])

@@ -74,9 +74,9 @@ def test_odd_rows(spark):
     lines = [f"line {number}" for number in range(30_000)]
     rows = [(1, "http://a.test/", None), (1, "http://a.test/", None), (2, "http://a.test/", ""), (None, None, "<p>a")]
     rows += [(3, "nowhere", "<p>a<p>b"), (4, "http://a.test/long", plain_page("x", *lines))]
-    rows += [(5, "http://a.test/short", plain_page("x", "a line of its own"))]
+    rows += [(5, "http://a.test/short", plain_page("x", "its own line"))]
     found = extract_main_text(with_clashing_columns(table(spark, "pages", rows), "text")).collect()
-    expected = [(1, ""), (1, ""), (2, ""), (None, "a"), (3, "a\n\nb"), (4, "\n\n".join(lines)), (5, "a line of its own")]
+    expected = [(1, ""), (1, ""), (2, ""), (None, "a"), (3, "a\n\nb"), (4, "\n\n".join(lines)), (5, "its own line")]
     assert_same_rows([(row.page_id, row.text) for row in found], expected)
     assert kept_clashing_columns(found)
     assert extract_main_text(table(spark, "pages", [])).count() == 0

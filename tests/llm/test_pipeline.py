@@ -22,7 +22,7 @@ def corpus_dir(tmp_path) -> str:
 
 
 def test_each_stage_removes_its_own_case_and_keeps_odd_rows(spark, corpus_dir):
-    clean = {1: STORY, 2: LISTING, 3: None, 4: "", 5: f"a line of its own\n{LISTING}", 6: text(6, 50_000), None: "no id"}
+    clean = {1: STORY, 2: LISTING, 3: None, 4: "", 5: f"its own line\n{LISTING}", 6: text(6, 50_000), None: "no id"}
     cases = {
         "toxicity": (11, "you fogwit"),
         "line_dedup": (12, LISTING),

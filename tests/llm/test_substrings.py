@@ -28,7 +28,7 @@ def by_remembering_every_window(texts: list[str], length: int) -> list[tuple]:
             if window in seen:
                 removed[start : start + length] = [True] * length
             seen.add(window)
-        runs = (list(run) for is_removed, run in itertools.groupby(range(len(words)), removed.__getitem__) if is_removed)
+        runs = (list(run) for goes, run in itertools.groupby(range(len(words)), removed.__getitem__) if goes)
         kept = [word for word, is_removed in zip(words, removed, strict=True) if not is_removed]
         results.append((kept, len(words), sum(removed), [(run[0], run[-1] + 1) for run in runs]))
     return results

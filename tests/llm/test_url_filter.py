@@ -24,8 +24,8 @@ def test_links_are_resolved_and_those_in_comments_and_scripts_ignored(spark):
 
 
 def test_a_block_reaches_all_aliases_but_the_allowed_ones(spark):
-    hops = [(f"http://hop.test/{n}", f"http://hop.test/{n + 1}") for n in range(6)]
-    hops += [("http://hop.test/6", "http://BAD.test/uncrawled"), ("http://hop.test/6", "http://hop.test/0"), (None, "x")]
+    hops = [(f"http://hop.test/{n}", f"http://hop.test/{n + 1}") for n in range(6)] + [(None, "x")]
+    hops += [("http://hop.test/6", "http://BAD.test/uncrawled"), ("http://hop.test/6", "http://hop.test/0")]
     pages = [
         (1, "https://hop.test:443/0?utm_source=mail#top", None),
         (2, "http://mirror.test/", canonical("//hop.test/3")),

@@ -44,7 +44,8 @@ def test_twelve_shared_words_are_always_found_and_located(spark):
 def test_odd_rows(spark):
     rows = [(1, None), (2, " \n"), (None, "two words"), (None, "two words"), (3, "la " * 20), (4, text(1, 100_000))]
     docs = with_fingerprints(with_clashing_columns(table(spark, "documents", rows), "fingerprint"))
-    found = docs.withColumns({"self": likeness("fingerprint", "fingerprint"), "shown": as_text("fingerprint")}).collect()
+    views = {"self": likeness("fingerprint", "fingerprint"), "shown": as_text("fingerprint")}
+    found = docs.withColumns(views).collect()
     nothing, blank, short, repeated, chant, long = found
     assert nothing.fingerprint == blank.fingerprint == [] and nothing.shown == ""
     assert short.shown == repeated.shown == f"{short.fingerprint[0].hash % 2**64:X}@0"

@@ -8,8 +8,7 @@ WITH RECURSIVE texts AS (
     SELECT doc_id, {_WORDS.format(_ASCII_LOWER.format("text"))} AS words FROM documents
 ), shingles AS (
     SELECT DISTINCT doc_id,
-           unnest([array_to_string(words[at_word:at_word + 4], ' ') FOR at_word IN range(1, greatest(len(words) - 3, 2))])
-               AS shingle
+           unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS shingle
     FROM texts WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id

@@ -64,8 +64,7 @@ def train_toxicity_model(
         grades = np.array(sorted(by_grade) or [0], np.int32)
         if len(grades) < 2:
             return ToxicityModel(pd.Index([], dtype=np.int64), np.zeros(1), np.zeros(0), grades)
-        mean_grade = np.average(list(by_grade), weights=list(by_grade.values()))
-        vocabulary = _telling_terms(examples, float(mean_grade), vocabulary_size)
+        vocabulary = _telling_terms(examples, by_grade, vocabulary_size)
         features, given = _fetch_features(examples, vocabulary)
     weights, thresholds = fit_ordinal(features, np.searchsorted(grades, given), lasso)
     used = weights[:-1] != 0
@@ -91,10 +90,16 @@ def _verdict(model: ToxicityModel) -> Column:
     return text_udf(partial(_grade_texts, model=model), "severity double, grade int, toxic_probability double")("text")
 
 
-def _telling_terms(examples: DataFrame, mean_grade: float, count: int) -> pd.Index:
-    """The terms whose examples exceed the mean grade by the most standard errors."""
+def _telling_terms(examples: DataFrame, by_grade: dict[int, int], count: int) -> pd.Index:
+    """The terms whose examples reach some grade more often than all do, by the most standard errors."""
+
+    def excess_from(grade: int) -> Column:
+        share = sum(n for other, n in by_grade.items() if other >= grade) / sum(by_grade.values())
+        expected = F.count("*") * share
+        return (F.count_if(F.col("grade") >= grade) - expected) / F.sqrt(expected * (1 - share))
+
     terms = examples.select("grade", F.explode(text_udf(_distinct_terms, "array<bigint>")("text")).alias("term"))
-    excess = (F.sum("grade") - F.count("*") * mean_grade) / F.sqrt(F.count("*"))
+    excess = F.array_max(F.array(*map(excess_from, sorted(by_grade)[1:])))
     ranked = terms.groupBy("term").agg(excess.alias("excess"), F.count("*").alias("n")).where("excess > 0 AND n > 1")
     return pd.Index(ranked.orderBy(F.desc("excess"), "term").limit(count).toArrow()["term"].to_numpy())
 
