@@ -59,7 +59,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, anchor_words:
             hashes = text_udf(partial(_anchor_hashes, lengths=lengths), "array<bigint>")("text")
             wanted = steps.keep(_recurring_anchors(seeding.keep(texts.select("doc.id", hashes.alias("anchors")))))
         with Steps(spark) as extending:
-            matches = steps.keep(_extend(extending.keep(_seeds(texts, wanted, lengths)), lengths))
+            seeds = extending.keep(_seeds(texts, wanted, lengths))
+            matches = steps.keep(_extend(seeds, extending.keep(_first_occurrences(seeds)), lengths))
         spans = matches.where(F.col("stop") - F.col("start") >= min_words).select("doc", "start", "stop")
         spans = spans.union(_repeats_among_unmatched(matches, lengths))
         found = materialize(spans.groupBy("doc").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
@@ -81,10 +82,13 @@ def _seeds(texts: DataFrame, wanted: DataFrame, lengths: _Lengths) -> DataFrame:
     return lookup(texts.withColumn("id", F.col("doc.id")), wanted, "id", "inner").select("doc", F.inline(seeds))
 
 
-def _extend(seeds: DataFrame, lengths: _Lengths) -> DataFrame:
+def _first_occurrences(seeds: DataFrame) -> DataFrame:
+    first = F.min(F.struct(F.struct("doc", "position").alias("place"), "before", "after"))
+    return seeds.where("may_be_first").groupBy("anchor").agg(first.alias("first"))
+
+
+def _extend(seeds: DataFrame, firsts: DataFrame, lengths: _Lengths) -> DataFrame:
     """For each later occurrence, how far it matches the first, and its windows that reach beyond that."""
-    first = F.min(F.struct(F.struct("doc", "position").alias("place"), "before", "after")).alias("first")
-    firsts = seeds.where("may_be_first").groupBy("anchor").agg(first)
 
     def matching_words(side: str) -> Column:
         outwards = F.reverse if side == "before" else lambda words: words
@@ -106,7 +110,7 @@ def _extend(seeds: DataFrame, lengths: _Lengths) -> DataFrame:
 
     unmatched = let(F.concat(words_of("before"), words_of("after")), unmatched_windows)
     return (
-        lookup(seeds.drop("may_be_first"), firsts, "anchor", "inner")
+        seeds.join(firsts, "anchor")
         .where(F.struct("doc", "position") != F.col("first.place"))
         .withColumns({"left": matching_words("before"), "right": matching_words("after")})
         .select(
