@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, order_row, raw_row, run_sql, write_tables
-from tillhouse.models.lines import DELIVERED_AT, PURCHASED_AT, order_date
+from tillhouse.models.lines import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, order_date
 from tillhouse.models.staging import ORDER_STAGING
 from tillhouse.predict.customers import predict_churn, predict_value
 from tillhouse.predict.delivery import predict_late_delivery
@@ -60,6 +60,25 @@ def test_value_model_ranks_better_than_past_revenue(spark, shop_dir):
     assert 0.5 < rows.predicted_dollars.sum() / rows.actual_dollars.sum() < 2
 
 
+def test_ninety_days_of_history_are_enough(spark, data_root):
+    lines = read_models(spark, str(data_root / "sf0.1"))["stg_orders"].where(order_date() >= CUTOFF - timedelta(90))
+    churn, value = predict_churn(lines, CUTOFF).toPandas(), predict_value(lines, CUTOFF).toPandas()
+    by_recency = area_under_roc(churn.days_since_last_order, churn.churned)
+    assert area_under_roc(churn.churn_probability, churn.churned) > by_recency
+    assert churn.churn_probability.mean() == pytest.approx(churn.churned.mean(), abs=0.1)
+    agreement = value[["past_dollars", "predicted_dollars"]].rank().corrwith(value.actual_dollars.rank())
+    assert agreement.predicted_dollars > agreement.past_dollars
+    assert 0.5 < value.predicted_dollars.sum() / value.actual_dollars.sum() < 2
+
+
+def test_long_lead_times_are_told_apart(spark, data_root):
+    models = read_models(spark, str(data_root / "sf0.01"))
+    later = {name: F.col(name) + F.expr("interval 60 days") for name in (PROMISED_AT, DELIVERED_AT)}
+    lines = models["stg_orders"].dropna(subset=DELIVERED_AT).withColumns(later)
+    rows = predict_late_delivery(lines, models["stg_customers"], models["stg_products"], CUTOFF).toPandas()
+    assert area_under_roc(rows.late_probability, rows.is_late) > area_under_roc(-rows.promised_days, rows.is_late)
+
+
 def test_a_mistyped_price_does_not_inflate_the_predicted_total(spark, data_root):
     lines = read_models(spark, str(data_root / "sf0.01"))["stg_orders"]
     mistyped = ORDER_STAGING.stage(frame(spark, "raw_orders", order_row(price_cents=2 * 10**10)))

@@ -1,11 +1,13 @@
 """What customers will do in the days after a cutoff.
 
-Both models are trained by stepping one horizon back: customers are described as they were then and
-labelled with what they did up to the cutoff. Purchases from the cutoff on only fill the columns that
-show the true outcome.
+The first guess is that each customer goes on ordering at their own rate. Both models learn to correct it by
+stepping back in time: customers are described as they were then and labelled with what they did up to the
+cutoff. The step is one horizon, but never past half of the purchases, so a short history has examples too.
+Purchases from the cutoff on only fill the columns that show the true outcome.
 """
 
-from datetime import date, timedelta
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,47 +15,51 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import dollars, sum_or_zero
 from tillhouse.models.lines import order_date, purchases, revenue_lines
 from tillhouse.predict.learning import predict_count, predict_probability
-from tillhouse.settings import INACTIVE_DAYS
-from tillhouse.sources.scratch import materialize
+from tillhouse.settings import INACTIVE_DAYS, REVENUE_STATUSES
+from tillhouse.sources.scratch import Workspace, materialize
 
+HORIZON_DAYS = 90
 # Order days are counted with weights that halve over these spans, to tell a habit from a lapsed one.
 HALF_LIVES = (30, 120)
-# A customer's spend per order day starts from the shop's average, weighted as this many order days.
+# A customer's spend per order day starts from the shop's typical one, weighted as this many order days.
 PRIOR_ORDER_DAYS = 20
-# A price counts towards future spend with at most this multiple of the typical one, as it may be a typing error.
-LARGEST_PRICE_FACTOR = 100
 
 
-def predict_churn(lines: DataFrame, cutoff: date, horizon_days: int = INACTIVE_DAYS) -> DataFrame:
+def predict_churn(
+    lines: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS, inactive_days: int = INACTIVE_DAYS
+) -> DataFrame:
     """For every customer active at the cutoff, the probability of no order within the horizon."""
-    snapshots = _snapshots(lines, cutoff, horizon_days).where(F.col("idle_days") <= horizon_days)
-    churned = F.col("coming_days") == 0
-    examples = snapshots.where("is_example").withColumn("label", churned)
-    scored = predict_probability(examples, snapshots.where("not is_example"), _habits(), "churn_probability")
-    return scored.select(
-        "customer_id", F.col("idle_days").alias("days_since_last_order"), churned.alias("churned"), "churn_probability"
+    snapshots = _snapshots(lines, cutoff, horizon_days).where(F.col("idle_days") <= inactive_days)
+    snapshots = snapshots.withColumns({"label": F.col("coming_days") == 0, "offset": -F.log("days_at_own_rate")})
+    examples, customers = snapshots.where("is_example"), snapshots.where("not is_example")
+    return predict_probability(examples, customers, _habits(), "churn_probability").selectExpr(
+        "customer_id", "idle_days AS days_since_last_order", "label AS churned", "churn_probability"
     )
 
 
-def predict_value(lines: DataFrame, cutoff: date, horizon_days: int = INACTIVE_DAYS) -> DataFrame:
+def predict_value(
+    lines: DataFrame, cutoff: date, horizon_days: int = HORIZON_DAYS, statuses: Sequence[str] = REVENUE_STATUSES
+) -> DataFrame:
     """Every past buyer's expected revenue within the horizon: order days times spend per order day.
 
-    Order days can't exceed the horizon, so an account that dwarfs all others doesn't bend the fit.
+    Order days can't exceed the horizon, so an account that dwarfs all others doesn't bend the fit. Spend is
+    averaged in logarithms, so neither does a mistyped price.
     """
-    sales = revenue_lines(lines)
-    past_prices = purchases(sales).where((order_date() < cutoff) & (F.col("price_cents") > 0))
-    typical_price = past_prices.agg(F.ceil(F.exp(F.avg(F.log("price_cents"))))).scalar()
-    snapshots = _snapshots(sales, cutoff, horizon_days, largest_price=LARGEST_PRICE_FACTOR * typical_price)
+    snapshots = _snapshots(revenue_lines(lines, statuses), cutoff, horizon_days)
+    snapshots = snapshots.withColumns({"label": F.col("coming_days"), "offset": F.log("days_at_own_rate")})
     examples, customers = snapshots.where("is_example"), snapshots.where("not is_example")
-    spent = F.col("ordinary_cents")
-    typical_spend = customers.agg(F.avg(spent / F.col("order_days"))).first()[0] or 0.0
-    spend = (spent + PRIOR_ORDER_DAYS * typical_spend) / (F.col("order_days") + PRIOR_ORDER_DAYS)
-    scored = predict_count(examples.withColumnRenamed("coming_days", "label"), customers, _habits(), "expected_days")
-    return scored.select(
+
+    moments = (F.try_divide(F.sum(name), F.sum("paid_days")) for name in ("log_spend", "squared_log_spend"))
+    mean, mean_square = (F.lit(value).cast("double") for value in customers.agg(*moments).first())
+    own_mean = (F.col("log_spend") + PRIOR_ORDER_DAYS * mean) / (F.col("paid_days") + PRIOR_ORDER_DAYS)
+    # A mean exceeds the geometric one by about half the variance of the logarithms.
+    spend = F.coalesce(F.exp(own_mean) * (1 + (mean_square - mean * mean) / 2), F.lit(0.0))
+    order_days = -horizon_days * F.expm1(-F.col("expected") / horizon_days)
+    return predict_count(examples, customers, _habits(), "expected").select(
         "customer_id",
         dollars("past_cents").alias("past_dollars"),
         dollars("coming_cents").alias("actual_dollars"),
-        dollars(F.least("expected_days", F.lit(horizon_days)) * spend).alias("predicted_dollars"),
+        dollars(order_days * spend).alias("predicted_dollars"),
     )
 
 
@@ -62,31 +68,29 @@ def _habits() -> list[Column]:
     return [F.log1p(name) for name in measures]
 
 
-def _snapshots(lines: DataFrame, cutoff: date, horizon_days: int, largest_price: Column | None = None) -> DataFrame:
-    """Each customer's past and coming purchases, seen from the cutoff and, as an example, from a horizon before.
-
-    ``ordinary_cents`` is the past spend without credits, and with no price above ``largest_price``.
-    """
-    ordinary = sum_or_zero(F.least("price_cents", F.lit(largest_price)), F.col("price_cents") > 0)
-    days = (
-        purchases(lines)
-        .groupBy("customer_id", order_date())
-        .agg(sum_or_zero("price_cents").alias("cents"), ordinary.alias("ordinary_cents"))
-    )
-    viewpoint = F.when(F.col("is_example"), cutoff - timedelta(horizon_days)).otherwise(cutoff)
-    aged = days.withColumn("is_example", F.explode(F.lit([True, False]))).withColumn(
-        "age", F.datediff(viewpoint, "order_date")
-    )
-    age = F.col("age")
-    past, coming = age > 0, age.between(1 - horizon_days, 0)
-    snapshots = aged.groupBy("customer_id", "is_example").agg(
-        F.min(F.when(past, age)).alias("idle_days"),
-        F.max(F.when(past, age)).alias("known_days"),
-        F.count_if(past).alias("order_days"),
-        *(sum_or_zero(F.pow(0.5, age / half_life), past).alias(f"pace_{half_life}") for half_life in HALF_LIVES),
-        sum_or_zero("cents", past).alias("past_cents"),
-        sum_or_zero("ordinary_cents", past).alias("ordinary_cents"),
-        F.count_if(coming).alias("coming_days"),
-        sum_or_zero("cents", coming).alias("coming_cents"),
-    )
-    return materialize(snapshots.where(F.col("order_days") > 0))
+def _snapshots(lines: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
+    """Each customer's past and coming purchases, seen from the cutoff and, as an example, from a step before."""
+    age, log_spend = F.col("age"), F.log(F.when(F.col("cents") > 0, F.col("cents")))
+    by_day = purchases(lines).groupBy("customer_id", F.datediff(F.lit(cutoff), order_date()).alias("age"))
+    with Workspace(lines.sparkSession) as workspace:
+        days = workspace.keep(by_day.agg(sum_or_zero("price_cents").alias("cents")))
+        step = min(int(days.where(age > 0).agg(F.median(age)).first()[0] or 1), horizon_days)
+        viewed = days.withColumn("is_example", F.explode(F.lit([True, False])))
+        viewed = viewed.withColumn("age", F.when(F.col("is_example"), age - step).otherwise(age))
+        span = F.when(F.col("is_example"), step).otherwise(horizon_days)
+        past, coming = age > 0, age.between(1 - span, 0)
+        snapshots = viewed.groupBy("customer_id", "is_example").agg(
+            F.min(F.when(past, age)).alias("idle_days"),
+            F.max(F.when(past, age)).alias("known_days"),
+            F.count_if(past).alias("order_days"),
+            *(sum_or_zero(F.pow(0.5, age / half_life), past).alias(f"pace_{half_life}") for half_life in HALF_LIVES),
+            sum_or_zero("cents", past).alias("past_cents"),
+            F.count(F.when(past, log_spend)).alias("paid_days"),
+            sum_or_zero(log_spend, past).alias("log_spend"),
+            sum_or_zero(log_spend * log_spend, past).alias("squared_log_spend"),
+            F.count_if(coming).alias("coming_days"),
+            sum_or_zero("cents", coming).alias("coming_cents"),
+        )
+        # A horizon without orders is added to each customer's time, or one order yesterday would be one a day.
+        own_rate = F.col("order_days") / (F.col("known_days") + horizon_days)
+        return materialize(snapshots.where(F.col("order_days") > 0).withColumn("days_at_own_rate", own_rate * span))

@@ -18,8 +18,6 @@ TRACK_RECORDS = ("seller_id", "customer_state", "product_category_name")
 # A track record starts from "no longer than usual", weighted as this many deliveries.
 PRIOR_DELIVERIES = 20
 FOLDS = 5
-# Durations are clipped to this many days, so that a mistyped date can't dominate an average.
-LONGEST_DAYS = 60
 
 
 def predict_late_delivery(lines: DataFrame, customers: DataFrame, products: DataFrame, cutoff: date) -> DataFrame:
@@ -29,13 +27,13 @@ def predict_late_delivery(lines: DataFrame, customers: DataFrame, products: Data
     """
     rows = materialize(_deliveries(lines, customers, products, cutoff))
     history = rows.where("is_example")
-    usual_days = history.agg(F.avg("days_taken")).first()[0] or 0.0
+    usual_time = history.agg(F.avg("time_taken")).first()[0] or 0.0
     for column in TRACK_RECORDS:
-        rows = _with_track_record(rows, history, column, usual_days)
-    rows = materialize(rows)
+        rows = _with_track_record(rows, history, column, usual_time)
+    rows = materialize(rows).withColumn("offset", F.lit(0.0))
 
     sizes = [F.log1p(F.greatest(name, F.lit(0))) for name in ("freight_value_cents", "product_weight_g")]
-    features = [F.col("days_allowed"), *(F.col(f"{column}_delay") for column in TRACK_RECORDS), *sizes]
+    features = [F.col("time_allowed"), *(F.col(f"{column}_delay") for column in TRACK_RECORDS), *sizes]
     examples = rows.where("is_example").withColumnRenamed("is_late", "label")
     scored = predict_probability(examples, rows.where("not is_example"), features, "late_probability")
     return scored.select(*ORDERS.key, "promised_days", "is_late", "late_probability")
@@ -47,26 +45,24 @@ def _deliveries(lines: DataFrame, customers: DataFrame, products: DataFrame, cut
     rows = promised.where(~bought_before | (day_of(DELIVERED_AT) < cutoff))
     rows = lookup(rows, customers.select("customer_id", "customer_state"), "customer_id")
     rows = lookup(rows, products.select("product_id", "product_category_name", "product_weight_g"), "product_id")
-    durations = {"days_allowed": PROMISED_AT, "days_taken": DELIVERED_AT}
+    # On this scale, which is logarithmic for all but short spans, a mistyped date can't dominate an average.
+    durations = {"time_allowed": PROMISED_AT, "time_taken": DELIVERED_AT}
     return rows.select(
         *ORDERS.key,
         *TRACK_RECORDS,
         "freight_value_cents",
         "product_weight_g",
         days_between(PURCHASED_AT, PROMISED_AT).alias("promised_days"),
-        *(
-            F.least(F.greatest(hours_between(PURCHASED_AT, end) / 24, F.lit(0)), F.lit(LONGEST_DAYS)).alias(name)
-            for name, end in durations.items()
-        ),
+        *(F.asinh(hours_between(PURCHASED_AT, end) / 24).alias(name) for name, end in durations.items()),
         (F.col(DELIVERED_AT) > F.col(PROMISED_AT)).alias("is_late"),
         bought_before.alias("is_example"),
         F.when(bought_before, F.pmod(F.xxhash64("order_id"), FOLDS).cast("int")).alias("fold"),
     )
 
 
-def _with_track_record(rows: DataFrame, history: DataFrame, column: str, usual_days: float) -> DataFrame:
+def _with_track_record(rows: DataFrame, history: DataFrame, column: str, usual_time: float) -> DataFrame:
     """Add ``<column>_delay``. An example's own fold is left out of it, or it would give its label away."""
-    delay = F.col("days_taken") - usual_days
+    delay = F.col("time_taken") - usual_time
     others = [F.col("fold") != fold for fold in range(FOLDS + 1)]
     delays = F.array(*(sum_or_zero(delay, used) / (F.count_if(used) + PRIOR_DELIVERIES) for used in others))
     records = history.groupBy(column).agg(delays.alias("delays"))

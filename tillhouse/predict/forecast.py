@@ -1,5 +1,6 @@
 """Forecast daily revenue per product category."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -7,13 +8,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.money import dollars, sum_or_zero
 from tillhouse.models.lines import revenue_lines
+from tillhouse.settings import REVENUE_STATUSES
 from tillhouse.sources.scratch import materialize
 
 CATEGORY = "product_category_name"
 
 
 def forecast_category_revenue(
-    line_mart: DataFrame, cutoff: date, horizon_days: int = 28, level_days: int = 84
+    line_mart: DataFrame,
+    cutoff: date,
+    horizon_days: int = 28,
+    level_days: int = 84,
+    statuses: Sequence[str] = REVENUE_STATUSES,
 ) -> DataFrame:
     """Forecast the days from ``cutoff`` on for every category sold before it, beside the actual revenue.
 
@@ -23,7 +29,7 @@ def forecast_category_revenue(
     error and ignores a freak sale.
     """
     days = materialize(
-        revenue_lines(line_mart)
+        revenue_lines(line_mart, statuses)
         .where(F.col("order_date") < cutoff + timedelta(horizon_days))
         .groupBy(CATEGORY, F.col("order_date").alias("day"))
         .agg(F.count("*").alias("lines"), sum_or_zero("price_cents").alias("cents"))

@@ -1,6 +1,9 @@
-"""Fit an MLlib model on some rows and score others, with a sensible answer when there is nothing to learn.
+"""Fit an MLlib regression on some rows and score others, in the same way for any number of examples.
 
-Both regressions are fitted by reweighted least squares. With a handful of features, that takes about
+A model learns a correction to a first guess, its ``offset``. A few imagined examples that agree with that
+guess join the real ones. Without real ones the guess stands, and their weight fades as real ones come in.
+
+The regressions are fitted by reweighted least squares. With a handful of features, that takes about
 six passes over the examples, where a gradient method takes dozens.
 """
 
@@ -11,10 +14,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A little shrinkage keeps the fit stable when features are collinear or constant.
-REGULARIZATION = 0.001
-# With fewer examples than this, their average is a better guess than a model.
-MIN_EXAMPLES = 30
+# The label that each family expects where the offset is zero and nothing is to be corrected.
+_NEUTRAL_LABELS = {"binomial": 0.5, "poisson": 1.0}
 
 
 def with_features(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
@@ -23,22 +24,29 @@ def with_features(rows: DataFrame, features: Sequence[Column]) -> DataFrame:
 
 
 def predict_probability(examples: DataFrame, rows: DataFrame, features: Sequence[Column], name: str) -> DataFrame:
-    """Add to ``rows`` the probability that the examples' boolean ``label`` would be true, by logistic regression."""
-    total, positives = examples.agg(F.count("*"), F.count_if("label")).first()
-    if total < MIN_EXAMPLES or positives in (0, total):
-        return rows.withColumn(name, F.lit((positives + 1) / (total + 2)))
+    """Add to ``rows`` the probability of a true ``label``, by logistic regression. ``offset`` guesses its log odds."""
     return _regress("binomial", examples, rows, features, name)
 
 
 def predict_count(examples: DataFrame, rows: DataFrame, features: Sequence[Column], name: str) -> DataFrame:
-    """Add to ``rows`` the expected value of the examples' ``label``, a count, by Poisson regression."""
-    total, mean, spread = examples.agg(F.count("*"), F.avg("label"), F.var_pop("label")).first()
-    if total < MIN_EXAMPLES or not spread:
-        return rows.withColumn(name, F.lit(mean or 0.0))
+    """Add to ``rows`` the expected ``label``, a count, by Poisson regression. ``offset`` guesses its logarithm."""
     return _regress("poisson", examples, rows, features, name)
 
 
 def _regress(family: str, examples: DataFrame, rows: DataFrame, features: Sequence[Column], name: str) -> DataFrame:
-    training = with_features(examples, features).select("features", F.col("label").cast("double"))
-    regression = GeneralizedLinearRegression(family=family, regParam=REGULARIZATION, tol=1e-4, predictionCol=name)
-    return regression.fit(training).transform(with_features(rows, features)).drop("features")
+    real = with_features(examples, features).select("features", F.col("label").cast("double"), "offset")
+    imagined = _around_the_mean(examples, features).select("features", F.lit(_NEUTRAL_LABELS[family]), F.lit(0.0))
+    regression = GeneralizedLinearRegression(family=family, offsetCol="offset", tol=1e-4, predictionCol=name)
+    return regression.fit(real.union(imagined)).transform(with_features(rows, features)).drop("features")
+
+
+def _around_the_mean(examples: DataFrame, features: Sequence[Column]) -> DataFrame:
+    """Two points per feature, which differ from the average example by a standard deviation of that feature."""
+    means, spreads = examples.agg(*(F.array(*map(measure, features)) for measure in (F.avg, F.stddev_pop))).first()
+    points = [
+        [(mean or 0.0) + sign * (spread or 1.0) * (place == varied) for place, mean in enumerate(means)]
+        for varied, spread in enumerate(spreads)
+        for sign in (-1, 1)
+    ]
+    listed = examples.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(points)).alias("point"))
+    return listed.select(array_to_vector("point").alias("features"))
