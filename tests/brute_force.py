@@ -120,6 +120,14 @@ def accepted(lines: Iterable[dict], entity: str) -> list[dict]:
     return [row for row in (load(line) for line in lines if line["entity"] == entity) if row["accepted"]]
 
 
+def cast(line: dict) -> dict:
+    """A line with its uncut typed columns, which are null for the ``misfit_fields``."""
+    fields = [Field(field.name, field.data_type) for field in FIELDS[line["entity"]]]
+    misfits = [field.name for field in fields if fit(line["record"].get(field.name), field) == "refused"]
+    fitting = line["record"] | dict.fromkeys(misfits)
+    return line | {f.name: convert(fitting.get(f.name), f) for f in fields} | {"misfit_fields": ",".join(misfits)}
+
+
 def walk(path: str, value: object) -> Iterator[tuple[str, object]]:
     yield path, value
     if isinstance(value, dict):
@@ -250,6 +258,10 @@ class Expected:
             filled = Counter(name for row in rows for name, value in row["record"].items() if value is not None)
             yield from ((*folder, name, len(rows), count) for name, count in filled.items())
 
+    def land_typed_parquet(self) -> list[tuple]:
+        orders = (cast(row) for row in self.landed if row["entity"] == "orders")
+        return pick(orders, "ingestion_date", *(field.name for field in FIELDS["orders"]), "misfit_fields")
+
     def load_orders_typed(self) -> list[tuple]:
         return self._typed("orders")
 
@@ -359,6 +371,31 @@ class Expected:
         sizes = run_sql(f"{jobs_sql.RAW_SIZES} UNION ALL {jobs_sql.MART_SIZES}", self.data_dir, **raw)
         return [(*size, "partial_failure" if failed or negative else "success") for size in sizes]
 
+    def elt_inferred_marts(self) -> list[tuple]:
+        raw = {f"raw_{entity}": [cast(line) for line in self.objects if line["entity"] == entity] for entity in FIELDS}
+        return run_sql(models_sql.MART_ORDERS, self.data_dir, **raw)
+
+    def elt_rebuild_from_archive(self) -> Iterator[tuple]:
+        raw = {f"raw_{entity}": accepted(self.lines, entity) for entity in FIELDS}
+        for table, rows in raw.items():
+            yield from ((table, day, len(own), None) for (day,), own in grouped(rows, "ingestion_date").items())
+        yield from ((mart, None, *size) for mart, *size in run_sql(jobs_sql.MART_SIZES, self.data_dir, **raw))
+
+    def mart_user_carts(self) -> Iterator[tuple]:
+        def recency(line: dict) -> tuple:
+            stamp = cast(line | {"entity": "orders"})["_ingested_at"]
+            return stamp is not None, stamp, line["file_path"], line["line_number"]
+
+        def latest(entity: str, *ids: str) -> dict[int, dict]:
+            records = (line["record"] for line in sorted(self.objects, key=recency) if line["entity"] == entity)
+            valid = (r | {name: int(Decimal(r[name])) for name in ids} for r in records if not bad_fields(entity, r))
+            return {record["id"]: record for record in valid if all(-(2**63) <= record[name] < 2**63 for name in ids)}
+
+        users, carts = latest("users", "id"), grouped(latest("carts", "id", "userId").values(), "userId")
+        for user_id in users.keys() | {user_id for (user_id,) in carts}:
+            user, totals = users.get(user_id, {}), [Decimal(cart["total"]) for cart in carts[user_id,]]
+            yield user_id, not user, user.get("firstName"), user.get("lastName"), len(totals), float(sum(totals))
+
     def _typed(self, entity: str, *extra: str) -> list[tuple]:
         columns = (field.name for field in FIELDS[entity])
         return pick(accepted(self.lines, entity), "file_path", "line_number", *extra, *columns)

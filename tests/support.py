@@ -18,6 +18,7 @@ from tillhouse.sources.schemas import TABLE_SCHEMAS
 
 ARROW_TYPES = {
     "string": pa.string(),
+    "binary": pa.binary(),
     "smallint": pa.int16(),
     "int": pa.int32(),
     "bigint": pa.int64(),

@@ -61,3 +61,19 @@ def test_a_batch_that_lost_its_first_page_is_completed_and_others_are_left_alone
     ids = {row.response_id for row in fetched.collect()}
     assert len(ids) == 3 and min(ids) > 9
     assert all(batch.is_complete for batch in completeness(pages.union(fetched)).collect())
+
+
+@pytest.mark.parametrize("announces", ["a growing total", "no page size", "only a next page"])
+def test_fetching_goes_on_until_no_more_pages_are_announced(spark, announces):
+    def get(url: str, _headers: dict, _timeout: float) -> Answer:
+        page = int(dict(parse_qsl(urlparse(url).query))["page"])
+        paging = {
+            "a growing total": {"total": 200 if page == 1 else 350, "limit": 100},
+            "no page size": {"total": 350},
+            "only a next page": {"has_next": page < 4},
+        }
+        return Answer(200, json.dumps({"data": list(range(350))[100 * (page - 1) : 100 * page], **paging[announces]}))
+
+    pages = fetch_pages(spark, Api("https://shop.invalid", get=get), ["orders"])
+    assert_same_rows(completeness(pages).select("pages_found", "records_found"), [(4, 350)])
+    assert pages.select("response_id").distinct().count() == 4

@@ -83,6 +83,7 @@ def tillhouse(spark, shop, capsys):
         ("monitor {warehouse} anomalies", 0, "none"),
         ("expired {warehouse} --keep 0", 2, "has to be kept"),
         ("test {warehouse} unique_order_line", 0, "pass"),
+        ("test {warehouse} not_null_mart_products_product_id", 0, "pass"),
         ("test {warehouse}", 1, "FAIL  accepted_status"),
         ("count-rows {warehouse} --as-of 2025-07-01", 0, "mart_orders"),
         ("metric gross_revenue {warehouse} --grain month --by product_category_name", 0, "1234.56"),
@@ -108,6 +109,8 @@ def test_command(tillhouse, command, exit_code, printed):
         ("watch api_pages {data} {warehouse}", "monitor.page_counts", "customers"),
         ("stream {zone} {warehouse} --marts mart_revenue_daily", "live.mart_revenue_daily", "1234.56"),
         ("refresh {warehouse} --history --marts mart_orders", "live.mart_orders", "tea"),
+        ("compact {warehouse} live.mart_orders", "live.mart_orders", "tea"),
+        ("build-carts {zone} {warehouse} --schema carts", "carts.mart_user_carts", "cart_dollars"),
     ],
 )
 def test_command_that_stores_a_table(tillhouse, command, table, printed):
@@ -121,6 +124,22 @@ def test_every_analysis_runs_on_the_stored_marts(tillhouse, name):
     assert code == 0, output
 
 
+def test_analyses_follow_the_settings_of_their_own_marts(tillhouse):
+    tillhouse("build {warehouse} --schema returns --revenue-statuses returned --inactive-days 5 --as-of 2025-07-01")
+    assert "-0.05" in tillhouse("analyze {warehouse} order-value --schema returns")[1]
+    assert "1234.56" in tillhouse("analyze {warehouse} order-value")[1]
+    assert "1234.56" in tillhouse("analyze {warehouse} order-value --schema returns --revenue-statuses shipped")[1]
+    active = "sql {warehouse} 'SELECT is_active FROM int_customer_activity' --as-of 2025-07-01"
+    assert "true" in tillhouse(active)[1] and "false" in tillhouse(f"{active} --schema returns")[1]
+
+
+def test_marts_are_built_from_inferred_tables_which_sql_can_see(tillhouse, tmp_path):
+    code, output = tillhouse(f"run-landed {{zone}} --warehouse {tmp_path}")
+    assert code == 0 and "|orders|price_cents|1|" in output.replace(" ", "")
+    statement = "SELECT (SELECT count(*) FROM raw_inferred_orders) * 100 + count(*) FROM mart_orders"
+    assert "302" in tillhouse(f"sql --warehouse {tmp_path} '{statement}'")[1]
+
+
 def test_a_build_can_expose_its_marts_to_sql(spark, tillhouse):
     assert tillhouse("build {warehouse} --select mart_revenue_daily --schema finance --expose")[0] == 0
     assert_same_rows(spark.sql("SELECT gross_revenue_dollars FROM finance.mart_revenue_daily"), [(1234.56,)])
@@ -145,6 +164,14 @@ def test_extract_fails_only_if_one_of_its_own_entities_did(tillhouse, tmp_path):
     assert [tillhouse(f"{extract} {entities}")[0] for entities in ("orders", "")] == [0, 1]
 
 
+def test_extract_reports_every_batch(spark, tillhouse, tmp_path):
+    write_tables(tmp_path, api_pages=[page_row(number, "orders", [LINE], f"batch{number}") for number in range(150)])
+    extract = f"extract --pages {tmp_path}/api_pages.parquet --zone {tmp_path}/zone"
+    assert tillhouse(extract)[1].count("\tsuccess\t") == 150
+    assert tillhouse(f"{extract} --output {tmp_path}/out")[0] == 0
+    assert spark.read.parquet(f"{tmp_path}/out").count() == 150
+
+
 def test_a_query_can_be_written_out(spark, tillhouse, shop, tmp_path):
     assert tillhouse(f"query extract_summary --data {shop} --output {tmp_path}/out")[0] == 0
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out").select("rows_landed"), [(2,), (1,), (1,), (1,)])

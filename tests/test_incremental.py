@@ -1,3 +1,4 @@
+import re
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -47,14 +48,6 @@ def revenue(warehouse):
     return read_live(warehouse, "mart_revenue_daily").select("order_date", "gross_revenue_dollars")
 
 
-@pytest.fixture
-def large_tables(monkeypatch):
-    """Treat even a tiny table as large enough to be bucketed."""
-    monkeypatch.setattr(keyed, "BYTES_PER_BUCKET", 1)
-    monkeypatch.setattr(keyed, "MAX_BUCKETS", 9)
-
-
-@pytest.mark.usefixtures("large_tables")
 def test_arbitrary_loads_give_the_marts_of_a_full_build(spark, awkward_dir, warehouse):
     raw = read_raw_tables(spark, awkward_dir)
     thirds = [raw.where(F.pmod(F.xxhash64("*"), 3) == third) for third in range(3)]
@@ -128,11 +121,9 @@ def test_a_mart_built_while_another_load_went_in_is_not_published(warehouse):
     assert_same_rows(revenue(warehouse), [(date(2025, 1, 5), 20.0)])
 
 
-@pytest.mark.parametrize(
-    ("limit", "value", "appends_left"), [("MAX_LOG_APPENDS", 9, 4), ("MAX_LOG_APPENDS", 2, 2), ("MIN_FOLD_BYTES", 0, 0)]
-)
-def test_compacting_keeps_updates_and_deletions(spark, warehouse, monkeypatch, limit, value, appends_left):
-    monkeypatch.setattr(keyed, limit, value)
+@pytest.mark.parametrize(("upserts_per_fold", "appends_left"), [(9, 4), (3, 1), (1, 0)])
+def test_folding_keeps_updates_and_deletions(spark, warehouse, configure, upserts_per_fold, appends_left):
+    configure({keyed.UPSERTS_PER_FOLD[0]: str(upserts_per_fold)})
     table = KeyedTable("s.t", ("id",))
 
     def rows(*pairs):
@@ -148,8 +139,7 @@ def test_compacting_keeps_updates_and_deletions(spark, warehouse, monkeypatch, l
     assert (len(release.folders(table.log)) if table.log in release else 0) == appends_left
 
 
-@pytest.mark.usefixtures("large_tables")
-def test_a_large_base_is_not_shuffled_even_if_the_changes_are_too_large_to_broadcast(spark, warehouse, configure):
+def test_the_base_is_not_shuffled_even_if_the_changes_are_too_large_to_broadcast(spark, warehouse, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     table = KeyedTable("s.t", ("id",))
     with warehouse.release("fill") as release:
@@ -164,28 +154,33 @@ def test_a_large_base_is_not_shuffled_even_if_the_changes_are_too_large_to_broad
     assert not spark.catalog.listTables(pattern="tillhouse_*")
 
 
-@pytest.mark.usefixtures("large_tables")
-def test_a_few_keys_are_looked_up_in_their_own_buckets_only(spark, warehouse):
-    table = KeyedTable("s.t", ("id",))
-    with warehouse.release("fill") as release:
-        table.replace(release, spark.range(1000))
-    found = table.find(release, spark.range(7, 8))
-    assert_same_rows(found, [(7,)])
-    assert "SelectedBucketsCount: 1 out of 9" in final_plan(found)
-    assert table.find(release, spark.range(9)).count() == 9
+def test_a_change_of_one_day_reads_whole_rows_only_from_its_month(spark, warehouse):
+    load_orders(warehouse, *(order_row(f"o{n}", order_purchase_timestamp=datetime(2024, n, 5)) for n in range(1, 7)))
+    tables, columns = warehouse.current(), "order_id string, order_item_id short, order_date date"
+    changed = spark.createDataFrame([("o3", 1, date(2024, 3, 5))], columns)
+    for rows in (ORDER_STATES.find(tables, changed), ORDER_STATES.read_days(tables, changed)):
+        assert_same_rows(rows.select("order_id"), [("o3",)])
+        assert re.search(r"PartitionFilters: \[[^\]]*_month#\d+ = 2024-03-01\)\]", final_plan(rows))
 
 
-def test_a_base_gets_buckets_as_it_grows(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(keyed, "BYTES_PER_BUCKET", 50_000)
-    monkeypatch.setattr(keyed, "MIN_FOLD_BYTES", 0)
-    table, buckets = KeyedTable("s.t", ("id",)), []
+def test_a_new_bucket_count_applies_from_the_next_fold(spark, warehouse, configure):
+    table = KeyedTable("s.t", ("id",))
     with warehouse.release("grow") as release:
         table.replace(release, spark.range(10))
-        for size in (20, 50_000, 100_000):
-            table.upsert(release, spark.range(size))
-            buckets.append(release.tables[table.base].layout.buckets)
-    assert buckets[0] == 1 and keyed.MIN_BUCKETS <= buckets[1] < buckets[2]
-    assert table.read(release).count() == 100_000
+        configure({keyed.BUCKETS[0]: "7"})
+        table.upsert(release, spark.range(1000))
+        assert release.tables[table.base].layout.buckets == int(keyed.BUCKETS[1])
+        table.fold(release)
+    assert len(release.read(table.base).inputFiles()) == 7 and table.read(release).count() == 1000
+
+
+def test_the_newest_state_still_wins_after_the_changes_were_compacted(warehouse):
+    for day in range(1, 6):
+        if day == 5:
+            warehouse.compact(ORDER_STATES.table.log)
+            warehouse.compact(ORDER_STATES.table.base)
+        load_orders(warehouse, order_row(seen=f"2025-02-0{day}", price_cents=100 * day))
+    assert_same_rows(ORDER_STATES.staged(warehouse.current()).select("price_cents"), [(500,)])
 
 
 def test_different_keys_with_the_same_hash_stay_apart(spark, warehouse):

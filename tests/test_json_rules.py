@@ -6,13 +6,14 @@ All lines, the damaged ones too, are made up for the tests.
 import json
 import random
 from datetime import date
-from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.brute_force import REQUIRED, bad_fields, load, parse_object
-from tests.support import assert_same_rows, frame
+from tests.brute_force import REQUIRED, bad_fields, load, parse, parse_object
+from tests.support import assert_same_rows, frame, page_row
+from tillhouse.functions.json_numbers import exact_json, wrap_numbers
+from tillhouse.ingest.pages import page_records, parse_responses
 from tillhouse.ingest.typed import type_lines
 from tillhouse.ingest.validation import judge_records
 from tillhouse.sources.schemas import ORDERS
@@ -43,12 +44,6 @@ def random_value(rng: random.Random) -> str:
     return rng.choice([number, number, as_text, json.dumps(random_time(rng))])
 
 
-def as_extracted(number: str) -> Decimal:
-    """The extract holds a number exactly, unless it has an exponent or more than 38 digits."""
-    _, digits, exponent = Decimal(number).as_tuple()
-    return Decimal(float(number) if "e" in number.lower() or max(len(digits), -exponent) > 38 else number)
-
-
 def damaged(rng: random.Random, text: str) -> str:
     at = rng.randrange(len(text) + 1)
     return text[:at] + rng.choice(["", *"{}[],:\"'\\ \t\x00\x0c0-.eE/\ufeff"]) + text[at + rng.randrange(3) :]
@@ -77,14 +72,31 @@ def test_damaged_lines_load_only_if_they_are_still_json(spark):
     assert_loaded_as_in_python(spark, [damaged(rng, SOUND_LINE) for _ in range(CASES)])
 
 
-def test_random_values_are_validated(spark):
+def test_random_values_are_validated_and_passed_on_as_written(spark):
     rng, records = random.Random(2), []
     for entity in rng.choices(list(REQUIRED), k=CASES):
-        members = ", ".join(f'"{name}": {random_value(rng)}' for name, _ in REQUIRED[entity])
+        members = ",".join(f'"{name}":{random_value(rng)}' for name, _ in sorted(REQUIRED[entity]))
         records.append((entity, f"{{{members}}}"))
-    rows = spark.createDataFrame(records, "entity string, sent string").withColumn("record", F.parse_json("sent"))
-    parse = json.JSONDecoder(parse_int=as_extracted, parse_float=as_extracted).decode
+    pages = [page_row(n, entity, [], str(n), body=f'{{"data": [{text}]}}') for n, (entity, text) in enumerate(records)]
     assert_same_rows(
-        judge_records(rows).select("sent", "bad_fields"),
+        judge_records(page_records(frame(spark, "api_pages", *pages))).select(exact_json("record"), "bad_fields"),
         [(text, bad_fields(entity, parse(text))) for entity, text in records],
     )
+
+
+def test_stored_variants_keep_the_value_of_every_number(spark):
+    rng = random.Random(3)
+    numbers = [random_number(rng) for _ in range(CASES)]
+    mantissas = [f"{rng.random() * 10 ** rng.randrange(7):.{rng.randrange(14)}f}" for _ in range(CASES)]
+    numbers += [f"{mantissa}e{rng.randrange(-99, 30)}" for mantissa in mantissas]
+    rows = spark.createDataFrame([(f"[{number}]",) for number in numbers], "sent string")
+    stored = rows.select("sent", exact_json(F.parse_json(wrap_numbers("sent", keep_spelling=False))))
+    assert [sent for sent, back in stored.collect() if parse(sent) != parse(back)] == []
+
+
+def test_wrapping_numbers_makes_no_damaged_body_good(spark):
+    rng = random.Random(4)
+    bodies = [damaged(rng, SOUND_LINE) for _ in range(CASES)] + ["{1e5: 1}", '{"a": 01e5}', '{"a": 1e5e5}']
+    pages = frame(spark, "api_pages", *(page_row(n, "orders", [], body=body) for n, body in enumerate(bodies)))
+    expected = [(n, parse_object(body) is not None) for n, body in enumerate(bodies)]
+    assert_same_rows(parse_responses(pages).select("response_id", "is_good"), expected)

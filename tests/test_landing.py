@@ -8,11 +8,23 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, assert_same_rows, files_under, frame, land_file, page_row, stop_at
+from tests.brute_force import parse
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    files_under,
+    final_plan,
+    frame,
+    land_file,
+    page_row,
+    stop_at,
+    write_tables,
+)
 from tillhouse.plans import archive, load
-from tillhouse.plans.extract import run_extract
-from tillhouse.session import case_sensitive
-from tillhouse.sources.landing import Delivery, LandingZone, NoLandedFiles
+from tillhouse.plans.extract import pages_to_land, run_extract
+from tillhouse.queries import extract, loading
+from tillhouse.session import with_settings
+from tillhouse.sources.landing import FILE_FORMATS, Delivery, LandingZone, NoLandedFiles
 from tillhouse.sources.lines import number_lines
 from tillhouse.sources.paths import StoragePath
 from tillhouse.sources.schemas import ORDERS
@@ -90,9 +102,8 @@ def test_parquet_runs_with_different_fields_and_types_are_read_together(spark, t
     run_extract(frame(spark, "api_pages", page_row(1, "orders", [{"price": 5, "old": True}])), zone)
     later = page_row(2, "orders", [{"price": "5", "Price": [1]}], "b2", fetched_at=datetime(2025, 7, 2))
     run_extract(frame(spark, "api_pages", later), zone)
-    with case_sensitive(spark):
-        values = zone.read_columns("orders").select(*map(F.to_json, ("price", "Price", "old")))
-        assert_same_rows(values, [("5", None, "true"), ('"5"', "[1]", None)])
+    values = zone.read_columns("orders").select(*map(F.to_json, ("price", "Price", "old")))
+    assert_same_rows(values, [("5", None, "true"), ('"5"', "[1]", None)])
     codecs = {pq.read_metadata(file).row_group(0).column(0).compression for file in tmp_path.glob("raw/*/*/*.parquet")}
     assert codecs == {"SNAPPY"}
 
@@ -203,24 +214,16 @@ def test_reloading_a_day_reads_and_replaces_only_that_day(zone, warehouse):
     assert_same_rows(warehouse.read("raw.orders").select("order_id"), [("june",), ("july, corrected",)])
 
 
-def test_inferred_tables_lose_no_field_and_no_value(spark, zone, warehouse):
+def test_inferred_tables_lose_no_field_and_no_value(zone, warehouse):
     first = {"id": 1, "ID": "x", "price": 1, "huge": 2**62 + 1, "mixed": 5, "cart": [{"n": 1}], "never": None}
     second = {"id": 2, "price": 1.5, "huge": 0.5, "mixed": "5", "cart": [{"n": 2, "gift": True}]}
     land_file(zone.root, "carts", JULY, "a.json", [first, "[]", second])
     for _ in range(2):
         assert load.reload_inferred(zone, warehouse) == ["carts"]
-    with case_sensitive(spark):
-        table = warehouse.read("raw_inferred.carts").drop("ingestion_date")
-        assert dict(table.dtypes) == {
-            "ID": "string",
-            "cart": "array<struct<gift:boolean,n:bigint>>",
-            "huge": "variant",
-            "id": "bigint",
-            "mixed": "variant",
-            "never": "variant",
-            "price": "double",
-        }
-        stored = [json.loads(text) for (text,) in table.orderBy("id").select(F.to_json(F.struct("*"))).collect()]
+    table = warehouse.current().read_fields("raw_inferred.carts").drop("ingestion_date")
+    plain_types = {"ID": "string", "id": "bigint", "price": "double"}
+    assert dict(table.dtypes) == plain_types | dict.fromkeys(["cart", "huge", "mixed", "never"], "variant")
+    stored = [json.loads(text) for (text,) in table.orderBy("id").select(F.to_json(F.struct("*"))).collect()]
     assert [stored[0] | {"never": None}, stored[1]] == [first, second]
     assert_same_rows(warehouse.read("unreadable_lines.carts").select("line_number", "raw_field_value"), [(2, "[]")])
 
@@ -237,23 +240,86 @@ def test_an_entity_without_files_is_named(zone, warehouse):
         load.reload_inferred(zone, warehouse, ["users"])
 
 
-def test_bson_files_are_converted_and_loaded_once(zone, warehouse):
-    def document(*elements: bytes) -> bytes:
-        body = b"".join(elements)
-        return (len(body) + 5).to_bytes(4, "little") + body + b"\0"
+def test_records_with_very_many_keys_are_loaded_and_landed(spark, zone, warehouse, tmp_path):
+    wide = {f"key {number}": number for number in range(10_001)}
+    land_file(zone.root, "users", JULY, "a.json", [{"id": 1, "scores": wide}])
+    assert load.reload_inferred(zone, warehouse) == ["users"]
+    assert json.loads(warehouse.read("raw_inferred.users").select(F.to_json("scores")).first()[0]) == wide
 
-    sound = document(
-        b"\x02order_id\0\x04\0\0\0o\xc3\xa9\0",
-        b"\x10order_item_id\0\x02\0\0\0",
-        b"\x12price_cents\0" + (-(2**40)).to_bytes(8, "little", signed=True),
-        b"\x09order_approved_at\0" + (86_400_500).to_bytes(8, "little"),
-        b"\x07seller_id\0" + bytes(range(12)),
-        b"\x04tags\0" + document(b"\x080\0\x01", b"\x0a1\0"),
-    )
-    land_file(zone.root, "orders", JULY, "a.bson", []).write_bytes(sound + document(b"\x7ex\0") + sound + sound[:9])
-    for _ in range(2):
-        load.append_bson_files(zone.files("orders", "bson"), warehouse)
-    values = ("oé", 2, -(2**40), datetime(1970, 1, 2, 0, 0, 0, 500_000), "000102030405060708090a0b")
-    columns = ("line_number", "order_id", "order_item_id", "price_cents", "order_approved_at", "seller_id")
-    assert_same_rows(warehouse.read("raw.orders").select(*columns), [(1, *values), (3, *values)])
-    assert_same_rows(warehouse.read("load_errors.orders").select("line_number"), [(2,), (4,)])
+    pages = [page_row(1, "customers", [wide]), page_row(2, "orders", [{"order_id": "o1"}])]
+    filled = extract.extract_land_parquet(spark, write_tables(tmp_path, api_pages=pages))
+    assert_same_rows(filled.groupBy("entity").count(), [("customers", 10_004), ("orders", 4)])
+
+
+@pytest.mark.parametrize("file_format", FILE_FORMATS)
+def test_no_format_changes_a_value(spark, tmp_path, file_format):
+    record = f'{{"order_id": "o1", "price_cents": 1e400, "a": [9007199254740993e0, 1{"0" * 38}7, 2e23], "b": "1e400"}}'
+    zone = LandingZone(spark, str(tmp_path), file_format)
+    run_extract(frame(spark, "api_pages", page_row(1, "orders", [], body=f'{{"data": [{record}]}}')), zone)
+    assert parse(zone.scan("orders").first().json_text).items() >= parse(record).items()
+
+
+def test_typed_files_can_be_filtered_in_place_and_loaded(spark, pages, warehouse, tmp_path):
+    zone = LandingZone(spark, str(tmp_path / "zone"), "typed-parquet")
+    records = [{"price_cents": "7", "order_approved_at": "2025-07-01T02:00:00.000001+02:00"}, {"price_cents": "free"}]
+    run_extract(pages.union(frame(spark, "api_pages", page_row(9, "orders", records, "b2"))), zone)
+    cheap = zone.read_columns("orders").where("price_cents < 10")
+    assert cheap.count() == 1 and "LessThan(price_cents,10)" in final_plan(cheap)
+    assert json.loads(zone.read_columns("users").first().other_fields) == USER
+    load.append_new_files(zone, warehouse, [ORDERS])
+    loaded = warehouse.read("raw.orders").select("price_cents", "order_approved_at")
+    assert_same_rows(loaded, [(None, None), (7, datetime(2025, 7, 1, 0, 0, 0, 1))])
+    assert_same_rows(warehouse.read("load_errors.orders").select("raw_field_value"), [("free",)])
+
+
+def test_the_bodies_cross_one_shuffle_on_their_way_to_the_zone(spark, sample_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    pages = read_table(spark, sample_dir, "api_pages")
+    counted = pages.selectExpr("entity", "response_id", "fetched_at AS ingestion_date", "fetched_at AS ingested_at")
+    above_the_bodies, _, scans = final_plan(pages_to_land(pages, counted)).partition("FileScan")
+    assert "body" in scans.splitlines()[0] and above_the_bodies.count("Exchange") == 1
+
+
+def test_appending_one_file_reads_only_that_file(zone):
+    for day, name in ((JUNE, "a.json"), (JUNE, "b c.json"), (JULY, "a.json")):
+        land_file(zone.root, "orders", day, name, [f"{day} {name}"])
+    known = zone.files("orders").where(F.col("file_path").endswith("a.json"))
+    assert_same_rows(zone.scan_new("orders", known).select("json_text"), [(f"{JUNE} b c.json",)])
+    assert zone.scan_new("orders", known).rdd.getNumPartitions() == 1
+    assert zone.scan_new("orders", zone.files("orders")) is None
+
+
+def test_reloading_a_day_restores_only_that_day(spark, sample_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(LandingZone, "restore", lambda _, lines: plans.append(lines._jdf.queryExecution().toString()))
+    loading.raw_partition_reload(with_settings(spark, {"spark.sql.maxMetadataStringLength": "999"}), sample_dir, JULY)
+    assert f"EqualTo(ingestion_date,{JULY})" in plans[0]
+
+
+def test_reloads_take_expired_files_from_the_archive(spark, zone, warehouse, tmp_path):
+    remaining = LandingZone(spark, str(tmp_path / "remaining"))
+    land_file(zone.root, "orders", JUNE, "expired.json", [{"order_id": "expired"}, "{"])
+    for root in (zone.root, remaining.root):
+        land_file(root, "orders", JUNE, "both.json", [{"order_id": "both"}])
+        land_file(root, "orders", JULY, "new.json", [{"order_id": "new"}])
+    archive.archive_before(zone, warehouse, JULY)
+    load.reload_inferred(remaining, warehouse)
+    load.reload_all_files(remaining, warehouse, [ORDERS])
+    before = warehouse.read("raw.orders")
+    load.reload_day(remaining, warehouse, ORDERS, JUNE)
+    for rows in (before, warehouse.read("raw.orders"), warehouse.read("raw_inferred.orders")):
+        assert_same_rows(rows.select("order_id"), [("expired",), ("both",), ("new",)])
+    errors = warehouse.read("load_errors.orders").select("file_path", "line_number")
+    assert_same_rows(errors, [(f"raw/orders/ingestion_date={JUNE}/expired.json", 2)])
+
+
+def test_jobs_leave_a_session_without_the_defaults_as_it_is(spark, tmp_path):
+    foreign = with_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "false"})
+    text = '{"id": 1, "id": null, "ID": 2}'
+    line = {"file_path": "a.json", "line_number": 1, "entity": "pings", "ingestion_date": JULY, "json_text": text}
+    page = page_row(1, "pings", [], body=f'{{"data": [{text}]}}')
+    data_dir, before = write_tables(tmp_path, landed_lines=[line], api_pages=[page]), foreign.conf.getAll
+    filled = loading.load_raw_replace(foreign, data_dir).select("column_name", "filled_count")
+    assert_same_rows(filled, [("id", 0), ("ID", 1), ("ingestion_date", 1)])
+    assert_same_rows(extract.extract_land_json(foreign, data_dir).select("field_count"), [(5,)])
+    assert foreign.conf.getAll == before

@@ -14,10 +14,12 @@ from tillhouse.queries import (
     jobs_sql,
     metrics_sql,
     models_sql,
+    predictions_sql,
     quality_sql,
     streams_sql,
 )
 from tillhouse.queries.directory import QUERIES
+from tillhouse.queries.jobs import SETTING_EFFECTS
 
 SQL = {
     name: getattr(module, name.upper())
@@ -58,3 +60,26 @@ def results(request, spark) -> Iterator[dict[tuple[str, str], Future]]:
 def test_exact_query(request, results, name, tables):
     data_dir, rows = request.getfixturevalue(tables), results[name, tables].result()
     assert_same_rows(rows, run_sql(SQL[name], data_dir) if name in SQL else getattr(Expected(data_dir), name)())
+
+
+def test_marts_and_analyses_follow_other_settings(spark, sample_dir):
+    dated_sales = f"SELECT * FROM ({models_sql.REVENUE_LINES}) WHERE order_date IS NOT NULL"
+    priced_orders = f"""SELECT count(DISTINCT order_id) AS order_count FROM ({dated_sales})
+        WHERE order_id IS NOT NULL AND price_cents IS NOT NULL GROUP BY date_trunc('month', order_date)"""
+    periods = f"""SELECT count(*) AS line_count FROM ({dated_sales}), unnest(['day', 'week', 'month', 'year']) g(grain)
+        GROUP BY grain, date_trunc(grain, order_date)"""
+    statements = SQL | {
+        "approx_unique_customers": periods,
+        "approx_order_value_quantiles": priced_orders,
+        "customer_value_prediction": predictions_sql.VALUE_OUTCOMES,
+        "revenue_forecast": predictions_sql.CATEGORY_REVENUE_OUTCOMES,
+    }
+    columns = {name: column for name, (_, column) in SETTING_EFFECTS.items()} | {"mart_customers": "is_active"}
+    columns |= dict.fromkeys(["mart_revenue_daily", "metric_revenue_by_category"], "gross_revenue_dollars")
+    totals = " UNION ALL ".join(
+        f"SELECT '{name}', count(*), coalesce(sum({column}::DECIMAL(30, 2)), 0)::DOUBLE FROM ({statements[name]})"
+        for name, column in columns.items()
+    )
+    for usual, other in {"'completed', 'shipped'": "'delivered'", " 90": " 60", " 91": " 61"}.items():
+        totals = totals.replace(usual, other)
+    assert_same_rows(QUERIES["build_with_project_variables"](spark, sample_dir), run_sql(totals, sample_dir))

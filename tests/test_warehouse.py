@@ -1,4 +1,4 @@
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -96,6 +96,18 @@ def test_rows_count_as_read_only_once_the_release_that_took_them_is_published(sp
         assert release.take_unread("s.a", "somebody else").count() == 3
 
 
+def test_compacting_leaves_each_reader_exactly_its_unread_rows(spark, warehouse):
+    with warehouse.release("fill and read") as release:
+        for rows, reader in ((1, "slow"), (2, None), (4, "middling"), (8, "quick")):
+            release.append("s.a", spark.range(rows))
+            if reader:
+                release.take_unread("s.a", reader)
+    warehouse.compact("s.a")
+    with warehouse.release("read on") as release:
+        assert len(release.folders("s.a")) == 3 and release.take_unread("s.a", "quick") is None
+        assert [release.take_unread("s.a", reader).count() for reader in ("middling", "slow", "new")] == [8, 14, 15]
+
+
 def test_the_newest_of_many_releases_is_found(warehouse):
     for number in range(20):
         with warehouse.release("count") as release:
@@ -138,6 +150,16 @@ def test_only_folders_that_no_kept_release_reads_from_have_expired(spark, wareho
     assert replaced.exists()
 
 
+def test_folders_that_were_never_published_expire_once_their_job_has_ended(spark, warehouse):
+    with pytest.raises(Stopped), warehouse.release("doomed") as release:
+        release.replace("s.a", spark.range(1))
+        unpublished = [str(folder) for folder in release.folders("s.a")]
+        assert warehouse.expired_folders(keep_releases=1) == []
+        assert warehouse.expired_folders(keep_releases=1, longest_job=timedelta(0)) == unpublished
+        raise Stopped
+    assert warehouse.expired_folders(keep_releases=1) == unpublished
+
+
 def test_intermediate_tables_lie_in_the_shared_folder_and_a_workspace_removes_only_its_own(spark):
     lasting = materialize(spark.range(3))
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

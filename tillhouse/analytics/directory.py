@@ -1,12 +1,13 @@
 """The analyses and predictions that can be run on a warehouse, by name.
 
-They read the stored marts, which spares them the deduplication of the raw rows.
-Predictions learn from the purchases before the models' as-of date. Series cover the year before it,
-and the restatement takes it as the closing date.
+They read the stored marts, which spares them the deduplication of the raw rows, and follow the revenue
+statuses and the inactivity limit of the models' settings.
 """
 
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date, timedelta
+from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -20,40 +21,74 @@ from tillhouse.predict.forecast import forecast_category_revenue
 from tillhouse.predict.segments import segment_customers
 
 
-def _past_year(models: Models) -> tuple[date, date]:
-    return models.settings.as_of - timedelta(days=365), models.settings.as_of - timedelta(days=1)
+@dataclass(frozen=True)
+class Study:
+    """The models to analyze, and the dates.
 
+    Series run from ``first`` through ``last``. Predictions learn from the purchases before ``cutoff``, and
+    the restatement looks back on ``closing``.
+    """
 
-def _revenue_by_state(models: Models) -> DataFrame:
-    return revenue.by_state_at_purchase(models["mart_order_lines"], customer_observations(models["raw_customers"]))
+    models: Models
+    first: date
+    last: date
+    cutoff: date
+    closing: date
 
+    @classmethod
+    def of_past_year(cls, models: Models) -> Self:
+        """The year before the models' as-of date, with that date as cutoff and closing date."""
+        today = models.settings.as_of
+        return cls(models, today - timedelta(days=365), today - timedelta(days=1), today, today)
 
-def _late_deliveries(models: Models) -> DataFrame:
-    staged = (models[name] for name in ("stg_orders", "stg_customers", "stg_products"))
-    return predict_late_delivery(*staged, models.settings.as_of)
+    @property
+    def lines(self) -> DataFrame:
+        return self.models["mart_order_lines"]
 
+    @property
+    def orders(self) -> DataFrame:
+        return self.models["mart_orders"]
 
-ANALYSES: dict[str, Callable[[Models], DataFrame]] = {
-    "revenue-grains": lambda m: revenue.by_grain(m["mart_order_lines"]),
-    "revenue-definitions": lambda m: revenue.by_definition(m["mart_order_lines"]),
+    @property
+    def statuses(self) -> tuple[str, ...]:
+        return self.models.settings.revenue_statuses
+
+    @property
+    def inactive_days(self) -> int:
+        return self.models.settings.inactive_days
+
+
+def _revenue_by_state(study: Study) -> DataFrame:
+    return revenue.by_state_at_purchase(study.lines, customer_observations(study.models.raw.customers), study.statuses)
+
+
+def _late_deliveries(study: Study) -> DataFrame:
+    staged = (study.models[name] for name in ("stg_orders", "stg_customers", "stg_products"))
+    return predict_late_delivery(*staged, study.cutoff)
+
+
+ANALYSES: dict[str, Callable[[Study], DataFrame]] = {
+    "revenue-grains": lambda s: revenue.by_grain(s.lines, s.statuses),
+    "revenue-definitions": lambda s: revenue.by_definition(s.lines, s.statuses),
     "revenue-by-state": _revenue_by_state,
-    "restatement": lambda m: revenue.restatement(m["raw_orders"], m.settings.as_of),
-    "order-value": lambda m: revenue.average_order_value(m["mart_order_lines"]),
-    "order-quantiles": lambda m: sketches.order_value_quantiles(m["mart_order_lines"]),
-    "categories": lambda m: reports.category_performance(m["mart_order_lines"]),
-    "category-mix": lambda m: revenue.category_mix(m["mart_orders"]),
-    "sellers": lambda m: delivery.seller_performance(m["mart_order_lines"]),
-    "active-customers": lambda m: churn.daily_active_customers(m["mart_orders"], *_past_year(m)),
-    "churn-history": lambda m: churn.monthly_history(m["mart_orders"]),
-    "churn-snapshots": lambda m: churn.month_end_snapshots(m["mart_orders"], *_past_year(m)),
-    "churn-limits": lambda m: churn.by_inactivity_limit(m["mart_orders"], m.settings.as_of),
-    "lapses": lambda m: churn.lapses(m["mart_orders"]),
-    "cohorts": lambda m: customers.cohort_value(m["mart_order_lines"]),
-    "order-gaps": lambda m: customers.order_gaps(m["mart_orders"]),
-    "people": lambda m: customers.value_per_person(customers.identity_groups(m.raw.customers), m["mart_order_lines"]),
-    "segments": lambda m: segment_customers(m["mart_customers"]),
-    "churn-risk": lambda m: predict_churn(m["mart_order_lines"], m.settings.as_of),
-    "future-value": lambda m: predict_value(m["mart_order_lines"], m.settings.as_of),
+    "restatement": lambda s: revenue.restatement(s.models.raw.orders, s.closing, s.statuses),
+    "order-value": lambda s: revenue.average_order_value(s.lines, s.statuses),
+    "order-quantiles": lambda s: sketches.order_value_quantiles(s.lines, s.statuses),
+    "unique-buyers": lambda s: sketches.period_estimates(sketches.daily_sketches(s.lines, s.statuses)),
+    "categories": lambda s: reports.category_performance(s.lines),
+    "category-mix": lambda s: revenue.category_mix(s.orders, s.statuses),
+    "sellers": lambda s: delivery.seller_performance(s.lines),
+    "active-customers": lambda s: churn.daily_active_customers(s.orders, s.first, s.last, s.inactive_days),
+    "churn-history": lambda s: churn.monthly_history(s.orders),
+    "churn-snapshots": lambda s: churn.month_end_snapshots(s.orders, s.first, s.last, s.inactive_days),
+    "churn-limits": lambda s: churn.by_inactivity_limit(s.orders, s.models.settings.as_of),
+    "lapses": lambda s: churn.lapses(s.orders),
+    "cohorts": lambda s: customers.cohort_value(s.lines),
+    "order-gaps": lambda s: customers.order_gaps(s.orders),
+    "people": lambda s: customers.value_per_person(customers.identity_groups(s.models.raw.customers), s.lines),
+    "segments": lambda s: segment_customers(s.models["mart_customers"]),
+    "churn-risk": lambda s: predict_churn(s.lines, s.cutoff, inactive_days=s.inactive_days),
+    "future-value": lambda s: predict_value(s.lines, s.cutoff, statuses=s.statuses),
     "late-deliveries": _late_deliveries,
-    "forecast": lambda m: forecast_category_revenue(m["mart_order_lines"], m.settings.as_of),
+    "forecast": lambda s: forecast_category_revenue(s.lines, s.cutoff, statuses=s.statuses),
 }

@@ -62,12 +62,15 @@ def build_parser() -> Parser:
     fetch.add_argument("--connections", type=int, default=4, help="requests open at a time")
 
     command(commands.inspect_pages, _pages, _output).add_argument("what", choices=commands.PAGE_INSPECTIONS)
-    command(commands.extract, _pages, _zone, _entities)
+    extract = command(commands.extract, _pages, _zone, _entities)
+    extract.add_argument("--output", help="write the batches' report to this new Parquet folder instead of printing it")
     inspect = command(commands.inspect_zone, _zone, _output)
     inspect.add_argument("what", choices=commands.ZONE_INSPECTIONS)
     inspect.add_argument("--entities", nargs="+", help="default: all")
 
-    how = command(commands.load, _zone, _warehouse, _entities).add_mutually_exclusive_group()
+    load = command(commands.load, _zone, _warehouse, _entities)
+    load.add_argument("--archive", help="the warehouse that holds the archive, if it isn't this one")
+    how = load.add_mutually_exclusive_group()
     how.add_argument("--replace", action="store_true", help="reload from all files instead of appending new ones")
     how.add_argument("--day", type=date.fromisoformat, help="reload only this ingestion date")
     how.add_argument("--infer", action="store_true", help="reload with inferred schemas, into raw_inferred")
@@ -84,6 +87,8 @@ def build_parser() -> Parser:
     run = command(commands.run, _pages, _zone, _warehouse, _settings, _exposure)
     run.add_argument("--full-refresh", action="store_true", help="replace the raw tables from all landed files")
     run.add_argument("--stop-after", choices=STAGES, default=STAGES[-1])
+    command(commands.run_landed, _zone, _warehouse, _settings)
+    command(commands.build_carts, _zone, _warehouse)
 
     command(commands.test, _warehouse, _settings).add_argument("tests", nargs="*", help="default: all")
     command(commands.monitor, _warehouse, _settings, _output).add_argument("name", choices=MONITORS)
@@ -102,7 +107,7 @@ def build_parser() -> Parser:
     metric.add_argument("--by", nargs="+", default=(), metavar="DIMENSION")
     metric.add_argument("--where", nargs="+", action="append", default=[], metavar=("DIMENSION", "VALUE"))
 
-    command(commands.analyze, _warehouse, _as_of, _output).add_argument("name", choices=ANALYSES)
+    command(commands.analyze, _warehouse, _settings, _output).add_argument("name", choices=ANALYSES)
     command(commands.sql, _warehouse, _settings, _output).add_argument("statement")
     command(commands.show, _warehouse, _output).add_argument("table", nargs="?", help="leave out to list the tables")
     command(commands.compact, _warehouse).add_argument("table")
@@ -141,15 +146,11 @@ def _exposure(parser: Parser) -> None:
     parser.add_argument("--expose", action="store_true", help="point views in Spark's catalog at the new marts")
 
 
-def _as_of(parser: Parser) -> None:
-    parser.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
-    parser.set_defaults(inactive_days=INACTIVE_DAYS, revenue_statuses=REVENUE_STATUSES)
-
-
 def _settings(parser: Parser) -> None:
-    _as_of(parser)
-    parser.add_argument("--inactive-days", type=int, default=INACTIVE_DAYS)
-    parser.add_argument("--revenue-statuses", nargs="+", default=REVENUE_STATUSES)
+    usual = "default: as in the warehouse's last build, at first"
+    parser.add_argument("--as-of", type=date.fromisoformat, default=datetime.now(UTC).date(), help="default: today")
+    parser.add_argument("--inactive-days", type=int, help=f"{usual} {INACTIVE_DAYS}")
+    parser.add_argument("--revenue-statuses", nargs="+", help=f"{usual} {' '.join(REVENUE_STATUSES)}")
 
 
 def _live_marts(parser: Parser) -> None:

@@ -6,7 +6,7 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.directory import ANALYSES
+from tillhouse.analytics.directory import ANALYSES, Study
 from tillhouse.incremental.refresh import KEYED_TABLES
 from tillhouse.ingest.api import Api, fetch_lost_pages, fetch_pages, next_response_id
 from tillhouse.ingest.evolution import field_changes
@@ -16,27 +16,29 @@ from tillhouse.ingest.pages import completeness, request_health
 from tillhouse.ingest.typed import column_fit, recent_errors
 from tillhouse.metrics.registry import METRICS, MetricRequest, evaluate
 from tillhouse.models.catalog import MODEL_BY_NAME, MODELS, RAW_TABLES, Models, select_models
-from tillhouse.operators.joins import union_all
 from tillhouse.plans import load as loads
 from tillhouse.plans.archive import ARCHIVED_LINES, archive_before
 from tillhouse.plans.audit import row_count_history, run_data_tests, snapshot_row_counts
-from tillhouse.plans.build import register_functions, register_views, run_build, with_stored_marts
+from tillhouse.plans.build import built_with, register_functions, register_views, run_build, with_stored_marts
+from tillhouse.plans.carts import build_user_carts
 from tillhouse.plans.catch_up import catch_up
 from tillhouse.plans.elt import run_elt
 from tillhouse.plans.extract import run_extract
+from tillhouse.plans.inferred import CAST_SCHEMA, cast_tables, register_inferred_views, run_inferred
 from tillhouse.plans.publish import default_orphans, publish_star, quarantine_orphans
 from tillhouse.plans.report import render, report_lines
 from tillhouse.quality.alerts import MONITORS
 from tillhouse.quality.feeds import row_counts
 from tillhouse.queries.directory import QUERIES
+from tillhouse.session import json_session
 from tillhouse.settings import ModelSettings
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.lines import with_file_path
 from tillhouse.sources.paths import StoragePath
-from tillhouse.sources.schemas import LOADED_ENTITIES, Entity
+from tillhouse.sources.schemas import LOADED_ENTITIES, TABLE_SCHEMAS, Entity
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import read_to_parse, stream_table
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.tables import RawTables, stream_table
+from tillhouse.sources.warehouse import Snapshot, Warehouse
 from tillhouse.streaming.monitors import monitor_order_feed, validate_pages
 from tillhouse.streaming.orders import follow_landed_orders
 
@@ -44,7 +46,6 @@ PUBLISHERS = {"star": publish_star, "orphans-quarantined": quarantine_orphans, "
 PAGE_INSPECTIONS = {"completeness": completeness, "health": request_health}
 ZONE_INSPECTIONS = {"files": file_inventory, "drift": field_changes, "schema": nested_schema, "fit": column_fit}
 STREAM_MONITORS = {"api_pages": validate_pages, "raw_orders": monitor_order_feed}
-BATCHES_SHOWN = 100
 
 
 def fetch(spark: SparkSession, args: Namespace) -> None:
@@ -60,9 +61,14 @@ def fetch(spark: SparkSession, args: Namespace) -> None:
 
 
 def extract(spark: SparkSession, args: Namespace) -> int:
-    """Validate the records of API responses and land them; fails if a batch failed."""
+    """Validate the records of API responses, land them and report on every batch; fails if a batch failed."""
     result = run_extract(_pages(spark, args), _zone(spark, args), args.entities)
-    result.batches.orderBy("status", "entity", "ingested_at").show(BATCHES_SHOWN, truncate=False)
+    if args.output:
+        result.batches.write.parquet(args.output)
+    else:
+        print(*result.batches.columns, sep="\t")
+        for batch in result.batches.orderBy("status", "entity", "ingested_at").toLocalIterator():
+            print(*batch, sep="\t")
     result.entities.orderBy("entity").show(truncate=False)
     return int(result.failed_batches > 0)
 
@@ -81,23 +87,24 @@ def inspect_zone(spark: SparkSession, args: Namespace) -> None:
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load landed files into the raw tables; by default, append the new ones by their declared schemas."""
     zone, warehouse = _zone(spark, args), _warehouse(spark, args)
+    archive = Warehouse(spark, args.archive) if args.archive else warehouse
     if args.infer:
-        loads.reload_inferred(zone, warehouse, args.entities)
+        loads.reload_inferred(zone, warehouse, args.entities, archive)
     elif args.bson:
-        loads.append_bson_files(union_all(zone.files(e.name, "bson") for e in _declared(args.entities)), warehouse)
+        loads.append_bson_files(zone, warehouse, _declared(args.entities))
     elif args.archived:
-        loads.append_lines(warehouse.read(ARCHIVED_LINES), warehouse, _declared(args.entities))
+        loads.append_lines(archive.read(ARCHIVED_LINES), warehouse, _declared(args.entities))
     elif args.day:
         for entity in _declared(args.entities):
-            loads.reload_day(zone, warehouse, entity, args.day)
+            loads.reload_day(zone, warehouse, entity, args.day, archive)
     elif args.replace:
-        zone.require(entity.name for entity in _declared(args.entities))
-        loads.reload_all_files(zone, warehouse, _declared(args.entities))
+        loads.require_files(zone, archive, (entity.name for entity in _declared(args.entities)))
+        loads.reload_all_files(zone, warehouse, _declared(args.entities), archive)
     else:
         loads.append_new_files(zone, warehouse, _declared(args.entities))
     tables = warehouse.current()
     if names := tables.names("raw"):
-        row_counts({name: tables.read(name) for name in names}).show(len(names), truncate=False)
+        row_counts({name: tables.read_fields(name) for name in names}).show(len(names), truncate=False)
 
 
 def adopt(spark: SparkSession, args: Namespace) -> None:
@@ -119,7 +126,7 @@ def build(spark: SparkSession, args: Namespace) -> int:
     """Build and publish the marts; fails if a day's revenue is negative."""
     warehouse = _warehouse(spark, args)
     selected = select_models(args.select) if args.select else MODELS
-    result = run_build(loads.raw_tables(warehouse.current()), warehouse, _settings(args), selected, args.schema)
+    result = run_build(_raw_tables(warehouse.current()), warehouse, _settings(spark, args), selected, args.schema)
     if args.expose:
         warehouse.current().expose(args.schema)
     _show_totals(result.summary())
@@ -130,7 +137,7 @@ def run(spark: SparkSession, args: Namespace) -> int:
     """Extract, load, build and test in one go; run it again to resume after a stop."""
     options = {"full_refresh": args.full_refresh, "stop_after": args.stop_after, "schema": args.schema}
     warehouse = _warehouse(spark, args)
-    result = run_elt(_pages(spark, args), _zone(spark, args), warehouse, _settings(args), **options)
+    result = run_elt(_pages(spark, args), _zone(spark, args), warehouse, _settings(spark, args), **options)
     if args.expose:
         warehouse.current().expose(args.schema)
     if result.build:
@@ -138,11 +145,24 @@ def run(spark: SparkSession, args: Namespace) -> int:
     return int(result.status != "success")
 
 
+def run_landed(spark: SparkSession, args: Namespace) -> int:
+    """Load all landed files with inferred schemas, then build and test the marts from those tables."""
+    result = run_inferred(_zone(spark, args), _warehouse(spark, args), _settings(spark, args), args.schema)
+    result.refusals.show(sum(len(entity.record_fields) for entity in LOADED_ENTITIES), truncate=False)
+    _show_totals(result.build.summary())
+    return int(not result.build.succeeded)
+
+
+def build_carts(spark: SparkSession, args: Namespace) -> None:
+    """Build and publish the mart of users and their carts from the landed files."""
+    build_user_carts(_zone(spark, args), _warehouse(spark, args), args.schema)
+
+
 def test(spark: SparkSession, args: Namespace) -> int:
     """Run the data tests and store their failing rows; fails if one of them does."""
     results = run_data_tests(_models(spark, args), _warehouse(spark, args), args.tests).collect()
     for name, failures, passed in results:
-        print(f"{'pass' if passed else 'FAIL'}  {name:<28}{'could not be run' if failures is None else failures}")
+        print(f"{'pass' if passed else 'FAIL'}  {name:<44}{'could not be run' if failures is None else failures}")
     return int(not all(result.passed for result in results))
 
 
@@ -173,18 +193,18 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 def refresh(spark: SparkSession, args: Namespace) -> None:
     """Merge the raw rows that were loaded since the last refresh into the live tables."""
-    catch_up(_warehouse(spark, args), _settings(args), args.marts, args.history)
+    catch_up(_warehouse(spark, args), _settings(spark, args), args.marts, args.history)
 
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Merge order files into the live tables as they are landed. Older raw rows get there through refresh."""
     zone, warehouse = _zone(spark, args), _warehouse(spark, args)
-    follow_landed_orders(zone, warehouse, _settings(args), args.marts, args.every).awaitTermination()
+    follow_landed_orders(zone, warehouse, _settings(spark, args), args.marts, args.every).awaitTermination()
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
     """Keep running counts over the files that are added to the API responses or the raw orders."""
-    rows = stream_table(spark, args.data, args.table)
+    rows = stream_table(json_session(spark), args.data, args.table)
     STREAM_MONITORS[args.table](rows, _warehouse(spark, args), args.every).awaitTermination()
 
 
@@ -198,7 +218,7 @@ def metric(spark: SparkSession, args: Namespace) -> None:
 
 def analyze(spark: SparkSession, args: Namespace) -> None:
     """Run an analysis or a prediction on the marts."""
-    _emit(ANALYSES[args.name](_models(spark, args)), args)
+    _emit(ANALYSES[args.name](Study.of_past_year(_models(spark, args))), args)
 
 
 def lineage(spark: SparkSession, args: Namespace) -> None:
@@ -209,18 +229,26 @@ def lineage(spark: SparkSession, args: Namespace) -> None:
 
 def compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a table that has grown by many appends, or was adopted, into few files of the warehouse's own."""
-    _warehouse(spark, args).compact(args.table)
+    live = {name: table for table in KEYED_TABLES.values() for name in (table.name, table.base, table.log)}
+    with _warehouse(spark, args).release(f"compact {args.table}") as release:
+        if args.table in live:
+            live[args.table].fold(release)
+        else:
+            release.compact(args.table)
 
 
 def expired(spark: SparkSession, args: Namespace) -> None:
-    """List the warehouse folders that recent releases no longer use. Nothing is deleted."""
+    """List the warehouse folders that neither recent releases nor running jobs use. Nothing is deleted."""
     for folder in _warehouse(spark, args).expired_folders(args.keep):
         print(folder)
 
 
 def sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a SQL statement over the raw tables and all models, which go by their names."""
-    register_views(_models(spark, args), [*RAW_TABLES, *MODEL_BY_NAME])
+    """Run a SQL statement over the raw tables, the inferred ones and all models, which go by their names."""
+    tables = _warehouse(spark, args).current()
+    register_inferred_views(tables, spark)
+    if tables.names("raw.") or tables.names(f"{CAST_SCHEMA}."):
+        register_views(_models(spark, args), [*RAW_TABLES, *MODEL_BY_NAME])
     register_functions(spark)
     _emit(spark.sql(args.statement), args)
 
@@ -230,7 +258,7 @@ def show(spark: SparkSession, args: Namespace) -> None:
     tables = _warehouse(spark, args).current()
     if args.table:
         keyed = KEYED_TABLES.get(args.table)
-        _emit(keyed.read(tables) if keyed else tables.read(args.table), args)
+        _emit(keyed.read(tables) if keyed else tables.read_fields(args.table), args)
     else:
         keyed_names = [name for name, table in KEYED_TABLES.items() if table.exists(tables)]
         print("\n".join(sorted([*tables.names(), *keyed_names])))
@@ -247,7 +275,7 @@ def query(spark: SparkSession, args: Namespace) -> None:
 
 
 def _pages(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_to_parse(spark, args.pages, "api_pages")
+    return json_session(spark).read.schema(TABLE_SCHEMAS["api_pages"]).parquet(args.pages)
 
 
 def _zone(spark: SparkSession, args: Namespace) -> LandingZone:
@@ -258,13 +286,25 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.warehouse)
 
 
-def _settings(args: Namespace) -> ModelSettings:
-    return ModelSettings(args.as_of, args.inactive_days, tuple(args.revenue_statuses))
+def _settings(spark: SparkSession, args: Namespace) -> ModelSettings:
+    """An option that isn't given keeps the value that the warehouse's marts were built with."""
+    usual = built_with(_warehouse(spark, args).current(), args.schema) or ModelSettings(args.as_of)
+    return ModelSettings(
+        args.as_of,
+        usual.inactive_days if args.inactive_days is None else args.inactive_days,
+        tuple(args.revenue_statuses or usual.revenue_statuses),
+    )
+
+
+def _raw_tables(tables: Snapshot) -> RawTables:
+    """The typed raw tables or, in a warehouse that was only ever loaded by inference, the cast ones."""
+    is_inferred = tables.names(f"{CAST_SCHEMA}.") and not tables.names("raw.")
+    return cast_tables(tables) if is_inferred else loads.raw_tables(tables)
 
 
 def _models(spark: SparkSession, args: Namespace) -> Models:
     tables = _warehouse(spark, args).current()
-    return with_stored_marts(Models(loads.raw_tables(tables), _settings(args)), tables, args.schema)
+    return with_stored_marts(Models(_raw_tables(tables), _settings(spark, args)), tables, args.schema)
 
 
 def _declared(names: list[str]) -> list[Entity]:

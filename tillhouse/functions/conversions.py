@@ -8,6 +8,8 @@ may have been sent as a string, or as the number ``1.50``.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.functions.json_numbers import is_whole
+
 # Text that a list, an object, a boolean or a number could have turned into.
 _MAYBE_NO_STRING = r"\A(?:[\[{]|(?:true|false|-?Infinity|-?\d[\d.E+-]*)\z)"
 # Everything up to the next number outside a string, then that number.
@@ -35,7 +37,7 @@ def as_integer(field: str, data_type: str) -> Column:
     # A number with an exponent has been parsed as a double, which may have dropped digits.
     return F.expr(rf"""
         CASE WHEN {text} IS NULL OR {text} RLIKE r'\A-?\d+\z' THEN try_cast({text} AS {data_type})
-             WHEN {text} RLIKE r'E|\.0\z' AND NOT {_is_string(field)} AND {_is_whole(written)}
+             WHEN {text} RLIKE r'E|\.0\z' AND NOT {_is_string(field)} AND {is_whole(written)}
              THEN if({text} IN ('0.0', '-0.0'), 0Y, try_cast(try_cast({written} AS decimal(20, 0)) AS {data_type}))
         END""")
 
@@ -60,11 +62,3 @@ def _is_string(field: str) -> str:
 def _as_written(field: str) -> str:
     with_quoted_numbers = f"""regexp_replace(json_text, r'{_NEXT_NUMBER}', '$1"$2"')"""
     return f"try_variant_get(try_parse_json({with_quoted_numbers}), '$.{field}', 'string')"
-
-
-def _is_whole(number: str) -> str:
-    """Whether the exponent moves the point of a written number past its last digit other than zero."""
-    before_point = rf"length(regexp_extract({number}, r'\d+', 0))"
-    exponent = rf"coalesce(try_cast(regexp_extract({number}, r'[eE](.*)') AS double), 0)"
-    significant = rf"length(regexp_replace({number}, r'[.0]*+(?:[eE].*)?\z|\D', ''))"
-    return f"{significant} <= greatest({before_point} + {exponent}, 0)"

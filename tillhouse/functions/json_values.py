@@ -24,11 +24,6 @@ def is_integer_literal(value: Column) -> Column:
     return F.schema_of_variant(value) == "BIGINT"
 
 
-def without_json_null(value: Column) -> Column:
-    """The value, with an explicit JSON null turned into SQL null."""
-    return F.when(~F.is_variant_null(value), value)
-
-
 def only_string(value: Column) -> Column:
     """The text of a JSON string."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

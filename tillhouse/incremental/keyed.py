@@ -1,11 +1,11 @@
 """Upserts on plain Parquet: a base table and a table of changes, reconciled on reading.
 
-A load's changes are scattered over all months, so rewriting the partitions that it touches would
-rewrite nearly the whole table. Appending them costs only their own size. The changes are folded
-into the base once they have grown enough to pay for that.
+A load's changes are scattered over many months, so rewriting the partitions that it touches would
+rewrite most of the table. Appending them costs only their own size. After a set number of upserts,
+the changes are folded into the base.
 
-A large base is bucketed by the hash of its key. Finding a load's keys in it and leaving out its
-changed rows are then both joins that shuffle only the other side, however large that is.
+The base is bucketed by the hash of its key. Finding a load's keys in it and leaving out its changed
+rows are then both joins that shuffle only the other side, however large that is.
 """
 
 from dataclasses import dataclass
@@ -13,33 +13,27 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import union_all
+from tillhouse.functions.dates import month_of
+from tillhouse.operators.joins import among_dates, dates_in, union_all
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.sources.warehouse import Layout, Release, Snapshot
 
-KEY_HASH = "_key_hash"
-
-# A base gets one bucket for each this many bytes, up to Spark's own limit. One that would get fewer
-# than the minimum is cheap to shuffle, and isn't bucketed.
-BYTES_PER_BUCKET = 32 * 1024**2
-MIN_BUCKETS, MAX_BUCKETS = 8, 100_000
-# The changes are folded into the base when they exceed both this size and this share of the base.
-MIN_FOLD_BYTES = 64 * 1024**2
-MAX_LOG_SHARE = 0.2
-# More appends than this are rewritten as one, to keep file listings short.
-MAX_LOG_APPENDS = 30
+KEY_HASH, MONTH = "_key_hash", "_month"
+# The Spark settings that tune these tables, with their defaults. A new bucket count applies from the next fold.
+BUCKETS = "spark.tillhouse.live.buckets", "4"
+UPSERTS_PER_FOLD = "spark.tillhouse.live.upsertsPerFold", "30"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A warehouse table with one row per key, nulls being equal. Read it through ``read`` or ``find``.
+    """A warehouse table with one row per key, nulls being equal. Read it through the methods here.
 
-    Its files are sorted by the ``sort_by`` columns, so that a filter on them skips most pages.
+    With ``dated_by``, the base is partitioned by the month of that date column, and sorted by it.
     """
 
     name: str
     key: tuple[str, ...]
-    sort_by: tuple[str, ...] = ()
+    dated_by: str | None = None
 
     @property
     def base(self) -> str:
@@ -59,63 +53,60 @@ class KeyedTable:
         """All current rows."""
         return self._current(*self._parts(tables))
 
+    def read_days(self, tables: Snapshot, days: DataFrame) -> DataFrame:
+        """The current rows whose date occurs in ``days``. Other months' folders aren't opened."""
+        dates = dates_in(days, self.dated_by)
+        wanted = among_dates(self.dated_by, dates) & among_dates(MONTH, {day and day.replace(day=1) for day in dates})
+        base, *log = self._parts(tables)
+        return self._current(base.where(wanted), *log).where(among_dates(self.dated_by, dates))
+
     def find(self, tables: Snapshot, wanted: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``wanted``."""
+        """The current rows whose key occurs in ``wanted``.
+
+        The hashes alone tell which months hold any of the keys. Whole rows are read only from those.
+        """
         base, *log = self._parts(tables)
-        parts = [self._skip_other_buckets(base, wanted, tables.tables[self.base].layout), *log]
-        return self._current(*(self._join_keys(part, wanted, "left_semi") for part in parts))
+        if self.dated_by:
+            matches = base.join(wanted.select(F.xxhash64(*self.key).alias(KEY_HASH)), KEY_HASH, "left_semi")
+            base = base.where(among_dates(MONTH, dates_in(matches, MONTH)))
+        return self._current(*(self._join_keys(part, wanted, "left_semi") for part in (base, *log)))
 
     def replace(self, release: Release, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table. The first time that it turns out to be large, it is written twice."""
-        expected = self._fitting_layout(release)
-        release.replace(self.base, self._hashed(rows), expected)
+        """Make ``rows`` the whole table."""
+        partition_by, sort_by = ((MONTH,), (self.dated_by,)) if self.dated_by else ((), ())
+        layout = Layout(partition_by, sort_by, KEY_HASH, int(release.spark.conf.get(*BUCKETS)))
+        release.replace(self.base, self._placed(rows), layout)
         release.drop(self.log)
-        if not expected.bucket_by and (measured := self._fitting_layout(release)).bucket_by:
-            release.replace(self.base, release.read(self.base), measured)
 
     def upsert(self, release: Release, rows: DataFrame, stale: DataFrame | None = None) -> None:
         """Insert or replace ``rows``. Keys in ``stale`` for which they hold no row are deleted."""
         changes = rows.withColumn("_present", F.lit(True))
         if stale is not None:
             changes = union_all([changes, stale.select(*self.key, F.lit(False).alias("_present"))])
-        appends = len(release.folders(self.log)) if self.log in release else 0
-        release.append(self.log, self._hashed(changes).withColumn("_sequence", F.lit(appends)).hint("rebalance"))
-
-        log_bytes = release.size(self.log)
-        if log_bytes > MIN_FOLD_BYTES and log_bytes > MAX_LOG_SHARE * release.size(self.base):
-            self.replace(release, self.read(release))
-        elif appends >= MAX_LOG_APPENDS:
-            release.replace(self.log, self._last_changes(release.read(self.log)).withColumn("_sequence", F.lit(0)))
-
-    def _fitting_layout(self, tables: Snapshot) -> Layout:
-        size = sum(tables.size(part) for part in (self.base, self.log) if part in tables)
-        buckets = min(size // BYTES_PER_BUCKET, MAX_BUCKETS)
-        if buckets < MIN_BUCKETS:
-            return Layout(sort_by=self.sort_by)
-        return Layout(sort_by=self.sort_by, bucket_by=KEY_HASH, buckets=buckets)
+        # The count only grows, so a later change wins however the earlier ones have been rewritten since.
+        counter = f"upserts into {self.name}"
+        number = release.marks[counter] = release.marks.get(counter, 0) + 1
+        release.append(self.log, self._placed(changes).withColumn("_sequence", F.lit(number)).hint("rebalance"))
+        if number % int(release.spark.conf.get(*UPSERTS_PER_FOLD)) == 0:
+            self.fold(release)
+
+    def fold(self, release: Release) -> None:
+        """Rewrite the base with all changes applied."""
+        self.replace(release, self.read(release))
 
     def _parts(self, tables: Snapshot) -> list[DataFrame]:
         base = tables.read(self.base)
         return [base, tables.read(self.log)] if self.log in tables else [base]
 
-    def _skip_other_buckets(self, base: DataFrame, wanted: DataFrame, layout: Layout) -> DataFrame:
-        """With fewer keys than buckets, as in a small micro-batch, name their hashes so that Spark reads no others."""
-        if not layout.bucket_by:
-            return base
-        hashes = [str(key_hash) for (key_hash,) in wanted.select(F.xxhash64(*self.key)).take(layout.buckets)]
-        return base.where(f"{KEY_HASH} IN ({', '.join(hashes)})") if 0 < len(hashes) < layout.buckets else base
-
     def _current(self, base: DataFrame, log: DataFrame | None = None) -> DataFrame:
         if log is None:
-            return base.drop(KEY_HASH)
-        changed = self._last_changes(log).where("_present").select(*base.columns)
-        return self._join_keys(base, log, "left_anti").union(changed).drop(KEY_HASH)
-
-    def _last_changes(self, log: DataFrame) -> DataFrame:
-        return latest_per_key(log, self.key, ["_sequence", "_present"])
+            return base.drop(KEY_HASH, MONTH)
+        changed = latest_per_key(log, self.key, ["_sequence", "_present"]).where("_present").select(*base.columns)
+        return self._join_keys(base, log, "left_anti").union(changed).drop(KEY_HASH, MONTH)
 
-    def _hashed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(KEY_HASH, F.xxhash64(*self.key))
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        month = {MONTH: month_of(self.dated_by)} if self.dated_by else {}
+        return rows.withColumns({KEY_HASH: F.xxhash64(*self.key), **month})
 
     def _join_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
         keys = others.select(F.xxhash64(*self.key).alias("_other_hash"), F.struct(*self.key).alias("_other_key"))

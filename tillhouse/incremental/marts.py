@@ -15,7 +15,7 @@ from tillhouse.incremental.keyed import KeyedTable
 from tillhouse.incremental.states import CUSTOMER_STATES, ORDER_STATES, PRODUCT_STATES
 from tillhouse.models import intermediate, marts
 from tillhouse.models.lines import revenue_lines
-from tillhouse.operators.joins import lookup, lookup_flagged, on_days_of, union_all, with_keys
+from tillhouse.operators.joins import lookup, lookup_flagged, union_all, with_keys
 from tillhouse.settings import ModelSettings
 from tillhouse.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS, Entity
 from tillhouse.sources.warehouse import Release
@@ -57,7 +57,7 @@ class RevenueDaily(LiveMart):
     def update(self, release: Release, changes: Changes, settings: ModelSettings) -> None:
         touched = revenue_lines(changes[ORDERS.name], settings.revenue_statuses)
         days = touched.select("order_date").distinct()
-        lines = on_days_of(ORDER_STATES.read(release), days, "order_date")
+        lines = ORDER_STATES.read_days(release, days)
         self.table.upsert(release, self.compute(release, lines, settings), stale=days)
 
     def restate(self, release: Release, old: ModelSettings, new: ModelSettings) -> None:
@@ -70,7 +70,9 @@ class PerCustomer(LiveMart, ABC):
 
     def update(self, release: Release, changes: Changes, settings: ModelSettings) -> None:
         touched = release.workspace.keep(union_all(rows.select(*CUSTOMERS.key) for rows in changes.values()).distinct())
-        lines = with_keys(ORDER_STATES.read(release), touched, CUSTOMERS.key)
+        # Only customer ids and dates take part in the search. The other columns are read for the days found.
+        days = with_keys(ORDER_STATES.read(release), touched, CUSTOMERS.key)
+        lines = with_keys(ORDER_STATES.read_days(release, days), touched, CUSTOMERS.key)
         self.table.upsert(release, self.compute_for(touched, release, lines, settings), stale=touched)
 
     def compute_for(self, ids: DataFrame, release: Release, lines: DataFrame, settings: ModelSettings) -> DataFrame:
@@ -112,7 +114,7 @@ class PerLine(LiveMart, ABC):
         for dimension, columns in shown.items():
             if dimension.name in changes:
                 touched.append(_lines_showing_other_values(release, dimension, changes[dimension.name], columns))
-        # Only keys take part in the search. The wide rows are then picked from their buckets.
+        # Only keys take part in the search. The wide rows are then picked from their months.
         keys = release.workspace.keep(union_all(lines.select(*ORDERS.key) for lines in touched).distinct())
         self.table.upsert(release, self.compute(release, ORDER_STATES.find(release, keys), settings))
 
@@ -120,7 +122,7 @@ class PerLine(LiveMart, ABC):
 class Orders(PerLine):
     """The order mart, with ``order_item_id``."""
 
-    table = KeyedTable("live.mart_orders", ORDERS.key, sort_by=("order_date",))
+    table = KeyedTable("live.mart_orders", ORDERS.key, dated_by="order_date")
     sources = (ORDERS.name, CUSTOMERS.name, PRODUCTS.name)
 
     def compute(self, release: Release, lines: DataFrame, settings: ModelSettings) -> DataFrame:

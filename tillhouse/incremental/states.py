@@ -18,7 +18,7 @@ from tillhouse.sources.warehouse import Release, Snapshot
 
 @dataclass(frozen=True)
 class StateTable:
-    """The latest state of every key of an entity, with the ``derived`` columns that it is sorted by."""
+    """The latest state of every key of an entity, with the ``derived`` columns that it is laid out by."""
 
     table: KeyedTable
     staging: Staging
@@ -28,6 +28,10 @@ class StateTable:
         """The stored states; none before the first load."""
         return self.table.read(tables) if self.table.exists(tables) else self._none(tables.spark)
 
+    def read_days(self, tables: Snapshot, days: DataFrame) -> DataFrame:
+        """The stored states whose date occurs in ``days``."""
+        return self.table.read_days(tables, days) if self.table.exists(tables) else self._none(tables.spark)
+
     def find(self, tables: Snapshot, wanted: DataFrame) -> DataFrame:
         """The stored states whose key occurs in ``wanted``."""
         return self.table.find(tables, wanted) if self.table.exists(tables) else self._none(tables.spark)
@@ -66,7 +70,7 @@ class StateTable:
 
 
 ORDER_STATES = StateTable(
-    KeyedTable("live.stg_orders", ORDERS.key, sort_by=("order_date",)), ORDER_STAGING, derived=(order_date,)
+    KeyedTable("live.stg_orders", ORDERS.key, dated_by="order_date"), ORDER_STAGING, derived=(order_date,)
 )
 CUSTOMER_STATES = StateTable(KeyedTable("live.stg_customers", CUSTOMERS.key), CUSTOMER_STAGING)
 PRODUCT_STATES = StateTable(KeyedTable("live.stg_products", PRODUCTS.key), PRODUCT_STAGING)

@@ -13,7 +13,7 @@ from tillhouse.operators.joins import with_keys
 from tillhouse.sources.schemas import ORDERS
 from tillhouse.sources.warehouse import Warehouse
 
-DATED_LINES = KeyedTable("live.dated_lines", ORDERS.key, sort_by=("order_date",))
+DATED_LINES = KeyedTable("live.dated_lines", ORDERS.key, dated_by="order_date")
 
 
 def append_newer_lines(warehouse: Warehouse, raw_orders: DataFrame) -> None:

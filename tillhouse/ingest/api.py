@@ -22,9 +22,11 @@ from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.ingest.pages import BATCH, HTTP_TOO_MANY_REQUESTS, PAGE, completeness, parse_responses
+from tillhouse.ingest.pages import BATCH, HTTP_TOO_MANY_REQUESTS, PAGE, announcements, parse_responses
+from tillhouse.operators.joins import union_all
 from tillhouse.sources.schemas import TABLE_SCHEMAS
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import Workspace, materialize
+from tillhouse.sources.tables import no_rows
 
 # Ship these functions with the tasks, so that executors needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -79,11 +81,12 @@ class Api:
 def fetch_pages(spark: SparkSession, api: Api, entities: Sequence[str], first_id: int = 1) -> DataFrame:
     """Fetch one new batch per entity, with response ids from ``first_id`` on.
 
-    The first pages tell how many there are, and the others are then fetched side by side.
+    The first pages tell how many there are, and the others are then fetched side by side. If those announce
+    still more, as when the total grows meanwhile, these are fetched as well.
     """
     first_pages = [(entity, str(uuid.uuid4()), 1) for entity in dict.fromkeys(entities)]
-    answers = _ask(api, spark.createDataFrame(first_pages, list(PAGE)), first_id)
-    return answers.union(_ask(api, _never_asked(answers), next_response_id(answers)))
+    no_pages = no_rows(spark, TABLE_SCHEMAS["api_pages"])
+    return _ask_until_complete(api, spark.createDataFrame(first_pages, list(PAGE)), no_pages, first_id)
 
 
 def fetch_lost_pages(api: Api, pages: DataFrame) -> DataFrame:
@@ -93,10 +96,7 @@ def fetch_lost_pages(api: Api, pages: DataFrame) -> DataFrame:
     """
     answered = parse_responses(pages).groupBy(*PAGE).agg(F.bool_or("is_good").alias("answered"))
     lost = materialize(answered.where("not answered"))
-    answers = _ask(api, lost, next_response_id(pages))
-    so_far = pages.union(answers)
-    of_failed_batches = so_far.join(lost, list(BATCH), "left_semi")
-    return answers.union(_ask(api, _never_asked(of_failed_batches), next_response_id(so_far)))
+    return _ask_until_complete(api, lost, pages.join(lost, list(BATCH), "left_semi"), next_response_id(pages))
 
 
 def next_response_id(pages: DataFrame) -> int:
@@ -104,9 +104,24 @@ def next_response_id(pages: DataFrame) -> int:
     return (pages.agg(F.max("response_id")).first()[0] or 0) + 1
 
 
-def _never_asked(pages: DataFrame) -> DataFrame:
-    announced = completeness(pages).select(*BATCH, F.explode(F.sequence(F.lit(1), "expected_pages")).alias("page_no"))
-    return announced.join(pages, list(PAGE), "left_anti")
+def _ask_until_complete(api: Api, requests: DataFrame, earlier: DataFrame, first_id: int) -> DataFrame:
+    """Ask for pages, and then for those that the answers and the ``earlier`` pages announce, until there are none."""
+    answers, known = [], announcements(earlier)
+    with Workspace(requests.sparkSession) as workspace:
+        while not answers or not requests.isEmpty():
+            answers.append(_ask(api, requests, next_response_id(answers[-1]) if answers else first_id))
+            known = workspace.keep(known.union(announcements(answers[-1])))
+            requests = workspace.keep(_never_asked(known, api.page_size))
+    return union_all(answers)
+
+
+def _never_asked(known: DataFrame, page_size: int) -> DataFrame:
+    """An envelope without a page size is taken to use the one asked for. An empty page announces no next one."""
+    by_total = F.expr(f"(max(total) - 1) div coalesce(max(page_size), {page_size}) + 1")
+    by_flag = F.max(F.when(F.col("has_next") & (F.col("records") > 0), F.col("page_no") + 1))
+    batches = known.groupBy(*BATCH).agg(F.greatest(by_total, by_flag, F.lit(1)).alias("last_page"))
+    announced = batches.select(*BATCH, F.explode(F.sequence(F.lit(1), "last_page")).alias("page_no"))
+    return announced.join(known, list(PAGE), "left_anti")
 
 
 def _ask(api: Api, requests: DataFrame, first_id: int) -> DataFrame:

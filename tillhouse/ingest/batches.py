@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_of, iso_utc
+from tillhouse.functions.json_numbers import exact_json
 from tillhouse.ingest.pages import BATCH, PAGE, explode_records, parse_responses, record_fields
 from tillhouse.ingest.validation import judge_records
 
@@ -64,9 +65,14 @@ def batch_metadata() -> dict[str, Column]:
     return {"_source": F.col("entity"), "_batch_id": F.col("batch_id"), "_ingested_at": iso_utc("ingested_at")}
 
 
-def stamped_json() -> Column:
-    """``record`` with the ``batch_metadata``, as JSON text."""
+def stamped_fields() -> Column:
+    """The fields of ``record`` with the ``batch_metadata``, as a map of variants."""
     metadata = batch_metadata()
     own = F.map_filter(record_fields(), lambda name, _: ~name.isin(*metadata))
     added = F.map_from_arrays(F.lit(list(metadata)), F.array(*(text.cast("variant") for text in metadata.values())))
-    return F.to_json(F.map_concat(own, added))
+    return F.map_concat(own, added)
+
+
+def stamped_json() -> Column:
+    """``record`` with the ``batch_metadata``, as JSON text."""
+    return exact_json(stamped_fields())

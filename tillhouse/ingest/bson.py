@@ -1,104 +1,148 @@
-"""Convert batches that were landed as BSON (bsonspec.org) to JSON lines.
+"""Convert batches that were landed as BSON to JSON lines, without ever holding a file in one task.
 
-Spark has no BSON reader, so this is the one step that runs in Python, on Arrow batches. A file is
-first only cut into its documents; those are then spread over the cluster to be decoded.
+A file is documents back to back, each led by its length, so where one begins depends on all before it. The
+file is cut into pieces, and each piece guesses where its first document begins and follows the lengths from
+there. A guess is right if it is where the pieces before it arrived. The few wrong ones are followed again.
 """
 
 import base64
-import json
-import struct
+import re
 import sys
 from collections.abc import Iterator
-from datetime import UTC, datetime, timedelta
-from itertools import batched
+from itertools import pairwise
 
-import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.ingest.bson_values import document_to_json
 from tillhouse.sources.lines import FILE_KEY
+from tillhouse.sources.scratch import Workspace
 
 # Ship these functions with the tasks, so that executors needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_DOCUMENTS_PER_BATCH = 10_000
-_SMALLEST_DOCUMENT = 5
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
-# BSON element types.
-_DOUBLE, _STRING, _DOCUMENT, _ARRAY, _BINARY = 0x01, 0x02, 0x03, 0x04, 0x05
-_OBJECT_ID, _BOOLEAN, _DATETIME, _NULL, _INT32, _INT64 = 0x07, 0x08, 0x09, 0x0A, 0x10, 0x12
-_FIXED_FORMATS = {_DOUBLE: "<d", _OBJECT_ID: "12s", _BOOLEAN: "?", _DATETIME: "<q", _INT32: "<i", _INT64: "<q"}
+# BSON's writers keep a document under 16 MB, so any other length is damage.
+_POSSIBLE_LENGTHS = range(5, 2**24)
+_LENGTH_BYTES = 4
+_MAYBE_LENGTH = re.compile(rb"(?=...\0)", re.DOTALL)
+# Where the next document begins once a length has made no sense.
+_NOWHERE = 2**62
+_PIECE = ["file", "piece_no"]
+_EARLIER_PIECES = (Window.unboundedPreceding, -1)
 
 
-def bson_to_lines(files: DataFrame) -> DataFrame:
-    """One line per document in the binary ``content`` of each file.
+def bson_to_lines(blocks: DataFrame, numbers_per_piece: int, workspace: Workspace) -> DataFrame:
+    """One line per document of the files whose ``content`` is given in the order of ``block_no``.
 
-    A document that is damaged or has no JSON form becomes a line that isn't JSON and holds its
-    bytes, so the load reports it like any other unreadable line.
+    A task takes the blocks of ``numbers_per_piece`` consecutive numbers together. ``file_size`` may be null.
+    A damaged document becomes a line that isn't JSON and holds its bytes, so the load reports it like any
+    other unreadable line. After an impossible length, one such line stands for the rest of the file.
     """
-    schema = "entity string, ingestion_date date, file_path string, line_number bigint, document binary"
-    documents = files.select(*FILE_KEY, "content").mapInPandas(_cut_files, schema).hint("rebalance")
-    json_text = F.pandas_udf(_decode_all, "string")("document").alias("json_text")
-    return documents.select("file_path", "line_number", "entity", "ingestion_date", json_text)
+    pieces = workspace.keep(_pieces(blocks, numbers_per_piece))
+    to_follow = _places(pieces).withColumn("entry", F.when(F.col("start") == 0, F.col("start")))
+    walks = _with_due_entry(workspace.keep(_follow_lengths(pieces, to_follow)))
+    while not (wrong := walks.where("is_wrong")).isEmpty():
+        entry = F.when(F.col("due") >= F.col("start"), F.col("due"))
+        again = _follow_lengths(pieces, wrong.withColumn("entry", entry))
+        walks = _with_due_entry(workspace.keep(again.union(walks.where("NOT is_wrong").select(*again.columns))))
+
+    fragments = F.arrow_udf(_fragments_of_all, "array<binary>")("content", "peek", F.col("entry") - F.col("start"))
+    cut = _with_content(pieces, walks).select(*_PIECE, "before", F.posexplode(fragments).alias("number", "part"))
+    documents = (
+        cut.where(F.length("part") > 0)
+        .groupBy("file", (F.col("before") + F.col("number")).alias("line_number"))
+        .agg(F.expr("listagg(part) WITHIN GROUP (ORDER BY piece_no)").alias("document"))
+    )
+    json_text = F.arrow_udf(_lines_of_all, "string")("document").alias("json_text")
+    return documents.select("file.file_path", "line_number", "file.entity", "file.ingestion_date", json_text)
 
 
-def _cut_files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    documents = (
-        (*key, number, document)
-        for batch in batches
-        for *key, content in batch.itertuples(index=False)
-        for number, document in enumerate(_cut(content), start=1)
+def _pieces(blocks: DataFrame, numbers_per_piece: int) -> DataFrame:
+    piece_no = F.expr(f"block_no DIV {numbers_per_piece}").alias("piece_no")
+    joined = blocks.groupBy(F.struct(*FILE_KEY).alias("file"), piece_no, "file_size").agg(
+        F.expr("listagg(content) WITHIN GROUP (ORDER BY block_no)").alias("content")
     )
-    for rows in batched(documents, _DOCUMENTS_PER_BATCH):
-        yield pd.DataFrame(rows)
-
-
-def _cut(content: bytes) -> Iterator[bytes]:
-    """Each document starts with its length. After an impossible length, the rest is one damaged document."""
-    start = 0
-    while start < len(content):
-        length = int.from_bytes(content[start : start + 4], "little")
-        end = start + length if length >= _SMALLEST_DOCUMENT else len(content)
-        yield content[start:end]
-        start = end
-
-
-def _decode_all(documents: pd.Series) -> pd.Series:
-    return documents.map(_decode)
-
-
-def _decode(document: bytes) -> str:
-    try:
-        return json.dumps(_value(_DOCUMENT, document, 0)[0], ensure_ascii=False, allow_nan=False)
-    except (ValueError, IndexError, OverflowError, RecursionError, struct.error):
-        return f"unreadable BSON {base64.b64encode(document).decode()}"
-
-
-def _value(kind: int, data: bytes, start: int) -> tuple[object, int]:
-    """The value of the given type at ``start``, and where it ends."""
-    if kind == _NULL:
-        return None, start
-    if kind in _FIXED_FORMATS:
-        (value,) = struct.unpack_from(_FIXED_FORMATS[kind], data, start)
-        if kind == _DATETIME:
-            value = (_EPOCH + timedelta(milliseconds=value)).isoformat()
-        return value.hex() if kind == _OBJECT_ID else value, start + struct.calcsize(_FIXED_FORMATS[kind])
-
-    (length,) = struct.unpack_from("<I", data, start)
-    body = start + 4
-    if kind == _STRING:
-        return data[body : body + length - 1].decode(), body + length
-    if kind == _BINARY:
-        return base64.b64encode(data[body + 1 : body + 1 + length]).decode(), body + 1 + length
-    if kind not in (_DOCUMENT, _ARRAY):
-        raise ValueError(f"BSON type {kind:#04x} has no JSON form")
-
-    members, position = {}, body
-    while data[position]:
-        name_end = data.index(0, position + 1)
-        name = data[position + 1 : name_end].decode()
-        members[name], position = _value(data[position], data, name_end + 1)
-    if position + 1 != start + length:
-        raise ValueError("The document doesn't end where its length says")
-    return members if kind == _DOCUMENT else list(members.values()), position + 1
+    sizes = {"size": F.length("content"), "head": F.substring("content", 1, _LENGTH_BYTES)}
+    return joined.withColumns(sizes).where("size > 0")
+
+
+def _places(pieces: DataFrame) -> DataFrame:
+    """Where each piece lies in its file, with a ``peek`` at the next bytes for a length that it cuts in two."""
+    in_order = Window.partitionBy("file").orderBy("piece_no")
+    so_far = F.sum("size").over(in_order)
+    heads = (F.lead("head", ahead).over(in_order) for ahead in range(1, _LENGTH_BYTES))
+    peek = F.concat(*(F.coalesce(head, F.lit(b"")) for head in heads))
+    return pieces.select(
+        *_PIECE, (so_far - F.col("size")).alias("start"), F.least(so_far, "file_size").alias("stop"), peek.alias("peek")
+    )
+
+
+def _with_content(pieces: DataFrame, places: DataFrame) -> DataFrame:
+    within_file = F.substr("content", F.lit(1), (F.col("stop") - F.col("start")).cast("int"))
+    return pieces.select(*_PIECE, "content").join(places, _PIECE).withColumn("content", within_file)
+
+
+def _follow_lengths(pieces: DataFrame, places: DataFrame) -> DataFrame:
+    """From each piece's ``entry``, or a guess for a null one: how many documents begin in it, and where the next."""
+    walk = F.arrow_udf(_walk_all, "entry bigint, count bigint, exit bigint")
+    walked = _with_content(pieces, places).withColumn("walk", walk("content", "peek", F.col("entry") - F.col("start")))
+    in_file = ((F.col("start") + F.col(f"walk.{name}")).alias(name) for name in ("entry", "exit"))
+    return walked.select(*_PIECE, "start", "stop", "peek", "walk.count", *in_file)
+
+
+def _with_due_entry(walks: DataFrame) -> DataFrame:
+    earlier = Window.partitionBy("file").orderBy("piece_no").rowsBetween(*_EARLIER_PIECES)
+    totals = {"due": F.max(F.when(F.col("count") > 0, F.col("exit"))), "before": F.sum("count")}
+    checked = walks.withColumns({name: F.coalesce(total.over(earlier), F.lit(0)) for name, total in totals.items()})
+    return checked.withColumn("is_wrong", F.col("entry") != F.col("due"))
+
+
+def _starts(data: bytes, size: int, position: int) -> Iterator[int]:
+    """Where documents begin from ``position`` on, up to and with the first that lies beyond ``size``."""
+    while position < size:
+        yield position
+        length = int.from_bytes(data[position : position + _LENGTH_BYTES], "little")
+        position = position + length if length in _POSSIBLE_LENGTHS else _NOWHERE
+    yield position
+
+
+def _guess_entry(data: bytes, size: int) -> int:
+    """The first place from which the lengths lead to the piece's end, each over an end mark."""
+    dead_ends = {_NOWHERE}
+    for found in _MAYBE_LENGTH.finditer(data, 0, size):
+        for position, following in pairwise(_starts(data, size, found.start())):
+            dead_ends.add(position)
+            if following in dead_ends or (data[following - 1] if following <= size else position == found.start()):
+                break
+        else:
+            return found.start()
+    return size
+
+
+def _walk_all(contents: pa.Array, peeks: pa.Array, entries: pa.Array) -> pa.Array:
+    walks = []
+    for content, peek, entry in zip(contents.to_pylist(), peeks.to_pylist(), entries.to_pylist(), strict=True):
+        data = content + peek
+        entry = _guess_entry(data, len(content)) if entry is None else entry
+        starts = list(_starts(data, len(content), entry))
+        walks.append({"entry": entry, "count": len(starts) - 1, "exit": starts[-1]})
+    return pa.array(walks, pa.struct([(name, pa.int64()) for name in ("entry", "count", "exit")]))
+
+
+def _fragments_of_all(contents: pa.Array, peeks: pa.Array, entries: pa.Array) -> pa.Array:
+    """Of each piece, first the end of the document that reaches into it, and then those that begin in it."""
+    cut = []
+    for content, peek, entry in zip(contents.to_pylist(), peeks.to_pylist(), entries.to_pylist(), strict=True):
+        limits = [0, *_starts(content + peek, len(content), entry)] if entry < _NOWHERE // 2 else []
+        cut.append([content[start:stop] for start, stop in pairwise(limits)])
+    return pa.array(cut, pa.list_(pa.binary()))
+
+
+def _lines_of_all(documents: pa.Array) -> pa.Array:
+    return pa.array(map(_line, documents.to_pylist()), pa.string())
+
+
+def _line(document: bytes) -> str:
+    return document_to_json(document) or f"unreadable BSON {base64.b64encode(document).decode()}"

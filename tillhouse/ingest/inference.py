@@ -1,27 +1,21 @@
 """Infer schemas from all landed records, never from a sample, so that no rare field is lost."""
 
 from collections import defaultdict
-from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillhouse.functions.columns import quoted
-from tillhouse.functions.json_values import is_integer_literal, json_kind, without_json_null
+from tillhouse.functions.json_numbers import MARK
+from tillhouse.functions.json_values import is_integer_literal, json_kind
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.json_text import FIELDS, with_json_fields
 from tillhouse.sources.scratch import Workspace, materialize
 
-# More paths than this means that a source uses data as field names, which no table can hold.
-MAX_PATHS = 10_000
-
 _SCALAR_TYPES = {"boolean": T.BooleanType(), "string": T.StringType(), "bigint": T.LongType(), "double": T.DoubleType()}
 # A double holds this many significant digits of any decimal number.
 _DOUBLE_DIGITS = 15
 
-type Path = tuple[str | None, ...]
-
 
 def profile_paths(lines: DataFrame) -> DataFrame:
     """Count the values at every path into the lines' JSON objects, at any depth.
@@ -30,10 +24,8 @@ def profile_paths(lines: DataFrame) -> DataFrame:
     names in which null stands for the elements of a list. Each pass opens one level of nesting and
     hands only the objects and lists that it finds to the next.
     """
-    records = with_json_fields(lines, F.col("json_text"))
-    level = _values(records.select("entity", F.array().cast("array<string>").alias("parent"), F.explode("fields")))
-    with Workspace(records.sparkSession) as workspace:
-        levels = [workspace.keep(level)]
+    with Workspace(lines.sparkSession) as workspace:
+        levels = [workspace.keep(_top_level(lines))]
         while not (containers := levels[-1].where(F.isnotnull("container"))).isEmpty():
             levels.append(workspace.keep(_values(_members(containers))))
         counts = union_all(levels).groupBy("entity", "parent", "key", "kind", "fits_double").count()
@@ -52,50 +44,56 @@ def nested_schema(lines: DataFrame) -> DataFrame:
     )
 
 
-def table_schemas(lines: DataFrame) -> dict[str, T.StructType]:
-    """Per entity, a schema that loses no value: where the values differ in kind, the type is variant."""
+def table_schema(lines: DataFrame) -> T.StructType:
+    """A column for every top-level field of the lines' objects, of a type that loses none of its values.
+
+    That is variant for values of several kinds, wrapped numbers and nested values, whose keys add no columns.
+    """
     lossy = (_common_type() == "double") & ~F.bool_and("fits_double")
-    paths = profile_paths(lines).groupBy("entity", "path").agg(F.when(lossy, "mixed").otherwise(_common_type()))
-    types: dict[str, dict[Path, str]] = {}
-    for entity, path, inferred in _few(paths):
-        types.setdefault(entity, {})[tuple(path)] = inferred
-    return {entity: _struct_at((), of_entity) for entity, of_entity in types.items()}
+    types = _top_level(lines).groupBy("key").agg(F.when(~lossy, _common_type())).collect()
+    return T.StructType([T.StructField(name, _SCALAR_TYPES.get(kind, T.VariantType())) for name, kind in sorted(types)])
 
 
 def field_names(records: DataFrame, fields: Column) -> dict[str, list[str]]:
     """Per entity that has records, the names that occur in their maps of ``fields``."""
     names: dict[str, set[str | None]] = defaultdict(set)
-    for entity, name in _few(records.select("entity", F.explode_outer(F.map_keys(fields))).distinct()):
+    for entity, name in records.select("entity", F.explode_outer(F.map_keys(fields))).distinct().collect():
         names[entity].add(name)
     return {entity: sorted(of_entity - {None}) for entity, of_entity in names.items()}
 
 
-def field_columns(schema: T.StructType) -> dict[str, Column]:
-    """The members of the struct ``fields``, which has this schema, by column name. JSON nulls are null.
+def field_columns(fields: Column, schema: T.StructType) -> list[Column]:
+    """What to select to spread a map of variants over the columns of a schema, however many. JSON nulls are null.
 
     The name ``ingestion_date`` belongs to the folder, so a field of that name gets a suffix.
     """
-    columns = {}
-    for field in schema:
-        name = "ingestion_date_as_sent" if field.name == "ingestion_date" else field.name
-        value = F.col(f"fields.{quoted(field.name)}")
-        columns[name] = without_json_null(value) if field.dataType == T.VariantType() else value
-    return columns
-
-
-def fill_counts(table: DataFrame, *per: str) -> DataFrame:
-    """For every other column, its type and how many of the rows (of each ``per`` group) have a value."""
-    columns = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.lit(data_type).alias("data_type"),
-            F.count("*").alias("row_count"),
-            F.count(quoted(name)).alias("filled_count"),
-        )
-        for name, data_type in table.dtypes
-        if name not in per
-    ]
-    return table.groupBy(*per).agg(F.array(*columns).alias("_columns")).select(*per, F.inline("_columns"))
+    names = ["ingestion_date_as_sent" if name == "ingestion_date" else name for name in schema.names]
+    renamed = T.StructType([T.StructField(name, field.dataType) for name, field in zip(names, schema, strict=True)])
+    filled = F.to_variant_object(F.map_filter(fields, lambda _, value: ~F.is_variant_null(value)))
+    return [F.inline(F.array(filled.cast(schema).cast(renamed)))] if names else []
+
+
+def fill_counts(table: DataFrame, per: str) -> DataFrame:
+    """For each value of ``per`` its ``row_count``, and the ``filled_count`` of every column that has a value there."""
+    filled = F.json_object_keys(F.to_json(F.struct("*"), {"ignoreNullFields": "true"}))
+    counts = table.select(per, F.explode(filled).alias("column_name")).groupBy(per, "column_name").count()
+    # The column that the rows are grouped by is filled in all of them.
+    row_count = F.max("count").over(Window.partitionBy(per))
+    return counts.select(per, "column_name", row_count.alias("row_count"), F.col("count").alias("filled_count"))
+
+
+def column_overview(table: DataFrame) -> DataFrame:
+    """Every column of a raw table with its ``data_type``, the table's ``row_count`` and its own ``filled_count``."""
+    types = table.sparkSession.createDataFrame(table.dtypes, "column_name string, data_type string")
+    by_day = fill_counts(table, "ingestion_date")
+    filled = by_day.groupBy("column_name").agg(F.sum("filled_count").alias("filled_count"))
+    counted = types.withColumn("row_count", F.lit(table.count()).cast("bigint")).join(filled, "column_name", "left")
+    return counted.fillna(0)
+
+
+def _top_level(lines: DataFrame) -> DataFrame:
+    records = with_json_fields(lines, F.col("json_text"))
+    return _values(records.select("entity", F.array().cast("array<string>").alias("parent"), F.explode("fields")))
 
 
 def _path() -> Column:
@@ -120,6 +118,7 @@ def _values(members: DataFrame) -> DataFrame:
         "key",
         F.when(kind == "object", "struct")
         .when(kind == "number", F.when(is_integer_literal(value), "bigint").otherwise("double"))
+        .when((kind == "string") & value.cast("string").startswith(MARK), "wrapped number")
         .otherwise(kind)
         .alias("kind"),
         ((kind != "number") | (digits <= _DOUBLE_DIGITS)).alias("fits_double"),
@@ -136,24 +135,3 @@ def _common_type() -> Column:
         .when(F.bool_and(kind.isin("bigint", "double")), "double")
         .otherwise("mixed")
     )
-
-
-def _few(paths: DataFrame) -> list[T.Row]:
-    rows = paths.take(MAX_PATHS + 1)
-    if len(rows) > MAX_PATHS:
-        raise ValueError(f"The records have more than {MAX_PATHS} distinct fields; keep them as JSON instead")
-    return rows
-
-
-def _struct_at(path: Path, types: Mapping[Path, str]) -> T.StructType:
-    names = sorted(child[-1] for child in types if child[:-1] == path)
-    return T.StructType([T.StructField(name, _type_at((*path, name), types)) for name in names])
-
-
-def _type_at(path: Path, types: Mapping[Path, str]) -> T.DataType:
-    inferred = types.get(path)
-    if inferred == "array":
-        return T.ArrayType(_type_at((*path, None), types))
-    if inferred == "struct" and (struct := _struct_at(path, types)).fields:
-        return struct
-    return _SCALAR_TYPES.get(inferred, T.VariantType())

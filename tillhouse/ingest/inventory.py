@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.json_text import with_json_fields
 from tillhouse.sources.lines import FILE_KEY
 from tillhouse.sources.scratch import materialize
@@ -19,5 +20,6 @@ def file_inventory(lines: DataFrame) -> DataFrame:
             F.sum(F.octet_length("json_text")).alias("text_bytes"),
         )
     )
-    folder = ["entity", "ingestion_date"]
-    return files.join(files.groupBy(*folder).agg(F.count("*").alias("partition_files")), folder)
+    placed = files.withColumn("folder", F.struct("entity", "ingestion_date"))
+    folders = placed.groupBy("folder").agg(F.count("*").alias("partition_files"))
+    return lookup(placed, folders, "folder", "inner").drop("folder")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import is_true
+from tillhouse.functions.json_numbers import wrap_numbers
 from tillhouse.functions.json_values import only_boolean, only_integer
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.operators.json_text import FIELDS, compute_once, with_json_fields
@@ -19,12 +20,14 @@ HTTP_OK = 200
 HTTP_TOO_MANY_REQUESTS = 429
 
 
-def parse_responses(pages: DataFrame) -> DataFrame:
+def parse_responses(pages: DataFrame, keep_spelling: bool = True) -> DataFrame:
     """Replace each body by its ``envelope`` and ``records``.
 
-    A response ``is_good`` if its status is 200 and its body is one JSON object.
+    A response ``is_good`` if its status is 200 and its body is one JSON object. Turn a record back into
+    text with ``exact_json``; for ``keep_spelling``, see ``wrap_numbers``.
     """
-    parsed = with_json_fields(pages, F.when(F.col("http_status") == HTTP_OK, F.col("body")), "envelope")
+    body = F.when(F.col("http_status") == HTTP_OK, wrap_numbers("body", keep_spelling))
+    parsed = with_json_fields(compute_once(pages, _body=body), F.col("_body"), "envelope").drop("_body")
     lists = [F.try_element_at("envelope", name).try_cast("array<variant>") for name in (F.col("entity"), F.lit("data"))]
     return compute_once(parsed, records=F.coalesce(*lists)).withColumn("is_good", F.isnotnull("envelope")).drop("body")
 
@@ -59,8 +62,8 @@ def field_count(fields: Column) -> Column:
     return F.array_size(F.map_keys(fields)).alias("field_count")
 
 
-def completeness(pages: DataFrame) -> DataFrame:
-    """Per batch, compare the pages and records that arrived with what the envelopes announced."""
+def announcements(pages: DataFrame) -> DataFrame:
+    """Per page, how many ``records`` it has, and the ``total``, ``page_size`` and ``has_next`` that it announces."""
     envelope = F.col("envelope")
     total, limit = only_integer(envelope["total"]), only_integer(envelope["limit"])
     announced = parse_responses(pages).select(
@@ -72,10 +75,15 @@ def completeness(pages: DataFrame) -> DataFrame:
         F.when(limit >= 1, limit).alias("page_size"),
         only_boolean(envelope["has_next"]).alias("has_next"),
     )
+    return last_attempts(announced)
+
+
+def completeness(pages: DataFrame) -> DataFrame:
+    """Per batch, compare the pages and records that arrived with what the envelopes announced."""
     page_no = F.when(F.col("is_good"), F.col("page_no"))
     more_to_come = F.col("page_no").cast("decimal(10,0)") * F.col("page_size") < F.col("total")
     batches = (
-        last_attempts(announced)
+        announcements(pages)
         .groupBy(*BATCH)
         .agg(
             F.max("total").alias("declared_total"),

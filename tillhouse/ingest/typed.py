@@ -4,7 +4,7 @@ Fields are matched by exact name; a missing one is null and an extra one is igno
 its column's length. A value that doesn't fit its column rejects the whole line, with the reason.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,6 +30,16 @@ def type_lines(lines: DataFrame, entity: Entity, extra: Mapping[str, Column] | N
     )
 
 
+def cast_lines(lines: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Like ``type_lines``, but no line is rejected and no text cut. ``misfits`` names the refused values."""
+    refused = (F.expr(f"if({_is_refused(field)}, '{field.name}', NULL)") for field in fields)
+    return _converted(lines, fields, {}).select(
+        *(name for name in lines.columns if name != "json_text"),
+        *(field.name for field in fields),
+        F.array_compact(F.array(*refused)).alias("misfits"),
+    )
+
+
 def accepted_rows(typed: DataFrame) -> DataFrame:
     """The rows of ``type_lines`` that belong in the raw table."""
     return typed.where(F.isnull("error")).drop("error", "entity")

@@ -1,13 +1,13 @@
 """The fields that an extracted record must have before it may be landed.
 
 Validation is lenient about spelling and never changes a record: ``3``, ``3.0``, ``"3"`` and ``true``
-are all integers, and extra fields are of no concern. A number with an exponent or with more than
-38 digits is judged by the nearest double, which is what it is parsed and landed as.
+are all integers, and extra fields are of no concern. Numbers are judged by their exact value.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.json_numbers import is_whole, is_wrapped, unwrapped
 from tillhouse.operators.json_text import compute_once
 
 # Required fields and their types by entity. Entities that aren't listed need none.
@@ -18,16 +18,18 @@ REQUIRED_FIELDS = {
 }
 NOT_AN_OBJECT = "*"
 
+_TEXT = "CAST({value} AS string)"
 # When a JSON value passes for each type.
 _PASSES = {
-    "string": "schema_of_variant({value}) = 'STRING'",
-    "number": r"""
-        CAST({value} AS string) RLIKE r'\A *[+-]?\d+(\.\d+)? *\z'
-        OR schema_of_variant({value}) RLIKE '^(BOOLEAN|DECIMAL|DOUBLE)'""",
-    "integer": r"""
-        CAST({value} AS string) RLIKE r'\A *[+-]?\d+(\.0+)? *\z'
-        OR schema_of_variant({value}) = 'BOOLEAN'
-        OR schema_of_variant({value}) = 'DOUBLE' AND try_cast({value} AS double) % 1 = 0""",
+    "string": f"schema_of_variant({{value}}) = 'STRING' AND NOT {is_wrapped(_TEXT)}",
+    "number": rf"""
+        {_TEXT} RLIKE r'\A *[+-]?\d+(\.\d+)? *\z'
+        OR schema_of_variant({{value}}) RLIKE '^(BOOLEAN|DECIMAL|DOUBLE)'
+        OR {is_wrapped(_TEXT)}""",
+    "integer": rf"""
+        {_TEXT} RLIKE r'\A *[+-]?\d+(\.0+)? *\z'
+        OR schema_of_variant({{value}}) = 'BOOLEAN'
+        OR (schema_of_variant({{value}}) = 'DOUBLE' OR {is_wrapped(_TEXT)}) AND {is_whole(unwrapped(_TEXT))}""",
 }
 
 

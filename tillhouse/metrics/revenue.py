@@ -1,5 +1,6 @@
 """Revenue by period, place and category, and under competing definitions."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -21,10 +22,12 @@ def gross_revenue(daily: DataFrame, start: date | None = None, end: date | None
     )
 
 
-def by_grain(lines: DataFrame, grains: tuple[str, ...] = ("day", "week", "month")) -> DataFrame:
+def by_grain(
+    lines: DataFrame, statuses: Sequence[str] = REVENUE_STATUSES, grains: tuple[str, ...] = ("day", "week", "month")
+) -> DataFrame:
     """Revenue, orders and customers per period. Distinct counts don't add up, so each grain counts its own."""
     return (
-        revenue_lines(lines)
+        revenue_lines(lines, statuses)
         .where(F.isnotnull(PURCHASED_AT))
         .select("*", each_period(PURCHASED_AT, grains))
         .groupBy("grain", "period_start")
@@ -36,10 +39,10 @@ def by_grain(lines: DataFrame, grains: tuple[str, ...] = ("day", "week", "month"
     )
 
 
-def average_order_value(lines: DataFrame) -> DataFrame:
+def average_order_value(lines: DataFrame, statuses: Sequence[str] = REVENUE_STATUSES) -> DataFrame:
     """Revenue per order and day, beside the mean line price that the daily mart reports."""
     days = (
-        revenue_lines(lines)
+        revenue_lines(lines, statuses)
         .groupBy(order_date())
         .agg(
             F.count_distinct("order_id").alias("total_orders"),
@@ -50,10 +53,10 @@ def average_order_value(lines: DataFrame) -> DataFrame:
     return days.withColumn("aov_dollars", F.try_divide("gross_revenue_dollars", "total_orders"))
 
 
-def by_definition(lines: DataFrame) -> DataFrame:
+def by_definition(lines: DataFrame, statuses: Sequence[str] = REVENUE_STATUSES) -> DataFrame:
     """Monthly revenue under each rule for which statuses count, to show what a dispute is worth."""
     definitions = {
-        "mart_dollars": has_status(REVENUE_STATUSES),
+        "mart_dollars": has_status(statuses),
         "registry_dollars": has_status(BOOKED_STATUSES),
         "not_cancelled_dollars": F.col("order_status") != "cancelled",
         "all_dollars": F.lit(True),
@@ -62,10 +65,10 @@ def by_definition(lines: DataFrame) -> DataFrame:
     return lines.groupBy(order_month()).agg(*amounts)
 
 
-def category_mix(order_mart: DataFrame) -> DataFrame:
+def category_mix(order_mart: DataFrame, statuses: Sequence[str] = REVENUE_STATUSES) -> DataFrame:
     """Each category's share and rank of the revenue of a month and customer state."""
     cells = (
-        revenue_lines(order_mart)
+        revenue_lines(order_mart, statuses)
         .groupBy("order_month", "customer_state", "product_category_name")
         .agg(sum_or_zero(whole_cents("price_dollars")).alias("cents"))
     )
@@ -79,7 +82,9 @@ def category_mix(order_mart: DataFrame) -> DataFrame:
     ).drop("cents")
 
 
-def by_state_at_purchase(lines: DataFrame, observations: DataFrame) -> DataFrame:
+def by_state_at_purchase(
+    lines: DataFrame, observations: DataFrame, statuses: Sequence[str] = REVENUE_STATUSES
+) -> DataFrame:
     """Monthly revenue by where the customer lived then, so that a move doesn't rewrite the past.
 
     The last of the ``customer_observations`` before a purchase shows the same state as the version
@@ -87,7 +92,7 @@ def by_state_at_purchase(lines: DataFrame, observations: DataFrame) -> DataFrame
     """
     states = observations.withColumnRenamed("ingested_at", "valid_from")
     checkouts = (
-        revenue_lines(lines)
+        revenue_lines(lines, statuses)
         .where(F.isnotnull(PURCHASED_AT))
         .groupBy("customer_id", PURCHASED_AT)
         .agg(F.count("*").alias("lines"), F.sum("price_cents").alias("cents"))
@@ -99,14 +104,17 @@ def by_state_at_purchase(lines: DataFrame, observations: DataFrame) -> DataFrame
     )
 
 
-def by_channel(lines: DataFrame, nested_orders: DataFrame, prices: DataFrame) -> DataFrame:
+def by_channel(
+    lines: DataFrame, nested_orders: DataFrame, prices: DataFrame, statuses: Sequence[str] = REVENUE_STATUSES
+) -> DataFrame:
     """Daily revenue of both order feeds. The marts hold only the 'flat' one.
 
     Orders of the 'nested' feed carry no prices and are valued at list prices. ``unpriced_items``
     tells how many items add nothing for lack of a price or a quantity.
     """
-    flat = revenue_lines(lines).select(order_date(), F.lit("flat").alias("channel"), "order_id", "price_cents")
-    items = priced_line_items(nested_orders.where(F.col("status").isin(*REVENUE_STATUSES)), prices)
+    sales = revenue_lines(lines, statuses)
+    flat = sales.select(order_date(), F.lit("flat").alias("channel"), "order_id", "price_cents")
+    items = priced_line_items(nested_orders.where(F.col("status").isin(*statuses)), prices)
     nested = items.select("order_date", F.lit("nested"), "order_id", F.col("line_revenue") * 100)
     return (
         flat.union(nested)
@@ -120,7 +128,7 @@ def by_channel(lines: DataFrame, nested_orders: DataFrame, prices: DataFrame) ->
     )
 
 
-def restatement(raw_orders: DataFrame, closing: date) -> DataFrame:
+def restatement(raw_orders: DataFrame, closing: date, statuses: Sequence[str] = REVENUE_STATUSES) -> DataFrame:
     """Daily revenue as it was known on ``closing`` and as it is known now.
 
     The difference is split into lines that arrived late and lines that were revised.
@@ -132,7 +140,7 @@ def restatement(raw_orders: DataFrame, closing: date) -> DataFrame:
     current = F.row_number().over(line.orderBy(*map(F.desc_nulls_last, staging.recency))) == 1
     marked = states.withColumns({"current": current, "late": ~F.bool_or("closed").over(line)})
     days = (
-        revenue_lines(marked)
+        revenue_lines(marked, statuses)
         .where(within(PURCHASED_AT, None, closing))
         .groupBy(order_date())
         .agg(

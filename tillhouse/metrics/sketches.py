@@ -1,10 +1,13 @@
 """Estimates from summaries of bounded size, for when exact distinct counts and quantiles cost too much."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import each_period
 from tillhouse.models.lines import PURCHASED_AT, order_date, order_month, revenue_lines
+from tillhouse.settings import REVENUE_STATUSES
 
 # 2^14 HyperLogLog buckets take at most 16 KB and give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -17,10 +20,10 @@ def distinct_sketch(column: str) -> Column:
     return F.hll_sketch_agg(F.when(F.isnotnull(column), F.xxhash64(column)), SKETCH_BITS)
 
 
-def daily_sketches(lines: DataFrame) -> DataFrame:
+def daily_sketches(lines: DataFrame, statuses: Sequence[str] = REVENUE_STATUSES) -> DataFrame:
     """Per purchase date, the revenue lines' count and sketches of their customers and orders."""
     return (
-        revenue_lines(lines)
+        revenue_lines(lines, statuses)
         .where(F.isnotnull(PURCHASED_AT))
         .groupBy(order_date())
         .agg(
@@ -44,10 +47,12 @@ def period_estimates(sketches: DataFrame, grains: tuple[str, ...] = ("day", "wee
     )
 
 
-def order_value_quantiles(lines: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
+def order_value_quantiles(
+    lines: DataFrame, statuses: Sequence[str] = REVENUE_STATUSES, percents: tuple[int, ...] = (50, 90, 99)
+) -> DataFrame:
     """Per month, the number of revenue orders and percentiles of their value in cents."""
     orders = (
-        revenue_lines(lines)
+        revenue_lines(lines, statuses)
         .dropna(subset=["order_id", PURCHASED_AT, "price_cents"])
         .groupBy(order_month(), "order_id")
         .agg(F.sum("price_cents").alias("cents"))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.columns import is_true
 from tillhouse.functions.dates import day_of, month_of
-from tillhouse.settings import REVENUE_STATUSES
 
 PURCHASED_AT = "order_purchase_timestamp"
 DELIVERED_AT = "order_delivered_customer_date"
@@ -40,7 +39,7 @@ def has_status(statuses: Sequence[str]) -> Column:
     return F.col("order_status").isin(*statuses)
 
 
-def revenue_lines(lines: DataFrame, statuses: Sequence[str] = REVENUE_STATUSES) -> DataFrame:
+def revenue_lines(lines: DataFrame, statuses: Sequence[str]) -> DataFrame:
     """The staged lines that earn revenue. Filtering before staging would revive cancelled lines."""
     return lines.where(has_status(statuses))
 

@@ -5,9 +5,10 @@ session's threshold, and shuffles both sides otherwise.
 """
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -34,16 +35,16 @@ def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFra
     return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], "left_semi")
 
 
-def on_days_of(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """The rows whose date in ``column`` occurs in ``others``, nulls being equal.
+def dates_in(rows: DataFrame, column: str) -> set[date | None]:
+    """The distinct values of a date column, whose number the calendar bounds."""
+    return {day for (day,) in rows.select(column).distinct().collect()}
 
-    The calendar bounds the number of dates, so they are fetched and named in a filter. Unlike a
-    join, that reaches the scan, which skips the folders and pages of other dates.
-    """
-    days = [day for (day,) in others.select(column).distinct().collect()]
-    listed = ", ".join(f"DATE '{day}'" for day in days if day)
+
+def among_dates(column: str, days: set[date | None]) -> Column:
+    """Whether a date is one of these, nulls being equal. Unlike a join, this lets a scan skip folders and pages."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days - {None}))
     wanted = F.expr(f"{column} IN ({listed})" if listed else "false")
-    return rows.where(wanted | F.isnull(column) if None in days else wanted)
+    return wanted | F.isnull(column) if None in days else wanted
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

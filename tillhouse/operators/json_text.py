@@ -28,9 +28,8 @@ def with_json_fields(rows: DataFrame, text: Column, name: str = "fields", shape:
     They come as a map of variants. A struct type as ``shape`` picks out some of them, which is cheaper.
 
     A repeated field name is valid JSON and its last value counts. Spark only allows that through a
-    session setting, which this turns on.
+    setting, which sessions from ``build_session`` and ``json_session`` have.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Spark's parser stops after the first value and ignores what follows. In a list, followed by
     # its own hash, the text must end where its value ends for that hash to be the second element.
     seal = F.xxhash64(text)

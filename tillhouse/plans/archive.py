@@ -1,7 +1,7 @@
 """The archive job: copy old landed files into a few compressed Parquet files, line for line.
 
-``archive.lines`` can be passed to any loader or written back with ``LandingZone.restore``. The job
-deletes nothing; ``archive.files`` lists the landed files that a retention rule may now expire.
+The job deletes nothing; ``archive.files`` lists the landed files that a retention rule may now expire.
+Reloads then take them from ``archive.lines``, which can also be written back with ``LandingZone.restore``.
 """
 
 from datetime import date
@@ -9,9 +9,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import among_dates, union_all
+from tillhouse.session import json_session
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.lines import FILE_KEY, number_lines, with_file_path
+from tillhouse.sources.tables import in_session
 from tillhouse.sources.warehouse import Layout, Snapshot, Warehouse
 
 ARCHIVED_LINES = "archive.lines"
@@ -45,6 +47,22 @@ def archive_before(zone: LandingZone, warehouse: Warehouse, cutoff: date) -> Non
         release.append(ARCHIVED_FILES, written)
 
 
+def archived_entities(tables: Snapshot) -> set[str]:
+    """The entities that have files in the archive."""
+    if ARCHIVED_FILES not in tables:
+        return set()
+    return {entity for (entity,) in tables.read(ARCHIVED_FILES).select("entity").distinct().collect()}
+
+
+def expired_lines(zone: LandingZone, tables: Snapshot, entity: str, days: list[date] | None = None) -> DataFrame | None:
+    """The archived lines of the files that the zone no longer has, of all days or some. None without an archive."""
+    if ARCHIVED_LINES not in tables:
+        return None
+    lines = tables.read(ARCHIVED_LINES).where(F.col("entity") == entity)
+    lines = lines if days is None else lines.where(among_dates("ingestion_date", set(days)))
+    return in_session(lines.join(zone.files(entity, days), FILE_KEY, "left_anti"), json_session(zone.spark))
+
+
 def storage_overview(zone: LandingZone, tables: Snapshot) -> DataFrame:
     """Per entity and day, how many lines are held in the archive or only as landed files."""
     landed = _unarchived(with_file_path(zone.scan_all()), tables)

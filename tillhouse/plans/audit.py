@@ -11,9 +11,9 @@ from tillhouse.functions.columns import is_true
 from tillhouse.models.catalog import STORED_TABLES, Models
 from tillhouse.operators.joins import union_all
 from tillhouse.quality.feeds import row_counts
-from tillhouse.quality.suite import DATA_TESTS
+from tillhouse.quality.suite import DATA_TESTS, KEY_TESTS, ORDER_TESTS, KeyTest
 from tillhouse.session import concurrently
-from tillhouse.sources.scratch import Workspace
+from tillhouse.sources.scratch import Workspace, materialize
 from tillhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -43,13 +43,26 @@ def run_data_tests(models: Models, warehouse: Warehouse, names: Sequence[str] |
         return release.read(table).agg(F.lit(name), F.count("*"))
 
     with warehouse.release("run data tests") as release:
-        if len(names) > 1:
+        if sum(name in ORDER_TESTS for name in names) > 1:
             models = models.using(stg_orders=release.workspace.keep(models["stg_orders"]))
         outcomes = concurrently(warehouse.spark, run, names)
     results = union_all(outcome.toDF("test_name", "failures") for outcome in outcomes)
     return results.withColumn("passed", is_true(F.col("failures") == 0))
 
 
+def run_key_tests(models: Models, warehouse: Warehouse) -> DataFrame:
+    """Run the tests of the customer and product keys. Each row tells the table, column, rule and rows tested."""
+    with Workspace(warehouse.spark) as workspace:
+        # Several tests read each of these, so they are computed once.
+        for names in (["stg_customers", "stg_products"], ["mart_customers"]):
+            copies = concurrently(warehouse.spark, workspace.keep, [models[name] for name in names])
+            models = models.using(**dict(zip(names, copies, strict=True)))
+        outcomes = run_data_tests(models, warehouse, [test.name for test in KEY_TESTS])
+        sizes = (test.rows(models).agg(*map(F.lit, (test.name, *test)), F.count("*")) for test in KEY_TESTS)
+        described = union_all(size.toDF("name", *KeyTest._fields, "rows_tested") for size in sizes)
+        return materialize(described.join(outcomes.withColumnRenamed("test_name", "name"), "name").drop("name"))
+
+
 def snapshot_row_counts(models: Models, warehouse: Warehouse, run_date: date) -> None:
     """Add the sizes of the raw tables and marts to the history, replacing those of the same date."""
     _record_sizes(warehouse, run_date, _sizes(models))

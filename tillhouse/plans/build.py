@@ -61,7 +61,8 @@ def run_build(
 ) -> BuildResult:
     """Replace the selected marts in ``schema``, and register the selected views in the session.
 
-    Other marts stay as they are. A failed revenue test is reported, but doesn't hold the marts back.
+    Other marts stay as they are. A failed revenue test is reported, but doesn't hold the marts back. The
+    settings are published with the marts; see ``built_with``.
     """
     spark = warehouse.spark
     marts = [model for model in selected if model.is_table]
@@ -81,6 +82,8 @@ def run_build(
     models = models.using(**dict(concurrently(spark, stage, shared)))
     with warehouse.release(f"build {schema} as of {settings.as_of}") as release:
         concurrently(spark, store, marts)
+        if marts:
+            release.marks[_settings_mark(schema)] = settings.to_json()
     models = with_stored_marts(models, release, schema)
 
     tested = MODEL_BY_NAME["mart_revenue_daily"] in marts
@@ -89,6 +92,12 @@ def run_build(
     return BuildResult(models, tuple(model.name for model in selected), failures)
 
 
+def built_with(tables: Snapshot, schema: str = MART_SCHEMA) -> ModelSettings | None:
+    """The settings of a schema's last build, which analyses follow so as to agree with its marts."""
+    stored = tables.marks.get(_settings_mark(schema))
+    return ModelSettings.from_json(stored) if stored else None
+
+
 def with_stored_marts(models: Models, tables: Snapshot, schema: str = MART_SCHEMA) -> Models:
     """The models, reading the marts that are published instead of computing them."""
     published = [mart.name for mart in MARTS if f"{schema}.{mart.name}" in tables]
@@ -111,6 +120,10 @@ def measure_tables(models: Models, names: Iterable[str]) -> DataFrame:
     return union_all(_measure(name, models[name]) for name in names)
 
 
+def _settings_mark(schema: str) -> str:
+    return f"settings of the marts in {schema}"
+
+
 def _measure(name: str, rows: DataFrame) -> DataFrame:
     amount = MODEL_BY_NAME[name].amount if name in MODEL_BY_NAME else None
     # The cents of a whole table could outgrow 64 bits.

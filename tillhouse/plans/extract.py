@@ -6,21 +6,29 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, VariantType
+from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
 from tillhouse.functions.dates import instant
+from tillhouse.functions.json_numbers import exact_json
 from tillhouse.ingest import batches
 from tillhouse.ingest.inference import field_columns, field_names
-from tillhouse.ingest.pages import BATCH, record_fields
+from tillhouse.ingest.pages import BATCH, explode_records, parse_responses
+from tillhouse.ingest.typed import cast_lines
+from tillhouse.ingest.validation import judge_records
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.json_text import compute_once
-from tillhouse.session import case_sensitive, concurrently, side_by_side
-from tillhouse.sources.landing import TARGET, Delivery, LandingZone
+from tillhouse.session import concurrently, field_session, json_session, side_by_side
+from tillhouse.sources.landing import MISFIT_FIELDS, OTHER_FIELDS, TARGET, Delivery, LandingZone
 from tillhouse.sources.lines import day_folder
+from tillhouse.sources.schemas import BATCH_FIELDS, LOADED_ENTITIES
 from tillhouse.sources.scratch import Workspace, materialize
+from tillhouse.sources.tables import in_session
 
 log = logging.getLogger(__name__)
 
+# An entity's responses are written in runs of this many consecutive ids, which mostly belong to one folder.
+_RESPONSES_PER_RUN = 1024
+
 
 @dataclass(frozen=True)
 class ExtractResult:
@@ -39,6 +47,7 @@ def run_extract(pages: DataFrame, zone: LandingZone, entities: Sequence[str] | N
     and is landed by a later run once its missing pages have been fetched. A batch that is already
     in the zone isn't parsed again; it is reported as it was landed.
     """
+    pages = in_session(pages, json_session(pages.sparkSession))
     if entities:
         pages = pages.where(F.col("entity").isin(*entities))
     zone.finish_deliveries()
@@ -70,52 +79,89 @@ def summarize_extract(summary: DataFrame, expected: Sequence[str] = ()) -> Extra
     return ExtractResult(summary, entities, rows_landed, sum(outcome.failed_batches for outcome in outcomes))
 
 
+def pages_to_land(pages: DataFrame, counted: DataFrame) -> DataFrame:
+    """The responses that are among the ``counted`` ones, with their batch's dates, dealt out to be written.
+
+    The bodies cross one shuffle, which serves the join, spreads a large batch and gathers small ones.
+    """
+    run = ["entity", "run_no"]
+    numbered = {"run_no": F.expr(f"response_id DIV {_RESPONSES_PER_RUN}")}
+    stamps = F.map_from_entries(F.collect_list(F.struct("response_id", F.struct("ingestion_date", "ingested_at"))))
+    by_run = counted.withColumns(numbered).groupBy(run).agg(stamps.alias("stamps"))
+    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = pages.withColumns(numbered).repartition(tasks, *run).join(by_run, run)
+    stamped = dealt.withColumn("stamp", F.try_element_at("stamps", "response_id")).where(F.isnotnull("stamp"))
+    return stamped.select(*pages.columns, "stamp.*")
+
+
 def _land_batches(pages: DataFrame, zone: LandingZone) -> DataFrame:
     """Deliver the successful batches together with their entries in the zone's list, and summarize all."""
     with Workspace(zone.spark) as workspace, zone.delivery() as delivery:
-        # Bodies are parsed once. The verdicts on pages and batches read only the narrow columns.
-        judged = workspace.keep(batches.judged_responses(pages))
-        outcomes = workspace.keep(batches.page_outcomes(judged))
+        # The first pass over the bodies keeps only a verdict per page. The second writes the records that count.
+        outcomes = workspace.keep(batches.page_outcomes(batches.judged_responses(pages)))
         summary = materialize(batches.batch_summary(outcomes))
-
         successful = summary.where(F.col("status") == "success")
-        counted = outcomes.join(successful, list(BATCH)).select("response_id", "ingestion_date", "ingested_at")
-        records = judged.where(F.isnotnull("record_no")).join(workspace.keep(counted), "response_id")
-        land = _land_as_json if zone.file_format == "json" else _land_as_parquet
+        counted = pages_to_land(pages, outcomes.join(successful, list(BATCH)))
         side_by_side(
             zone.spark,
-            lambda: land(records, delivery),
+            lambda: _land_records(counted, zone.file_format, delivery, workspace),
             lambda: delivery.write(successful.withColumn(TARGET, F.lit("batches/")), "parquet"),
         )
     return summary
 
 
+def _land_records(pages: DataFrame, file_format: str, delivery: Delivery, workspace: Workspace) -> None:
+    if file_format == "json":
+        _land_as_json(_records(pages), delivery)
+        return
+    # Each entity has columns of its own and so a write of its own. They all start from the same shuffle.
+    pages = in_session(workspace.keep(pages), field_session(pages.sparkSession))
+    records = _records(pages, keep_spelling=file_format != "parquet")
+    land = _land_as_variants if file_format == "parquet" else _land_as_declared
+    side_by_side(
+        pages.sparkSession,
+        lambda: land(records.where("is_valid"), delivery),
+        lambda: _land_as_json(records.where("NOT is_valid"), delivery),
+    )
+
+
+def _records(pages: DataFrame, keep_spelling: bool = True) -> DataFrame:
+    folder = F.when(F.col("is_valid"), day_folder("raw")).otherwise(day_folder("quarantine"))
+    return judge_records(explode_records(parse_responses(pages, keep_spelling))).withColumn(TARGET, folder)
+
+
 def _land_as_json(records: DataFrame, delivery: Delivery) -> None:
     line = F.when(F.col("is_valid"), batches.stamped_json()).otherwise(_complaint())
-    delivery.write(_by_folder(records).select(TARGET, line), "text")
+    delivery.write(records.select(TARGET, line), "text")
 
 
-def _land_as_parquet(records: DataFrame, delivery: Delivery) -> None:
+def _land_as_variants(records: DataFrame, delivery: Delivery) -> None:
     """Give every field a variant column, which holds any value and can be read together with any other day's."""
-    valid, metadata = records.where("is_valid"), batches.batch_metadata()
-    names = field_names(valid, record_fields())
+    metadata, names = batches.batch_metadata(), field_names(records, batches.stamped_fields())
 
     def land(entity: str) -> None:
-        schema = StructType([StructField(name, VariantType()) for name in names[entity] if name not in metadata])
-        own = compute_once(_by_folder(valid.where(F.col("entity") == entity)), fields=F.col("record").cast(schema))
-        columns = field_columns(schema) | metadata
-        delivery.write(own.select(TARGET, *(column.alias(name) for name, column in columns.items())), "parquet")
+        fields = [StructField(name, StringType() if name in metadata else VariantType()) for name in names[entity]]
+        columns = field_columns(batches.stamped_fields(), StructType(fields))
+        delivery.write(records.where(F.col("entity") == entity).select(TARGET, *columns), "parquet")
 
-    with case_sensitive(records.sparkSession):
-        concurrently(records.sparkSession, land, names)
-    _land_as_json(records.where("not is_valid"), delivery)
+    concurrently(records.sparkSession, land, names)
 
 
-def _by_folder(records: DataFrame) -> DataFrame:
-    """Add each record's folder. Small folders are gathered into one task, and a large one is spread over many."""
-    folder = F.when(F.col("is_valid"), day_folder("raw")).otherwise(day_folder("quarantine"))
-    return records.withColumn(TARGET, folder).hint("rebalance", TARGET)
+def _land_as_declared(records: DataFrame, delivery: Delivery) -> None:
+    """Give every declared field a column of its type. Undeclared fields and refused values are kept as JSON."""
+    declared = {entity.name: entity.record_fields for entity in LOADED_ENTITIES}
+
+    def land(entity: str | None) -> None:
+        fields = declared.get(entity, BATCH_FIELDS)
+        names = [field.name for field in fields]
+        own = records.where(F.col("entity") == entity if entity else ~F.col("entity").isin(*declared))
+        lines = compute_once(own.select(TARGET, batches.stamped_fields().alias("sent")), json_text=exact_json("sent"))
+        others = F.map_filter("sent", lambda name, _: ~name.isin(names) | F.array_contains("misfits", name))
+        extras = F.array_join("misfits", ",").alias(MISFIT_FIELDS), exact_json(others).alias(OTHER_FIELDS)
+        delivery.write(cast_lines(lines, fields).select(TARGET, *names, *extras), "parquet")
+
+    concurrently(records.sparkSession, land, [*declared, None])
 
 
 def _complaint() -> Column:
-    return F.to_json(F.struct("batch_id", "response_id", "record_no", "bad_fields", "record"))
+    return exact_json(F.struct("batch_id", "response_id", "record_no", "bad_fields", "record"))

@@ -3,32 +3,41 @@
 A typed load publishes three tables per entity together: ``raw.<entity>`` with the accepted rows,
 ``load_errors.<entity>`` with the rejected lines and ``loaded_files.<entity>`` with the files read.
 Since a file's rows and its entry appear at the same moment, no stop can lose or double a file.
+
+A reload takes the files that have expired from the zone out of the archive. That is the warehouse's own,
+unless another warehouse is named as the ``archive``.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
+from functools import partial
+from itertools import compress
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillhouse.functions.json_numbers import wrap_numbers, wrap_numbers_of
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.ingest.bson import bson_to_lines
-from tillhouse.ingest.inference import field_columns, table_schemas
+from tillhouse.ingest.inference import field_columns, table_schema
 from tillhouse.ingest.typed import accepted_rows, rejected_lines, type_lines, unreadable_line
 from tillhouse.operators.joins import union_all
-from tillhouse.operators.json_text import with_json_fields
-from tillhouse.session import case_sensitive, concurrently, side_by_side
+from tillhouse.operators.json_text import compute_once, with_json_fields
+from tillhouse.plans.archive import archived_entities, expired_lines
+from tillhouse.session import concurrently, field_session, json_session, side_by_side
 from tillhouse.sources.landing import LandingZone
-from tillhouse.sources.lines import FILE_KEY, number_lines, with_file_path
+from tillhouse.sources.lines import FILE_KEY, number_lines
 from tillhouse.sources.paths import StoragePath
-from tillhouse.sources.schemas import LOADED_ENTITIES, Entity
+from tillhouse.sources.schemas import LOADED_ENTITIES, TEXT, Entity
 from tillhouse.sources.scratch import Workspace
-from tillhouse.sources.tables import RawTables, no_rows
+from tillhouse.sources.tables import RawTables, in_session, no_rows
 from tillhouse.sources.warehouse import UNPARTITIONED, Layout, Release, Snapshot, Warehouse
 
 BY_INGESTION_DATE = Layout(partition_by=("ingestion_date",))
 INFERRED_SCHEMA = "raw_inferred"
+# How much of a BSON file a task looks at in one piece.
+BSON_PIECE_BYTES = 4 * 1024**2
 
 
 def raw_tables(tables: Snapshot) -> RawTables:
@@ -60,9 +69,7 @@ def append_new_files(zone: LandingZone, warehouse: Warehouse, entities: Sequence
 
     def append(entity: Entity) -> None:
         with warehouse.release(f"append {entity.name}") as release:
-            loaded = _loaded_files(release, entity)
-            if days := zone.days_with_new_files(entity.name, loaded):
-                lines = _not_among(with_file_path(zone.scan(entity.name, days)), loaded).drop("file_path")
+            if (lines := zone.scan_new(entity.name, _loaded_files(release, entity))) is not None:
                 _append(release, entity, number_lines(type_lines(lines, entity), release.workspace))
 
     zone.finish_deliveries()
@@ -72,6 +79,7 @@ def append_new_files(zone: LandingZone, warehouse: Warehouse, entities: Sequence
 
 def append_lines(lines: DataFrame, warehouse: Warehouse, entities: Sequence[Entity] = LOADED_ENTITIES) -> None:
     """Append numbered lines from outside the zone, such as converted or archived ones, each file only once."""
+    lines = in_session(lines, json_session(lines.sparkSession))
     create_raw_tables(warehouse)
     with warehouse.release("append lines") as release:
 
@@ -82,34 +90,57 @@ def append_lines(lines: DataFrame, warehouse: Warehouse, entities: Sequence[Enti
         concurrently(warehouse.spark, append, entities)
 
 
-def append_bson_files(files: DataFrame, warehouse: Warehouse) -> None:
-    """Convert BSON files to JSON lines and append those that haven't been loaded yet."""
-    wanted = files.where(F.col("entity").isin([entity.name for entity in LOADED_ENTITIES]))
+def append_bson_files(zone: LandingZone, warehouse: Warehouse, entities: Sequence[Entity] = LOADED_ENTITIES) -> None:
+    """Convert the zone's BSON files that haven't been loaded yet to JSON lines, and append those."""
     tables = warehouse.current()
-    for entity in LOADED_ENTITIES:
-        wanted = _not_among(wanted, _loaded_files(tables, entity))
+    blocks = union_all(zone.new_blocks(entity.name, "bson", _loaded_files(tables, entity)) for entity in entities)
+    append_bson_blocks(blocks, warehouse, bytes_per_number=1, entities=entities)
+
+
+def append_bson_blocks(
+    blocks: DataFrame, warehouse: Warehouse, bytes_per_number: int, entities: Sequence[Entity] = LOADED_ENTITIES
+) -> None:
+    """Append BSON files that are given as blocks, whose numbers advance by one for every ``bytes_per_number``."""
+    wanted = blocks.where(F.col("entity").isin([entity.name for entity in entities]))
     with Workspace(warehouse.spark) as workspace:
-        append_lines(workspace.keep(bson_to_lines(wanted)), warehouse)
+        lines = bson_to_lines(wanted, max(BSON_PIECE_BYTES // bytes_per_number, 1), workspace)
+        append_lines(workspace.keep(lines), warehouse, entities)
 
 
-def reload_all_files(zone: LandingZone, warehouse: Warehouse, entities: Sequence[Entity] = LOADED_ENTITIES) -> None:
-    """Replace the raw tables, all at once, with the accepted lines of every landed file."""
+def require_files(zone: LandingZone, archive: Warehouse, entities: Iterable[str]) -> None:
+    """Raise ``NoLandedFiles`` unless each of the entities has files in the zone or in the archive."""
+    archived = archived_entities(archive.current())
+    zone.require(entity for entity in entities if entity not in archived)
+
+
+def reload_all_files(
+    zone: LandingZone,
+    warehouse: Warehouse,
+    entities: Sequence[Entity] = LOADED_ENTITIES,
+    archive: Warehouse | None = None,
+) -> None:
+    """Replace the raw tables, all at once, with the accepted lines of every landed or archived file."""
     zone.finish_deliveries()
+    archived = (archive or warehouse).current()
     with warehouse.release("reload raw tables") as release:
 
         def reload(entity: Entity) -> None:
             for schema in ("raw", "load_errors", "loaded_files"):
                 release.drop(f"{schema}.{entity.name}")
-            _append(release, entity, number_lines(type_lines(zone.scan(entity.name), entity), release.workspace))
+            parse = partial(type_lines, entity=entity)
+            _append(release, entity, parse_all_files(zone, archived, entity.name, parse, release.workspace))
 
         concurrently(zone.spark, reload, entities)
 
 
-def reload_day(zone: LandingZone, warehouse: Warehouse, entity: Entity, day: date) -> None:
-    """Replace one day of a raw table. No other day's files are listed, read or written."""
+def reload_day(
+    zone: LandingZone, warehouse: Warehouse, entity: Entity, day: date, archive: Warehouse | None = None
+) -> None:
+    """Replace one day of a raw table. No other day's files are read or written."""
     zone.finish_deliveries()
+    archived = (archive or warehouse).current()
     with warehouse.release(f"reload {entity.name} of {day}") as release:
-        typed = number_lines(type_lines(zone.scan(entity.name, [day]), entity), release.workspace)
+        typed = parse_all_files(zone, archived, entity.name, partial(type_lines, entity=entity), release.workspace, day)
         files = _file_entries(typed)
         if (loaded := _loaded_files(release, entity)) is not None:
             files = files.unionByName(loaded.where(F.col("ingestion_date") != day))
@@ -121,24 +152,45 @@ def reload_day(zone: LandingZone, warehouse: Warehouse, entity: Entity, day: dat
         )
 
 
-def reload_inferred(zone: LandingZone, warehouse: Warehouse, entities: Sequence[str] | None = None) -> list[str]:
-    """Replace one table per entity with a column for every field that it has ever sent.
+def reload_inferred(
+    zone: LandingZone, warehouse: Warehouse, entities: Sequence[str] | None = None, archive: Warehouse | None = None
+) -> list[str]:
+    """Replace one table per entity with a column for every top-level field that it has ever sent.
 
-    Returns the entities that have a table afterwards, which is ``raw_inferred.<entity>``. Lines
-    that aren't JSON objects are set aside in ``unreadable_lines.<entity>``.
+    Returns the entities that have a table afterwards, which is ``raw_inferred.<entity>``; read it with
+    ``read_fields``. Lines that aren't JSON objects are set aside in ``unreadable_lines.<entity>``. Each
+    entity is published by itself, so one that fails stops no other.
     """
     zone.finish_deliveries()
-    entities = entities or zone.entities()
-    zone.require(entities)
-    scans = {entity: zone.scan(entity) for entity in entities}
-    schemas = table_schemas(union_all(scans.values())) if scans else {}
-    with warehouse.release("reload inferred tables") as release, case_sensitive(zone.spark):
-
-        def reload(entity: str) -> None:
-            _replace_inferred(release, entity, scans[entity], schemas.get(entity, StructType()))
-
-        concurrently(zone.spark, reload, scans)
-    return sorted(entity for entity in scans if f"{INFERRED_SCHEMA}.{entity}" in release)
+    archived = (archive or warehouse).current()
+    entities = sorted(set(entities or [*zone.entities(), *archived_entities(archived)]))
+    require_files(zone, archive or warehouse, entities)
+
+    def reload(entity: str) -> bool:
+        with warehouse.release(f"reload {entity} with an inferred schema") as release:
+            side_by_side(
+                zone.spark,
+                lambda: _replace_inferred(release, zone, archived, entity),
+                lambda: _replace_unreadable(release, zone, archived, entity),
+            )
+        return f"{INFERRED_SCHEMA}.{entity}" in release
+
+    return list(compress(entities, concurrently(zone.spark, reload, entities)))
+
+
+def parse_all_files(
+    zone: LandingZone,
+    archived: Snapshot,
+    entity: str,
+    parse: Callable[[DataFrame], DataFrame],
+    workspace: Workspace,
+    day: date | None = None,
+) -> DataFrame:
+    """What ``parse`` makes of each line of an entity, numbered and stored. A file in both places is read once."""
+    days = day and [day]
+    parsed = number_lines(parse(zone.scan(entity, days)), workspace)
+    expired = expired_lines(zone, archived, entity, days)
+    return parsed if expired is None else parsed.unionByName(workspace.keep(parse(expired)))
 
 
 def account_for_rows(before: Snapshot, after: Snapshot) -> DataFrame:
@@ -159,22 +211,31 @@ def account_for_rows(before: Snapshot, after: Snapshot) -> DataFrame:
     return days.where(F.col("rows_after") > 0)
 
 
-def _replace_inferred(release: Release, entity: str, scanned: DataFrame, schema: StructType) -> None:
-    parsed = with_json_fields(scanned, F.col("json_text"), shape=f"struct<{schema.toDDL()}>")
-    columns = field_columns(schema)
-    # The fields are numbered while they share a table with other columns, whose names they might have.
-    values = {f"_field_{index}": column for index, column in enumerate(columns.values())}
-    lines = parsed.withColumns(values | {"error": unreadable_line()}).drop("json_text", "fields")
-    lines = number_lines(lines, release.workspace)
-    release.replace(f"unreadable_lines.{entity}", rejected_lines(lines).hint("rebalance"))
-
-    rows = accepted_rows(lines).select(*values, "ingestion_date").toDF(*columns, "ingestion_date")
-    if columns or not rows.isEmpty():
-        release.replace(f"{INFERRED_SCHEMA}.{entity}", rows, BY_INGESTION_DATE if columns else UNPARTITIONED)
+def _replace_inferred(release: Release, zone: LandingZone, archived: Snapshot, entity: str) -> None:
+    lines = union_all(rows for rows in (zone.scan(entity), expired_lines(zone, archived, entity)) if rows is not None)
+    # Staging reads a number in a text field as it was written, so there 3.50 must not turn into 3.5.
+    declared = [field for each in LOADED_ENTITIES if each.name == entity for field in each.record_fields]
+    as_text = [field.name for field in declared if field.data_type == TEXT]
+    wrapped = compute_once(lines, text=wrap_numbers(wrap_numbers_of("json_text", as_text), keep_spelling=False))
+    lines = in_session(wrapped.selectExpr("entity", "ingestion_date", "text AS json_text"), field_session(zone.spark))
+    schema = table_schema(lines)
+    objects = with_json_fields(lines, F.col("json_text")).where(F.isnotnull("fields"))
+    rows = objects.select(*field_columns(F.col("fields"), schema), "ingestion_date")
+    if schema.fields or not rows.isEmpty():
+        release.replace(f"{INFERRED_SCHEMA}.{entity}", rows, BY_INGESTION_DATE if schema.fields else UNPARTITIONED)
     else:
         release.drop(f"{INFERRED_SCHEMA}.{entity}")
 
 
+def _replace_unreadable(release: Release, zone: LandingZone, archived: Snapshot, entity: str) -> None:
+    def judge(lines: DataFrame) -> DataFrame:
+        parsed = with_json_fields(lines, F.col("json_text"), shape="struct<>")
+        return parsed.withColumn("error", unreadable_line()).drop("json_text", "fields")
+
+    judged = parse_all_files(zone, archived, entity, judge, release.workspace)
+    release.replace(f"unreadable_lines.{entity}", rejected_lines(judged).hint("rebalance"))
+
+
 def _per_entity(tables: Snapshot, schema: str, *columns: Column) -> list[DataFrame]:
     return [
         tables.read(f"{schema}.{entity.name}").select(F.lit(entity.name).alias("entity"), "ingestion_date", *columns)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.json_numbers import exact_json
 from tillhouse.ingest.pages import page_records
 from tillhouse.ingest.validation import failures_by_field, judge_records
 from tillhouse.models import star
@@ -79,7 +80,7 @@ def screen_records(pages: DataFrame, warehouse: Warehouse) -> None:
     ``screened.records`` holds them all, unchanged, with the valid and the invalid ones in folders of
     their own. ``screened.dropped`` counts the invalid ones per entity and reason.
     """
-    record_json = F.to_json("record").alias("record_json")
+    record_json = exact_json("record").alias("record_json")
     judged = judge_records(page_records(pages)).select(
         "response_id", "record_no", "entity", "batch_id", "is_valid", "bad_fields", record_json
     )

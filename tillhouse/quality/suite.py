@@ -1,9 +1,11 @@
 """The data tests of the warehouse, by name."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tillhouse.models import marts
 from tillhouse.models.catalog import Models
 from tillhouse.quality.expectations import (
     broken_references,
@@ -22,7 +24,41 @@ def negative_revenue_days(daily: DataFrame) -> DataFrame:
     return negative_values(daily, "gross_revenue_dollars").select("order_date", "gross_revenue_dollars")
 
 
-DATA_TESTS: dict[str, Callable[[Models], DataFrame]] = {
+class KeyTest(NamedTuple):
+    """A test that a column of a dimension is ``unique`` among its values, or ``not_null``."""
+
+    table_name: str
+    column_name: str
+    test_name: str
+
+    @property
+    def name(self) -> str:
+        return f"{self.test_name}_{self.table_name}_{self.column_name}"
+
+    def rows(self, models: Models) -> DataFrame:
+        """The rows under test."""
+        return marts.products(models["stg_products"]) if self.table_name == "mart_products" else models[self.table_name]
+
+    def failures(self, models: Models) -> DataFrame:
+        if self.test_name == "unique":
+            return repeated_keys(self.rows(models).dropna(subset=self.column_name), self.column_name)
+        return null_values(self.rows(models), self.column_name)
+
+
+_DIMENSION_KEYS = {
+    "stg_customers": "customer_id",
+    "mart_customers": "customer_id",
+    "stg_products": "product_id",
+    "mart_products": "product_id",
+}
+KEY_TESTS = (
+    *(KeyTest(table, key, rule) for table, key in _DIMENSION_KEYS.items() for rule in ("unique", "not_null")),
+    KeyTest("mart_customers", "customer_unique_id", "not_null"),
+    # Staging folds all rows without a key into one, so only the raw tables tell how many there are.
+    KeyTest("raw_customers", "customer_id", "not_null"),
+    KeyTest("raw_products", "product_id", "not_null"),
+)
+ORDER_TESTS: dict[str, Callable[[Models], DataFrame]] = {
     "unique_raw_order_line": lambda m: repeated_keys(m["raw_orders"], *ORDERS.key),
     "unique_order_line": lambda m: repeated_keys(m["stg_orders"], *ORDERS.key),
     "unique_order_id": lambda m: repeated_keys(m["stg_orders"].dropna(subset="order_id"), "order_id"),
@@ -37,3 +73,4 @@ DATA_TESTS: dict[str, Callable[[Models], DataFrame]] = {
     "revenue_non_negative": lambda m: negative_revenue_days(m["mart_revenue_daily"]),
     "churn_rate_bounds": lambda m: values_outside(m["mart_customer_churn_monthly"], "churn_rate", 0, 1),
 }
+DATA_TESTS = ORDER_TESTS | {test.name: test.failures for test in KEY_TESTS}

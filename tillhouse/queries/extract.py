@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.json_numbers import exact_json
 from tillhouse.functions.json_values import only_string
 from tillhouse.ingest import batches, pages
 from tillhouse.ingest.inference import fill_counts
@@ -12,7 +13,9 @@ from tillhouse.operators.json_text import with_json_fields
 from tillhouse.plans.extract import run_extract, summarize_extract
 from tillhouse.plans.publish import screen_records
 from tillhouse.queries.inputs import new_warehouse, new_zone, read_pages
-from tillhouse.session import case_sensitive
+from tillhouse.session import field_session
+from tillhouse.sources.landing import MISFIT_FIELDS
+from tillhouse.sources.schemas import ORDERS
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import no_rows
 
@@ -24,7 +27,7 @@ def flatten_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_no",
         *pages.PAGE,
         pages.field_count(pages.record_fields()),
-        F.to_json("record").alias("record_json"),
+        exact_json("record").alias("record_json"),
     )
 
 
@@ -81,10 +84,18 @@ def extract_land_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     zone = new_zone(spark, "parquet")
     run_extract(read_pages(spark, data_dir), zone)
     schema = "entity string, ingestion_date date, column_name string, row_count long, filled_count long"
-    with case_sensitive(spark):
-        counts = [
-            fill_counts(zone.read_columns(entity), "ingestion_date").withColumn("entity", F.lit(entity))
-            for entity in zone.entities()
-        ]
-        filled = materialize(union_all([no_rows(spark, schema), *counts]).where(F.col("filled_count") > 0))
-    return filled.drop("data_type").withColumnRenamed("column_name", "field_name")
+    counts = (
+        fill_counts(zone.read_columns(entity), "ingestion_date").withColumn("entity", F.lit(entity))
+        for entity in zone.entities()
+    )
+    filled = union_all([no_rows(field_session(spark), schema), *counts]).where("column_name != 'ingestion_date'")
+    return filled.withColumnRenamed("column_name", "field_name")
+
+
+def land_typed_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the valid records as Parquet files with their declared column types, and return the order files."""
+    zone = new_zone(spark, "typed-parquet")
+    run_extract(read_pages(spark, data_dir), zone)
+    if (orders := zone.read_columns(ORDERS.name)) is None:
+        orders = no_rows(spark, f"{ORDERS.raw_schema}, {MISFIT_FIELDS} string")
+    return orders.select("ingestion_date", *(field.name for field in ORDERS.record_fields), MISFIT_FIELDS)

@@ -2,15 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.models.catalog import Models
 from tillhouse.models.staging import ORDER_STAGING
+from tillhouse.session import json_session
 from tillhouse.settings import ModelSettings
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.scratch import scratch_folder
-from tillhouse.sources.tables import read_raw_tables, read_table, read_to_parse
+from tillhouse.sources.tables import read_raw_tables, read_table
 from tillhouse.sources.warehouse import Warehouse
 
 # The queries report on the eighteen months to mid-2025, as of the day after.
@@ -28,12 +29,12 @@ def read_models(spark: SparkSession, data_dir: str, settings: ModelSettings = SE
 
 def read_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The API responses in a folder."""
-    return read_to_parse(spark, f"{data_dir}/api_pages.parquet", "api_pages")
+    return read_table(json_session(spark), data_dir, "api_pages")
 
 
 def read_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed lines in a folder, for queries that parse them without restoring their files."""
-    return read_to_parse(spark, f"{data_dir}/landed_lines.parquet", "landed_lines")
+    return read_table(json_session(spark), data_dir, "landed_lines")
 
 
 def staged_lines(spark: SparkSession, data_dir: str, through: str) -> DataFrame:
@@ -51,9 +52,10 @@ def new_zone(spark: SparkSession, file_format: str = "json") -> LandingZone:
     return LandingZone(spark, scratch_folder(spark, "landing"), file_format)
 
 
-def restored_zone(spark: SparkSession, data_dir: str, *entities: str) -> LandingZone:
-    """A new landing zone with the files of the table ``landed_lines``, of the given entities or of all."""
+def restored_zone(spark: SparkSession, data_dir: str, *entities: str, days: Column | None = None) -> LandingZone:
+    """A new landing zone with the files of the table ``landed_lines``: all, or those of some entities and days."""
     lines = read_table(spark, data_dir, "landed_lines")
+    lines = lines.where(F.col("entity").isin(*entities)) if entities else lines
     zone = new_zone(spark)
-    zone.restore(lines.where(F.col("entity").isin(*entities)) if entities else lines)
+    zone.restore(lines if days is None else lines.where(days))
     return zone

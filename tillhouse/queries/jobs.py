@@ -1,22 +1,57 @@
 """The warehouse's jobs from start to finish."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.models.catalog import MARTS, select_models
-from tillhouse.plans.build import MART_SCHEMA, measure_tables, run_build
+from tillhouse.analytics.directory import ANALYSES, Study
+from tillhouse.metrics.registry import GROSS_REVENUE, MetricRequest, evaluate
+from tillhouse.models.catalog import MARTS, RAW_TABLES, Models, select_models
+from tillhouse.operators.joins import union_all
+from tillhouse.plans.archive import archive_before
+from tillhouse.plans.build import MART_SCHEMA, built_with, measure_tables, run_build, with_stored_marts
+from tillhouse.plans.carts import build_user_carts
 from tillhouse.plans.elt import run_elt
-from tillhouse.plans.load import create_raw_tables, raw_tables
+from tillhouse.plans.inferred import run_inferred
+from tillhouse.plans.load import create_raw_tables, raw_tables, reload_all_files, reload_day
 from tillhouse.plans.report import report_lines
 from tillhouse.quality.feeds import batch_sizes
-from tillhouse.queries.inputs import BACKFILL_END, SETTINGS, new_warehouse, new_zone, read_pages, restored_zone
+from tillhouse.queries.inputs import (
+    BACKFILL_END,
+    FIRST_DAY,
+    LAST_DAY,
+    SETTINGS,
+    new_warehouse,
+    new_zone,
+    read_pages,
+    restored_zone,
+)
+from tillhouse.queries.metrics import QUARTER_END
+from tillhouse.queries.predictions import CUTOFF
+from tillhouse.session import concurrently
 from tillhouse.settings import ModelSettings
+from tillhouse.sources.schemas import ORDERS
 from tillhouse.sources.tables import read_raw_tables
 
 # Runs that take in the API responses report as of the day after the last of them.
 RUN_SETTINGS = ModelSettings(as_of=date(2025, 7, 15))
+STRICT_SETTINGS = replace(SETTINGS, inactive_days=60, revenue_statuses=("delivered",))
+# The analyses that depend on the settings, by the name of their query, each with the column that sums it up.
+SETTING_EFFECTS = {
+    "metric_revenue_grains": ("revenue-grains", "gross_revenue_dollars"),
+    "aov_daily_true": ("order-value", "gross_revenue_dollars"),
+    "revenue_by_state_at_purchase": ("revenue-by-state", "gross_revenue_dollars"),
+    "category_mix_monthly": ("category-mix", "revenue_dollars"),
+    "revenue_restatement": ("restatement", "current_cents"),
+    "approx_unique_customers": ("unique-buyers", "line_count"),
+    "approx_order_value_quantiles": ("order-quantiles", "order_count"),
+    "customer_value_prediction": ("future-value", "actual_dollars"),
+    "revenue_forecast": ("forecast", "actual_dollars"),
+    "metric_active_customers": ("active-customers", "active_customers"),
+    "churn_snapshot": ("churn-snapshots", "active_customers"),
+}
 
 
 def build_marts(
@@ -37,6 +72,43 @@ def build_selected_models(spark: SparkSession, data_dir: str, selector: str = "s
     )
 
 
+def build_with_project_variables(
+    spark: SparkSession, data_dir: str, settings: ModelSettings = STRICT_SETTINGS
+) -> DataFrame:
+    """Build the marts under other settings, and return the size and total of the marts and analyses that follow."""
+    raw, warehouse = read_raw_tables(spark, data_dir), new_warehouse(spark)
+    run_build(raw, warehouse, settings)
+    tables = warehouse.current()
+    models = with_stored_marts(Models(raw, built_with(tables)), tables)
+    study = Study(models, FIRST_DAY, LAST_DAY, CUTOFF, QUARTER_END)
+
+    def sum_up(name: str, rows: DataFrame, column: str) -> DataFrame:
+        total = F.coalesce(F.sum(F.col(column).cast("decimal(28,2)")).cast("double"), F.lit(0.0))
+        return rows.agg(F.lit(name).alias("query_name"), F.count("*").alias("row_count"), total.alias("total"))
+
+    def analyze(name: str) -> DataFrame:
+        analysis, column = SETTING_EFFECTS[name]
+        return sum_up(name, ANALYSES[analysis](study), column)
+
+    # The registered metric has a list of statuses of its own, which the settings leave alone.
+    by_category = evaluate(GROSS_REVENUE, study.lines, MetricRequest(dimensions=("product_category_name",)))
+    return union_all(
+        [
+            sum_up("mart_revenue_daily", models["mart_revenue_daily"], "gross_revenue_dollars"),
+            sum_up("mart_customers", models["mart_customers"], "is_active"),
+            sum_up("metric_revenue_by_category", by_category, by_category.columns[-1]),
+            *concurrently(spark, analyze, SETTING_EFFECTS),
+        ]
+    )
+
+
+def mart_user_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return the count and value of every user's carts."""
+    warehouse = new_warehouse(spark)
+    build_user_carts(restored_zone(spark, data_dir, "users", "carts"), warehouse)
+    return warehouse.read(f"{MART_SCHEMA}.mart_user_carts")
+
+
 def analytics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build a warehouse and return the lines of its report."""
     warehouse = new_warehouse(spark)
@@ -66,3 +138,27 @@ def elt_resume_after_stop(spark: SparkSession, data_dir: str, stop_after: str =
     run_elt(pages, zone, warehouse, RUN_SETTINGS, stop_after=stop_after)
     run_elt(pages, zone, warehouse, RUN_SETTINGS)
     return batch_sizes(raw_tables(warehouse.current())._asdict())
+
+
+def elt_inferred_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the landed files with inferred schemas, build the marts from those tables and return the order mart."""
+    return run_inferred(restored_zone(spark, data_dir), new_warehouse(spark), RUN_SETTINGS).build.models["mart_orders"]
+
+
+def elt_rebuild_from_archive(
+    spark: SparkSession,
+    data_dir: str,
+    archived_before: date = date(2025, 7, 1),
+    expired_before: date = date(2025, 6, 24),
+    day_to_redo: date = date(2025, 6, 17),
+) -> DataFrame:
+    """Fill a new warehouse from an archive and a zone whose oldest files are gone, and measure its days and marts."""
+    day, archive, warehouse = F.col("ingestion_date"), new_warehouse(spark), new_warehouse(spark)
+    archive_before(restored_zone(spark, data_dir, days=day < archived_before), archive, archived_before)
+    zone = restored_zone(spark, data_dir, days=day >= expired_before)
+    reload_all_files(zone, warehouse, archive=archive)
+    reload_day(zone, warehouse, ORDERS, day_to_redo, archive)
+    models = run_build(raw_tables(warehouse.current()), warehouse, RUN_SETTINGS).models
+    days = (models[name].groupBy(F.lit(name).alias("table_name"), day) for name in RAW_TABLES)
+    marts = measure_tables(models, [mart.name for mart in MARTS])
+    return union_all([*(rows.agg(F.count("*").alias("row_count")) for rows in days), marts])

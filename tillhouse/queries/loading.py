@@ -16,10 +16,13 @@ from tillhouse.plans import load
 from tillhouse.plans.archive import archive_before, storage_overview
 from tillhouse.plans.extract import run_extract
 from tillhouse.queries.inputs import new_warehouse, new_zone, read_landed_lines, read_pages, restored_zone
-from tillhouse.session import case_sensitive
+from tillhouse.session import field_session
+from tillhouse.sources.lines import day_folder
 from tillhouse.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS, Entity
-from tillhouse.sources.scratch import materialize
-from tillhouse.sources.tables import RawTables, no_rows
+from tillhouse.sources.tables import RawTables, no_rows, read_table
+
+# The size of the blocks in the table ``bson_blocks``. It only decides how many of them a task takes together.
+BSON_BLOCK_BYTES = 1024
 
 
 def load_orders_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,22 +70,32 @@ def load_parquet_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.account_for_rows(before, warehouse.current())
 
 
+def load_bson_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convert the BSON files in the table ``bson_blocks``, load them into new raw tables and account for the rows."""
+    file_path = F.concat(day_folder("raw"), F.col("file_id").cast("string"), F.lit(".bson"))
+    blocks = read_table(spark, data_dir, "bson_blocks")
+    blocks = blocks.withColumns({"file_path": file_path, "file_size": F.lit(None).cast("bigint")})
+    warehouse = new_warehouse(spark)
+    before = warehouse.current()
+    load.append_bson_blocks(blocks, warehouse, BSON_BLOCK_BYTES)
+    return load.account_for_rows(before, warehouse.current())
+
+
 def load_raw_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reload one table per entity with an inferred schema, and return its columns and how well they are filled."""
     warehouse = new_warehouse(spark)
     entities = load.reload_inferred(restored_zone(spark, data_dir), warehouse)
-    nothing = no_rows(spark, "entity string, column_name string, data_type string, row_count long, filled_count long")
-    with case_sensitive(spark):
-        tables = {entity: warehouse.read(f"{load.INFERRED_SCHEMA}.{entity}") for entity in entities}
-        counts = [inference.fill_counts(rows).withColumn("entity", F.lit(entity)) for entity, rows in tables.items()]
-        return materialize(union_all([nothing, *counts]))
+    schema = "entity string, column_name string, data_type string, row_count long, filled_count long"
+    tables = {entity: warehouse.current().read_fields(f"{load.INFERRED_SCHEMA}.{entity}") for entity in entities}
+    overviews = (inference.column_overview(rows).withColumn("entity", F.lit(entity)) for entity, rows in tables.items())
+    return union_all([no_rows(field_session(spark), schema), *overviews])
 
 
 def raw_partition_reload(spark: SparkSession, data_dir: str, run_date: date = date(2025, 7, 14)) -> DataFrame:
     """Load one day's landed orders into their partition, and return it."""
-    warehouse = new_warehouse(spark)
-    load.reload_day(restored_zone(spark, data_dir, ORDERS.name), warehouse, ORDERS, run_date)
-    partition = warehouse.read("raw.orders").where(F.col("ingestion_date") == run_date)
+    warehouse, that_day = new_warehouse(spark), F.col("ingestion_date") == run_date
+    load.reload_day(restored_zone(spark, data_dir, ORDERS.name, days=that_day), warehouse, ORDERS, run_date)
+    partition = warehouse.read("raw.orders").where(that_day)
     return partition.select(*typed.LINE_COLUMNS, "ingestion_date", *(field.name for field in ORDERS.record_fields))
 
 

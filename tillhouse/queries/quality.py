@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.models import marts
 from tillhouse.models.catalog import RAW_TABLES, select_models
-from tillhouse.plans.audit import backfill_row_counts, row_count_history, run_data_tests
+from tillhouse.plans.audit import backfill_row_counts, row_count_history, run_data_tests, run_key_tests
 from tillhouse.plans.build import MART_SCHEMA, run_build
 from tillhouse.plans.publish import default_orphans, quarantine_orphans
 from tillhouse.quality import feeds, revenue
-from tillhouse.quality.suite import negative_revenue_days
+from tillhouse.quality.suite import ORDER_TESTS, negative_revenue_days
 from tillhouse.queries.inputs import LAST_DAY, SETTINGS, new_warehouse, read_models, staged_lines
 from tillhouse.queries.models import daily_revenue
 from tillhouse.sources.schemas import ORDERS
@@ -22,8 +22,13 @@ MORNING_CHECK = datetime(2025, 7, 1, 6)
 
 
 def data_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every data test, store the failing rows and return how many there are."""
-    return run_data_tests(read_models(spark, data_dir), new_warehouse(spark))
+    """Run the data tests of the orders and their marts, store the failing rows and return how many there are."""
+    return run_data_tests(read_models(spark, data_dir), new_warehouse(spark), list(ORDER_TESTS))
+
+
+def dimension_key_tests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test the customer and product keys for repeats and nulls, store the failing rows and count them."""
+    return run_key_tests(read_models(spark, data_dir), new_warehouse(spark))
 
 
 def days_with_negative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from tillhouse.queries.jobs_sql import MART_SIZES, RAW_SIZES
 from tillhouse.queries.models_sql import (
     DATED_LINES,
     MART_CUSTOMER_CHURN_MONTHLY,
+    MART_CUSTOMERS,
+    MART_PRODUCTS,
     MART_REVENUE_DAILY,
     STG_CUSTOMERS,
     STG_ORDERS,
@@ -33,6 +35,26 @@ SELECT test_name, failures, failures = 0 AS passed FROM (VALUES
 ) AS tests(test_name, failures)
 """
 
+_KEY_FAILURES = {
+    "unique": "SELECT count(*) FROM (SELECT 1 FROM ({rows}) GROUP BY {column} HAVING count({column}) > 1)",
+    "not_null": "SELECT count(*) - count({column}) FROM ({rows})",
+}
+DIMENSION_KEY_TESTS = " UNION ALL ".join(
+    f"""SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS test_name,
+               (SELECT count(*) FROM ({rows})) AS rows_tested, failures, failures = 0 AS passed
+        FROM ({_KEY_FAILURES[rule].format(rows=rows, column=column)}) AS test(failures)"""
+    for table, rows, column, rules in (
+        ("stg_customers", STG_CUSTOMERS, "customer_id", _KEY_FAILURES),
+        ("mart_customers", MART_CUSTOMERS, "customer_id", _KEY_FAILURES),
+        ("stg_products", STG_PRODUCTS, "product_id", _KEY_FAILURES),
+        ("mart_products", MART_PRODUCTS, "product_id", _KEY_FAILURES),
+        ("mart_customers", MART_CUSTOMERS, "customer_unique_id", ["not_null"]),
+        ("raw_customers", "FROM raw_customers", "customer_id", ["not_null"]),
+        ("raw_products", "FROM raw_products", "product_id", ["not_null"]),
+    )
+    for rule in rules
+)
+
 DAYS_WITH_NEGATIVE_REVENUE = f"""
 SELECT order_date, gross_revenue_dollars FROM ({MART_REVENUE_DAILY}) WHERE gross_revenue_dollars < 0
 """

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.incremental.refresh import Load, read_live, refresh
 from tillhouse.incremental.states import ORDER_STATES
 from tillhouse.queries.inputs import SETTINGS, new_warehouse, restored_zone
-from tillhouse.session import side_by_side
+from tillhouse.session import json_session, side_by_side
 from tillhouse.sources.schemas import ORDERS
 from tillhouse.sources.tables import read_table, stream_table
 from tillhouse.streaming import monitors
@@ -42,7 +42,7 @@ def stream_orders_late_customers(spark: SparkSession, data_dir: str) -> DataFram
 def stream_validate_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running counts of failed responses and of valid and invalid records."""
     warehouse = new_warehouse(spark)
-    monitors.validate_pages(stream_table(spark, data_dir, "api_pages"), warehouse).awaitTermination()
+    monitors.validate_pages(stream_table(json_session(spark), data_dir, "api_pages"), warehouse).awaitTermination()
     return warehouse.read(monitors.PAGE_COUNTS)
 
 

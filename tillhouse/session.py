@@ -1,9 +1,7 @@
-"""Session defaults, and a way to submit independent Spark actions side by side."""
+"""Session defaults, sessions for jobs with settings of their own, and a way to run actions side by side."""
 
-import threading
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -15,8 +13,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Where a lookup's partitions turn out to be this small, hash them instead of sorting the facts.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Spark would ignore buckets under a broadcast join, and so read all of them to find a few keys.
-    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
+    # A repeated field name is valid JSON, and its last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
     # Recording the Python call site of every expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Loads and micro-batches repeat the same few hundred plans. These two let them reuse the compiled code.
@@ -24,8 +22,8 @@ SESSION_DEFAULTS = {
     "spark.sql.artifact.isolation.enabled": "false",
 }
 MAX_CONCURRENT_ACTIONS = 8
-
-_CHANGING_CASE = threading.RLock()
+# Spark sizes tasks by compressed bytes, which understate the work of parsing JSON many times over.
+JSON_SPLIT_BYTES = "16m"
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -36,17 +34,30 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return builder.getOrCreate()
 
 
-@contextmanager
-def case_sensitive(spark: SparkSession) -> Iterator[None]:
-    """Tell ``id`` from ``ID`` within the block, as JSON does."""
-    setting = "spark.sql.caseSensitive"
-    with _CHANGING_CASE:
-        before = spark.conf.get(setting)
-        spark.conf.set(setting, "true")
-        try:
-            yield
-        finally:
-            spark.conf.set(setting, before)
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """The session if it has these settings, and otherwise a copy of it that does. It is never changed itself."""
+    if all(spark.conf.get(name, None) == value for name, value in settings.items()):
+        return spark
+    copy = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    for name, value in settings.items():
+        copy.conf.set(name, value)
+    return copy
+
+
+def json_session(spark: SparkSession) -> SparkSession:
+    """A session to parse JSON in: it accepts repeated field names and, unless told otherwise, reads small splits."""
+    split = "spark.sql.files.maxPartitionBytes"
+    settings = {"spark.sql.variant.allowDuplicateKeys": "true", split: spark.conf.get(split, None) or JSON_SPLIT_BYTES}
+    return with_settings(spark, settings)
+
+
+def field_session(spark: SparkSession) -> SparkSession:
+    """A session for tables with a column per JSON field.
+
+    It tells ``id`` from ``ID``, as JSON does, and reads few rows at a time, since there may be thousands of columns.
+    """
+    settings = {"spark.sql.caseSensitive": "true", "spark.sql.parquet.columnarReaderBatchSize": "256"}
+    return with_settings(json_session(spark), settings)
 
 
 def concurrently[Item, Result](

@@ -4,6 +4,9 @@
     <root>/quarantine/<entity>/ingestion_date=YYYY-MM-DD/*.json
     <root>/batches/*.parquet    the batches that have been landed
 
+Parquet files come in two forms. Those of the format ``parquet`` have a variant column for every field.
+Those of ``typed-parquet`` have the declared columns, plainly typed, and all else as JSON in ``other_fields``.
+
 Files are read as *lines*: ``file_path``, ``line_number``, ``entity``, ``ingestion_date`` and
 ``json_text``. Every loader takes lines, whether they come from here, the archive or a table.
 """
@@ -13,14 +16,16 @@ from collections.abc import Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date
+from typing import NamedTuple
 from urllib.parse import unquote, unquote_plus
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.columns import quoted
+from tillhouse.functions.json_numbers import exact_json
 from tillhouse.operators.joins import union_all
-from tillhouse.session import case_sensitive
+from tillhouse.session import field_session, json_session
+from tillhouse.sources.blocks import BLOCK_SCHEMA, ZERO_SEPARATED, as_blocks
 from tillhouse.sources.lines import (
     DAY_PREFIX,
     FILE_KEY,
@@ -32,16 +37,17 @@ from tillhouse.sources.lines import (
     with_positions,
 )
 from tillhouse.sources.paths import StoragePath
-from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import STREAM_OPTIONS, file_stream, no_rows
 
-FILE_FORMATS = ("json", "parquet")
+FILE_FORMATS = ("json", "parquet", "typed-parquet")
+MISFIT_FIELDS, OTHER_FIELDS = "misfit_fields", "other_fields"
 # The column that tells a delivery where a row belongs, named so as not to clash with a record's fields.
 TARGET = "_landing_target"
 
 # Renaming is a round trip to the storage, and a copy on object stores, so several run at a time.
 _CONCURRENT_MOVES = 8
 _READY = "_READY"
+_FULL_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.json"}
 
 
@@ -49,6 +55,11 @@ class NoLandedFiles(FileNotFoundError):
     """An entity was to be loaded of which nothing has been landed."""
 
 
+class _Selection(NamedTuple):
+    days: list[date]
+    names: list[str] | None = None
+
+
 class Delivery:
     """Files that are being written out of readers' sight, to be moved into the zone together."""
 
@@ -86,13 +97,13 @@ class LandingZone:
         if missing := [entity for entity in entities if not self.days(entity)]:
             raise NoLandedFiles(f"Nothing has been landed in {self.root} for {', '.join(missing)}; extract it first")
 
-    def files(self, entity: str, extension: str | None = None) -> DataFrame:
-        """The entity's files by ``FILE_KEY``. Their binary ``content`` is read only if it is used."""
-        listed = self._read(entity, None, "binaryFile", pathGlobFilter=f"*.{extension or self.file_format}")
-        if listed is None:
-            return no_rows(self.spark, "entity string, ingestion_date date, file_path string, content binary")
+    def files(self, entity: str, days: Iterable[date] | None = None, extension: str | None = None) -> DataFrame:
+        """The entity's files by ``FILE_KEY``, with the name that each has in the zone as ``_file``. None is opened."""
+        pattern = f"*.{extension or self.file_format.removeprefix('typed-')}"
+        if (listed := self._read(entity, days, "binaryFile", pathGlobFilter=pattern)) is None:
+            return no_rows(self.spark, "entity string, ingestion_date date, file_path string, _file string")
         named = listed.withColumns({"entity": F.lit(entity), "_file": F.col("_metadata.file_name")})
-        return with_file_path(named).select(*FILE_KEY, "content")
+        return with_file_path(named).select(*FILE_KEY, "_file")
 
     def days_with_new_files(self, entity: str, known: DataFrame | None) -> list[date]:
         """The days on which the entity has files that aren't among the ``known`` ones."""
@@ -109,24 +120,44 @@ class LandingZone:
     def read_columns(self, entity: str, days: Iterable[date] | None = None) -> DataFrame | None:
         """The entity's Parquet files as one table with the columns of all of them; None without files.
 
-        If field names may differ only in case, use the result within ``case_sensitive``.
+        The table belongs to a ``field_session``, since names may differ only in case.
         """
         return self._read(entity, days, "parquet", pathGlobFilter="*.parquet", mergeSchema="true")
 
-    def scan(self, entity: str, days: Iterable[date] | None = None) -> DataFrame:
-        """The entity's lines, of all days or only some, as input for ``number_lines``."""
-        lines = self._json_lines(entity, days) if self.file_format == "json" else self._parquet_lines(entity, days)
-        return no_rows(self.spark, SCAN_SCHEMA) if lines is None else lines
+    def scan(self, entity: str, days: Iterable[date] | None = None, names: list[str] | None = None) -> DataFrame:
+        """The entity's lines, of all days and files or only some, as input for ``number_lines``."""
+        is_json = self.file_format == "json"
+        rows = self._read(entity, days, "text", **_TEXT_OPTIONS) if is_json else self.read_columns(entity, days)
+        if rows is None:
+            return no_rows(self._session(), SCAN_SCHEMA)
+        rows = _in_files(rows, names)
+        if not is_json:
+            rows = rows.select(self._record_text().alias("value"), "ingestion_date", "_metadata")
+        return with_positions(as_lines(rows, entity))
+
+    def scan_new(self, entity: str, known: DataFrame | None) -> DataFrame | None:
+        """``scan`` the files that aren't among the ``known`` ones, and no others. None if there are none."""
+        scans = [self.scan(entity, days, names) for days, names in self._new_files(entity, known) if days]
+        return union_all(scans) if scans else None
 
     def scan_all(self, entities: Iterable[str] | None = None) -> DataFrame:
         """``scan`` several entities, by default all."""
         scans = [self.scan(entity) for entity in (self.entities() if entities is None else entities)]
-        return union_all([no_rows(self.spark, SCAN_SCHEMA), *scans])
+        return union_all([no_rows(self._session(), SCAN_SCHEMA), *scans])
+
+    def new_blocks(self, entity: str, extension: str, known: DataFrame | None = None) -> DataFrame:
+        """The entity's binary files that aren't among the ``known`` ones, in blocks of bounded size."""
+        blocks = [no_rows(self.spark, BLOCK_SCHEMA)]
+        for days, names in self._new_files(entity, known, extension):
+            runs = self._read(entity, days, "text", pathGlobFilter=f"*.{extension}", **ZERO_SEPARATED)
+            if runs is not None:
+                blocks.append(as_blocks(_in_files(runs, names), entity))
+        return union_all(blocks)
 
     def stream(self, entity: str, options: Mapping[str, str] = STREAM_OPTIONS) -> DataFrame:
         """The entity's JSON lines as a stream. Pass each micro-batch through ``with_positions``."""
         self._folder(entity).make_folder()
-        reader = file_stream(self.spark, options).options(**_TEXT_OPTIONS).schema("value string, ingestion_date date")
+        reader = file_stream(self._session(), {**options, **_TEXT_OPTIONS}).schema("value string, ingestion_date date")
         return as_lines(reader.format("text").load(str(self._folder(entity))), entity)
 
     @contextmanager
@@ -158,20 +189,29 @@ class LandingZone:
     def _folder(self, entity: str) -> StoragePath:
         return self.root / "raw" / folder_name(entity)
 
-    def _json_lines(self, entity: str, days: Iterable[date] | None) -> DataFrame | None:
-        text = self._read(entity, days, "text", **_TEXT_OPTIONS)
-        return None if text is None else with_positions(as_lines(text, entity))
-
-    def _parquet_lines(self, entity: str, days: Iterable[date] | None) -> DataFrame | None:
-        with case_sensitive(self.spark):
-            if (rows := self.read_columns(entity, days)) is None:
-                return None
-            record = F.struct(*(quoted(name) for name in rows.columns if name != "ingestion_date"))
-            text = rows.select(F.to_json(record).alias("value"), "ingestion_date", "_metadata")
-            lines = with_positions(as_lines(text, entity))
-            # Columns whose names differ only in case can't be read once the session no longer tells them apart.
-            names_clash = len({name.lower() for name in rows.columns}) < len(rows.columns)
-            return materialize(lines) if names_clash else lines
+    def _session(self) -> SparkSession:
+        return json_session(self.spark) if self.file_format == "json" else field_session(self.spark)
+
+    def _new_files(self, entity: str, known: DataFrame | None, extension: str | None = None) -> list[_Selection]:
+        """The days whose files are all new, and by name the new files of other days."""
+        if known is None:
+            return [_Selection(self.days(entity))]
+        marked = known.select(*FILE_KEY, F.lit(True).alias("is_known"))
+        new_name = F.when(F.isnull("is_known"), F.col("_file"))
+        by_day = self.files(entity, None, extension).join(marked, FILE_KEY, "left").groupBy("ingestion_date")
+        counted = by_day.agg(F.when(F.bool_or("is_known"), F.collect_list(new_name)), F.count(new_name).alias("new"))
+        new = counted.where("new > 0").drop("new").collect()
+        whole_days = _Selection([day for day, names in new if names is None])
+        return [whole_days, *(_Selection([day], names) for day, names in new if names)]
+
+    def _record_text(self) -> Column:
+        """A row of a Parquet file as the JSON record that it was landed from."""
+        record = F.struct("*").dropFields("ingestion_date")
+        if self.file_format == "parquet":
+            return exact_json(record)
+        declared = F.to_json(record.dropFields(MISFIT_FIELDS, OTHER_FIELDS), _FULL_TIMES)
+        others = F.nullif(F.expr(f"substr({OTHER_FIELDS}, 2, length({OTHER_FIELDS}) - 2)"), F.lit(""))
+        return F.concat(F.lit("{"), F.concat_ws(",", others, F.substr(declared, F.lit(2))))
 
     def _read(self, entity: str, days: Iterable[date] | None, file_format: str, **options: str) -> DataFrame | None:
         home = self._folder(entity)
@@ -179,12 +219,16 @@ class LandingZone:
         paths = [str(folder) for folder in folders if folder.exists()]
         if not paths:
             return None
-        rows = self.spark.read.load(paths, file_format, basePath=str(home), **options)
+        rows = self._session().read.load(paths, file_format, basePath=str(home), **options)
         return rows if "ingestion_date" in rows.columns else None
 
     def _move_in(self, stage: StoragePath) -> None:
-        with ThreadPoolExecutor(_CONCURRENT_MOVES) as pool:
-            list(pool.map(self._move_file_in, stage.glob(f"*/{TARGET}=*/part-*")))
+        def move_all_of(target: StoragePath) -> None:
+            list(renaming.map(self._move_file_in, target.children("part-")))
+
+        # Only a few targets' files are listed at a time.
+        with ThreadPoolExecutor(_CONCURRENT_MOVES) as renaming, ThreadPoolExecutor(_CONCURRENT_MOVES) as listing:
+            list(listing.map(move_all_of, (target for write in stage.children() for target in write.children(TARGET))))
 
     def _move_file_in(self, file: StoragePath) -> None:
         name = unquote(file.parent.name.removeprefix(f"{TARGET}="))
@@ -193,3 +237,8 @@ class LandingZone:
         target = self.root / name
         target.parent.make_folder()
         file.move_to(target)
+
+
+def _in_files(rows: DataFrame, names: list[str] | None) -> DataFrame:
+    """Spark applies a condition on file names to the list of files, so the others aren't opened."""
+    return rows if names is None else rows.where(F.col("_metadata.file_name").isin(names))

@@ -13,28 +13,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.columns import quoted
+from tillhouse.session import with_settings
 from tillhouse.sources.paths import StoragePath
 
 
-def write_bucketed(rows: DataFrame, folder: StoragePath, column: str, buckets: int, sort_by: Sequence[str]) -> None:
-    """Write one file per bucket into a new folder."""
-    writer = rows.repartition(buckets, column).write.bucketBy(buckets, column)
+def write_bucketed(
+    rows: DataFrame, folder: StoragePath, column: str, buckets: int, partition_by: Sequence[str], sort_by: Sequence[str]
+) -> None:
+    """Write one file per partition and bucket into a new folder."""
+    writer = rows.repartition(buckets, column).write.partitionBy(list(partition_by)).bucketBy(buckets, column)
     if sort_by:
         writer = writer.sortBy(*sort_by)
     with _external_table(rows.sparkSession) as table:
         writer.saveAsTable(table, "parquet", path=folder.absolute())
 
 
-def read_bucketed(folder: StoragePath, schema: StructType, column: str, buckets: int) -> DataFrame:
-    """Read a folder that ``write_bucketed`` wrote with the same column and number of buckets."""
-    spark = folder.spark
+def read_bucketed(
+    folder: StoragePath, schema: StructType, column: str, buckets: int, partition_by: Sequence[str]
+) -> DataFrame:
+    """Read a folder that ``write_bucketed`` wrote with the same columns and number of buckets."""
+    spark, partitions = folder.spark, f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+    # Partitions that the catalog doesn't manage are found in the folder, also after the table is unregistered.
+    registrar = with_settings(spark, {"spark.sql.hive.manageFilesourcePartitions": "false"})
     with _external_table(spark) as table:
-        spark.sql(
-            f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet "
+        registrar.sql(
+            f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {partitions} "
             f"CLUSTERED BY ({column}) INTO {buckets} BUCKETS LOCATION :folder",
             {"folder": folder.absolute()},
         )
-        return spark.table(table)
+        return spark.table(table).selectExpr(*map(quoted, schema.names))
 
 
 def create_view(name: str, folder: StoragePath, schema: StructType) -> None:

@@ -1,6 +1,7 @@
 """Paths on any file system that Spark can reach. Only names and small notes pass through here."""
 
 import uuid
+from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -57,6 +58,10 @@ class StoragePath:
         """The size of this file, or of all files below this folder."""
         return self._fs.getContentSummary(self._location).getLength()
 
+    def modified_at(self) -> datetime:
+        """When this file, or the list of this folder's entries, was last changed."""
+        return datetime.fromtimestamp(self._fs.getFileStatus(self._location).getModificationTime() / 1000, UTC)
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._location)
 

@@ -110,6 +110,7 @@ LOADED_ENTITIES = (ORDERS, CUSTOMERS, PRODUCTS)
 TABLE_SCHEMAS = {
     **{f"raw_{entity.name}": entity.raw_schema for entity in (*LOADED_ENTITIES, PRICES, NESTED_ORDERS)},
     "landed_lines": "file_path string, line_number bigint, entity string, ingestion_date date, json_text string",
+    "bson_blocks": "file_id bigint, block_no bigint, entity string, ingestion_date date, content binary",
     "api_pages": (
         "response_id bigint, entity string, batch_id string, page_no int, "
         "fetched_at timestamp_ntz, http_status int, body string"

@@ -12,8 +12,6 @@ from tillhouse.sources.schemas import TABLE_SCHEMAS
 
 # Bounds the work that a failed micro-batch has to repeat.
 STREAM_OPTIONS = {"maxBytesPerTrigger": str(256 * 1024**3)}
-# This much compressed JSON text is a full task's work to parse.
-_JSON_BYTES_PER_CORE = 16 * 1024**2
 
 
 class RawTables(NamedTuple):
@@ -33,18 +31,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_to_parse(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """The Parquet data at ``path`` as the input table ``name``, for a job that parses all the JSON in it.
-
-    Spark sizes tasks by compressed bytes, which understate that work many times over. A table that
-    is too small to give every core a task is therefore dealt out evenly.
-    """
-    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
-    files, cores = StoragePath(spark, path), spark.sparkContext.defaultParallelism
-    is_small = files.exists() and files.total_bytes() < cores * _JSON_BYTES_PER_CORE
-    return rows.repartition(cores) if is_small else rows
-
-
 def read_raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
     """The raw orders, customers and products in a folder."""
     return RawTables(*(read_table(spark, data_dir, f"raw_{entity}") for entity in RawTables._fields))
@@ -71,5 +57,10 @@ def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(_struct(schema)).alias("row")).select("row.*").limit(0)
 
 
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same rows, to be computed under another session's settings."""
+    return rows if rows.sparkSession is spark else no_rows(spark, rows.schema).union(rows)
+
+
 def _struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema

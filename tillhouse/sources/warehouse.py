@@ -5,7 +5,8 @@ up each table, and readers follow the newest note. A job that stops halfway has
 and replacing a table deletes nothing that a running query might be reading.
 
     <root>/_releases/0000000007.json
-    <root>/<schema>/<table>/_write=<id>/[<column>=<value>/]part-*.parquet
+    <root>/_running/<job>/          exists while a job prepares its release
+    <root>/<schema>/<table>/_write=<job>-<id>/[<column>=<value>/]part-*.parquet
 """
 
 import json
@@ -13,10 +14,11 @@ import re
 import threading
 import uuid
 from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, replace
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +26,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.columns import quoted
-from tillhouse.session import concurrently
+from tillhouse.session import concurrently, field_session
 from tillhouse.sources.metastore import create_view, read_bucketed, write_bucketed
-from tillhouse.sources.paths import StoragePath
+from tillhouse.sources.paths import OwnFolder, StoragePath
 from tillhouse.sources.scratch import Workspace
 from tillhouse.sources.tables import no_rows
 
 _PUBLISHING = threading.Lock()
-_WRITE_FOLDER = re.compile(r".*/_write=\w+")
+_WRITE_PREFIX = "_write="
 
 
 class MissingTable(LookupError):
@@ -44,7 +46,7 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Layout:
-    """How a table's rows are split, into either folders or buckets, and sorted within files."""
+    """How a table's rows are split, into folders and buckets, and sorted within files."""
 
     partition_by: tuple[str, ...] = ()
     sort_by: tuple[str, ...] = ()
@@ -87,13 +89,21 @@ class Snapshot:
         """The tables whose names start with ``prefix``."""
         return sorted(name for name in self.tables if name.startswith(prefix))
 
-    def read(self, name: str) -> DataFrame:
-        """A table's rows in this release. Raises ``MissingTable`` if it has no such table."""
+    def note(self, name: str) -> TableNote:
+        """What this release says about a table. Raises ``MissingTable`` if it has no such table."""
         if name not in self:
             raise MissingTable(f"The warehouse at {self.root} has no table {name}")
-        rows, adopted = self._read_folders(name, self.folders(name)), self.tables[name].adopted
+        return self.tables[name]
+
+    def read(self, name: str) -> DataFrame:
+        """A table's rows in this release."""
+        adopted, rows = self.note(name).adopted, self._read_folders(name, self.folders(name))
         return rows.union(self.spark.read.schema(rows.schema).parquet(adopted)) if adopted else rows
 
+    def read_fields(self, name: str) -> DataFrame:
+        """Like ``read``, for a table with a column per JSON field, whose names may differ only in case."""
+        return Snapshot(StoragePath(field_session(self.spark), str(self.root)), self.tables, self.marks).read(name)
+
     def last_write(self, name: str) -> DataFrame:
         """The rows that were most recently added to a table, as stored."""
         return self._read_folders(name, self.folders(name)[-1:])
@@ -102,10 +112,6 @@ class Snapshot:
         """The folders within the warehouse that hold the table's rows."""
         return [self._home(name) / folder for folder in self.tables[name].folders]
 
-    def size(self, name: str) -> int:
-        """The bytes in those folders."""
-        return sum(folder.total_bytes() for folder in self.folders(name))
-
     def expose(self, schema: str) -> None:
         """Point a view in Spark's catalog at each table of a schema, for SQL and BI users. See ``create_view``."""
         for name in self.names(f"{schema}."):
@@ -119,10 +125,10 @@ class Snapshot:
         schema = StructType.fromJson(note.schema)
         if not folders:
             return no_rows(self.spark, schema)
-        if note.layout.bucket_by and len(folders) == 1:
-            return read_bucketed(folders[0], schema, note.layout.bucket_by, note.layout.buckets)
-        reader = self.spark.read.schema(schema).option("basePath", str(self._home(name)))
-        return reader.parquet(*map(str, folders)).selectExpr(*map(quoted, schema.names))
+        if (layout := note.layout).bucket_by and len(folders) == 1:
+            return read_bucketed(folders[0], schema, layout.bucket_by, layout.buckets, layout.partition_by)
+        rows = self.spark.read.schema(schema).option("basePath", str(self._home(name))).parquet(*map(str, folders))
+        return rows if rows.columns == schema.names else rows.selectExpr(*map(quoted, schema.names))
 
     def _home(self, name: str) -> StoragePath:
         # Tables may share a home, since each write has a folder of its own within it.
@@ -133,9 +139,10 @@ class Snapshot:
 class Release(Snapshot):
     """Changes that are being prepared. It reads its own writes; nobody else sees them yet."""
 
-    def __init__(self, base: Snapshot, workspace: Workspace) -> None:
+    def __init__(self, base: Snapshot, workspace: Workspace, job: OwnFolder) -> None:
         super().__init__(base.root, dict(base.tables), dict(base.marks))
         self.workspace = workspace
+        self._job = job
 
     def create(self, name: str, schema: StructType, layout: Layout = UNPARTITIONED, adopt: str | None = None) -> None:
         """Start a table afresh: empty, or with the Parquet data at ``adopt``, which is read in place."""
@@ -174,7 +181,7 @@ class Release(Snapshot):
         """The rows written to a table since ``reader`` last took any, or None. Publishing marks them as read."""
         if name not in self:
             return None
-        mark = f"{reader} has read {name}"
+        mark = _read_mark(reader, name)
         writes = {folder: folder.partition("/")[0] for folder in self.tables[name].folders}
         known, self.marks[mark] = self.marks.get(mark), sorted(set(writes.values()))
         if known is None:
@@ -182,6 +189,20 @@ class Release(Snapshot):
         unread = [self._home(name) / folder for folder, write in writes.items() if write not in known]
         return self._read_folders(name, unread) if unread else None
 
+    def compact(self, name: str) -> None:
+        """Merge a table's writes and adopted data. What a reader has yet to take stays apart from what it has."""
+        note = self.note(name)
+        marks = tuple(mark for mark in self.marks if mark.endswith(_read_mark("", name)))
+        by_readers: dict[tuple[str, ...], list[str]] = defaultdict(list, {marks: []})
+        for folder in note.folders:
+            by_readers[tuple(mark for mark in marks if folder.partition("/")[0] in self.marks[mark])].append(folder)
+        merged = {}
+        for readers, folders in by_readers.items():
+            self.tables[name] = replace(note, folders=folders, adopted=note.adopted if readers == marks else None)
+            merged[readers] = self._write(name, self.read(name).hint("rebalance"), note.layout)
+        self.tables[name] = replace(note, folders=list(merged.values()), adopted=None)
+        self.marks |= {mark: sorted(write for readers, write in merged.items() if mark in readers) for mark in marks}
+
     def drop(self, name: str) -> None:
         """Stop publishing a table. Its files stay."""
         self.tables.pop(name, None)
@@ -194,9 +215,10 @@ class Release(Snapshot):
         return [] if path.name == unwanted else [folder]
 
     def _write(self, name: str, rows: DataFrame, layout: Layout) -> str:
-        folder = self._home(name) / f"_write=w{uuid.uuid4().hex}"
+        self._job.make_folder()
+        folder = self._home(name) / f"{_WRITE_PREFIX}{self._job.name}-{uuid.uuid4().hex[:12]}"
         if layout.bucket_by:
-            write_bucketed(rows, folder, layout.bucket_by, layout.buckets, layout.sort_by)
+            write_bucketed(rows, folder, layout.bucket_by, layout.buckets, layout.partition_by, layout.sort_by)
             return folder.name
         if layout.partition_by:
             # Rebalancing merges small partitions into few files and spreads a large one over many tasks.
@@ -214,6 +236,7 @@ class Warehouse:
         self.spark = spark
         self.root = StoragePath(spark, root)
         self._notes = self.root / "_releases"
+        self._jobs = self.root / "_running"
 
     def current(self) -> Snapshot:
         """The newest release. Tables read from it are consistent with each other."""
@@ -223,21 +246,23 @@ class Warehouse:
         """A table as of the newest release."""
         return self.current().read(name)
 
-    def expired_folders(self, keep_releases: int) -> list[str]:
-        """The folders that only releases older than the last ``keep_releases`` refer to.
+    def expired_folders(self, keep_releases: int, longest_job: timedelta = timedelta(days=2)) -> list[str]:
+        """The written folders that none of the last ``keep_releases`` releases refers to, and no job is filling.
 
-        The warehouse deletes none of them. Hand them to the storage's own clean-up.
+        Those of a failed job are among them at once, those of a killed one after ``longest_job``. The
+        warehouse deletes none of them. Hand them to the storage's own clean-up.
         """
         if keep_releases < 1:
             raise ValueError("The newest release has to be kept")
-        last, expired, in_use = self._last_number(), set(), set()
-        for number in range(1, last + 1):
-            tables = self._snapshot(number)
-            folders = {str(folder) for name in tables.names() for folder in tables.folders(name)}
-            (in_use if number > last - keep_releases else expired).update(folders)
+        # In this order, a job that publishes meanwhile is seen either as running or by its release.
+        written = self.root.glob(f"*/*/{_WRITE_PREFIX}*")
+        running = [job.name for job in self._jobs.children() if _is_younger(job, longest_job)]
+        kept = map(self._snapshot, range(self._last_number(), 0, -1)[:keep_releases])
         # A release refers to a whole write or, once a day has been replaced, to the folders of its other days.
-        writes_in_use = {_WRITE_FOLDER.match(folder)[0] for folder in in_use}
-        return sorted({_WRITE_FOLDER.match(folder)[0] for folder in expired} - writes_in_use)
+        in_use = {folder.partition("/")[0] for each in kept for note in each.tables.values() for folder in note.folders}
+        unfinished = tuple(_WRITE_PREFIX + job for job in running)
+        expired = (path for path in written if path.name not in in_use and not path.name.startswith(unfinished))
+        return sorted(str(self.root / path.parent.parent.name / path.parent.name / path.name) for path in expired)
 
     def store(self, name: str, rows: DataFrame, layout: Layout = UNPARTITIONED) -> DataFrame:
         """Replace one table, and return it as stored."""
@@ -246,20 +271,23 @@ class Warehouse:
         return release.read(name)
 
     def compact(self, name: str) -> None:
-        """Rewrite a table in one piece, which merges the files of many appends and takes in adopted data."""
+        """Rewrite a table that has grown by many appends, or was adopted, into few files of the warehouse's own."""
         with self.release(f"compact {name}") as release:
-            release.replace(name, release.read(name).hint("rebalance"), release.tables[name].layout)
+            release.compact(name)
 
     @contextmanager
     def release(self, label: str) -> Iterator[Release]:
         """Prepare changes, and publish them all if the block ends without an error."""
-        base = self.current()
-        with Workspace(self.spark) as workspace:
-            release = Release(base, workspace)
-            yield release
-        if (release.tables, release.marks) != (base.tables, base.marks):
-            with _PUBLISHING:
-                self._publish(label, base, release)
+        base, job = self.current(), OwnFolder(self.spark, f"{self._jobs}/w{uuid.uuid4().hex}")
+        try:
+            with Workspace(self.spark) as workspace:
+                release = Release(base, workspace, job)
+                yield release
+            if (release.tables, release.marks) != (base.tables, base.marks):
+                with _PUBLISHING:
+                    self._publish(label, base, release)
+        finally:
+            job.remove()
 
     def _publish(self, label: str, base: Snapshot, release: Release) -> None:
         number = self._last_number()
@@ -288,6 +316,14 @@ class Warehouse:
         return Snapshot(self.root, tables, note["marks"])
 
 
+def _read_mark(reader: str, name: str) -> str:
+    return f"{reader} has read {name}"
+
+
+def _is_younger(folder: StoragePath, age: timedelta) -> bool:
+    return folder.exists() and folder.modified_at() > datetime.now(UTC) - age
+
+
 def _carry_over[Entry](base: dict[str, Entry], ours: dict[str, Entry], newest: dict[str, Entry]) -> dict[str, Entry]:
     """Apply our changes since ``base`` to the newest entries, unless another job changed the same ones."""
     changed = {name for name in base.keys() | ours.keys() if base.get(name) != ours.get(name)}

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.functions.dates import day_of, midnight, month_of
+from tillhouse.functions.dates import day_of, midnight
+from tillhouse.functions.json_numbers import exact_json
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.ingest.batches import judged_responses
-from tillhouse.operators.joins import lookup_flagged, on_days_of, union_all
+from tillhouse.operators.joins import among_dates, dates_in, lookup_flagged, union_all, with_keys
 from tillhouse.session import side_by_side
 from tillhouse.sources.warehouse import Layout, Release, Warehouse
 from tillhouse.streaming.sink import write_to_warehouse
@@ -49,7 +50,7 @@ def validate_pages(pages: DataFrame, warehouse: Warehouse, every: str | None = N
         "is_good",
         "is_valid",
         "bad_fields",
-        F.to_json("record").alias("record_json"),
+        exact_json("record").alias("record_json"),
     )
     return write_to_warehouse(verdicts, warehouse, "validate_pages", apply, every)
 
@@ -77,28 +78,35 @@ def _add_to_page_counts(release: Release, judged: DataFrame) -> None:
 
 
 def _remember_rows(release: Release, batch: DataFrame) -> DataFrame:
-    """Store and return each distinct ``row`` of a micro-batch with its ``copies``, and whether it ``is_new``."""
-    rows = batch.select(F.struct(*batch.columns).alias("row"), month_of("_ingested_at").alias("month"))
-    distinct = rows.groupBy("row", "month").agg(F.count("*").alias("copies"))
+    """Each distinct row of a micro-batch with its ``copies`` and whether it ``is_new``. New rows' digests are kept."""
+    as_text = F.to_json(F.struct(*batch.columns), {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"})
+    rows = batch.select(
+        day_of("_ingested_at").alias("day"),
+        "_batch_id",
+        "_ingested_at",
+        F.unhex(F.sha2(as_text, 256)).alias("digest"),
+        (F.isnull("order_id") | F.isnull("order_item_id")).alias("lacks_key"),
+    )
+    distinct = release.workspace.keep(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
     if SEEN_ROWS in release:
-        # A repeat has the stamp of its original, so only the months of this micro-batch are searched.
-        originals = on_days_of(release.read(SEEN_ROWS), rows, "month").where("is_new").select("row")
-        distinct = lookup_flagged(distinct, originals, "row", "is_new")
+        # A repeat has the stamp and the batch of its original, so no other days and batches are searched.
+        of_days = release.read(SEEN_ROWS).where(among_dates("day", dates_in(distinct, "day")))
+        originals = with_keys(of_days, release.workspace.keep(distinct.select("_batch_id").distinct()), ["_batch_id"])
+        seen = release.workspace.keep(lookup_flagged(distinct, originals.select("digest"), "digest", "is_new"))
     else:
-        distinct = distinct.withColumn("is_new", F.lit(True))
-    release.append(SEEN_ROWS, distinct, Layout(partition_by=("month",)))
-    return release.last_write(SEEN_ROWS)
+        seen = distinct.withColumn("is_new", F.lit(True))
+    release.append(SEEN_ROWS, seen.where("is_new").select("day", "_batch_id", "digest"), Layout(partition_by=("day",)))
+    return seen
 
 
 def _add_to_batch_counts(release: Release, seen: DataFrame) -> None:
-    null_key = F.isnull("row.order_id") | F.isnull("row.order_item_id")
     counts = seen.select(
-        midnight(day_of("row._ingested_at")).alias("window_start"),
-        "row._batch_id",
-        "row._ingested_at",
+        midnight("day").alias("window_start"),
+        "_batch_id",
+        "_ingested_at",
         F.col("copies").alias("rows"),
         F.col("is_new").cast("bigint").alias("distinct_rows"),
-        F.when(null_key, F.col("copies")).alias("null_keys"),
+        F.when(F.col("lacks_key"), F.col("copies")).alias("null_keys"),
     )
     totals = [sum_or_zero(name).alias(name) for name in ("rows", "distinct_rows", "null_keys")]
     batches = _with_stored(release, BATCH_COUNTS, counts).groupBy("window_start", "_batch_id")
