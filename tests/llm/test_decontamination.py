@@ -17,7 +17,7 @@ def best_share(item: list[str], words: list[str]) -> float:
     return max(sum(hits[at : at + len(wanted)]) for at in range(len(words))) / len(wanted)
 
 
-@pytest.mark.parametrize("radius", [0, 3, 8, 15])
+@pytest.mark.parametrize("radius", [0, 3, 8, 15, 19])
 def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
     rng = np.random.default_rng(radius)
     stored, classes = rng.integers(0, 2**64, 60, np.uint64), np.arange(60) % 2
@@ -42,8 +42,7 @@ def test_edited_items_are_found_as_by_trying_every_window(spark, block_items):
     found = {(row.doc_id, match.item_id): match.similarity for row in rows for match in row.matches}
     shares = {(n, n % 40): best_share(items[n % 40], words) for n, words in enumerate(corpus)}
     expected = {pair for pair, share in shares.items() if share >= 0.8}
-    assert found.keys() <= expected and all(found[pair] == pytest.approx(shares[pair]) for pair in found)
-    assert len(found) >= 0.98 * len(expected) > 200 and all(shares[pair] < 0.9 for pair in expected - found.keys())
+    assert len(expected) > 200 and found == pytest.approx({pair: shares[pair] for pair in expected})
 
 
 def test_a_phrase_that_all_items_have_is_not_enough(spark):

@@ -39,7 +39,7 @@ class Search(NamedTuple):
 
     The similarity of a window to an item of its length is the share of the item's shingle weight that it
     holds, without regard to case or punctuation. Every window within ``radius`` bits of an item is checked.
-    A verbatim copy is 0 bits away, and one at a similarity of 0.8 is 9 on average.
+    A verbatim copy is 0 bits away. One at a similarity of 0.8 is 9 on average, and over 19 once in 2,000 cases.
 
     Tasks hold an index of at most 16 KB an item, so the corpus is read once for about every ``block_items``
     items. An item counts once for every 256 shingles.
@@ -47,7 +47,7 @@ class Search(NamedTuple):
 
     threshold: float = 0.8
     shingle_words: int = 5
-    radius: int = 15
+    radius: int = 19
     block_items: int = 8192
 
 
