@@ -25,6 +25,11 @@ def test_slots_are_ranked_in_order_and_every_prefix_has_the_proportions(spark, b
     assert [seen[source] for source in range(len(blocks))] == blocks
 
 
+def test_a_schedule_for_trillions_of_words_is_planned_and_begins_in_proportion(spark):
+    schedule = source_schedule(spark, [3 * 10**10, 10**10]).where("slot < 400").limit(400)
+    assert Counter(source for _, source, _ in schedule.collect()) == {0: 300, 1: 100}
+
+
 def test_the_pieces_fill_equal_blocks_and_add_up_to_the_documents(spark):
     rng = random.Random(1)
     sources = ["big"] * 70 + ["small"] * 2 + [None] * 8 + ["unweighted"] * 5

@@ -17,7 +17,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import count_below, let
-from tillhouse.llm.corpus import SPACE, WORD, document_key, spare_name, with_facts, with_fields, words_of
+from tillhouse.llm.corpus import SPACE, WORD, document_key, spare_name, with_fields, words_of
+from tillhouse.operators.joins import lookup
+from tillhouse.operators.json_text import compute_once
 from tillhouse.sources.scratch import materialize
 
 type Source = str | None
@@ -61,9 +63,9 @@ def plan_mixture(
     spark = docs.sparkSession
     size = F.size(words_of("text")).cast("bigint").alias("size")
     names = list(weights)
-    numbered = _by_source_no(spark, name=pa.array(names, pa.string()))
+    numbered = _by_source_no(spark, source=pa.array(names, pa.string())).select(_source_key(), "source_no")
     sizes = docs.select(document_key("source").alias("doc"), "doc_id", "source", size).distinct()
-    sizes = materialize(sizes.join(numbered, F.col("source").eqNullSafe(F.col("name")), "left").drop("name"))
+    sizes = materialize(lookup(sizes.select("*", _source_key()), numbered, "source_key"))
 
     totals = dict(sizes.groupBy("source_no").sum("size").collect())
     capacities = [max_repeats * totals.get(number, 0) for number in range(len(names))]
@@ -75,7 +77,7 @@ def plan_mixture(
         quota=pa.array(quotas, pa.int64()),
         epochs=pa.array((quota and -(-quota // totals[number]) for number, quota in enumerate(quotas)), pa.int32()),
     )
-    planned = sizes.join(plan, "source_no", "left")
+    planned = lookup(sizes, plan, "source_no")
 
     slots = source_schedule(spark, [-(-quota // block_words) for quota in quotas])
     pieces = _cut_into_blocks(_lay_end_to_end(planned, seed), block_words).join(slots, ["source_no", "rank"])
@@ -140,10 +142,9 @@ def source_schedule(spark: SparkSession, blocks: list[int]) -> DataFrame:
         .toDF("slot")
         .withColumn("point", sum(F.shiftleft(slot_bit(bit), bits - 1 - bit) for bit in range(bits)))
         .withColumn("source_no", count_below(edges, len(blocks) + 1, point + 1) - 1)
-        .join(_by_source_no(spark, n_blocks=pa.array(blocks, pa.int64())), "source_no")
         .withColumns({"low": edges[source_no], "high": edges[source_no + 1]})
-        .withColumn("rank", sum(slot_bit(bit) * run_in_source(bit) for bit in range(bits)))
-        .where("rank < n_blocks")
+        .transform(compute_once, rank=sum(slot_bit(bit) * run_in_source(bit) for bit in range(bits)))
+        .where(F.col("rank") < _long_array(blocks)[source_no])
         .select("slot", "source_no", "rank")
     )
 
@@ -153,9 +154,14 @@ def _long_array(values: list[int]) -> Column:
 
 
 def _by_source_no(spark: SparkSession, **columns: pa.Array) -> DataFrame:
-    """A table to broadcast, which has one row per weight that the caller gave."""
+    """A table with one row per weight that the caller gave."""
     table = pa.table(columns)
-    return F.broadcast(spark.createDataFrame(table.append_column("source_no", pa.array(range(len(table)), pa.int32()))))
+    return spark.createDataFrame(table.append_column("source_no", pa.array(range(len(table)), pa.int32())))
+
+
+def _source_key() -> Column:
+    """The source in a form in which null matches null."""
+    return F.struct("source").alias("source_key")
 
 
 def _lay_end_to_end(planned: DataFrame, seed: int) -> DataFrame:
@@ -189,11 +195,10 @@ def _cut_into_blocks(laid_out: DataFrame, block_words: int) -> DataFrame:
 
 
 def _account(planned: DataFrame, pieces: DataFrame) -> DataFrame:
-    source = F.struct("source")
-    source_sizes = planned.groupBy(source.alias("key")).agg(F.sum("size").alias("source_size"))
+    source_sizes = planned.groupBy("source_key").agg(F.sum("size").alias("source_size"))
     taken = pieces.groupBy("doc").agg(F.sum("n_words").alias("taken"))
     return (
-        with_facts(planned.join(taken, "doc", "left"), source, source_sizes)
+        lookup(planned.join(taken, "doc", "left"), source_sizes, "source_key")
         .select("doc_id", "source", "size", "source_size", "target", "taken")
         .fillna(0, ["target", "taken"])
     )
