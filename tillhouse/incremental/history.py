@@ -2,12 +2,13 @@
 
 from pyspark.sql import DataFrame
 
+from tillhouse.functions.dates import month_of
 from tillhouse.incremental.keyed import KeyedTable
 from tillhouse.models.history import customer_observations, customer_versions
 from tillhouse.models.staging import CUSTOMER_STAGING
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import among_dates, dates_in, lookup
 from tillhouse.operators.latest import latest_per_key
-from tillhouse.sources.warehouse import Release, Warehouse
+from tillhouse.sources.warehouse import Layout, Release, Warehouse
 
 CUSTOMER_HISTORY = KeyedTable("history.customers", ("customer_id", "version_no"))
 OBSERVATIONS = "history.customer_observations"
@@ -25,13 +26,16 @@ def apply_to_history(release: Release, raw_customers: DataFrame) -> None:
     A late batch can split a version in two, which the versions alone don't show. The observations
     behind them are therefore kept as well.
     """
-    release.append(OBSERVATIONS, customer_observations(raw_customers))
+    observations = customer_observations(raw_customers).withColumn("month", month_of("ingested_at"))
+    release.append(OBSERVATIONS, observations, Layout(partition_by=("month",)))
     arrived = release.last_write(OBSERVATIONS)
     if not CUSTOMER_HISTORY.exists(release):
         CUSTOMER_HISTORY.replace(release, customer_versions(arrived))
         return
     customers = arrived.select("customer_id").distinct()
     theirs = lookup(release.read(OBSERVATIONS), customers, "customer_id", "left_semi")
+    # The ids alone tell which months hold these customers. Whole rows are read only from those.
+    theirs = theirs.where(among_dates("month", dates_in(theirs, "month")))
     settled = latest_per_key(theirs, ["customer_id", "ingested_at"], CUSTOMER_STAGING.recency)
     stale = lookup(CUSTOMER_HISTORY.read(release), customers, "customer_id", "left_semi")
     CUSTOMER_HISTORY.upsert(release, customer_versions(settled), stale)
