@@ -1,5 +1,6 @@
 import itertools
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,9 @@ from tests.llm.support import words_in
 from tests.support import assert_same_rows, final_plan
 from tillhouse.llm.alignment import common_subsequence
 from tillhouse.llm.neighbours import with_previous
+from tillhouse.llm.steps import Steps
 from tillhouse.llm.words import ASCII_LOWER, plain_words, slices, split_words
+from tillhouse.session import concurrently
 
 TEXTS = st.lists(st.none() | st.text("aAé\0 \t\n\x0b\x1f\xa0" + "b" * 30, max_size=90), min_size=1, max_size=6)
 
@@ -62,3 +65,15 @@ def test_every_row_meets_its_predecessor_in_one_spread_shuffle(spark):
     assert_same_rows(paired, zip(keys, [None, *(-key for key in keys)], strict=False))
     plan = final_plan(paired)
     assert plan.count("Exchange") == 1 and "SinglePartition" not in plan and "from_json" not in plan
+
+
+def test_steps_remove_their_shuffle_files_and_put_the_setting_back(spark):
+    def shuffle_files() -> set[Path]:
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+        return {file for folder in folders for file in Path(folder.getPath()).rglob("shuffle_*")}
+
+    settings, before = spark.conf.getAll, shuffle_files()
+    with Steps(spark) as steps:
+        tables = concurrently(spark, lambda size: steps.keep(spark.range(size).repartition(3)), [10, 20])
+        assert [table.rdd.count() for table in tables] == [10, 20]
+    assert spark.conf.getAll == settings and shuffle_files() <= before

@@ -63,8 +63,11 @@ def test_links_and_components_equal_those_of_all_pairs(spark, threshold, width,
         chain.append(edited(rng, chain[-1], 2))
     crowd = [edited(rng, prose("crowd", 80), rng.randrange(4)) for _ in range(260)]
     quoting = [prose("quote", 30) + prose(n, n) for n in range(40)]
+    # Twins that are alike, that are linked only through the bare form, and that aren't linked at all.
+    filled_forms = [prose("form", 100) + prose(f"entry {n}", (0, 3, 22)[n % 3]) for n in range(30)]
+    filled_forms += [prose("other form", 100) + prose(f"other entry {n}", 22) for n in range(5)]
     babble = [prose(f"babble {n}", n % 12, vocabulary=2) for n in range(80)]
-    texts = [rng.choice([" ", "\n", " \t"]).join(words) for words in chain + crowd + quoting + babble]
+    texts = [rng.choice([" ", "\n", " \t"]).join(words) for words in chain + crowd + quoting + filled_forms + babble]
     texts += ["É a b c d", "é A B C D", "é a b c d"]
     rng.shuffle(texts)
     found = similarity_classes(documents(spark, texts), threshold, width, block_tokens)

@@ -1,7 +1,8 @@
 """An exact similarity self-join on sets of word shingles, by prefix trees.
 
 1. Equal sets become one. A set with too many shingles of its own to be like any other is put aside.
-2. The shingles of the rest are counted, and each set is put in one global order, rarest first.
+2. The shingles of the rest are counted, and each set is put in one global order, rarest first. Twins, which
+   differ only in shingles that no other set has, become one. That is what pages from one template mostly are.
 3. Two similar sets share a shingle near their beginnings. Each such shingle is given a home, where all sets
    that begin with it meet. Near copies mostly have a single home, so a set is seldom sent twice.
 4. The sets of a home are stored in a prefix tree and joined by walking it. A crowded home is cut into tiles
@@ -80,9 +81,10 @@ def _classify(docs: DataFrame, threshold: float, shingle_words: int, block_token
         with Steps(spark) as counting:
             shingled = counting.keep(_shingle(texts, sets, shingle_words))
             ordered = steps.keep(_order_by_rarity(shingled, ratio, counting))
-        visits = steps.keep(_visit_homes(ordered, ratio, steps))
-        links = steps.keep(_join_tiles(_tile(ordered, visits, block_tokens), ratio))
-        classes = lookup(members, _components(sets, links), "digest").select(
+        twins, kinds = ordered.select("set_no", "kind"), steps.keep(_merge_twins(ordered))
+        visits = steps.keep(_visit_homes(kinds, ratio, steps))
+        links = steps.keep(_join_tiles(_tile(kinds, visits, block_tokens), ratio))
+        classes = lookup(members, _components(sets, twins, _linked_kinds(kinds, links, ratio)), "digest").select(
             "doc",
             "doc_id",
             "n_shingles",
@@ -93,7 +95,7 @@ def _classify(docs: DataFrame, threshold: float, shingle_words: int, block_token
 
 
 def _times(count: str, ratio: Fraction) -> Column:
-    """A column of whole numbers times a ratio, rounded up exactly."""
+    """A whole number, given in SQL, times a ratio, rounded up exactly."""
     return F.expr(f"(CAST({count} AS BIGINT) * {ratio.numerator} + {ratio.denominator - 1}) DIV {ratio.denominator}")
 
 
@@ -156,9 +158,16 @@ def _order_by_rarity(shingled: DataFrame, ratio: Fraction, steps: Steps) -> Data
         .agg(F.sort_array(F.collect_list(token)).alias("tokens"), F.count("*").alias("n_tokens"))
         .join(shingled.drop("tokens"), "set_no")
         .where(F.col("n_tokens") >= _times("size", ratio))
+        .withColumn("kind", F.array(F.xxhash64("tokens"), F.xxhash64("size", "tokens")))
     )
 
 
+def _merge_twins(ordered: DataFrame) -> DataFrame:
+    """One set for all of a kind. They have the same size and shared tokens, and so the same links to others."""
+    alike = (F.first(name).alias(name) for name in ("size", "n_tokens", "tokens"))
+    return ordered.groupBy("kind").agg(F.min("set_no").alias("set_no"), F.sum("copies").alias("copies"), *alike)
+
+
 def _visit_homes(ordered: DataFrame, ratio: Fraction, steps: Steps) -> DataFrame:
     """A row per set and home, with the ``leads``: those of its first tokens that have that home.
 
@@ -226,13 +235,24 @@ def _link_within(tile: pa.Table, ratio: Fraction) -> pa.Table:
     return pa.table({"set_no": set_no[linked], "root": roots[linked], "n_links": n_links[linked]})
 
 
-def _components(sets: DataFrame, links: DataFrame) -> DataFrame:
+def _linked_kinds(kinds: DataFrame, links: DataFrame, ratio: Fraction) -> DataFrame:
+    """The kinds that have links, with their ``root`` and the documents that they reach in others and in their own."""
     roots = smallest_connected(links.select("set_no", "root")).withColumnRenamed("node", "set_no")
-    placed = (
-        sets.join(links.groupBy("set_no").agg(F.sum("n_links").alias("n_links")), "set_no", "left")
+    twins_are_similar = F.col("n_tokens") >= _times("2 * size - n_tokens", ratio)
+    return (
+        kinds.join(links.groupBy("set_no").agg(F.sum("n_links").alias("in_others")), "set_no", "left")
         .join(roots, "set_no", "left")
+        .withColumns({"root": F.coalesce("root", "set_no"), "in_own": F.when(twins_are_similar, F.col("copies"))})
+        .where("in_others IS NOT NULL OR in_own IS NOT NULL")
+        .select("kind", "root", "in_others", "in_own")
+    )
+
+
+def _components(sets: DataFrame, twins: DataFrame, linked_kinds: DataFrame) -> DataFrame:
+    placed = (
+        sets.join(lookup(twins, linked_kinds, "kind", "inner"), "set_no", "left")
         .withColumn("root", F.coalesce("root", "set_no"))
-        .withColumn("n_links", F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1)
+        .withColumn("n_links", F.coalesce("in_others", F.lit(0)) + F.coalesce("in_own", "copies") - 1)
     )
     firsts = placed.groupBy("root").agg(F.min("first").alias("first"))
     return lookup(placed.drop("first"), firsts, "root").select("digest", "first", "n_links")
