@@ -64,14 +64,19 @@ def likeness(fingerprint: ColumnOrName, other: ColumnOrName) -> Column:
 def shared_grams(fingerprint: ColumnOrName, other: ColumnOrName) -> Column:
     """For each ``hash`` of both fingerprints, its first ``position`` in one and ``other_position`` in the other."""
 
-    def position(of: ColumnOrName, value: Column) -> Column:
-        return F.element_at(of, F.array_position(as_column(of)["hash"], value).cast("int"))["position"]
-
-    def located(value: Column) -> Column:
-        places = position(fingerprint, value).alias("position"), position(other, value).alias("other_position")
-        return F.struct(value.alias("hash"), *places)
-
-    return F.transform(F.array_intersect(as_column(fingerprint)["hash"], as_column(other)["hash"]), located)
+    def tagged(grams: ColumnOrName, side: int) -> Column:
+        return F.transform(
+            grams, lambda gram: F.struct(gram["hash"].alias("hash"), (side * (gram["position"] + 1)).alias("place"))
+        )
+
+    def located(own: Column, later: Column) -> Column:
+        places = (-own["place"] - 1).alias("position"), (later["place"] - 1).alias("other_position")
+        meet = (own["hash"] == later["hash"]) & (own["place"] < 0) & (later["place"] > 0)
+        return F.when(meet, F.struct(own["hash"].alias("hash"), *places))
+
+    # With one side's positions negated, sorting puts a hash's first occurrences on both sides next to each other.
+    merged = F.sort_array(F.concat(tagged(fingerprint, -1), tagged(other, 1)))
+    return F.array_compact(let(merged, lambda grams: F.zip_with(grams, skip(grams, 1), located)))
 
 
 def as_text(fingerprint: ColumnOrName) -> Column:
