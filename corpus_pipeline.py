@@ -1,9 +1,11 @@
-"""Turn a folder of corpus tables into a training mix.
+"""Turn a folder of corpus tables into a training mix: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 
 Each stage takes the documents that the one before it kept. All but the last return the columns that they
 were given. A row with nulls is a document like any other, and an empty table passes through as one.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from tillhouse.llm.mixing import mixed_texts, plan_mixture
 from tillhouse.llm.queries import source_weights, toxicity_model
 from tillhouse.llm.steps import Steps
 from tillhouse.llm.toxicity import drop_toxic
+from tillhouse.session import build_session
 from tillhouse.sources.scratch import materialize
 
 
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _recounted(docs: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new Parquet folder for the mix, in training order")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).orderBy("slot", "position").write.parquet(arguments.output)
