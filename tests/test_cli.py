@@ -1,11 +1,12 @@
 """The commands, on a small shop that has been run once."""
 
 import shlex
+from datetime import date
 from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, files_under, page_row, write_tables
+from tests.support import assert_same_rows, files_under, land_file, page_row, write_tables
 from tillhouse.analytics.directory import ANALYSES
 from tillhouse.cli import main
 
@@ -140,6 +141,12 @@ def test_marts_are_built_from_inferred_tables_which_sql_can_see(tillhouse, tmp_p
     assert "302" in tillhouse(f"sql --warehouse {tmp_path} '{statement}'")[1]
 
 
+def test_sql_sees_a_warehouse_of_only_inferred_tables_even_with_names_that_differ_in_case(tillhouse, tmp_path):
+    land_file(tmp_path / "zone", "pings", date(2025, 7, 1), "a.json", [{"id": 1, "ID": 2, "size": 4711}])
+    assert tillhouse(f"load --zone {tmp_path}/zone --warehouse {tmp_path}/warehouse --infer")[0] == 0
+    assert "4711" in tillhouse(f"sql --warehouse {tmp_path}/warehouse 'SELECT size FROM raw_inferred_pings'")[1]
+
+
 def test_a_build_can_expose_its_marts_to_sql(spark, tillhouse):
     assert tillhouse("build {warehouse} --select mart_revenue_daily --schema finance --expose")[0] == 0
     assert_same_rows(spark.sql("SELECT gross_revenue_dollars FROM finance.mart_revenue_daily"), [(1234.56,)])

@@ -161,6 +161,7 @@ def test_a_change_of_one_day_reads_whole_rows_only_from_its_month(spark, warehou
     for rows in (ORDER_STATES.find(tables, changed), ORDER_STATES.read_days(tables, changed)):
         assert_same_rows(rows.select("order_id"), [("o3",)])
         assert re.search(r"PartitionFilters: \[[^\]]*_month#\d+ = 2024-03-01\)\]", final_plan(rows))
+    assert "GreaterThanOrEqual(order_id,o3)" in final_plan(ORDER_STATES.find(tables, changed))
 
 
 def test_a_new_bucket_count_applies_from_the_next_fold(spark, warehouse, configure):

@@ -246,7 +246,7 @@ def expired(spark: SparkSession, args: Namespace) -> None:
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run a SQL statement over the raw tables, the inferred ones and all models, which go by their names."""
     tables = _warehouse(spark, args).current()
-    register_inferred_views(tables, spark)
+    spark = register_inferred_views(tables)
     if tables.names("raw.") or tables.names(f"{CAST_SCHEMA}."):
         register_views(_models(spark, args), [*RAW_TABLES, *MODEL_BY_NAME])
     register_functions(spark)

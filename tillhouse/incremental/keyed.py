@@ -10,7 +10,7 @@ rows are then both joins that shuffle only the other side, however large that is
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_of
@@ -63,12 +63,12 @@ class KeyedTable:
     def find(self, tables: Snapshot, wanted: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``wanted``.
 
-        The hashes alone tell which months hold any of the keys. Whole rows are read only from those.
+        The keys alone tell which months hold any of them. Whole rows are read only from those.
         """
         base, *log = self._parts(tables)
         if self.dated_by:
-            matches = base.join(wanted.select(F.xxhash64(*self.key).alias(KEY_HASH)), KEY_HASH, "left_semi")
-            base = base.where(among_dates(MONTH, dates_in(matches, MONTH)))
+            base = base.where(self._within_range_of(wanted))
+            base = base.where(among_dates(MONTH, dates_in(self._join_keys(base, wanted, "left_semi"), MONTH)))
         return self._current(*(self._join_keys(part, wanted, "left_semi") for part in (base, *log)))
 
     def replace(self, release: Release, rows: DataFrame) -> None:
@@ -98,6 +98,13 @@ class KeyedTable:
         base = tables.read(self.base)
         return [base, tables.read(self.log)] if self.log in tables else [base]
 
+    def _within_range_of(self, wanted: DataFrame) -> Column:
+        """Where ids grow with time, as order numbers do, this lets a scan skip the files of other months."""
+        leading = F.col(self.key[0])
+        low, high, has_null = wanted.agg(F.min(leading), F.max(leading), F.bool_or(leading.isNull())).first()
+        in_range = leading.between(F.lit(low), F.lit(high))
+        return in_range | leading.isNull() if has_null else in_range
+
     def _current(self, base: DataFrame, log: DataFrame | None = None) -> DataFrame:
         if log is None:
             return base.drop(KEY_HASH, MONTH)

@@ -27,7 +27,7 @@ from tillhouse.sources.tables import in_session
 log = logging.getLogger(__name__)
 
 # An entity's responses are written in runs of this many consecutive ids, which mostly belong to one folder.
-_RESPONSES_PER_RUN = 1024
+_RESPONSES_PER_RUN = 128
 
 
 @dataclass(frozen=True)
@@ -89,7 +89,7 @@ def pages_to_land(pages: DataFrame, counted: DataFrame) -> DataFrame:
     stamps = F.map_from_entries(F.collect_list(F.struct("response_id", F.struct("ingestion_date", "ingested_at"))))
     by_run = counted.withColumns(numbered).groupBy(run).agg(stamps.alias("stamps"))
     tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = pages.withColumns(numbered).repartition(tasks, *run).join(by_run, run)
+    dealt = pages.withColumns(numbered).repartition(tasks, *run).join(by_run.hint("shuffle_hash"), run)
     stamped = dealt.withColumn("stamp", F.try_element_at("stamps", "response_id")).where(F.isnotnull("stamp"))
     return stamped.select(*pages.columns, "stamp.*")
 

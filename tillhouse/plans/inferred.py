@@ -18,6 +18,7 @@ from tillhouse.operators.joins import union_all
 from tillhouse.operators.json_text import compute_once
 from tillhouse.plans.build import MART_SCHEMA, BuildResult, register_views, run_build
 from tillhouse.plans.load import INFERRED_SCHEMA, reload_inferred
+from tillhouse.session import field_session
 from tillhouse.settings import ModelSettings
 from tillhouse.sources.landing import LandingZone
 from tillhouse.sources.schemas import LOADED_ENTITIES, Entity
@@ -59,10 +60,17 @@ def cast_tables(tables: Snapshot) -> RawTables:
     return RawTables(*(tables.read(f"{CAST_SCHEMA}.{entity}").drop("misfits") for entity in RawTables._fields))
 
 
-def register_inferred_views(tables: Snapshot, spark: SparkSession) -> None:
-    """Offer each inferred table to SQL as ``raw_inferred_<entity>``."""
-    for name in tables.names(f"{INFERRED_SCHEMA}."):
-        in_session(tables.read_fields(name), spark).createOrReplaceTempView(quoted(name.replace(".", "_", 1)))
+def register_inferred_views(tables: Snapshot) -> SparkSession:
+    """Offer each inferred table to SQL as ``raw_inferred_<entity>``, and return the session that has these views.
+
+    That is a case-sensitive one if a table has columns whose names differ only in case.
+    """
+    inferred = {name.replace(".", "_", 1): tables.read_fields(name) for name in tables.names(f"{INFERRED_SCHEMA}.")}
+    names_clash = any(len({name.lower() for name in rows.columns}) < len(rows.columns) for rows in inferred.values())
+    session = field_session(tables.spark) if names_clash else tables.spark
+    for name, rows in inferred.items():
+        in_session(rows, session).createOrReplaceTempView(quoted(name))
+    return session
 
 
 def _cast(tables: Snapshot, entity: Entity) -> DataFrame:

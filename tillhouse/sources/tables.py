@@ -54,7 +54,7 @@ def file_stream(spark: SparkSession, options: Mapping[str, str]):
 
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty table that the optimizer knows to be empty."""
-    return spark.range(0).select(F.lit(None).cast(_struct(schema)).alias("row")).select("row.*").limit(0)
+    return spark.range(0).select(F.inline(F.array(F.lit(None).cast(_struct(schema))))).limit(0)
 
 
 def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
