@@ -46,6 +46,8 @@ TARGET = "_landing_target"
 
 # Renaming is a round trip to the storage, and a copy on object stores, so several run at a time.
 _CONCURRENT_MOVES = 8
+# Nobody reads the stage before the write has ended, so tasks may put their files straight into it.
+_COMMIT_IN_TASKS = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 _READY = "_READY"
 _FULL_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": "*.json"}
@@ -69,7 +71,7 @@ class Delivery:
     def write(self, rows: DataFrame, file_format: str) -> None:
         """Write each row to its ``TARGET`` in the zone: a file, or a folder if it ends with a slash."""
         compression = "snappy" if file_format == "parquet" else "none"
-        writer = rows.write.format(file_format).option("compression", compression).partitionBy(TARGET)
+        writer = rows.write.format(file_format).options(compression=compression, **_COMMIT_IN_TASKS).partitionBy(TARGET)
         writer.save(str(self._stage / uuid.uuid4().hex))
 
 
