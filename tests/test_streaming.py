@@ -1,6 +1,7 @@
 """Streams that arrive in pieces and are stopped on the way give the same tables as one batch."""
 
 import random
+import re
 from collections.abc import Callable
 from datetime import date
 from pathlib import Path
@@ -14,6 +15,7 @@ from tests.brute_force import Expected
 from tests.support import (
     arrow_table,
     assert_same_rows,
+    final_plan,
     frame,
     land_file,
     order_row,
@@ -21,6 +23,7 @@ from tests.support import (
     read_rows,
     run_sql,
     stop_at,
+    write_tables,
 )
 from tillhouse.incremental.refresh import Load, read_live
 from tillhouse.incremental.states import ORDER_STATES
@@ -77,6 +80,15 @@ def test_the_monitor_finds_repeats_across_micro_batches(in_pieces, awkward_dir,
     assert_same_rows(warehouse.read(monitors.DAILY_WINDOWS), run_sql(streams_sql.STREAM_INGEST_MONITOR, awkward_dir))
 
 
+def test_the_monitor_searches_only_the_days_and_batches_that_arrive(spark, warehouse, tmp_path):
+    rows = [order_row(seen=f"2025-01-0{day}", _batch_id=batch) for day in (1, 2) for batch in "ab"]
+    orders = stream_table(spark, write_tables(tmp_path, raw_orders=rows), "raw_orders")
+    monitors.monitor_order_feed(orders, warehouse).awaitTermination()
+    arrived = spark.createDataFrame([(date(2025, 1, 2), "a")], "day date, _batch_id string")
+    originals = monitors.possible_originals(warehouse.current(), arrived)
+    assert originals.count() == 1 and re.search(r"PartitionFilters: \[.*day#\d+ = 2025-01-02", final_plan(originals))
+
+
 def test_a_table_in_dated_folders_is_streamed_with_its_dates(spark, awkward_dir, tmp_path):
     rows, streamed = read_table(spark, awkward_dir, "raw_products"), []
     rows.write.partitionBy("ingestion_date").parquet(str(tmp_path / "raw_products.parquet"))

@@ -52,11 +52,13 @@ def json_session(spark: SparkSession) -> SparkSession:
 
 
 def field_session(spark: SparkSession) -> SparkSession:
-    """A session for tables with a column per JSON field.
-
-    It tells ``id`` from ``ID``, as JSON does, and reads few rows at a time, since there may be thousands of columns.
-    """
-    settings = {"spark.sql.caseSensitive": "true", "spark.sql.parquet.columnarReaderBatchSize": "256"}
+    """A session for tables with a column per JSON field. It tells ``id`` from ``ID``, as JSON does."""
+    settings = {
+        "spark.sql.caseSensitive": "true",
+        # With thousands of columns, the defaults of these two take too much memory and planning time.
+        "spark.sql.parquet.columnarReaderBatchSize": "256",
+        "spark.sql.variant.pushVariantIntoScan": "false",
+    }
     return with_settings(json_session(spark), settings)
 
 

@@ -8,9 +8,9 @@ from tillhouse.functions.dates import day_of, midnight
 from tillhouse.functions.json_numbers import exact_json
 from tillhouse.functions.money import sum_or_zero
 from tillhouse.ingest.batches import judged_responses
-from tillhouse.operators.joins import among_dates, dates_in, lookup_flagged, union_all, with_keys
+from tillhouse.operators.joins import among_dates, dates_in, lookup, lookup_flagged, union_all
 from tillhouse.session import side_by_side
-from tillhouse.sources.warehouse import Layout, Release, Warehouse
+from tillhouse.sources.warehouse import Layout, Release, Snapshot, Warehouse
 from tillhouse.streaming.sink import write_to_warehouse
 
 VALID_RECORDS = "streamed.valid_records"
@@ -65,6 +65,13 @@ def monitor_order_feed(raw_orders: DataFrame, warehouse: Warehouse, every: str |
     return write_to_warehouse(raw_orders, warehouse, "monitor_order_feed", apply, every)
 
 
+def possible_originals(tables: Snapshot, rows: DataFrame) -> DataFrame:
+    """The digests seen so far on the days and in the batches of some rows. A repeat has those of its original."""
+    of_days = tables.read(SEEN_ROWS).where(among_dates("day", dates_in(rows, "day")))
+    batch = F.struct("_batch_id").alias("batch")
+    return lookup(of_days.select(batch, "digest"), rows.select(batch).distinct(), "batch", "left_semi").drop("batch")
+
+
 def _add_to_page_counts(release: Release, judged: DataFrame) -> None:
     tallies = {
         "responses": F.coalesce("record_no", F.lit(1)) == 1,
@@ -89,10 +96,8 @@ def _remember_rows(release: Release, batch: DataFrame) -> DataFrame:
     )
     distinct = release.workspace.keep(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")))
     if SEEN_ROWS in release:
-        # A repeat has the stamp and the batch of its original, so no other days and batches are searched.
-        of_days = release.read(SEEN_ROWS).where(among_dates("day", dates_in(distinct, "day")))
-        originals = with_keys(of_days, release.workspace.keep(distinct.select("_batch_id").distinct()), ["_batch_id"])
-        seen = release.workspace.keep(lookup_flagged(distinct, originals.select("digest"), "digest", "is_new"))
+        originals = possible_originals(release, distinct)
+        seen = release.workspace.keep(lookup_flagged(distinct, originals, "digest", "is_new"))
     else:
         seen = distinct.withColumn("is_new", F.lit(True))
     release.append(SEEN_ROWS, seen.where("is_new").select("day", "_batch_id", "digest"), Layout(partition_by=("day",)))
