@@ -60,8 +60,9 @@ def test_value_model_ranks_better_than_past_revenue(spark, shop_dir):
     assert 0.5 < rows.predicted_dollars.sum() / rows.actual_dollars.sum() < 2
 
 
-def test_ninety_days_of_history_are_enough(spark, data_root):
-    lines = read_models(spark, str(data_root / "sf0.1"))["stg_orders"].where(order_date() >= CUTOFF - timedelta(90))
+@pytest.mark.parametrize("days", [30, 60, 90])
+def test_a_short_history_is_enough(spark, data_root, days):
+    lines = read_models(spark, str(data_root / "sf0.1"))["stg_orders"].where(order_date() >= CUTOFF - timedelta(days))
     churn, value = predict_churn(lines, CUTOFF).toPandas(), predict_value(lines, CUTOFF).toPandas()
     by_recency = area_under_roc(churn.days_since_last_order, churn.churned)
     assert area_under_roc(churn.churn_probability, churn.churned) > by_recency

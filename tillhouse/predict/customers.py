@@ -21,6 +21,8 @@ from tillhouse.sources.scratch import Workspace, materialize
 HORIZON_DAYS = 90
 # Order days are counted with weights that halve over these spans, to tell a habit from a lapsed one.
 HALF_LIVES = (30, 120)
+# The shape of the gamma distribution of true order rates around an observed one. Below 1, many are near zero.
+RATE_SHAPE = 0.5
 # A customer's spend per order day starts from the shop's typical one, weighted as this many order days.
 PRIOR_ORDER_DAYS = 20
 
@@ -30,7 +32,9 @@ def predict_churn(
 ) -> DataFrame:
     """For every customer active at the cutoff, the probability of no order within the horizon."""
     snapshots = _snapshots(lines, cutoff, horizon_days).where(F.col("idle_days") <= inactive_days)
-    snapshots = snapshots.withColumns({"label": F.col("coming_days") == 0, "offset": -F.log("days_at_own_rate")})
+    # The negative binomial odds of an order, since a few orders tell little about a customer's true rate.
+    odds = F.pow(1 + F.col("days_at_own_rate") / RATE_SHAPE, RATE_SHAPE) - 1
+    snapshots = snapshots.withColumns({"label": F.col("coming_days") == 0, "offset": -F.log(odds)})
     examples, customers = snapshots.where("is_example"), snapshots.where("not is_example")
     return predict_probability(examples, customers, _habits(), "churn_probability").selectExpr(
         "customer_id", "idle_days AS days_since_last_order", "label AS churned", "churn_probability"
