@@ -111,7 +111,9 @@ def build_parser() -> Parser:
     command(commands.sql, _warehouse, _settings, _output).add_argument("statement")
     command(commands.show, _warehouse, _output).add_argument("table", nargs="?", help="leave out to list the tables")
     command(commands.compact, _warehouse).add_argument("table")
-    command(commands.expired, _warehouse).add_argument("--keep", type=int, default=10, help="releases to keep")
+    expired = command(commands.expired, _warehouse)
+    expired.add_argument("--keep", type=int, default=10, help="releases to keep")
+    expired.add_argument("--longest-job", type=float, default=48, help="hours after which a job is taken to be dead")
     command(commands.query, _data, _output).add_argument("name", nargs="?", help="leave out to list the queries")
     return parser
 

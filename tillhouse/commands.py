@@ -2,6 +2,7 @@
 
 import os
 from argparse import Namespace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -239,7 +240,7 @@ def compact(spark: SparkSession, args: Namespace) -> None:
 
 def expired(spark: SparkSession, args: Namespace) -> None:
     """List the warehouse folders that neither recent releases nor running jobs use. Nothing is deleted."""
-    for folder in _warehouse(spark, args).expired_folders(args.keep):
+    for folder in _warehouse(spark, args).expired_folders(args.keep, timedelta(hours=args.longest_job)):
         print(folder)
 
 
