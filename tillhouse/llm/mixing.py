@@ -54,6 +54,7 @@ def plan_mixture(
     No source is passed over more than ``max_repeats`` times; what it can't give is shared among the others.
     Each gives its target to the nearest word, so its last block may be short and end within a document.
     Slots ascend but skip a few numbers near the end. The plan depends only on the rows and the ``seed``.
+    Nothing is fetched from the cluster but one total per weight.
 
     Null is a source like any other. Nothing is taken from sources without a weight, nor from null or
     wordless texts. Repeated rows of one source count once. An empty table gives an empty plan.
