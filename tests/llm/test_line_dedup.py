@@ -1,5 +1,6 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,6 +21,23 @@ def patchwork() -> list[str]:
     return ["\n".join(prose(f"own {n}", n % 4) + sum(rng.choices(passages, k=2), [])) for n in range(30)]
 
 
+def cleaned_texts(spark, texts: list[str]) -> list[str]:
+    return [row.text for row in remove_repeated_chunks(documents(spark, texts)).orderBy("doc_id").collect()]
+
+
+def lines_in_repeated_runs(texts: list[str], keep_first: bool) -> list[set[int]]:
+    """Per text, the numbers of the lines to remove, found by listing all runs of all lengths."""
+    places, removed = defaultdict(list), [set() for _ in texts]
+    for doc, lines in enumerate(text.split("\n") for text in texts):
+        for first in range(len(lines)):
+            for stop in range(first + 2, len(lines) + 1):
+                places[tuple(lines[first:stop])].append((doc, range(first, stop)))
+    for found in places.values():
+        for doc, numbers in found[1:] if keep_first or len(found) == 1 else found:
+            removed[doc].update(numbers)
+    return removed
+
+
 def test_chunks_cover_a_text_and_stay_the_same_when_it_shifts(spark):
     passage = prose(1, 200)
     texts = ["\n".join(prose(f"lead {shift}", shift) + passage) for shift in range(4)] + ["same\n" * 30 + "same"]
@@ -29,27 +47,50 @@ def test_chunks_cover_a_text_and_stay_the_same_when_it_shifts(spark):
     assert all(chunks[-len(chunked[0]) + 1 :] == chunked[0][1:] for chunks in chunked[:4])
 
 
+@pytest.mark.parametrize("collide", [(), ("line_chunks",), ("line_chunks", "line_pairs")])
 @pytest.mark.parametrize("keep_first", [True, False])
-def test_chunks_go_only_if_their_bytes_recur_even_when_all_hashes_collide(spark, monkeypatch, keep_first):
-    texts = patchwork()
-    chunked = chunks_of(spark, texts)
-    totals, seen, expected = Counter(sum(chunked, [])), set(), []
-    for chunks in chunked:
-        kept = []
-        for chunk in chunks:
-            kept += [chunk] * (totals[chunk] == 1 or (keep_first and chunk not in seen))
-            seen.add(chunk)
-        expected.append(("\n".join(sum(kept, ())), len(chunks) - len(kept), len(sum(chunks, ())) - len(sum(kept, ()))))
-
-    def colliding(*arguments):
-        return F.transform(line_chunks(*arguments), lambda chunk: chunk.withField("hash", F.lit(7)))
-
-    monkeypatch.setattr(line_dedup, "line_chunks", colliding)
+def test_chunks_go_only_if_their_bytes_recur_even_when_all_hashes_collide(spark, monkeypatch, keep_first, collide):
+    texts = patchwork() + ["\n".join(prose(f"few words {n}", n % 9 + 2, 8)) for n in range(20)]
+    expected = []
+    for chunks, removed in zip(chunks_of(spark, texts), lines_in_repeated_runs(texts, keep_first), strict=True):
+        kept = [line for number, line in enumerate(sum(chunks, ())) if number not in removed]
+        firsts = set(accumulate(map(len, chunks)))
+        pieces = sum(number in firsts or number - 1 not in removed for number in removed)
+        expected.append(("\n".join(kept), pieces, len(removed)))
+
+    def colliding(runs):
+        return lambda *arguments: F.transform(runs(*arguments), lambda run: run.withField("hash", F.lit(7)))
+
+    for name in collide:
+        monkeypatch.setattr(line_dedup, name, colliding(getattr(line_dedup, name)))
     cleaned = remove_repeated_chunks(documents(spark, texts), keep_first).orderBy("doc_id")
     assert cleaned.select("text", "n_removed_chunks", "n_removed_lines").collect() == expected
     assert sum(lines for *_, lines in expected) > 400
 
 
+def test_a_run_of_any_length_goes_whole_whatever_stands_around_it(spark):
+    runs = ["\n".join(prose(length, length)) for length in range(2, 14)]
+    originals = [f"above {n}\n{run}\nbelow {n}" for n, run in enumerate(runs)]
+    quoting = [f"before {n}\n{run}\nafter {n}" for n, run in enumerate(runs)]
+    assert cleaned_texts(spark, originals + quoting) == originals + [f"before {n}\nafter {n}" for n in range(len(runs))]
+
+
+def test_blank_lines_count_within_a_run_but_not_around_it(spark):
+    cases = {
+        "a\nb": "a\nb",
+        "a\nb\n \nc": "c",
+        "\n\na\nb\n": "",
+        "\n\nd\na\nb": "\n\nd",
+        "\n\nd": "\n\nd",
+        "a\n\nb": "a\n\nb",
+        "a\r\nb\r\ne": "a\r\nb\r\ne",
+        "a\r\nb": "",
+    }
+    assert cleaned_texts(spark, list(cases)) == list(cases.values())
+    dropped = drop_repeated_chunks(documents(spark, list(cases))).orderBy("doc_id")
+    assert [row.text for row in dropped.collect()] == list(filter(None, cases.values()))
+
+
 def test_odd_rows(spark):
     spaced, long_text = "one\r\n\n  \ntwo\n", "\n".join(prose(1, 60_000))
     rows = [(1, None), (2, ""), (3, "alone"), (4, "alone"), (5, "\n\n\n"), (6, "\n\n\n"), (7, spaced), (7, spaced)]

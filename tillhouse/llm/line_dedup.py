@@ -1,8 +1,12 @@
 """Remove runs of lines that the corpus repeats, with built-in functions only.
 
 Texts are cut into chunks of lines where a rolling hash over the lines' hashes has a local minimum. A cut
-depends only on the two lines on either side of it, so a passage is cut alike wherever it stands. Chunks are
-first compared by hash, and only those whose hash recurs are grouped by their bytes.
+depends on the two lines on either side of it, so the inside of a long passage is cut alike wherever it stands,
+but its ends and short runs are not. Every pair of adjacent lines is therefore counted too, by the same rolling
+hash: a line is in a repeated run exactly if it is in a repeated pair.
+
+Only chunks and pairs whose hash recurs are grouped by their bytes. Equal chunks are reduced to one before the
+pairs within them are compared with all others.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,39 +19,42 @@ from tillhouse.sources.scratch import Workspace, materialize
 
 # A line feed that is followed by a line with content. Blank lines thereby stay with the line above them.
 _LINE_BREAK = r"\n(?=[^\S\n]*\S)"
-_CHUNKS = "array<struct<first: int, count: int>>"
+_BLANK_START = r"\A\s*\n"
 
 
 def remove_repeated_chunks(docs: DataFrame, keep_first: bool = True, cut_every: int = 8) -> DataFrame:
-    """Remove from every ``text`` the chunks that occur more than once, in it or anywhere in the corpus.
+    """Remove from every ``text`` all runs of two or more lines that occur more than once, in it or in the corpus.
+
+    With ``keep_first``, a run goes only where it has occurred before. Blank lines belong to the line above
+    them, or to the first line. They are compared within a run, but not around it.
 
-    With ``keep_first``, a chunk stays where it first occurs. A chunk has at least two lines and three on
-    average. Where the hash offers no cut, as among equal lines, one is made after ``cut_every`` lines.
-    Blank lines belong to the line above them. ``n_removed_chunks`` and ``n_removed_lines`` are added.
+    ``n_removed_lines`` is added, and ``n_removed_chunks``, which counts whole chunks and removed parts of
+    chunks. Where the hash offers no cut, as among equal lines, one is made after ``cut_every`` lines. Which
+    lines go doesn't depend on the cuts.
 
     Every row is returned, with an empty text if nothing is left. Null, empty and single-line texts have no
     chunks and stay as they are. Repeated rows are one document, not repeats of each other.
     """
 
     def cut(found: Column) -> Column:
-        chunks = _or_none(found["chunks"])
+        removed = _or_none(found["removed"])
         return F.struct(
-            _text_without(chunks).alias("text"),
-            F.size(chunks).alias("n_removed_chunks"),
-            F.aggregate(chunks["count"], F.lit(0), lambda total, count: total + count).alias("n_removed_lines"),
+            _text_without(removed).alias("text"),
+            _count_pieces(removed, cut_every).alias("n_removed_chunks"),
+            F.size(removed).alias("n_removed_lines"),
         )
 
     return with_facts(docs, document_key(), _repeats(docs, keep_first, cut_every), cut)
 
 
 def drop_repeated_chunks(docs: DataFrame, keep_first: bool = True, cut_every: int = 8) -> DataFrame:
-    """Like ``remove_repeated_chunks``, but without the counts and without the rows that lose all their chunks."""
+    """Like ``remove_repeated_chunks``, but without the counts and without the rows that lose all their lines."""
     is_emptied = spare_name()
 
     def cut(found: Column) -> Column:
-        chunks = _or_none(found["chunks"])
-        loses_all = F.size(chunks).eqNullSafe(found["n_chunks"])
-        return F.struct(_text_without(chunks).alias("text"), loses_all.alias(is_emptied))
+        removed = _or_none(found["removed"])
+        loses_all = F.size(removed).eqNullSafe(found["n_lines"])
+        return F.struct(_text_without(removed).alias("text"), loses_all.alias(is_emptied))
 
     cleaned = with_facts(docs, document_key(), _repeats(docs, keep_first, cut_every), cut)
     return cleaned.where(~F.col(is_emptied)).drop(is_emptied)
@@ -77,68 +84,129 @@ def line_chunks(text: Column, cut_every: int = 8) -> Column:
         cut = let(firsts, lambda firsts: F.zip_with(firsts, F.array_append(skip(firsts, 1), F.size(hashes)), chunk))
         return F.when(F.size(hashes) >= 2, cut).otherwise(F.array())
 
-    return let(F.transform(F.split(text, _LINE_BREAK), lambda line: F.xxhash64(line)), chunks)
+    return let(_line_hashes(text), chunks)
+
+
+def line_pairs(text: Column) -> Column:
+    """Every two adjacent lines of a text, with the same fields as its chunks."""
+
+    def pair(digest: Column, first: Column) -> Column:
+        return F.struct(first.alias("first"), F.lit(2).alias("count"), digest.alias("hash"))
+
+    def pairs(hashes: Column) -> Column:
+        return F.when(F.size(hashes) >= 2, F.transform(rolling_hashes(hashes, 2), pair)).otherwise(F.array())
+
+    return let(_line_hashes(text), pairs)
 
 
 def _repeats(docs: DataFrame, keep_first: bool, cut_every: int) -> DataFrame:
-    """Per document that may lose any, the ``chunks`` to remove, in order, and how many it has in all."""
+    """Per document that may lose any, the numbers of the ``removed`` lines, and how many it has in all."""
     if cut_every < 2:
         raise ValueError("A chunk has at least two lines")
-    suspects = _chunks_with_recurring_hash(docs, cut_every)
-    judged = suspects.join(_spared_chunks(docs, suspects, keep_first), "doc", "left")
-    repeats = F.sort_array(_without(F.col("chunks"), _or_none(F.col("spared"))))
-    return judged.select("doc", repeats.alias("chunks"), "n_chunks")
+    suspects = _runs_with_recurring_hash(docs, cut_every)
+    judged = suspects.join(_spared_pairs(_distinct_runs(docs, suspects), keep_first), "doc", "left")
+    repeats = F.array_except("pairs", _or_none(F.col("spared")))
+    removed = let(repeats, lambda firsts: F.array_union(firsts, _following(firsts)))
+    return judged.select("doc", removed.alias("removed"), "n_lines")
+
+
+def _runs_with_recurring_hash(docs: DataFrame, cut_every: int) -> DataFrame:
+    """Per document, the first lines of such ``pairs``, and such ``chunks`` as are longer than a pair."""
+    chunks = F.filter(line_chunks(F.col("text"), cut_every), lambda chunk: chunk["count"] > 2)
+    found = docs.select(document_key().alias("doc"), chunks.alias("chunks"), line_pairs(F.col("text")).alias("pairs"))
+    n_lines, is_pair = F.size("pairs") + 1, F.col("count") == 2
+    with Workspace(docs.sparkSession) as workspace:
+        runs = workspace.keep(found).select("doc", n_lines.alias("n_lines"), F.inline(F.concat("chunks", "pairs")))
+        recurring = runs.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
+        by_document = lookup(runs, recurring, "hash", "left_semi").groupBy("doc", "n_lines")
+        suspects = by_document.agg(
+            F.collect_set(F.when(is_pair, F.col("first"))).alias("pairs"),
+            F.collect_set(F.when(~is_pair, F.struct("first", "count"))).alias("chunks"),
+        )
+        return materialize(suspects)
 
 
-def _chunks_with_recurring_hash(docs: DataFrame, cut_every: int) -> DataFrame:
-    with Workspace(docs.sparkSession) as workspace:
-        found = docs.select(document_key().alias("doc"), line_chunks(F.col("text"), cut_every).alias("chunks"))
-        chunks = workspace.keep(found).select("doc", F.size("chunks").alias("n_chunks"), F.inline("chunks"))
-        recurring = chunks.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
-        suspects = lookup(chunks, recurring, "hash", "left_semi").groupBy("doc", "n_chunks")
-        return materialize(suspects.agg(F.collect_set(F.struct("first", "count")).alias("chunks")))
+def _distinct_runs(docs: DataFrame, suspects: DataFrame) -> DataFrame:
+    """The suspect chunks, and the suspect pairs that none of them holds, grouped by their bytes."""
 
+    def pairs_within(chunk: Column) -> Column:
+        return F.sequence(chunk["first"], chunk["first"] + chunk["count"] - 2)
 
-def _spared_chunks(docs: DataFrame, suspects: DataFrame, keep_first: bool) -> DataFrame:
-    """Group the suspects by their bytes, and list per document those that are alone or may stay as the first."""
+    def quote(lines: Column) -> Column:
+        def with_content(first: Column, count: Column) -> Column:
+            content = F.array_join(F.slice(lines, first + 1, count), "\n").cast("binary")
+            return F.struct(first.alias("first"), content.alias("content"))
+
+        loose_pairs = F.array_except("pairs", F.flatten(F.transform("chunks", pairs_within)))
+        return F.concat(
+            F.transform("chunks", lambda chunk: with_content(chunk["first"], chunk["count"])),
+            F.transform(loose_pairs, lambda first: with_content(first, F.lit(2))),
+        )
+
+    # If the caller needs only ids and texts too, Spark serves this join and the last one from the same shuffle.
+    texts = with_facts(docs.select("doc_id", "text"), document_key(), suspects).where(F.isnotnull("pairs"))
+    quoted = texts.select(document_key().alias("doc"), F.inline(let(_lines(F.col("text")), quote)))
+    place = F.struct("doc", "first")
+    return _by_content(quoted.withColumns({"earliest": place, "latest": place}))
+
+
+def _spared_pairs(runs: DataFrame, keep_first: bool) -> DataFrame:
+    """Group the runs' pairs by their bytes, and list per document those that are alone or may stay as the first."""
 
     def quote(lines: Column) -> Column:
-        def with_content(chunk: Column) -> Column:
-            content = F.array_join(F.slice(lines, chunk["first"] + 1, chunk["count"]), "\n").cast("binary")
-            return F.struct(chunk.alias("chunk"), content.alias("content"))
+        def with_content(second: Column, offset: Column) -> Column:
+            content = F.concat_ws("\n", lines[offset], _bare(second)).cast("binary")
+            places = (
+                F.col(name).withField("first", F.col(name)["first"] + offset).alias(name)
+                for name in ("earliest", "latest")
+            )
+            return F.struct(content.alias("content"), *places)
 
-        return F.transform("chunks", with_content)
+        return F.transform(skip(lines, 1), with_content)
 
-    # If the caller needs only ids and texts too, Spark serves this join and the last one from the same shuffle.
-    texts = with_facts(docs.select("doc_id", "text"), document_key(), suspects).where(F.isnotnull("chunks"))
-    quoted = texts.select(document_key().alias("doc"), F.inline(let(F.split("text", _LINE_BREAK), quote)))
-    place = F.struct("doc", "chunk")
-    groups = quoted.groupBy(F.xxhash64("content"), "content").agg(
-        F.min(place).alias("earliest"), F.max(place).alias("latest")
-    )
+    groups = _by_content(runs.select(F.inline(let(_lines(F.col("content").cast("string")), quote))))
     spared = groups if keep_first else groups.where("earliest = latest")
-    return spared.groupBy(F.col("earliest.doc").alias("doc")).agg(F.collect_list("earliest.chunk").alias("spared"))
+    return spared.groupBy(F.col("earliest.doc").alias("doc")).agg(F.collect_list("earliest.first").alias("spared"))
+
+
+def _by_content(runs: DataFrame) -> DataFrame:
+    """Each ``content`` once, with the ``earliest`` and the ``latest`` of its places."""
+    groups = runs.groupBy(F.xxhash64("content"), "content")
+    return groups.agg(F.min("earliest").alias("earliest"), F.max("latest").alias("latest"))
+
+
+def _lines(text: Column) -> Column:
+    return F.split(F.regexp_replace(text, _BLANK_START, ""), _LINE_BREAK)
+
+
+def _bare(line: Column) -> Column:
+    """A line without its line end and the blank lines below it."""
+    return F.rtrim(F.substring_index(line, "\n", 1), F.lit("\r"))
+
+
+def _line_hashes(text: Column) -> Column:
+    return F.transform(_lines(text), lambda line: F.xxhash64(_bare(line)))
 
 
-def _or_none(chunks: Column) -> Column:
-    return F.coalesce(chunks, F.array().cast(_CHUNKS))
+def _or_none(numbers: Column) -> Column:
+    return F.coalesce(numbers, F.array().cast("array<int>"))
 
 
-def _without(chunks: Column, others: Column) -> Column:
-    """The set difference, taken on numbers, which Spark hashes. Structs it would compare each with each."""
+def _following(numbers: Column) -> Column:
+    return F.transform(numbers, lambda number: number + 1)
 
-    def packed(chunk: Column) -> Column:
-        return F.shiftleft(chunk["first"].cast("bigint"), 32) + chunk["count"]
 
-    left = F.array_except(F.transform(chunks, packed), F.transform(others, packed))
-    return F.transform(left, lambda chunk: F.struct(F.shiftright(chunk, 32), chunk % 2**32)).cast(_CHUNKS)
+def _count_pieces(removed: Column, cut_every: int) -> Column:
+    """A removed line starts a piece unless it follows another one in the same chunk."""
+    firsts = line_chunks(F.col("text"), cut_every)["first"]
+    starts = F.array_except(removed, F.array_except(_following(removed), firsts))
+    return F.when(F.size(removed) > 0, F.size(starts)).otherwise(0)
 
 
-def _text_without(chunks: Column) -> Column:
+def _text_without(removed: Column) -> Column:
     def remainder(lines: Column) -> Column:
-        starts = F.array_prepend(F.transform(chunks, lambda chunk: chunk["first"] + chunk["count"]), 0)
-        stops = F.array_append(chunks["first"], F.size(lines))
-        kept = F.zip_with(starts, stops, lambda start, stop: F.slice(lines, start + 1, stop - start))
-        return F.array_join(F.flatten(kept), "\n")
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
+        start = F.when(F.array_contains(removed, 0), "").otherwise(F.regexp_extract("text", _BLANK_START, 0))
+        return F.concat(start, F.array_join(F.transform(kept, lambda number: lines[number]), "\n"))
 
-    return F.when(F.size(chunks) > 0, let(F.split("text", _LINE_BREAK), remainder)).otherwise(F.col("text"))
+    return F.when(F.size(removed) > 0, let(_lines(F.col("text")), remainder)).otherwise(F.col("text"))
