@@ -70,6 +70,31 @@ def test_copies_quotes_and_lines_out_of_order_stay(spark):
     assert found["http://b.test/1"] == f"{story}\n\nquoted by both\n\n{story} again"
 
 
+def test_prose_that_three_pages_in_a_row_share_goes_unless_they_are_copies(spark):
+    template, quote, story = text("template", 12), text("quote", 12), text("story", 200)
+    articles = {f"http://a.test/{n}": [text(n, 30), template, *[quote] * (n != 2), f"end {n}"] for n in range(5)}
+    expected = {url: [line for line in lines if line != template] for url, lines in articles.items()}
+    copies = {f"http://b.test/{n}": [story, template, f"edition {n}"] for n in range(3)}
+    copies["http://b.test/other"] = [text("other", 30), template]
+    pages = {url: f"<article><p>{'<p>'.join(lines)}</article>" for url, lines in (articles | copies).items()}
+    assert texts_of(spark, pages) == {url: "\n\n".join(lines) for url, lines in (expected | copies).items()}
+
+
+def test_shared_prose_stays_unless_most_of_a_folder_has_it(spark):
+    shared = text("shared", 12)
+    shop = {f"http://a.test/shop/{n}/": [text(f"shop {n}", 30)] for n in range(3)}
+    news = {f"http://a.test/news/{n}": [text(n, 30), *[shared] * (n in (4, 5, 6))] for n in range(12)}
+    articles = news | {url: [*lines, shared] for url, lines in shop.items()}
+    pages = {url: f"<main><p>{'<p>'.join(lines)}</main>" for url, lines in articles.items()}
+    assert texts_of(spark, pages) == {url: "\n\n".join(lines) for url, lines in (news | shop).items()}
+
+
+def test_a_common_sentence_stays_where_it_happens_to_fill_a_folder(spark):
+    urls = [f"http://{host}.test/{n}" for host, size in {"a": 3, "b": 2, "c": 2}.items() for n in range(size)]
+    pages = {url: f"<main><p>{text(url, 30)}<p>a common sentence</main>" for url in urls}
+    assert texts_of(spark, pages) == {url: f"{text(url, 30)}\n\na common sentence" for url in urls}
+
+
 def test_odd_rows(spark):
     lines = [f"line {number}" for number in range(30_000)]
     rows = [(1, "http://a.test/", None), (1, "http://a.test/", None), (2, "http://a.test/", ""), (None, None, "<p>a")]

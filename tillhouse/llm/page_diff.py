@@ -3,7 +3,7 @@
 Pages next to each other in a site's tree are made from one template, so the lines that they share, in the
 same order, are the template's. The markup settles two things that a comparison can't: furniture that changes
 from page to page, such as adverts and comments, goes as well, and what a page marks as its article's prose
-stays even if the neighbour quotes it.
+stays even if the neighbours quote it, unless it runs through most pages of the site or of one of its folders.
 
 Pages are paired and aligned as outlines of 13 bytes a line. Their text crosses one shuffle, to be cut.
 """
@@ -21,16 +21,21 @@ from tillhouse.llm.alignment import common_subsequence
 from tillhouse.llm.arrays import let
 from tillhouse.llm.corpus import spare_name, with_facts
 from tillhouse.llm.neighbours import with_previous
-from tillhouse.llm.page_lines import FURNITURE, UNMARKED, text_lines
+from tillhouse.llm.page_lines import FURNITURE, PROSE, UNMARKED, text_lines
 from tillhouse.llm.steps import Steps
 from tillhouse.llm.urls import host_of, path_of
 from tillhouse.llm.words import structs, text_udf
+from tillhouse.operators.joins import lookup
 from tillhouse.sources.scratch import materialize
 
 BLOCK_BREAK = "\n\n"
 _OUTLINE_LINE = np.dtype([("hash", "<u8"), ("length", "<u4"), ("kind", "u1")])
 _READING = "text string, outline binary, digest binary"
-_COMPARISON = "share double, nearness bigint, n_shared_lines bigint, deleted array<int>"
+_COMPARISON = (
+    "share double, nearness bigint, n_shared_lines bigint, deleted array<int>, "
+    "prose array<struct<number: int, hash: bigint>>"
+)
+_PROSE_LINE = pa.struct([("number", pa.int32()), ("hash", pa.int64())])
 
 
 def extract_main_text(pages: DataFrame, copy_share: float = 0.9) -> DataFrame:
@@ -42,6 +47,10 @@ def extract_main_text(pages: DataFrame, copy_share: float = 0.9) -> DataFrame:
     very same lines, repeated rows among them, count as one at the first of their paths. ``n_shared_lines``
     tells how many lines were aligned with the partner's.
 
+    A line of an article's prose goes from three pages in a row that share it and are no copies of each other.
+    A common sentence can do that by chance, so this has to hold for most pages below one of the page's
+    folders, of which the host's root is one. A line that is mostly shared outside such folders stays.
+
     A page without a partner or without a host is judged by its markup alone. Null or empty HTML gives an
     empty text.
     """
@@ -55,7 +64,7 @@ def extract_main_text(pages: DataFrame, copy_share: float = 0.9) -> DataFrame:
     )
     with Steps(pages.sparkSession) as steps:
         outlines = steps.keep(distinct.select(F.struct("host", "path", "digest").alias("place"), "outline"))
-        verdicts = materialize(_compare_with_partner(outlines, copy_share))
+        verdicts = materialize(_verdicts(steps.keep(_compare_neighbours(outlines)), copy_share))
 
     text, digest = spare_name(), spare_name()
     with_text = pages.withColumns({text: read["text"], digest: read["digest"]})
@@ -63,20 +72,66 @@ def extract_main_text(pages: DataFrame, copy_share: float = 0.9) -> DataFrame:
     return with_facts(with_text, key, verdicts, partial(_cut, F.col(text))).drop(text, digest)
 
 
-def _compare_with_partner(outlines: DataFrame, copy_share: float) -> DataFrame:
+def _compare_neighbours(outlines: DataFrame) -> DataFrame:
     adjacent = with_previous(outlines, "place", outlines.columns).where("previous.place.host = place.host")
     pair = F.struct(*outlines.columns), F.col("previous")
     both_ways = (F.struct(own.alias("own"), other.alias("other")) for own, other in (pair, pair[::-1]))
     compare = text_udf(_compare_outlines, _COMPARISON)
-    compared = adjacent.select(F.inline(F.array(*both_ways))).select(
+    return adjacent.select(F.inline(F.array(*both_ways))).select(
         F.struct("own.place.host", "own.place.digest").alias("page"),
+        F.struct("other.place.host", "other.place.digest").alias("neighbour"),
+        "own.place.path",
         F.expr("other.place > own.place").alias("is_later"),
         compare("own.outline", "other.outline", "own.place.path", "other.place.path").alias("found"),
     )
+
+
+def _verdicts(compared: DataFrame, copy_share: float) -> DataFrame:
     share = F.col("found.share")
     preference = F.when(share <= copy_share, F.struct(share > 0.5, -F.col("found.nearness"), "is_later"))
     chosen = compared.groupBy("page").agg(F.min_by("found", preference).alias("found"))
-    return chosen.select("page", "found.n_shared_lines", "found.deleted").where("n_shared_lines > 0")
+    judged = chosen.join(_template_prose(compared.where(share <= copy_share)).hint("merge"), "page", "left")
+    deleted = F.concat("found.deleted", F.coalesce("template", F.array()))
+    return judged.select("page", "found.n_shared_lines", deleted.alias("deleted")).where("n_shared_lines > 0")
+
+
+def _template_prose(compared: DataFrame) -> DataFrame:
+    """Per page, as ``template``, the numbers of the lines of prose that run through most of a folder above it."""
+    sizes = _by_folder(compared.select("page", "path").distinct()).groupBy("folder").agg(F.count("*").alias("n_pages"))
+    found = _by_folder(_prose_of_three_in_a_row(compared)).withColumn("line", F.struct("folder", "hash"))
+    counts = found.groupBy("folder", "line").agg(F.count("*").alias("n"))
+    usual = lookup(counts, sizes.hint("merge"), "folder").where("n >= 3 AND 2 * n > n_pages")
+    in_folders = lookup(found, usual.select("line").hint("merge"), "line", "left_semi")
+    template = _without_common_sentences(in_folders.dropDuplicates(["page", "hash"]), compared)
+    return template.groupBy("page").agg(F.flatten(F.collect_list("numbers")).alias("template"))
+
+
+def _without_common_sentences(suspects: DataFrame, compared: DataFrame) -> DataFrame:
+    """A sentence that neighbours share all over the corpus fills a small folder now and then, but is no template."""
+    sharing = compared.select("page", F.explode("found.prose.hash").alias("hash")).distinct()
+    totals = sharing.groupBy("hash").agg(F.count("*").alias("n_pages"))
+    counts = suspects.groupBy("hash").agg(F.count("*").alias("n")).join(totals.hint("merge"), "hash")
+    return lookup(suspects, counts.where("2 * n >= n_pages").select("hash").hint("merge"), "hash", "left_semi")
+
+
+def _prose_of_three_in_a_row(compared: DataFrame) -> DataFrame:
+    """Per page and ``hash``, the ``numbers`` of the lines of prose that are aligned over three adjacent pages."""
+    shared = compared.select("page", "path", "neighbour", "is_later", F.inline("found.prose"))
+    by_middle = shared.withColumn("middle", F.explode(F.array("page", "neighbour"))).groupBy("middle", "hash")
+    lines = by_middle.agg(
+        F.collect_set(F.struct(F.col("page") == F.col("middle"), "is_later")).alias("comparisons"),
+        F.collect_list(F.struct("page", "path", "number")).alias("places"),
+    )
+    # The middle page is compared with both neighbours, and each of them with it.
+    in_three = lines.where(F.size("comparisons") == 4).select("hash", F.inline("places"))
+    return in_three.groupBy("page", "path", "hash").agg(F.collect_set("number").alias("numbers"))
+
+
+def _by_folder(pages: DataFrame) -> DataFrame:
+    """Each row once for every ``folder`` above its page, from the host's root down."""
+    depths = F.sequence(F.lit(1), F.greatest(F.regexp_count("path", F.lit("/")), F.lit(1)))
+    folder = F.xxhash64("page.host", F.expr("substring_index(path, '/', depth)"))
+    return pages.withColumn("depth", F.explode(depths)).withColumn("folder", folder).drop("depth", "path")
 
 
 def _cut(text: Column, verdict: Column) -> Column:
@@ -103,13 +158,14 @@ def _digest(content: bytes) -> bytes:
 
 
 def _compare_outlines(*columns: pa.Array) -> pa.Array:
-    share, nearness, n_shared, deleted = zip(*map(_compare, *(column.to_pylist() for column in columns)), strict=True)
-    deleted = pa.array(deleted, pa.list_(pa.int32()))
-    return structs(share=share, nearness=nearness, n_shared_lines=n_shared, deleted=deleted)
+    compared = map(_compare, *(column.to_pylist() for column in columns))
+    share, nearness, n_shared, deleted, prose = zip(*compared, strict=True)
+    deleted, prose = pa.array(deleted, pa.list_(pa.int32())), pa.array(prose, pa.list_(_PROSE_LINE))
+    return structs(share=share, nearness=nearness, n_shared_lines=n_shared, deleted=deleted, prose=prose)
 
 
-def _compare(outline: bytes, other: bytes, path: str, other_path: str) -> tuple[float, int, int, list[int]]:
-    """The shared lines that are to go are numbered among those that aren't marked as furniture."""
+def _compare(outline: bytes, other: bytes, path: str, other_path: str) -> tuple[float, int, int, list[int], list]:
+    """The shared lines, unmarked ones and prose apart, are numbered among those that aren't marked as furniture."""
     lines = np.frombuffer(outline, _OUTLINE_LINE)
     aligned = common_subsequence(lines["hash"], np.frombuffer(other, _OUTLINE_LINE)["hash"])
     is_shared = np.zeros(len(lines), bool)
@@ -118,4 +174,6 @@ def _compare(outline: bytes, other: bytes, path: str, other_path: str) -> tuple[
     lines, is_shared = lines[is_text], is_shared[is_text]
     share = float(lines["length"][is_shared].sum() / max(lines["length"].sum(), 1))
     deleted = np.flatnonzero(is_shared & (lines["kind"] == UNMARKED)).tolist()
-    return share, len(os.path.commonprefix([path, other_path])), len(aligned), deleted
+    numbers = np.flatnonzero(is_shared & (lines["kind"] == PROSE))
+    prose = list(zip(numbers.tolist(), lines["hash"][numbers].astype(np.int64).tolist(), strict=True))
+    return share, len(os.path.commonprefix([path, other_path])), len(aligned), deleted, prose
