@@ -1,6 +1,6 @@
 import re
 from dataclasses import replace
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +38,16 @@ FULL_BUILDS = {
     "mart_orders": models_sql.KEYED_ORDERS,
     "located_lines": streams_sql.STREAM_ORDERS_LATE_CUSTOMERS,
 }
+TEN_ROWS_PER_BUCKET = {"spark.tillhouse.live.rowsPerBucket": "10"}
+
+
+def unrelated_lines(count):
+    days = (datetime(2024, 1, 1) + timedelta(days=n) for n in range(count))
+    return [order_row(f"o{n}", customer_id=f"c{n}", order_purchase_timestamp=day) for n, day in enumerate(days)]
+
+
+def buckets_of(warehouse, table):
+    return warehouse.current().note(table.base).layout.buckets
 
 
 def load_orders(warehouse, *rows, marts=(), settings=SETTINGS):
@@ -175,6 +185,21 @@ def test_a_new_bucket_count_applies_from_the_next_fold(spark, warehouse, configu
     assert len(release.read(table.base).inputFiles()) == 7 and table.read(release).count() == 1000
 
 
+def test_a_first_load_gets_buckets_for_its_keys_and_not_for_their_repeats(warehouse, configure):
+    configure(TEN_ROWS_PER_BUCKET)
+    load_orders(warehouse, *unrelated_lines(80) * 3)
+    assert 7 <= buckets_of(warehouse, ORDER_STATES.table) <= 9
+    assert ORDER_STATES.read(warehouse.current()).count() == 80
+
+
+def test_a_table_that_outgrows_its_buckets_gets_more_at_once(warehouse, configure):
+    configure(TEN_ROWS_PER_BUCKET)
+    for lines, buckets in ((1, 4), (20, 4), (100, 10)):
+        load_orders(warehouse, *unrelated_lines(lines))
+        assert buckets_of(warehouse, ORDER_STATES.table) == buckets
+    assert_same_rows(ORDER_STATES.read(warehouse.current()).select("order_id"), [(f"o{n}",) for n in range(100)])
+
+
 def test_the_newest_state_still_wins_after_the_changes_were_compacted(warehouse):
     for day in range(1, 6):
         if day == 5:

@@ -30,7 +30,7 @@ def apply_to_history(release: Release, raw_customers: DataFrame) -> None:
     release.append(OBSERVATIONS, observations, Layout(partition_by=("month",)))
     arrived = release.last_write(OBSERVATIONS)
     if not CUSTOMER_HISTORY.exists(release):
-        CUSTOMER_HISTORY.replace(release, customer_versions(arrived))
+        CUSTOMER_HISTORY.replace(release, customer_versions(arrived), arrived.count())
         return
     customers = arrived.select("customer_id").distinct()
     theirs = lookup(release.read(OBSERVATIONS), customers, "customer_id", "left_semi")

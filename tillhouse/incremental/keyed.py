@@ -5,12 +5,14 @@ rewrite most of the table. Appending them costs only their own size. After a set
 the changes are folded into the base.
 
 The base is bucketed by the hash of its key. Finding a load's keys in it and leaving out its changed
-rows are then both joins that shuffle only the other side, however large that is.
+rows are then both joins that shuffle only the other side, however large that is. One task writes or
+joins a whole bucket, so the number of buckets follows the number of rows.
 """
 
+import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_of
@@ -19,8 +21,10 @@ from tillhouse.operators.latest import latest_per_key
 from tillhouse.sources.warehouse import Layout, Release, Snapshot
 
 KEY_HASH, MONTH = "_key_hash", "_month"
-# The Spark settings that tune these tables, with their defaults. A new bucket count applies from the next fold.
+# The Spark settings that tune these tables, with their defaults. A base gets at least ``BUCKETS``
+# buckets, and more if its rows need them. A new bucket count applies from the next fold.
 BUCKETS = "spark.tillhouse.live.buckets", "4"
+ROWS_PER_BUCKET = "spark.tillhouse.live.rowsPerBucket", "500000"
 UPSERTS_PER_FOLD = "spark.tillhouse.live.upsertsPerFold", "30"
 
 
@@ -71,11 +75,15 @@ class KeyedTable:
             base = base.where(among_dates(MONTH, dates_in(self._join_keys(base, wanted, "left_semi"), MONTH)))
         return self._current(*(self._join_keys(part, wanted, "left_semi") for part in (base, *log)))
 
-    def replace(self, release: Release, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
+    def estimate_keys(self, rows: DataFrame) -> int:
+        """About how many distinct keys ``rows`` hold. Only the key columns are read, and no row is shuffled."""
+        return rows.agg(F.approx_count_distinct(F.xxhash64(*self.key))).first()[0]
+
+    def replace(self, release: Release, rows: DataFrame, expected_rows: int | None = None) -> None:
+        """Make ``rows`` the whole table. With ``expected_rows``, they aren't computed once more to be counted."""
         partition_by, sort_by = ((MONTH,), (self.dated_by,)) if self.dated_by else ((), ())
-        layout = Layout(partition_by, sort_by, KEY_HASH, int(release.spark.conf.get(*BUCKETS)))
-        release.replace(self.base, self._placed(rows), layout)
+        buckets = _buckets_for(release.spark, rows.count() if expected_rows is None else expected_rows)
+        release.replace(self.base, self._placed(rows), Layout(partition_by, sort_by, KEY_HASH, buckets))
         release.drop(self.log)
 
     def upsert(self, release: Release, rows: DataFrame, stale: DataFrame | None = None) -> None:
@@ -87,13 +95,18 @@ class KeyedTable:
         counter = f"upserts into {self.name}"
         number = release.marks[counter] = release.marks.get(counter, 0) + 1
         release.append(self.log, self._placed(changes).withColumn("_sequence", F.lit(number)).hint("rebalance"))
-        if number % int(release.spark.conf.get(*UPSERTS_PER_FOLD)) == 0:
+        if number % int(release.spark.conf.get(*UPSERTS_PER_FOLD)) == 0 or self._has_outgrown_buckets(release):
             self.fold(release)
 
     def fold(self, release: Release) -> None:
         """Rewrite the base with all changes applied."""
         self.replace(release, self.read(release))
 
+    def _has_outgrown_buckets(self, tables: Snapshot) -> bool:
+        """The changes are joined in the base's buckets, so a small base can't wait for its turn under a large load."""
+        stored = union_all(part.select() for part in self._parts(tables)).count()
+        return _buckets_for(tables.spark, stored) > 2 * tables.note(self.base).layout.buckets
+
     def _parts(self, tables: Snapshot) -> list[DataFrame]:
         base = tables.read(self.base)
         return [base, tables.read(self.log)] if self.log in tables else [base]
@@ -120,3 +133,9 @@ class KeyedTable:
         # As an equality, the key would become a second join key, and the buckets would no longer fit the join.
         same_key = f"struct({', '.join(self.key)}) BETWEEN _other_key AND _other_key"
         return rows.join(keys, F.expr(f"{KEY_HASH} = _other_hash AND {same_key}"), how)
+
+
+def _buckets_for(spark: SparkSession, rows: int) -> int:
+    needed = math.ceil(rows / int(spark.conf.get(*ROWS_PER_BUCKET)))
+    allowed = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return max(int(spark.conf.get(*BUCKETS)), min(needed, allowed))

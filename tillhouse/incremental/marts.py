@@ -40,7 +40,12 @@ class LiveMart(ABC):
 
     def rebuild(self, release: Release, settings: ModelSettings) -> None:
         """Compute the whole mart from the stored states."""
-        self.table.replace(release, self.compute(release, ORDER_STATES.read(release), settings))
+        rows = self.compute(release, ORDER_STATES.read(release), settings)
+        self.table.replace(release, rows, self.expected_rows(release))
+
+    def expected_rows(self, release: Release) -> int:
+        """About how many rows the whole mart has, without computing it."""
+        return self.table.estimate_keys(ORDER_STATES.read(release))
 
     def restate(self, release: Release, old: ModelSettings, new: ModelSettings) -> None:
         """Bring all rows in line with new settings. Most marts don't depend on any."""
@@ -104,6 +109,9 @@ class Customers(PerCustomer):
     def compute_for(self, ids: DataFrame, release: Release, lines: DataFrame, settings: ModelSettings) -> DataFrame:
         return marts.customers(CUSTOMER_STATES.find(release, ids), intermediate.customer_orders(lines), settings)
 
+    def expected_rows(self, release: Release) -> int:
+        return self.table.estimate_keys(CUSTOMER_STATES.read(release))
+
 
 class PerLine(LiveMart, ABC):
     """Recomputes changed lines, and the lines whose customer or product arrived or shows other values."""

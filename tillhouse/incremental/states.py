@@ -47,7 +47,7 @@ class StateTable:
         false. Returns None, and writes nothing, if the load held no news.
         """
         if not self.table.exists(release):
-            self.table.replace(release, self._states(raw))
+            self.table.replace(release, self._states(raw), self.table.estimate_keys(raw))
             return self.read(release).withColumn("is_new", F.lit(True))
 
         incoming = release.workspace.keep(self._states(raw))

@@ -20,7 +20,7 @@ def append_newer_lines(warehouse: Warehouse, raw_orders: DataFrame) -> None:
     """Store all staged lines on the first run, and later those dated after the newest stored date."""
     with warehouse.release("append newer lines") as release:
         if not DATED_LINES.exists(release):
-            DATED_LINES.replace(release, _dated(raw_orders, "initial"))
+            DATED_LINES.replace(release, _dated(raw_orders, "initial"), DATED_LINES.estimate_keys(raw_orders))
             return
         newest = DATED_LINES.read(release).agg(F.max("order_date")).first()[0]
         is_newer = order_date() > F.lit(newest).cast("date")
