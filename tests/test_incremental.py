@@ -20,7 +20,7 @@ from tests.support import (
 from tillhouse.incremental import keyed
 from tillhouse.incremental.history import CUSTOMER_HISTORY, extend_customer_history
 from tillhouse.incremental.keyed import KeyedTable
-from tillhouse.incremental.marts import RevenueDaily
+from tillhouse.incremental.marts import LIVE_MARTS, RevenueDaily
 from tillhouse.incremental.refresh import Load, apply_load, read_live, refresh
 from tillhouse.incremental.states import ORDER_STATES
 from tillhouse.incremental.watermark import DATED_LINES, append_newer_lines
@@ -249,3 +249,10 @@ def test_late_batches_split_and_rejoin_customer_versions(spark, warehouse):
     assert_same_rows(versions_after((1, "QA", "a"), (3, " qa", "a")), [(1, "QA", 1, None)])
     assert_same_rows(versions_after((2, "XE", "a")), [(1, "QA", 1, 2), (2, "XE", 2, 3), (3, "QA", 3, None)])
     assert_same_rows(versions_after((2, "QA", "b")), [(1, "QA", 1, None)])
+
+
+def test_customer_activity_gets_buckets_for_its_customers(warehouse, configure):
+    configure(TEN_ROWS_PER_BUCKET)
+    load_orders(warehouse, *unrelated_lines(80), marts=["int_customer_activity"])
+    assert 7 <= buckets_of(warehouse, LIVE_MARTS["int_customer_activity"].table) <= 9
+    assert read_live(warehouse, "int_customer_activity").count() == 80
