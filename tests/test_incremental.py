@@ -256,3 +256,10 @@ def test_customer_activity_gets_buckets_for_its_customers(warehouse, configure):
     load_orders(warehouse, *unrelated_lines(80), marts=["int_customer_activity"])
     assert 7 <= buckets_of(warehouse, LIVE_MARTS["int_customer_activity"].table) <= 9
     assert read_live(warehouse, "int_customer_activity").count() == 80
+
+
+def test_located_lines_get_buckets_for_their_lines(warehouse, configure):
+    configure(TEN_ROWS_PER_BUCKET)
+    load_orders(warehouse, *unrelated_lines(80), marts=["located_lines"])
+    assert 7 <= buckets_of(warehouse, LIVE_MARTS["located_lines"].table) <= 9
+    assert read_live(warehouse, "located_lines").where("customer_missing").count() == 80
