@@ -263,3 +263,10 @@ def test_located_lines_get_buckets_for_their_lines(warehouse, configure):
     load_orders(warehouse, *unrelated_lines(80), marts=["located_lines"])
     assert 7 <= buckets_of(warehouse, LIVE_MARTS["located_lines"].table) <= 9
     assert read_live(warehouse, "located_lines").where("customer_missing").count() == 80
+
+
+def test_daily_revenue_keeps_few_buckets_while_its_lines_get_many(warehouse, configure):
+    configure(TEN_ROWS_PER_BUCKET)
+    load_orders(warehouse, *(order_row(f"o{n}") for n in range(80)), marts=["mart_revenue_daily"])
+    assert buckets_of(warehouse, ORDER_STATES.table) >= 7 and buckets_of(warehouse, RevenueDaily.table) == 4
+    assert_same_rows(revenue(warehouse), [(date(2025, 1, 5), 800.0)])
