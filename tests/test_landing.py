@@ -280,6 +280,26 @@ def test_the_bodies_cross_one_shuffle_on_their_way_to_the_zone(spark, sample_dir
     assert "body" in scans.splitlines()[0] and above_the_bodies.count("Exchange") == 1
 
 
+def test_many_responses_land_in_about_as_many_files_as_tasks_and_days(spark, zone):
+    responses = [
+        page_row(1000 * n, "orders", [{"order_id": f"o{n}"}], f"b{n}", fetched_at=datetime(2025, 7, 1 + n % 6))
+        for n in range(120)
+    ]
+    run_extract(frame(spark, "api_pages", *responses), zone)
+    landed = zone.scan("orders")
+    assert len(landed.inputFiles()) < int(spark.conf.get("spark.sql.shuffle.partitions")) + 6
+    assert_same_rows(
+        landed.select(F.get_json_object("json_text", "$.order_id"), F.day("ingestion_date")),
+        [(f"o{n}", 1 + n % 6) for n in range(120)],
+    )
+
+
+def test_a_rerun_with_only_failed_batches_left_makes_no_second_pass(zone, pages, monkeypatch):
+    first = run_extract(pages, zone)
+    stop_at(monkeypatch, Delivery, "write")
+    assert_same_rows(run_extract(pages, zone).batches, first.batches)
+
+
 def test_appending_one_file_reads_only_that_file(zone):
     for day, name in ((JUNE, "a.json"), (JUNE, "b c.json"), (JULY, "a.json")):
         land_file(zone.root, "orders", day, name, [f"{day} {name}"])

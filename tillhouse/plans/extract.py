@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, VariantType
 
-from tillhouse.functions.dates import instant
+from tillhouse.functions.dates import day_of, instant
 from tillhouse.functions.json_numbers import exact_json
 from tillhouse.ingest import batches
 from tillhouse.ingest.inference import field_columns, field_names
@@ -17,6 +17,7 @@ from tillhouse.ingest.typed import cast_lines
 from tillhouse.ingest.validation import judge_records
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.json_text import compute_once
+from tillhouse.operators.slices import Slices
 from tillhouse.session import concurrently, field_session, json_session, side_by_side
 from tillhouse.sources.landing import MISFIT_FIELDS, OTHER_FIELDS, TARGET, Delivery, LandingZone
 from tillhouse.sources.lines import day_folder
@@ -26,9 +27,6 @@ from tillhouse.sources.tables import in_session
 
 log = logging.getLogger(__name__)
 
-# An entity's responses are written in runs of this many consecutive ids, which mostly belong to one folder.
-_RESPONSES_PER_RUN = 128
-
 
 @dataclass(frozen=True)
 class ExtractResult:
@@ -82,16 +80,14 @@ def summarize_extract(summary: DataFrame, expected: Sequence[str] = ()) -> Extra
 def pages_to_land(pages: DataFrame, counted: DataFrame) -> DataFrame:
     """The responses that are among the ``counted`` ones, with their batch's dates, dealt out to be written.
 
-    The bodies cross one shuffle, which serves the join, spreads a large batch and gathers small ones.
+    The bodies cross one shuffle, which serves the join, spreads a large day and gathers small ones. A task
+    writes to few folders, so the files number about as many as tasks and folders together.
     """
-    run = ["entity", "run_no"]
-    numbered = {"run_no": F.expr(f"response_id DIV {_RESPONSES_PER_RUN}")}
-    stamps = F.map_from_entries(F.collect_list(F.struct("response_id", F.struct("ingestion_date", "ingested_at"))))
-    by_run = counted.withColumns(numbered).groupBy(run).agg(stamps.alias("stamps"))
+    key, stamps = ("entity", "response_id"), ("ingestion_date", "ingested_at")
     tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = pages.withColumns(numbered).repartition(tasks, *run).join(by_run.hint("shuffle_hash"), run)
-    stamped = dealt.withColumn("stamp", F.try_element_at("stamps", "response_id")).where(F.isnotnull("stamp"))
-    return stamped.select(*pages.columns, "stamp.*")
+    slices = Slices.of(pages, [F.col("entity"), day_of("fetched_at")], "response_id", tasks)
+    stamped = slices.lookup(slices.rows, counted.select(*key, F.struct(*stamps).alias("stamp")), *key)
+    return stamped.where(F.isnotnull("stamp")).select(*pages.columns, "stamp.*")
 
 
 def _land_batches(pages: DataFrame, zone: LandingZone) -> DataFrame:
@@ -101,6 +97,8 @@ def _land_batches(pages: DataFrame, zone: LandingZone) -> DataFrame:
         outcomes = workspace.keep(batches.page_outcomes(batches.judged_responses(pages)))
         summary = materialize(batches.batch_summary(outcomes))
         successful = summary.where(F.col("status") == "success")
+        if successful.isEmpty():
+            return summary
         counted = pages_to_land(pages, outcomes.join(successful, list(BATCH)))
         side_by_side(
             zone.spark,
