@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, assert_same_rows, frame, page_row, stop_at
+from tests.support import Stopped, assert_same_rows, final_plan, frame, page_row, stop_at
 from tillhouse.models.catalog import MARTS, select_models
 from tillhouse.plans import audit, publish
 from tillhouse.plans.build import ModelFailed, run_build
@@ -12,7 +12,7 @@ from tillhouse.quality.expectations import broken_references, repeated_keys
 from tillhouse.quality.revenue import layer_totals
 from tillhouse.quality.suite import DATA_TESTS
 from tillhouse.queries.inputs import LAST_DAY, SETTINGS, read_models
-from tillhouse.sources.warehouse import Warehouse
+from tillhouse.sources.warehouse import Release, Warehouse
 
 
 @pytest.fixture
@@ -20,6 +20,22 @@ def models(spark, awkward_dir):
     return read_models(spark, awkward_dir)
 
 
+@pytest.fixture
+def line_shuffles(configure, monkeypatch):
+    """For each monthly mart that gets stored, how often its lines are shuffled when no dimension is broadcast."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    counts, replace = {}, Release.replace
+
+    def watched(release, name, rows, *layout, **options):
+        if "order_month" in rows.columns:
+            above_the_lines = final_plan(rows).partition("FileScan")[0]
+            counts[name] = above_the_lines.count("Exchange") + options.get("rebalance", True)
+        replace(release, name, rows, *layout, **options)
+
+    monkeypatch.setattr(Release, "replace", watched)
+    return counts
+
+
 @pytest.mark.parametrize(
     ("selectors", "names"),
     [
@@ -40,6 +56,13 @@ def test_a_build_offers_views_and_stores_marts_in_the_target_schema(spark, model
     assert_same_rows(spark.table("stg_orders"), models["stg_orders"])
 
 
+@pytest.mark.parametrize("selector", ["stg_customers+", "mart_orders"])
+def test_rebuilding_the_order_mart_shuffles_its_lines_once(models, warehouse, line_shuffles, selector):
+    run_build(models.raw, warehouse, SETTINGS, select_models([selector]))
+    assert line_shuffles == {"marts.mart_orders": 1}
+    assert_same_rows(warehouse.read("marts.mart_orders"), models["mart_orders"])
+
+
 def test_a_model_that_fails_is_named_and_no_mart_is_published(models, warehouse):
     broken = models.raw._replace(customers=models.raw.customers.drop("customer_city"))
     with pytest.raises(ModelFailed, match="mart_customers"):

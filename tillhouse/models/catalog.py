@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from tillhouse.models import intermediate, marts
 from tillhouse.models.staging import CUSTOMER_STAGING, ORDER_STAGING, PRODUCT_STAGING
+from tillhouse.operators.joins import Lookup, lookup
 from tillhouse.settings import ModelSettings
 from tillhouse.sources.tables import RawTables
 from tillhouse.sources.warehouse import UNPARTITIONED, Layout
@@ -18,7 +19,8 @@ class Model:
 
     ``inputs`` names the arguments of ``build``: raw tables, other models, ``settings`` or
     ``revenue_statuses``. ``follows`` names models whose rules it applies without reading their
-    rows. ``amount`` is the dollar column whose total is reported after a build.
+    rows. ``amount`` is the dollar column whose total is reported after a build. If the model ``joins``
+    dimensions to the order lines, ``build`` also takes the ``lookup`` to do so with.
     """
 
     name: str
@@ -28,6 +30,7 @@ class Model:
     follows: tuple[str, ...] = ()
     layout: Layout = UNPARTITIONED
     amount: str | None = None
+    joins: bool = False
 
     @property
     def is_table(self) -> bool:
@@ -39,7 +42,13 @@ MODELS = (
     Model("stg_orders", "staging", ORDER_STAGING.stage, ("raw_orders",)),
     Model("stg_products", "staging", PRODUCT_STAGING.stage, ("raw_products",)),
     Model("stg_customers", "staging", CUSTOMER_STAGING.stage, ("raw_customers",)),
-    Model("int_order_lines_enriched", "intermediate", intermediate.enriched_lines, ("stg_orders", "stg_products")),
+    Model(
+        "int_order_lines_enriched",
+        "intermediate",
+        intermediate.enriched_lines,
+        ("stg_orders", "stg_products"),
+        joins=True,
+    ),
     Model("int_customer_orders", "intermediate", intermediate.customer_orders, ("stg_orders",)),
     Model("int_customer_activity", "intermediate", intermediate.customer_activity, ("stg_orders", "settings")),
     Model(
@@ -49,6 +58,7 @@ MODELS = (
         ("stg_orders", "stg_customers", "stg_products"),
         layout=marts.BY_ORDER_MONTH,
         amount="total_order_dollars",
+        joins=True,
     ),
     Model(
         "mart_order_lines",
@@ -88,6 +98,7 @@ class Models:
     raw: RawTables
     settings: ModelSettings
     stored: Mapping[str, DataFrame] = field(default_factory=dict)
+    lookup: Lookup = lookup
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.stored:
@@ -96,7 +107,8 @@ class Models:
             return getattr(self.raw, name.removeprefix("raw_"))
         parameters = {"settings": self.settings, "revenue_statuses": self.settings.revenue_statuses}
         model = MODEL_BY_NAME[name]
-        return model.build(*(parameters[given] if given in parameters else self[given] for given in model.inputs))
+        inputs = (parameters[given] if given in parameters else self[given] for given in model.inputs)
+        return model.build(*inputs, lookup=self.lookup) if model.joins else model.build(*inputs)
 
     def using(self, **stored: DataFrame) -> "Models":
         """The same models, except that these are read from the given copies, also by those downstream."""

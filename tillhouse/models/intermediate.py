@@ -7,7 +7,7 @@ from tillhouse.functions.columns import is_true
 from tillhouse.functions.dates import days_between, midnight, month_of
 from tillhouse.functions.money import dollars, mean_dollars, sum_dollars
 from tillhouse.models.lines import DELIVERED_AT, PROMISED_AT, PURCHASED_AT, delivered_on_time, total_cents
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import Lookup, lookup
 from tillhouse.settings import ModelSettings
 
 
@@ -17,7 +17,7 @@ def line_dollars(total_name: str) -> list[Column]:
     return [price.alias("price_dollars"), freight.alias("freight_value_dollars"), (price + freight).alias(total_name)]
 
 
-def enriched_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
+def enriched_lines(lines: DataFrame, products: DataFrame, lookup: Lookup = lookup) -> DataFrame:
     """Every line with its product's details, dollar amounts and delivery flag.
 
     ``product_id`` is that of the matched product, so it is null for an unknown one.

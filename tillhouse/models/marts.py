@@ -10,7 +10,7 @@ from tillhouse.functions.dates import midnight
 from tillhouse.functions.money import decimal_dollars, mean_dollars, sum_dollars
 from tillhouse.models.intermediate import line_dollars, with_recency
 from tillhouse.models.lines import MILESTONES, delivered_on_time, order_date, order_month, revenue_lines, total_cents
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import Lookup, lookup
 from tillhouse.settings import REVENUE_STATUSES, ModelSettings
 from tillhouse.sources.schemas import CUSTOMERS, PRODUCTS
 from tillhouse.sources.warehouse import Layout
@@ -19,7 +19,7 @@ from tillhouse.sources.warehouse import Layout
 BY_ORDER_MONTH = Layout(partition_by=("order_month",), sort_by=("order_date",))
 
 
-def keyed_orders(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def keyed_orders(lines: DataFrame, customers: DataFrame, products: DataFrame, lookup: Lookup = lookup) -> DataFrame:
     """The order mart with ``order_item_id``, which it needs to be updated line by line."""
     located = lookup(lines, customers.select("customer_id", "customer_state", "customer_city"), "customer_id")
     return lookup(located, products.select("product_id", "product_category_name"), "product_id").select(
@@ -38,12 +38,12 @@ def keyed_orders(lines: DataFrame, customers: DataFrame, products: DataFrame) ->
     )
 
 
-def orders(lines: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def orders(lines: DataFrame, customers: DataFrame, products: DataFrame, lookup: Lookup = lookup) -> DataFrame:
     """One row per order line with its customer's location and its product's category.
 
     See ``order_headers`` for one row per order.
     """
-    return keyed_orders(lines, customers, products).drop("order_item_id")
+    return keyed_orders(lines, customers, products, lookup).drop("order_item_id")
 
 
 def order_lines(enriched: DataFrame) -> DataFrame:

@@ -4,13 +4,16 @@ None of them forces a broadcast. Spark broadcasts a side whose measured size is
 session's threshold, and shuffles both sides otherwise.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A way to left-join facts to one dimension row per key.
+type Lookup = Callable[[DataFrame, DataFrame, str], DataFrame]
+
 
 def lookup(facts: DataFrame, dimension: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join many facts to one dimension row per key, in a shape that lets Spark split a hot key.

@@ -1,16 +1,20 @@
 """The transform job: build the models, publish the marts together and test the revenue."""
 
 import logging
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import sum_dollars, whole_cents
 from tillhouse.models.catalog import MARTS, MODEL_BY_NAME, MODELS, Model, Models, ancestors
+from tillhouse.models.lines import order_month
+from tillhouse.models.marts import BY_ORDER_MONTH
 from tillhouse.operators.joins import union_all
+from tillhouse.operators.slices import Slices
 from tillhouse.quality.suite import negative_revenue_days
 from tillhouse.session import concurrently
 from tillhouse.settings import ModelSettings
@@ -21,6 +25,8 @@ from tillhouse.sources.warehouse import Snapshot, Warehouse
 log = logging.getLogger(__name__)
 
 MART_SCHEMA = "marts"
+# One task joins, sorts and writes at most about this many lines of a monthly mart.
+LINES_PER_TASK = 500_000
 
 
 class ModelFailed(RuntimeError):
@@ -75,10 +81,12 @@ def run_build(
 
     def store(mart: Model) -> None:
         with _building(mart):
-            release.replace(f"{schema}.{mart.name}", models[mart.name], mart.layout)
+            monthly = mart.layout == BY_ORDER_MONTH
+            rows = (_sliced_by_month(models) if monthly else models)[mart.name]
+            release.replace(f"{schema}.{mart.name}", rows, mart.layout, rebalance=not monthly)
 
-    # Deduplication is the costliest step, so a staging model that feeds several marts is computed once.
-    shared = [m for m in MODELS if m.layer == "staging" and sum(m.name in ancestors(mart) for mart in marts) > 1]
+    # Deduplication is the costliest step, so a staging model that is read several times is computed once.
+    shared = [model for model in MODELS if model.layer == "staging" and _is_read_again(model, marts)]
     models = models.using(**dict(concurrently(spark, stage, shared)))
     with warehouse.release(f"build {schema} as of {settings.as_of}") as release:
         concurrently(spark, store, marts)
@@ -120,6 +128,19 @@ def measure_tables(models: Models, names: Iterable[str]) -> DataFrame:
     return union_all(_measure(name, models[name]) for name in names)
 
 
+def _is_read_again(staging: Model, marts: Sequence[Model]) -> bool:
+    sliced = staging.name == "stg_orders" and any(mart.layout == BY_ORDER_MONTH for mart in marts)
+    return sliced or sum(staging.name in ancestors(mart) for mart in marts) > 1
+
+
+def _sliced_by_month(models: Models) -> Models:
+    """The same models, in which the order lines cross one shuffle for their lookups and their month's folder."""
+    lines = models["stg_orders"]
+    count = max(math.ceil(lines.count() / LINES_PER_TASK), lines.sparkSession.sparkContext.defaultParallelism)
+    slices = Slices.of(lines, [order_month()], "order_id", count)
+    return replace(models.using(stg_orders=slices.rows), lookup=slices.lookup)
+
+
 def _settings_mark(schema: str) -> str:
     return f"settings of the marts in {schema}"
 

@@ -148,9 +148,13 @@ class Release(Snapshot):
         """Start a table afresh: empty, or with the Parquet data at ``adopt``, which is read in place."""
         self.tables[name] = TableNote(schema.toNullable().jsonValue(), layout, [], adopt)
 
-    def replace(self, name: str, rows: DataFrame, layout: Layout = UNPARTITIONED) -> None:
-        """Make ``rows`` the whole table. They may be derived from the table itself."""
-        self.tables[name] = TableNote(rows.schema.toNullable().jsonValue(), layout, [self._write(name, rows, layout)])
+    def replace(self, name: str, rows: DataFrame, layout: Layout = UNPARTITIONED, rebalance: bool = True) -> None:
+        """Make ``rows`` the whole table. They may be derived from the table itself.
+
+        Rows that are already dealt out by the layout's partitions need no ``rebalance``.
+        """
+        folder = self._write(name, rows, layout, rebalance)
+        self.tables[name] = TableNote(rows.schema.toNullable().jsonValue(), layout, [folder])
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several unpartitioned tables side by side."""
@@ -214,13 +218,13 @@ class Release(Snapshot):
             return [f"{folder}/{part.name}" for part in path.children(f"{column}=") if part.name != unwanted]
         return [] if path.name == unwanted else [folder]
 
-    def _write(self, name: str, rows: DataFrame, layout: Layout) -> str:
+    def _write(self, name: str, rows: DataFrame, layout: Layout, rebalance: bool = True) -> str:
         self._job.make_folder()
         folder = self._home(name) / f"{_WRITE_PREFIX}{self._job.name}-{uuid.uuid4().hex[:12]}"
         if layout.bucket_by:
             write_bucketed(rows, folder, layout.bucket_by, layout.buckets, layout.partition_by, layout.sort_by)
             return folder.name
-        if layout.partition_by:
+        if layout.partition_by and rebalance:
             # Rebalancing merges small partitions into few files and spreads a large one over many tasks.
             rows = rows.hint("rebalance", *layout.partition_by)
         if layout.sort_by:
