@@ -270,3 +270,12 @@ def test_daily_revenue_keeps_few_buckets_while_its_lines_get_many(warehouse, con
     load_orders(warehouse, *(order_row(f"o{n}") for n in range(80)), marts=["mart_revenue_daily"])
     assert buckets_of(warehouse, ORDER_STATES.table) >= 7 and buckets_of(warehouse, RevenueDaily.table) == 4
     assert_same_rows(revenue(warehouse), [(date(2025, 1, 5), 800.0)])
+
+
+def test_the_customer_mart_gets_buckets_for_customers_without_orders_too(spark, warehouse, configure):
+    configure(TEN_ROWS_PER_BUCKET)
+    customers = frame(spark, "raw_customers", *(raw_row("customers", customer_id=f"c{n}") for n in range(80)))
+    for load, settings in ((Load(customers=customers), SETTINGS), (Load(), replace(SETTINGS, inactive_days=1))):
+        refresh(warehouse, load, settings, ["mart_customers"])
+        assert 7 <= buckets_of(warehouse, LIVE_MARTS["mart_customers"].table) <= 9
+    assert read_live(warehouse, "mart_customers").count() == 80
