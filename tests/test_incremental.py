@@ -279,3 +279,11 @@ def test_the_customer_mart_gets_buckets_for_customers_without_orders_too(spark,
         refresh(warehouse, load, settings, ["mart_customers"])
         assert 7 <= buckets_of(warehouse, LIVE_MARTS["mart_customers"].table) <= 9
     assert read_live(warehouse, "mart_customers").count() == 80
+
+
+def test_the_order_mart_gets_more_buckets_when_a_backfill_follows_a_small_load(warehouse, configure):
+    configure(TEN_ROWS_PER_BUCKET)
+    for lines in (1, 100):
+        load_orders(warehouse, *unrelated_lines(lines), marts=["mart_orders"])
+    assert buckets_of(warehouse, LIVE_MARTS["mart_orders"].table) == 10
+    assert_same_rows(read_live(warehouse, "mart_orders").select("order_id"), [(f"o{n}",) for n in range(100)])
