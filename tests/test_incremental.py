@@ -287,3 +287,10 @@ def test_the_order_mart_gets_more_buckets_when_a_backfill_follows_a_small_load(w
         load_orders(warehouse, *unrelated_lines(lines), marts=["mart_orders"])
     assert buckets_of(warehouse, LIVE_MARTS["mart_orders"].table) == 10
     assert_same_rows(read_live(warehouse, "mart_orders").select("order_id"), [(f"o{n}",) for n in range(100)])
+
+
+def test_lines_appended_by_date_get_buckets_for_their_number(spark, warehouse, configure):
+    configure(TEN_ROWS_PER_BUCKET)
+    append_newer_lines(warehouse, frame(spark, "raw_orders", *unrelated_lines(80)))
+    assert 7 <= buckets_of(warehouse, DATED_LINES) <= 9
+    assert DATED_LINES.read(warehouse.current()).count() == 80
