@@ -294,3 +294,12 @@ def test_lines_appended_by_date_get_buckets_for_their_number(spark, warehouse, c
     append_newer_lines(warehouse, frame(spark, "raw_orders", *unrelated_lines(80)))
     assert 7 <= buckets_of(warehouse, DATED_LINES) <= 9
     assert DATED_LINES.read(warehouse.current()).count() == 80
+
+
+def test_replays_and_older_states_change_nothing_after_a_table_gained_buckets(warehouse, configure):
+    configure(TEN_ROWS_PER_BUCKET)
+    for lines in (1, 100):
+        load_orders(warehouse, *unrelated_lines(lines))
+    stored = files_under(warehouse.root)
+    load_orders(warehouse, *unrelated_lines(100), order_row("o7", seen="2025-01-01", price_cents=1))
+    assert buckets_of(warehouse, ORDER_STATES.table) == 10 and files_under(warehouse.root) == stored
