@@ -303,3 +303,11 @@ def test_replays_and_older_states_change_nothing_after_a_table_gained_buckets(wa
     stored = files_under(warehouse.root)
     load_orders(warehouse, *unrelated_lines(100), order_row("o7", seen="2025-01-01", price_cents=1))
     assert buckets_of(warehouse, ORDER_STATES.table) == 10 and files_under(warehouse.root) == stored
+
+
+def test_a_revenue_day_is_recomputed_from_all_buckets_of_its_lines(warehouse, configure):
+    configure(TEN_ROWS_PER_BUCKET)
+    load_orders(warehouse, *(order_row(f"o{n}") for n in range(80)), marts=["mart_revenue_daily"])
+    load_orders(warehouse, order_row("o7", seen="2025-02-01", order_status="cancelled"))
+    assert buckets_of(warehouse, ORDER_STATES.table) >= 7
+    assert_same_rows(revenue(warehouse), [(date(2025, 1, 5), 790.0)])
