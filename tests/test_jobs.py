@@ -137,3 +137,9 @@ def test_orphan_policies_lose_no_line(models, warehouse):
     for dimension, key in (("defaulted.customers", "customer_id"), ("defaulted.products", "product_id")):
         assert broken_references(warehouse.read("defaulted.order_lines"), warehouse.read(dimension), key).isEmpty()
         assert repeated_keys(warehouse.read(dimension), key).isEmpty()
+
+
+def test_a_full_build_shuffles_the_lines_once_per_monthly_mart(models, warehouse, line_shuffles):
+    run_build(models.raw, warehouse, SETTINGS)
+    assert line_shuffles == {"marts.mart_orders": 1, "marts.mart_order_lines": 1}
+    assert_same_rows(warehouse.read("marts.mart_order_lines"), models["mart_order_lines"])
