@@ -143,3 +143,12 @@ def test_a_full_build_shuffles_the_lines_once_per_monthly_mart(models, warehouse
     run_build(models.raw, warehouse, SETTINGS)
     assert line_shuffles == {"marts.mart_orders": 1, "marts.mart_order_lines": 1}
     assert_same_rows(warehouse.read("marts.mart_order_lines"), models["mart_order_lines"])
+
+
+def test_a_run_spreads_one_month_customer_and_product_over_its_tasks(spark, zone, warehouse, line_shuffles):
+    alike = {"customer_id": "c1", "product_id": "p1", "order_purchase_timestamp": "2025-06-01T08:00:00"}
+    pages = frame(spark, "api_pages", page_row(1, "orders", [alike | {"order_id": f"o{n}"} for n in range(400)]))
+    run_elt(pages, zone, warehouse, SETTINGS)
+    assert line_shuffles == {"marts.mart_orders": 1, "marts.mart_order_lines": 1}
+    stored = warehouse.read("marts.mart_orders")
+    assert stored.count() == 400 and len(stored.inputFiles()) >= min(spark.sparkContext.defaultParallelism, 8)
