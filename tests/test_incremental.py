@@ -29,7 +29,7 @@ from tillhouse.plans.load import append_new_files
 from tillhouse.queries import models_sql, streams_sql
 from tillhouse.queries.inputs import SETTINGS
 from tillhouse.sources.tables import read_raw_tables
-from tillhouse.sources.warehouse import ConcurrentChange
+from tillhouse.sources.warehouse import ConcurrentChange, Release
 
 FULL_BUILDS = {
     "mart_revenue_daily": models_sql.MART_REVENUE_DAILY,
@@ -311,3 +311,39 @@ def test_a_revenue_day_is_recomputed_from_all_buckets_of_its_lines(warehouse, co
     load_orders(warehouse, order_row("o7", seen="2025-02-01", order_status="cancelled"))
     assert buckets_of(warehouse, ORDER_STATES.table) >= 7
     assert_same_rows(revenue(warehouse), [(date(2025, 1, 5), 790.0)])
+
+
+@pytest.fixture
+def small_table(spark, warehouse, configure):
+    """A table of four buckets that holds the keys 0, 1 and null, in a session whose shuffles have 16 tasks."""
+    no_broadcast = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    sixteen_tasks = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    configure(TEN_ROWS_PER_BUCKET | no_broadcast | sixteen_tasks)
+    table = KeyedTable("s.t", ("id",))
+    with warehouse.release("fill") as release:
+        table.replace(release, spark.createDataFrame([(key, "old") for key in (0, 1, None)], "id long, value string"))
+    return table
+
+
+@pytest.mark.parametrize(("keys", "tasks"), [(20, 4), (200, 16)])
+def test_a_load_is_looked_up_in_the_buckets_unless_it_dwarfs_them(spark, warehouse, small_table, keys, tasks):
+    wanted = spark.createDataFrame([(key,) for key in (None, *range(1, keys))], "id long")
+    found = small_table.find(warehouse.current(), wanted)
+    assert found.rdd.getNumPartitions() == tasks
+    assert_same_rows(found, [(1, "old"), (None, "old")])
+
+
+def test_a_load_that_dwarfs_the_buckets_is_not_folded_within_them(spark, warehouse, small_table, monkeypatch):
+    plans, store = [], Release.replace
+
+    def watched(release, name, rows, *layout):
+        if name == small_table.base:
+            plans.append(final_plan(rows))
+        store(release, name, rows, *layout)
+
+    monkeypatch.setattr(Release, "replace", watched)
+    with warehouse.release("grow") as release:
+        small_table.upsert(release, spark.range(1, 200).withColumn("value", F.lit("new")))
+    (plan,) = plans
+    assert set(re.findall(r"hashpartitioning\(_other_hash#\w+, (\d+)\)", plan)) == {"16"}
+    assert_same_rows(small_table.read(release), [(0, "old"), (None, "old"), *((key, "new") for key in range(1, 200))])

@@ -5,8 +5,8 @@ rewrite most of the table. Appending them costs only their own size. After a set
 the changes are folded into the base.
 
 The base is bucketed by the hash of its key. Finding a load's keys in it and leaving out its changed
-rows are then both joins that shuffle only the other side, however large that is. One task writes or
-joins a whole bucket, so the number of buckets follows the number of rows.
+rows are then both joins that shuffle only the other side. One task writes or joins a whole bucket,
+so the number of buckets follows the number of rows, and a load that dwarfs them is joined without them.
 """
 
 import math
@@ -69,7 +69,7 @@ class KeyedTable:
 
         The keys alone tell which months hold any of them. Whole rows are read only from those.
         """
-        base, *log = self._parts(tables)
+        base, *log = self._parts_to_join(tables, wanted.count())
         if self.dated_by:
             base = base.where(self._within_range_of(wanted))
             base = base.where(among_dates(MONTH, dates_in(self._join_keys(base, wanted, "left_semi"), MONTH)))
@@ -95,17 +95,28 @@ class KeyedTable:
         counter = f"upserts into {self.name}"
         number = release.marks[counter] = release.marks.get(counter, 0) + 1
         release.append(self.log, self._placed(changes).withColumn("_sequence", F.lit(number)).hint("rebalance"))
-        if number % int(release.spark.conf.get(*UPSERTS_PER_FOLD)) == 0 or self._has_outgrown_buckets(release):
+        is_due = number % int(release.spark.conf.get(*UPSERTS_PER_FOLD)) == 0
+        if is_due or self._has_too_few_buckets(release, self._stored_rows(release)):
             self.fold(release)
 
     def fold(self, release: Release) -> None:
         """Rewrite the base with all changes applied."""
-        self.replace(release, self.read(release))
+        self.replace(release, self._current(*self._parts_to_join(release, self._stored_rows(release))))
+
+    def _stored_rows(self, tables: Snapshot) -> int:
+        return union_all(part.select() for part in self._parts(tables)).count()
 
-    def _has_outgrown_buckets(self, tables: Snapshot) -> bool:
-        """The changes are joined in the base's buckets, so a small base can't wait for its turn under a large load."""
-        stored = union_all(part.select() for part in self._parts(tables)).count()
-        return _buckets_for(tables.spark, stored) > 2 * tables.note(self.base).layout.buckets
+    def _has_too_few_buckets(self, tables: Snapshot, rows: int) -> bool:
+        """Whether joining this many rows in the base's buckets would give each task more than twice its share."""
+        return _buckets_for(tables.spark, rows) > 2 * tables.note(self.base).layout.buckets
+
+    def _parts_to_join(self, tables: Snapshot, keys: int) -> list[DataFrame]:
+        """The parts, for a join of the base with this many keys."""
+        base, *log = self._parts(tables)
+        if self._has_too_few_buckets(tables, keys):
+            # A hash that is computed anew isn't the bucket column, so both sides are spread over all tasks.
+            base = base.withColumn(KEY_HASH, F.xxhash64(*self.key))
+        return [base, *log]
 
     def _parts(self, tables: Snapshot) -> list[DataFrame]:
         base = tables.read(self.base)
