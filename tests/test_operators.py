@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan, frame, order_row, run_sql
-from tillhouse.metrics import churn
+from tillhouse.metrics import churn, revenue
 from tillhouse.models.lines import PURCHASED_AT
 from tillhouse.models.staging import ORDER_STAGING
 from tillhouse.operators.components import smallest_connected
@@ -114,3 +114,13 @@ def test_an_impossible_churn_rate_fails_the_metric(spark):
     mart = spark.createDataFrame([(datetime(2025, 3, 1), 1.5)], "cohort_month timestamp_ntz, churn_rate double")
     with pytest.raises(Exception, match=r"out of bounds: 1\.5"):
         churn.rate_summary(mart, date(2025, 3, 15)).collect()
+
+
+def test_a_restatement_shuffles_the_order_states_once(spark):
+    unchanged = [order_row("unchanged")] * 2
+    repriced = [order_row("repriced"), order_row("repriced", seen="2025-02-10", price_cents=1200)]
+    cancelled = [order_row(None, None), order_row(None, None, seen="2025-02-10", order_status="cancelled")]
+    late = [order_row("late", seen="2025-02-10", order_status=" Shipped", price_cents=cents) for cents in (None, 5, 7)]
+    days = revenue.restatement(frame(spark, "raw_orders", *unchanged, *repriced, *cancelled, *late), date(2025, 1, 31))
+    assert sum("Exchange" in step and "order_id" in step for step in final_plan(days).splitlines()) == 1
+    assert_same_rows(days, [(date(2025, 1, 5), 3000, 2207, 7, -800)])

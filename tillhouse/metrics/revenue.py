@@ -133,22 +133,16 @@ def restatement(raw_orders: DataFrame, closing: date, statuses: Sequence[str] =
 
     The difference is split into lines that arrived late and lines that were revised.
     """
-    staging = ORDER_STAGING.through("price_cents")
-    # At most two rows are left per line: its latest state at closing, and its latest since.
-    states = staging.states(raw_orders.withColumn("closed", F.col("ingestion_date") <= closing), per=("closed",))
-    line = Window.partitionBy(*staging.entity.key)
-    current = F.row_number().over(line.orderBy(*map(F.desc_nulls_last, staging.recency))) == 1
-    marked = states.withColumns({"current": current, "late": ~F.bool_or("closed").over(line)})
+    states = ORDER_STAGING.through("price_cents").then_and_now(raw_orders, F.col("ingestion_date") <= closing)
     days = (
-        revenue_lines(marked, statuses)
+        revenue_lines(states, statuses)
         .where(within(PURCHASED_AT, None, closing))
         .groupBy(order_date())
         .agg(
-            sum_or_zero("price_cents", F.col("closed")).alias("reported_cents"),
+            sum_or_zero("price_cents", ~F.col("current")).alias("reported_cents"),
             sum_or_zero("price_cents", F.col("current")).alias("current_cents"),
             sum_or_zero("price_cents", F.col("late")).alias("late_cents"),
-            F.bool_or(F.col("closed") | F.col("current")).alias("counts"),
         )
     )
     revised = F.col("current_cents") - F.col("reported_cents") - F.col("late_cents")
-    return days.where("counts").drop("counts").withColumn("revised_cents", revised)
+    return days.withColumn("revised_cents", revised)

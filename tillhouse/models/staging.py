@@ -11,6 +11,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.columns import ColumnOrName, hash_first
 from tillhouse.operators.latest import latest_per_key
 from tillhouse.sources.schemas import CUSTOMERS, NESTED_ORDERS, ORDERS, PRICES, PRODUCTS, Entity
 
@@ -56,8 +57,23 @@ class Staging:
         columns = list(dict.fromkeys([*self.columns, *per]))
         rows = raw.withColumnsRenamed(_METADATA).select(*columns)
         winners = latest_per_key(rows, (*self.entity.key, *per), self._tie_order)
-        cleaned = [self.cleaners[name](name).alias(name) if name in self.cleaners else name for name in columns]
-        return winners.select(*cleaned, *(F.col(name).alias(f"{name}_as_sent") for name in self.cleaners))
+        as_sent = (F.col(name).alias(f"{name}_as_sent") for name in self.cleaners)
+        return winners.select(*self._cleaned(columns), *as_sent)
+
+    def then_and_now(self, raw: DataFrame, known_then: Column) -> DataFrame:
+        """Each key's staged row among the raw rows that were ``known_then``, and its staged row among all.
+
+        ``current`` is true for the second, and ``late`` if the key has no first. One shuffle finds both, and
+        each task sends it one row per key.
+        """
+        key, state = self.entity.key, F.struct(*self._tie_order)
+        rows = raw.withColumn("_known", known_then).withColumnsRenamed(_METADATA)
+        winners = rows.groupBy(*hash_first(*key)).agg(
+            F.max(F.when(F.col("_known"), state)).alias("_then"), F.max(state).alias("_now")
+        )
+        both = winners.selectExpr("*", "stack(2, false, _then, true, _now) AS (`current`, _state)")
+        found = both.where(F.isnotnull("_state")).select(*key, "_state.*", "current", F.isnull("_then").alias("late"))
+        return found.select(*self._cleaned(self.columns), "current", "late")
 
     def through(self, last: str) -> "Staging":
         """The same staging for the key and the columns up to ``last`` only.
@@ -69,6 +85,9 @@ class Staging:
         entity = replace(self.entity, fields=tuple(f for f in self.entity.fields if f.name in kept))
         return Staging(entity, {name: clean for name, clean in self.cleaners.items() if name in kept})
 
+    def _cleaned(self, columns: list[str]) -> list[ColumnOrName]:
+        return [self.cleaners[name](name).alias(name) if name in self.cleaners else name for name in columns]
+
     @property
     def _tie_order(self) -> list[str]:
         return [*_METADATA.values(), *(name for name in self.entity.columns if name not in self.entity.key)]
