@@ -174,3 +174,12 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
         Workspace(cluster)
+
+
+@pytest.mark.parametrize(("settings", "codec"), [({}, "zstd"), ({"spark.sql.parquet.compression.codec": "gzip"}, "gz")])
+def test_tables_are_compressed_with_zstd_unless_the_session_names_a_codec(spark, warehouse, configure, settings, codec):
+    configure(settings)
+    rows, bucketed = spark.range(5), Layout(bucket_by="id", buckets=2)
+    for table in (warehouse.store("s.a", rows), warehouse.store("s.b", rows, bucketed), materialize(rows)):
+        assert {file.split(".")[-2] for file in table.inputFiles()} == {codec}
+        assert_same_rows(table, rows)

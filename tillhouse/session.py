@@ -24,6 +24,8 @@ SESSION_DEFAULTS = {
 MAX_CONCURRENT_ACTIONS = 8
 # Spark sizes tasks by compressed bytes, which understate the work of parsing JSON many times over.
 JSON_SPLIT_BYTES = "16m"
+# Snappy, Spark's default, does little for ids and timestamps, which are most of an order line.
+TABLE_CODEC = "zstd"
 
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
@@ -62,6 +64,11 @@ def field_session(spark: SparkSession) -> SparkSession:
     return with_settings(json_session(spark), settings)
 
 
+def table_codec(spark: SparkSession) -> str:
+    """How stored and intermediate tables are compressed, unless the session names a Parquet codec of its own."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or TABLE_CODEC
+
+
 def concurrently[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.columns import quoted
-from tillhouse.session import with_settings
+from tillhouse.session import table_codec, with_settings
 from tillhouse.sources.paths import StoragePath
 
 
@@ -25,7 +25,7 @@ def write_bucketed(
     if sort_by:
         writer = writer.sortBy(*sort_by)
     with _external_table(rows.sparkSession) as table:
-        writer.saveAsTable(table, "parquet", path=folder.absolute())
+        writer.saveAsTable(table, "parquet", path=folder.absolute(), compression=table_codec(folder.spark))
 
 
 def read_bucketed(

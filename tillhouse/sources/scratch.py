@@ -9,6 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.session import table_codec
 from tillhouse.sources.paths import StoragePath
 
 
@@ -45,7 +46,7 @@ class Workspace:
 
 
 def _write_and_read(rows: DataFrame, path: StoragePath, compression: str | None = None) -> DataFrame:
-    rows.write.parquet(str(path), compression=compression)
+    rows.write.parquet(str(path), compression=compression or table_codec(path.spark))
     return path.spark.read.schema(rows.schema).parquet(str(path))
 
 

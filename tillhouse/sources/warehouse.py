@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions.columns import quoted
-from tillhouse.session import concurrently, field_session
+from tillhouse.session import concurrently, field_session, table_codec
 from tillhouse.sources.metastore import create_view, read_bucketed, write_bucketed
 from tillhouse.sources.paths import OwnFolder, StoragePath
 from tillhouse.sources.scratch import Workspace
@@ -229,7 +229,7 @@ class Release(Snapshot):
             rows = rows.hint("rebalance", *layout.partition_by)
         if layout.sort_by:
             rows = rows.sortWithinPartitions(*layout.partition_by, *layout.sort_by)
-        rows.write.partitionBy(list(layout.partition_by)).parquet(str(folder))
+        rows.write.partitionBy(list(layout.partition_by)).parquet(str(folder), compression=table_codec(self.spark))
         return folder.name
 
 
