@@ -4,7 +4,8 @@ import itertools
 import json
 import math
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import date, datetime
 from pathlib import Path
 
@@ -139,6 +140,25 @@ def final_plan(result: DataFrame) -> str:
     return re.split("== Initial Plan ==", result._jdf.queryExecution().executedPlan().toString())[0]
 
 
+@contextmanager
+def recorded_scans(spark: SparkSession) -> Iterator[list[tuple[str, set[str]]]]:
+    """A list that holds, after the block, the location and the columns of every file scan that was run in it."""
+    scans: list[tuple[str, set[str]]] = []
+    history, events = spark._jsparkSession.sharedState().statusStore(), spark.sparkContext._jsc.sc().listenerBus()
+
+    def last_execution() -> int:
+        events.waitUntilEmpty()
+        return history.executionsList().last().executionId() if history.executionsCount() else -1
+
+    before = last_execution()
+    yield scans
+    for number in range(before + 1, last_execution() + 1):
+        plan = history.execution(number).get().physicalPlanDescription()
+        ran = re.split(r"== Initial Plan ==|\n\n", plan)[0]
+        found = re.findall(r"^(\(\d+\)) Scan .*\n(?:.+\n)*?Location: (.*)\n(?:.+\n)*?ReadSchema: (.*)", plan, re.M)
+        scans += [(location, set(re.findall(r"(\w+):", schema))) for node, location, schema in found if node in ran]
+
+
 def _sort_key(row: tuple) -> list[tuple[bool, str]]:
     return [(value is None, f"{value + 0.0:.9g}" if isinstance(value, float) else str(value)) for value in row]
 

@@ -14,6 +14,7 @@ from tests.support import (
     land_file,
     order_row,
     raw_row,
+    recorded_scans,
     run_sql,
     stop_at,
 )
@@ -347,3 +348,59 @@ def test_a_load_that_dwarfs_the_buckets_is_not_folded_within_them(spark, warehou
     (plan,) = plans
     assert set(re.findall(r"hashpartitioning\(_other_hash#\w+, (\d+)\)", plan)) == {"16"}
     assert_same_rows(small_table.read(release), [(0, "old"), (None, "old"), *((key, "new") for key in range(1, 200))])
+
+
+def load_all(warehouse, orders=(), customers=(), products=()):
+    given = {"raw_orders": orders, "raw_customers": customers, "raw_products": products}
+    load = Load(*(frame(warehouse.spark, name, *rows) if rows else None for name, rows in given.items()))
+    refresh(warehouse, load, SETTINGS, ["mart_orders"])
+
+
+def customer_row(customer_id, state, seen="2025-01-10"):
+    return raw_row("customers", seen, customer_id=customer_id, customer_state=state)
+
+
+def product_row(product_id, category, seen="2025-01-10"):
+    return raw_row("products", seen, product_id=product_id, product_category_name=category)
+
+
+@pytest.mark.parametrize(("state", "category", "expected"), [("QA", "toys", 2), ("XE", "games", 4)])
+def test_a_refresh_scans_the_lines_twice_to_merge_and_twice_if_dimensions_differ(warehouse, state, category, expected):
+    load_all(warehouse, [order_row(), order_row("o2")], [customer_row("c1", "QA")], [product_row("p1", "toys")])
+    seen = "2025-02-01"
+    dimensions = [customer_row("c1", state, seen)], [product_row("p1", category, seen)]
+    with recorded_scans(warehouse.spark) as scans:
+        load_all(warehouse, [order_row(seen=seen, price_cents=2500)], *dimensions)
+    assert sum("stg_orders_base" in location for location, _ in scans) == expected
+    assert not any("mart_orders_base" in location for location, _ in scans)
+    shown = read_live(warehouse, "mart_orders").select("price_dollars", "customer_state", "product_category_name")
+    assert_same_rows(shown, [(25.0, state, category), (10.0, state, category)])
+
+
+def test_altered_dimensions_reach_moved_repeated_and_keyless_lines_once(warehouse, empty_dir):
+    undated = order_row("undated", customer_id=None, order_purchase_timestamp=None)
+    moved = order_row(seen="2025-02-01", customer_id="c2", order_purchase_timestamp=datetime(2024, 3, 1))
+    unlinked = order_row("unlinked", customer_id=None, product_id=None)
+    seen = "2025-03-01"
+    loads = [
+        ([], [customer_row("c1", "QA")], []),
+        ([order_row(), order_row(None, None), order_row(None), undated, unlinked], [], [product_row("p1", "toys")]),
+        ([moved, moved], [], []),
+        (
+            [order_row(None, None, seen, price_cents=None)] * 2,
+            [customer_row("c1", None, seen), customer_row(None, "XE", seen)] * 2,
+            [product_row("p1", "games", seen), product_row(None, "books", seen)],
+        ),
+    ]
+    for load in loads:
+        load_all(warehouse, *load)
+    raw = {f"raw_{entity}": sum(rows, []) for entity, *rows in zip(Load._fields, *loads, strict=True)}
+    assert_same_rows(read_live(warehouse, "mart_orders"), run_sql(models_sql.KEYED_ORDERS, empty_dir, **raw))
+    written = warehouse.current().last_write(LIVE_MARTS["mart_orders"].table.log).select("order_id", "order_item_id")
+    assert_same_rows(written, [("o1", 1), (None, None), (None, 1), ("undated", 1)])
+
+
+def test_a_base_whose_size_was_not_noted_is_counted(warehouse, small_table):
+    tables = warehouse.current()
+    tables.marks.clear()
+    assert small_table.stored_rows(tables) == 3

incremental_mart_orders: stop rescanning the stored lines in a refresh

Symptom: Each refresh of the live order mart scanned the stored order lines seven times and the mart once, however small the load.
Evidence: On 0.06 GB the query read 29,220,049 rows. Customers and products each had a search of their own, the months of the lines found were searched for again, lines that the load had just brought were fetched back, and every upsert counted its whole base.
Fix: A refresh reuses what it already has. One scan finds the lines of altered customers and products along with their months, changed lines come from the merge, and a base's size is noted when it is written.
Effect: at 1 GB of input CPU 2351 -> 1605 s, shuffle 7.22 -> 7.02 GB, spill 0.00 -> 0.00 GB, read 5.87 -> 4.94 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 9567 -> 7071 s, shuffle 55.92 -> 52.61 GB, spill 12.01 -> 12.38 GB, read 37.02 -> 31.35 GB, longest task 35 -> 27 s, peak JVM execution memory of a task 973 -> 906 MB; with hot keys, at 1 GB of input CPU 2335 -> 2399 s, shuffle 7.11 -> 6.92 GB, spill 0.00 -> 0.00 GB, read 5.78 -> 4.86 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -64,26 +64,41 @@ class KeyedTable:
         base, *log = self._parts(tables)
         return self._current(base.where(wanted), *log).where(among_dates(self.dated_by, dates))
 
+    def versions(self, tables: Snapshot) -> DataFrame:
+        """All stored rows, superseded ones too, with their ``MONTH``. A search among them takes no reconciling."""
+        base, *log = self._parts(tables)
+        return union_all([base, *(changes.where("_present").select(*base.columns) for changes in log)]).drop(KEY_HASH)
+
     def find(self, tables: Snapshot, wanted: DataFrame) -> DataFrame:
         """The current rows whose key occurs in ``wanted``.
 
-        The keys alone tell which months hold any of them. Whole rows are read only from those.
+        The keys alone tell which months hold any of them, unless they bring their ``MONTH`` from ``versions``.
+        Whole rows are read only from those.
         """
         base, *log = self._parts_to_join(tables, wanted.count())
         if self.dated_by:
             base = base.where(self._within_range_of(wanted))
-            base = base.where(among_dates(MONTH, dates_in(self._join_keys(base, wanted, "left_semi"), MONTH)))
+            located = wanted if MONTH in wanted.columns else self._join_keys(base, wanted, "left_semi")
+            base = base.where(among_dates(MONTH, dates_in(located, MONTH)))
         return self._current(*(self._join_keys(part, wanted, "left_semi") for part in (base, *log)))
 
     def estimate_keys(self, rows: DataFrame) -> int:
         """About how many distinct keys ``rows`` hold. Only the key columns are read, and no row is shuffled."""
         return rows.agg(F.approx_count_distinct(F.xxhash64(*self.key))).first()[0]
 
+    def stored_rows(self, tables: Snapshot) -> int:
+        """About how many rows the base and the changes hold. The base is counted only if its size wasn't noted."""
+        noted = tables.marks.get(self._size_mark)
+        in_base = tables.read(self.base).count() if noted is None else noted
+        return in_base + (tables.read(self.log).count() if self.log in tables else 0)
+
     def replace(self, release: Release, rows: DataFrame, expected_rows: int | None = None) -> None:
         """Make ``rows`` the whole table. With ``expected_rows``, they aren't computed once more to be counted."""
         partition_by, sort_by = ((MONTH,), (self.dated_by,)) if self.dated_by else ((), ())
-        buckets = _buckets_for(release.spark, rows.count() if expected_rows is None else expected_rows)
+        size = rows.count() if expected_rows is None else expected_rows
+        buckets = _buckets_for(release.spark, size)
         release.replace(self.base, self._placed(rows), Layout(partition_by, sort_by, KEY_HASH, buckets))
+        release.marks[self._size_mark] = size
         release.drop(self.log)
 
     def upsert(self, release: Release, rows: DataFrame, stale: DataFrame | None = None) -> None:
@@ -96,15 +111,16 @@ class KeyedTable:
         number = release.marks[counter] = release.marks.get(counter, 0) + 1
         release.append(self.log, self._placed(changes).withColumn("_sequence", F.lit(number)).hint("rebalance"))
         is_due = number % int(release.spark.conf.get(*UPSERTS_PER_FOLD)) == 0
-        if is_due or self._has_too_few_buckets(release, self._stored_rows(release)):
+        if is_due or self._has_too_few_buckets(release, self.stored_rows(release)):
             self.fold(release)
 
     def fold(self, release: Release) -> None:
         """Rewrite the base with all changes applied."""
-        self.replace(release, self._current(*self._parts_to_join(release, self._stored_rows(release))))
+        self.replace(release, self._current(*self._parts_to_join(release, self.stored_rows(release))))
 
-    def _stored_rows(self, tables: Snapshot) -> int:
-        return union_all(part.select() for part in self._parts(tables)).count()
+    @property
+    def _size_mark(self) -> str:
+        return f"rows in {self.base}"
 
     def _has_too_few_buckets(self, tables: Snapshot, rows: int) -> bool:
         """Whether joining this many rows in the base's buckets would give each task more than twice its share."""

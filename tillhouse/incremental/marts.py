@@ -11,13 +11,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.incremental.keyed import KeyedTable
+from tillhouse.incremental.keyed import MONTH, KeyedTable
 from tillhouse.incremental.states import CUSTOMER_STATES, ORDER_STATES, PRODUCT_STATES
 from tillhouse.models import intermediate, marts
 from tillhouse.models.lines import revenue_lines
-from tillhouse.operators.joins import lookup, lookup_flagged, union_all, with_keys
+from tillhouse.operators.joins import lookup_flagged, union_all, with_keys, without_keys
 from tillhouse.settings import ModelSettings
-from tillhouse.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS, Entity
+from tillhouse.sources.schemas import CUSTOMERS, ORDERS, PRODUCTS
 from tillhouse.sources.warehouse import Release
 
 # What ``StateTable.merge`` returned, for each entity in which a load changed something.
@@ -117,14 +117,17 @@ class PerLine(LiveMart, ABC):
     """Recomputes changed lines, and the lines whose customer or product arrived or shows other values."""
 
     def update(self, release: Release, changes: Changes, settings: ModelSettings) -> None:
-        shown = {CUSTOMERS: ["customer_state", "customer_city"], PRODUCTS: ["product_category_name"]}
-        touched = [changes[ORDERS.name]] if ORDERS.name in changes else []
-        for dimension, columns in shown.items():
-            if dimension.name in changes:
-                touched.append(_lines_showing_other_values(release, dimension, changes[dimension.name], columns))
-        # Only keys take part in the search. The wide rows are then picked from their months.
-        keys = release.workspace.keep(union_all(lines.select(*ORDERS.key) for lines in touched).distinct())
-        self.table.upsert(release, self.compute(release, ORDER_STATES.find(release, keys), settings))
+        arrived = changes[ORDERS.name].where("is_new").drop("is_new") if ORDERS.name in changes else None
+        touched = [] if arrived is None else [arrived]
+        if (keys := _lines_showing_other_values(release, changes)) is not None:
+            # Only keys take part in the search. Wide rows that the load didn't bring are then picked from their months.
+            keys = keys if arrived is None else without_keys(keys, arrived, ORDERS.key)
+            touched.append(ORDER_STATES.find(release, release.workspace.keep(keys.distinct())))
+        if touched:
+            self.table.upsert(release, self.compute(release, union_all(touched), settings))
+
+    def expected_rows(self, release: Release) -> int:
+        return ORDER_STATES.table.stored_rows(release) if ORDER_STATES.table.exists(release) else 0
 
 
 class Orders(PerLine):
@@ -159,8 +162,24 @@ LIVE_MARTS: dict[str, LiveMart] = {
 }
 
 
-def _lines_showing_other_values(release: Release, dimension: Entity, changed: DataFrame, shown: list[str]) -> DataFrame:
-    (key,) = dimension.key
-    # A state that was only extracted again shows the same values before and after.
-    altered = changed.groupBy(key, *shown).count().where(F.col("count") == 1).select(key)
-    return lookup(ORDER_STATES.read(release), altered, key, "left_semi")
+def _lines_showing_other_values(release: Release, changes: Changes) -> DataFrame | None:
+    """The key and month of each stored line whose customer or product was altered. None if there can't be any."""
+    if not ORDER_STATES.table.exists(release) or not (altered := _altered_ids(release, changes)):
+        return None
+    lines = ORDER_STATES.table.versions(release)
+    for key, ids in altered.items():
+        lines = lookup_flagged(lines, ids, key, f"unaltered_{key}")
+    return lines.where(" OR ".join(f"NOT unaltered_{key}" for key in altered)).select(*ORDERS.key, MONTH)
+
+
+def _altered_ids(release: Release, changes: Changes) -> dict[str, DataFrame]:
+    """By key column, the products and customers that arrived or show other values, if there are any."""
+    shown = {PRODUCTS: ["product_category_name"], CUSTOMERS: ["customer_state", "customer_city"]}
+    altered = {}
+    for dimension, columns in shown.items():
+        if dimension.name in changes:
+            (key,) = dimension.key
+            # A state that was only extracted again shares its values with the one that it replaced.
+            values = changes[dimension.name].groupBy(key, *columns).agg(F.bool_and("is_new").alias("is_new"))
+            altered[key] = release.workspace.keep(values.where("is_new").select(key))
+    return {key: ids for key, ids in altered.items() if not ids.isEmpty()}

@@ -38,6 +38,12 @@ def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFra
     return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], "left_semi")
 
 
+def without_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key doesn't occur in ``others``, nulls being equal."""
+    keys = others.select(*(F.col(name).alias(f"_other_{name}") for name in key))
+    return rows.join(keys, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in key], "left_anti")
+
+
 def dates_in(rows: DataFrame, column: str) -> set[date | None]:
     """The distinct values of a date column, whose number the calendar bounds."""
     return {day for (day,) in rows.select(column).distinct().collect()}
