@@ -3,9 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, assert_same_rows, final_plan, frame, page_row, stop_at
+from tests.support import Stopped, assert_same_rows, final_plan, frame, order_row, page_row, recorded_scans, stop_at
 from tillhouse.models.catalog import MARTS, select_models
-from tillhouse.plans import audit, publish
+from tillhouse.plans import audit, build, publish
 from tillhouse.plans.build import ModelFailed, run_build
 from tillhouse.plans.elt import run_elt
 from tillhouse.quality.expectations import broken_references, repeated_keys
@@ -152,3 +152,23 @@ def test_a_run_spreads_one_month_customer_and_product_over_its_tasks(spark, zone
     assert line_shuffles == {"marts.mart_orders": 1, "marts.mart_order_lines": 1}
     stored = warehouse.read("marts.mart_orders")
     assert stored.count() == 400 and len(stored.inputFiles()) >= min(spark.sparkContext.defaultParallelism, 8)
+
+
+@pytest.mark.parametrize("selector", ["marts", "stg_customers+"])
+def test_a_build_sizes_its_months_and_tasks_in_one_scan(spark, models, warehouse, selector):
+    with recorded_scans(spark) as scans:
+        run_build(models.raw, warehouse, SETTINGS, select_models([selector]))
+    only_the_time = {"order_purchase_timestamp"}
+    assert [columns for _, columns in scans if columns <= only_the_time] == [only_the_time]
+    assert_same_rows(warehouse.read("marts.mart_orders"), models["mart_orders"])
+
+
+@pytest.mark.parametrize("tasks_per_core", [0, 2])
+def test_tasks_follow_the_lines_even_if_undated_repeated_or_none(spark, models, warehouse, monkeypatch, tasks_per_core):
+    monkeypatch.setattr(build, "LINES_PER_TASK", 20)
+    tasks = tasks_per_core * spark.sparkContext.defaultParallelism
+    lines = [order_row(f"o{n}", order_purchase_timestamp=None) for n in range(20 * tasks)]
+    raw = models.raw._replace(orders=frame(spark, "raw_orders", *lines, *lines))
+    run_build(raw, warehouse, SETTINGS, select_models(["mart_orders"]))
+    stored = warehouse.read("marts.mart_orders")
+    assert (stored.count(), len(stored.inputFiles())) == (len(lines), tasks)

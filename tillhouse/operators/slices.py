@@ -5,6 +5,7 @@ several slices and small groups share one, so a folder per group ends up with fe
 moves no wide row: each slice is sent the dimension rows that it needs, once per key however hot that is.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
@@ -25,18 +26,24 @@ class Slices:
     count: int
 
     @classmethod
-    def of(cls, rows: DataFrame, group_by: Sequence[Column], spread_by: str, count: int) -> Self:
+    def of(
+        cls, rows: DataFrame, group_by: Sequence[Column], spread_by: str, count: int, rows_per_slice: int | None = None
+    ) -> Self:
         """Slice stored rows, of which some columns are read several times.
 
         ``group_by`` must have few values, as folders do, and no value of ``spread_by`` very many rows.
+        There are more than ``count`` slices if each would otherwise hold more than ``rows_per_slice``.
         """
         grouped = rows.withColumn("_group", F.struct(*group_by))
         sizes = grouped.groupBy("_group").agg(F.count("*").alias("_size"))
         in_order = Window.orderBy("_group")
         total = F.sum("_size").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-        spans = sizes.withColumns({"_start": F.sum("_size").over(in_order) - F.col("_size"), "_total": total})
+        start = F.sum("_size").over(in_order) - F.col("_size")
+        spans = materialize(sizes.withColumns({"_start": start, "_total": total}))
+        if rows_per_slice and (span := spans.select("_total").first()):
+            count = max(count, math.ceil(span["_total"] / rows_per_slice))
         number = F.expr(f"CAST((_start + pmod(xxhash64({spread_by}), _size)) * {count} DIV _total AS int)")
-        placed = grouped.join(F.broadcast(materialize(spans)), "_group")
+        placed = grouped.join(F.broadcast(spans), "_group")
         return cls(placed.select(*rows.columns, number.alias(_SLICE)), count)
 
     @property

@@ -1,7 +1,6 @@
 """The transform job: build the models, publish the marts together and test the revenue."""
 
 import logging
-import math
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -72,6 +71,7 @@ def run_build(
     """
     spark = warehouse.spark
     marts = [model for model in selected if model.is_table]
+    monthly = [mart for mart in marts if mart.layout == BY_ORDER_MONTH]
     models = Models(raw, settings)
     register_views(models, [model.name for model in selected if not model.is_table])
 
@@ -81,13 +81,14 @@ def run_build(
 
     def store(mart: Model) -> None:
         with _building(mart):
-            monthly = mart.layout == BY_ORDER_MONTH
-            rows = (_sliced_by_month(models) if monthly else models)[mart.name]
-            release.replace(f"{schema}.{mart.name}", rows, mart.layout, rebalance=not monthly)
+            rows = (sliced if mart in monthly else models)[mart.name]
+            release.replace(f"{schema}.{mart.name}", rows, mart.layout, rebalance=mart not in monthly)
 
     # Deduplication is the costliest step, so a staging model that is read several times is computed once.
     shared = [model for model in MODELS if model.layer == "staging" and _is_read_again(model, marts)]
     models = models.using(**dict(concurrently(spark, stage, shared)))
+    with _building(*monthly):
+        sliced = _sliced_by_month(models) if monthly else models
     with warehouse.release(f"build {schema} as of {settings.as_of}") as release:
         concurrently(spark, store, marts)
         if marts:
@@ -136,8 +137,8 @@ def _is_read_again(staging: Model, marts: Sequence[Model]) -> bool:
 def _sliced_by_month(models: Models) -> Models:
     """The same models, in which the order lines cross one shuffle for their lookups and their month's folder."""
     lines = models["stg_orders"]
-    count = max(math.ceil(lines.count() / LINES_PER_TASK), lines.sparkSession.sparkContext.defaultParallelism)
-    slices = Slices.of(lines, [order_month()], "order_id", count)
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    slices = Slices.of(lines, [order_month()], "order_id", cores, LINES_PER_TASK)
     return replace(models.using(stg_orders=slices.rows), lookup=slices.lookup)
 
 
@@ -153,8 +154,8 @@ def _measure(name: str, rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _building(model: Model) -> Iterator[None]:
+def _building(*models: Model) -> Iterator[None]:
     try:
         yield
     except Exception as error:
-        raise ModelFailed(f"Could not build {model.name}: {error}") from error
+        raise ModelFailed(f"Could not build {' and '.join(model.name for model in models)}: {error}") from error
