@@ -3,11 +3,22 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import Stopped, assert_same_rows, final_plan, frame, order_row, page_row, recorded_scans, stop_at
+from tests.support import (
+    Stopped,
+    assert_same_rows,
+    final_plan,
+    frame,
+    order_row,
+    page_row,
+    raw_row,
+    recorded_scans,
+    stop_at,
+)
 from tillhouse.models.catalog import MARTS, select_models
 from tillhouse.plans import audit, build, publish
 from tillhouse.plans.build import ModelFailed, run_build
 from tillhouse.plans.elt import run_elt
+from tillhouse.plans.load import create_raw_tables
 from tillhouse.quality.expectations import broken_references, repeated_keys
 from tillhouse.quality.revenue import layer_totals
 from tillhouse.quality.suite import DATA_TESTS
@@ -172,3 +183,22 @@ def test_tasks_follow_the_lines_even_if_undated_repeated_or_none(spark, models,
     run_build(raw, warehouse, SETTINGS, select_models(["mart_orders"]))
     stored = warehouse.read("marts.mart_orders")
     assert (stored.count(), len(stored.inputFiles())) == (len(lines), tasks)
+
+
+def test_a_run_finds_the_products_of_its_lines_once_for_both_monthly_marts(spark, models, awkward_dir, zone, warehouse):
+    create_raw_tables(warehouse, adopt_from=awkward_dir)
+    with recorded_scans(spark) as scans:
+        run_elt(frame(spark, "api_pages"), zone, warehouse, SETTINGS)
+    assert [columns for _, columns in scans].count({"order_id", "order_purchase_timestamp", "product_id"}) == 1
+    for mart in ("mart_orders", "mart_order_lines"):
+        assert_same_rows(warehouse.read(f"marts.{mart}"), models[mart])
+
+
+def test_monthly_marts_keep_each_line_once_if_its_product_is_repeated_unknown_or_null(spark, models, warehouse):
+    lines = [order_row(f"o{n}", product_id=product) for n, product in enumerate(["p1", "p1", "unknown", None])]
+    products = [raw_row("products", product_id=product, product_category_name="toys") for product in ("p1", "p1", None)]
+    orders = frame(spark, "raw_orders", *lines, *lines)
+    run_build(models.raw._replace(orders=orders, products=frame(spark, "raw_products", *products)), warehouse, SETTINGS)
+    for mart in ("mart_orders", "mart_order_lines"):
+        categories = warehouse.read(f"marts.{mart}").select("order_id", "product_category_name")
+        assert_same_rows(categories, [("o0", "toys"), ("o1", "toys"), ("o2", None), ("o3", None)])

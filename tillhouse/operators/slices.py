@@ -6,8 +6,8 @@ moves no wide row: each slice is sent the dimension rows that it needs, once per
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,6 +24,7 @@ class Slices:
 
     numbered: DataFrame
     count: int
+    stored_keys: Mapping[tuple[str, ...], DataFrame] = field(default_factory=dict)
 
     @classmethod
     def of(
@@ -51,11 +52,18 @@ class Slices:
         """The rows, each in the task of its slice, with a column for the slice's number."""
         return self._deal(self.numbered)
 
+    def storing(self, *key: str) -> Self:
+        """The same slices, with the keys that each one holds found once for all later lookups by ``key``."""
+        return replace(self, stored_keys={**self.stored_keys, key: materialize(self._keys(*key))})
+
     def lookup(self, facts: DataFrame, dimension: DataFrame, *key: str) -> DataFrame:
         """Left-join one dimension row per key to ``facts``, which are ``rows`` or the result of an earlier lookup."""
-        needed = self.numbered.select(_SLICE, *key).distinct().join(dimension, list(key))
+        needed = self._keys(*key).join(dimension, list(key))
         # A slice needs no more keys than it has rows, which bounds the hash table.
         return facts.join(self._deal(needed).hint("shuffle_hash"), [_SLICE, *key], "left")
 
+    def _keys(self, *key: str) -> DataFrame:
+        return self.stored_keys[key] if key in self.stored_keys else self.numbered.select(_SLICE, *key).distinct()
+
     def _deal(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionById(self.count, F.col(_SLICE))

@@ -88,7 +88,7 @@ def run_build(
     shared = [model for model in MODELS if model.layer == "staging" and _is_read_again(model, marts)]
     models = models.using(**dict(concurrently(spark, stage, shared)))
     with _building(*monthly):
-        sliced = _sliced_by_month(models) if monthly else models
+        sliced = _sliced_by_month(models, monthly) if monthly else models
     with warehouse.release(f"build {schema} as of {settings.as_of}") as release:
         concurrently(spark, store, marts)
         if marts:
@@ -134,11 +134,13 @@ def _is_read_again(staging: Model, marts: Sequence[Model]) -> bool:
     return sliced or sum(staging.name in ancestors(mart) for mart in marts) > 1
 
 
-def _sliced_by_month(models: Models) -> Models:
+def _sliced_by_month(models: Models, marts: Sequence[Model]) -> Models:
     """The same models, in which the order lines cross one shuffle for their lookups and their month's folder."""
     lines = models["stg_orders"]
     cores = lines.sparkSession.sparkContext.defaultParallelism
     slices = Slices.of(lines, [order_month()], "order_id", cores, LINES_PER_TASK)
+    if _is_read_again(MODEL_BY_NAME["stg_products"], marts):
+        slices = slices.storing("product_id")
     return replace(models.using(stg_orders=slices.rows), lookup=slices.lookup)
 
 
